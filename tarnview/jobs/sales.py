@@ -99,6 +99,9 @@ def recount(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def backfill(warehouse: Warehouse, orders: DataFrame) -> MergeResult:
     """Replace the view, in one commit, by a `recount` of ``orders`` under the current customers."""
+    if warehouse.has_table(LEFT_OUT):
+        # The recount includes the orders that a replay would recover, so none may be left for later.
+        replay_left_out(warehouse)
     rebuilt = recount(orders, warehouse.table(CUSTOMERS).read())
     replace_all = Merge({"country": "country"}, Insert(), Update(), Delete())
     return merge_into(warehouse.table(SALES_VIEW), rebuilt, replace_all)
@@ -125,7 +128,9 @@ def replay_left_out(warehouse: Warehouse) -> DataFrame:
     return left_out.snapshot().written([recovery] if recovery else []).select(*LEFT_OUT_SPEC.columns.names)
 
 
-def compact_and_expire(table: Table, retention: Retention = COMPACTION_RETENTION, now: int | None = None) -> upkeep.Expiry:
+def compact_and_expire(
+    table: Table, retention: Retention = COMPACTION_RETENTION, now: int | None = None
+) -> upkeep.Expiry:
     """The batch upkeep job. If it is stopped midway the table stays readable, and it can be repeated."""
     upkeep.compact(table)
     return upkeep.expire(table, retention, now)

@@ -54,7 +54,9 @@ def drift(looked_up: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def backlog(looked_up: DataFrame, scratch: Folder, retry: Retry = Retry(), interval: timedelta = COMMIT_INTERVAL) -> DataFrame:
+def backlog(
+    looked_up: DataFrame, scratch: Folder, retry: Retry = Retry(), interval: timedelta = COMMIT_INTERVAL
+) -> DataFrame:
     """Per commit interval, the orders that arrived, matched and were exhausted, and those left pending."""
     arrived = F.unix_micros(ARRIVED_AT)
     decided = arrived + (F.col(ATTEMPTS).cast("bigint") - 1) * retry.step
@@ -63,8 +65,8 @@ def backlog(looked_up: DataFrame, scratch: Folder, retry: Retry = Retry(), inter
         *(F.count_if(F.col("event") == event).alias(event) for event in ("arrived", MATCHED, EXHAUSTED))
     )
     per_commit, measured = scratch.keep(per_commit, count=F.count("*"))
-    in_time_order = Slices.of(per_commit, [], ["commit_no"], measured["count"])
-    return in_time_order.scan(per_commit, pending=Total(F.col("arrived") - F.col(MATCHED) - F.col(EXHAUSTED))).drop(SLICE)
+    pending = Total(F.col("arrived") - F.col(MATCHED) - F.col(EXHAUSTED))
+    return Slices.of(per_commit, [], ["commit_no"], measured["count"]).scan(per_commit, pending=pending).drop(SLICE)
 
 
 def top_customers(looked_up: DataFrame, places: int = 10) -> DataFrame:
@@ -112,9 +114,8 @@ def stale_lookups(orders: DataFrame, customer_changes: DataFrame, scratch: Folde
     answer = F.when(F.col(KIND) != DELETE, F.struct("country"))
     change = F.struct(LastWrite.rank().alias("rank"), answer.alias("answer"))
     made_at = F.coalesce(F.unix_micros("changed_at"), F.lit(BEGINNING))
-    sightings = customer_changes.select(
-        *CUSTOMER_KEY, change.alias("change"), F.stack(F.lit(2), F.lit("lake"), AT, F.lit("source"), made_at).alias("side", START)
-    )
+    seen_by_each_side = F.stack(F.lit(2), F.lit("lake"), AT, F.lit("source"), made_at).alias("side", START)
+    sightings = customer_changes.select(*CUSTOMER_KEY, change.alias("change"), seen_by_each_side)
     sides = ("lake", "source")
     slices = Slices.of(sightings, CUSTOMER_KEY, [START])
     per_instant = sightings.groupBy(*CUSTOMER_KEY, START).agg(
@@ -127,14 +128,10 @@ def stale_lookups(orders: DataFrame, customer_changes: DataFrame, scratch: Folde
     at = F.unix_micros(ARRIVED_AT)
     located = Timeline.of_states(disagreements, slices, scratch).locate(orders, ["customer_id"], at)
     answers = value_at(at)
-    return located.where(answers.isNotNull()).select(
-        *orders.columns,
-        *(
-            column
-            for side in sides
-            for column in (answers[side].isNotNull().alias(f"{side}_found"), answers[side]["country"].alias(f"{side}_country"))
-        ),
-    )
+    shown = []
+    for side in sides:
+        shown += [answers[side].isNotNull().alias(f"{side}_found"), answers[side]["country"].alias(f"{side}_country")]
+    return located.where(answers.isNotNull()).select(*orders.columns, *shown)
 
 
 def _sum_or_zero(value: Column) -> Column:

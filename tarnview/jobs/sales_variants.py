@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.changes import VERSION
-from tarnview.functions.times import END, MINUTE, slot_number, slot_start
+from tarnview.functions.times import MINUTE, slot_number, slot_start
 from tarnview.jobs.sales import country_lookup, order_sums
 from tarnview.jobs.tables import CUSTOMERS, RECENT_VERSIONS
 from tarnview.lake import AsRecorded, ByArrival, Snapshot, TableSpec, Warehouse
@@ -46,7 +46,9 @@ _RESTATED_MEASURES = dict.fromkeys(["total", "priced", "orders_count"], "sum")
 _RESTATED_COLUMNS = ", ".join(f"{name} bigint" for name in _RESTATED_MEASURES)
 
 PURCHASES = "customer_purchases"
-PURCHASES_SPEC = TableSpec(f"id bigint, anonymous boolean, {_RESTATED_COLUMNS}", ["id", "anonymous"], _RESTATED_MEASURES)
+PURCHASES_SPEC = TableSpec(
+    f"id bigint, anonymous boolean, {_RESTATED_COLUMNS}", ["id", "anonymous"], _RESTATED_MEASURES
+)
 RESTATED = "country_sales_restated"
 RESTATED_SPEC = TableSpec(f"country string, {_RESTATED_COLUMNS}", ["country"], _RESTATED_MEASURES, "orders_count")
 
@@ -138,7 +140,7 @@ def restated_history(warehouse: Warehouse) -> DataFrame:
 
 def _complete_through(*tables: Snapshot) -> int:
     """The last version that none of the tables will add to. A sealed table holds nothing back."""
-    unsealed = [table.head.closed for table in tables if table.head.complete_until != END]
+    unsealed = [table.head.closed for table in tables if not table.head.is_sealed]
     return min(unsealed, default=max(table.head.version for table in tables))
 
 

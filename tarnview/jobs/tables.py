@@ -16,7 +16,7 @@ ORDERS = "orders"
 PROC_TIME = "proc_time"
 ORDERS_SPEC = TableSpec(
     "order_id bigint, total int, customer_id bigint, arrived_at timestamp",
-    computed={PROC_TIME: "current_timestamp()"},
+    read_time=PROC_TIME,
     retention=RECENT_VERSIONS,
     compact_every=30,
 )

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
-from tarnview.functions.times import BEGINNING
+from tarnview.functions.times import BEGINNING, END
 from tarnview.lake.journal import Entry
 
 #: Lower than every real version.
@@ -58,6 +58,11 @@ class Commit:
     def of(cls, entry: Entry) -> Commit:
         return cls(**entry.record)
 
+    @property
+    def is_sealed(self) -> bool:
+        """Whether the table's feed has delivered everything."""
+        return self.complete_until == END
+
     def record(self) -> dict[str, Any]:
         return asdict(self)
 
@@ -83,8 +88,8 @@ class Base:
     """The compacted rows of all versions up to ``version``.
 
     Attributes:
-        extends: An append-only table never rewrites compacted rows again. Its base holds only the
-            rows after the base of this version.
+        extends: An append-only table does not rewrite large files again. Its base then holds only
+            the rows after the base of this version.
     """
 
     version: int

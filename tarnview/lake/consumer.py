@@ -6,13 +6,14 @@ import hashlib
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.changes import INSERT, KIND, VERSION
+from tarnview.functions.times import wall_clock
 from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Batch
 from tarnview.lake.journal import Journal
-from tarnview.lake.snapshot import VersionExpiredError, with_computed
+from tarnview.lake.snapshot import VersionExpiredError, with_read_time
 from tarnview.lake.spec import Changelog
 from tarnview.lake.table import Table
 
@@ -30,7 +31,9 @@ class Consumer:
     #: As ``start``: everything that the table has ever published.
     FROM_THE_START = NO_VERSION
 
-    def __init__(self, table: Table, name: str, start: int | None = None, positions: Sequence[int] | None = None) -> None:
+    def __init__(
+        self, table: Table, name: str, start: int | None = None, positions: Sequence[int] | None = None
+    ) -> None:
         self.table = table
         self.name = name
         names = table.spec.columns.names
@@ -54,7 +57,8 @@ class Consumer:
         # Files can vanish between listing and reading, but only those before the saved position.
         reader = self.table.folder.spark.readStream.schema(spec.changelog_columns).option("ignoreMissingFiles", True)
         first = saved.number + 1 if saved.record["awaits_state"] else saved.number
-        return self._project(reader.parquet((self.table.commits.folder / "*" / part).path).where(F.col(VERSION) >= first))
+        changes = reader.parquet((self.table.commits.folder / "*" / part).path).where(F.col(VERSION) >= first)
+        return self._project(changes, F.current_timestamp())
 
     def deliver(self, changes: DataFrame, batch: Batch, sink: Callable[[DataFrame, Batch], object]) -> None:
         """Hand a micro-batch of `stream` to ``sink``, and only then advance the position."""
@@ -95,11 +99,12 @@ class Consumer:
         rows = snapshot.stored(version, version)
         if self.table.spec.key:
             rows = snapshot.rule(version).current(rows).withColumn(KIND, F.lit(INSERT))
-        return self._project(rows.withColumn(VERSION, F.lit(version).cast("bigint")))
+        # A literal time, which like that of a micro-batch stays the same however often the rows are used.
+        now = F.timestamp_micros(F.lit(wall_clock()))
+        return self._project(rows.withColumn(VERSION, F.lit(version).cast("bigint")), now)
 
-    def _project(self, rows: DataFrame) -> DataFrame:
-        spec = self.table.spec
-        return with_computed(rows, spec).select(*self.columns, *spec.computed, *self._bookkeeping)
+    def _project(self, rows: DataFrame, now: Column) -> DataFrame:
+        return with_read_time(rows.select(*self.columns, *self._bookkeeping), self.table.spec, now)
 
 
 def folder_name(name: str) -> str:

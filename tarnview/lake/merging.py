@@ -35,14 +35,18 @@ class MergeResult:
         """The version that shows the table right after the merge."""
         return (self.commit or self.before.head).version
 
-    def rows(self) -> DataFrame:
-        """Every row of either side with its `ACTION`, read from storage. Deleted rows show old values."""
+    def changes(self) -> DataFrame:
+        """The rows that the merge wrote, with their `ACTION`. Deleted rows show their old values."""
         spec = self.before.spec
         written = self.before.written([self.commit] if self.commit else [])
         if spec.aggregates:
             written = written.where(F.col(SEQ) == _VALUE_PLACE)
         actions = {kind: action for action, kind in _KINDS.items()}
-        changed = written.select(*spec.columns.names, F.col(KIND).alias(ACTION)).replace(actions, subset=ACTION)
+        return written.select(*spec.columns.names, F.col(KIND).alias(ACTION)).replace(actions, subset=ACTION)
+
+    def rows(self) -> DataFrame:
+        """The `changes` together with the rows that were kept."""
+        spec, changed = self.before.spec, self.changes()
         kept = self.before.read().select(*spec.columns.names).join(changed, list(spec.key), "left_anti")
         return changed.unionByName(kept.withColumn(ACTION, F.lit(KEPT)))
 

@@ -70,7 +70,7 @@ class Snapshot:
         rows = self.stored(version, version)
         if self.spec.key:
             rows = self.rule(version).current(rows)
-        rows = with_computed(rows.select(*self.spec.columns.names), self.spec)
+        rows = with_read_time(rows.select(*self.spec.columns.names), self.spec, F.current_timestamp())
         if where is not None:
             rows = rows.where(where)
         return rows if positions is None else rows.select(*(rows.columns[position] for position in positions))
@@ -117,9 +117,12 @@ class Snapshot:
 
         Only the folders that hold such rows are read. Both bounds default to the newest version.
         """
-        bases = self.bases_for(since)
-        compacted = bases[0].version if bases else NO_VERSION
-        rows = self.written(self.commits_after(compacted, until)).where(F.col(VERSION) > compacted)
+        return self.stored_from(self.bases_for(since), until)
+
+    def stored_from(self, bases: Sequence[Base], until: int | None = None, after: int = NO_VERSION) -> DataFrame:
+        """The rows of ``bases``, and those that commits hold of later versions, ``after`` up to ``until``."""
+        after = max([after, *(base.version for base in bases)])
+        rows = self.written(self.commits_after(after, until)).where(F.col(VERSION) > after)
         if until is not None:
             rows = rows.where(F.col(VERSION) <= until)
         if not bases:
@@ -140,20 +143,22 @@ class Snapshot:
         return self.spec.rule(more_delete_bytes + sum(commit.delete_bytes for commit in self.uncompacted(since)))
 
     def bases_for(self, version: int | None) -> list[Base]:
-        """The newest base not after ``version``, followed by those that it extends."""
+        """The `foundation` of the newest base that is not after ``version``."""
         if version is not None and version < self.oldest:
             raise VersionExpiredError(f"version {version} of {self.folder.path} has expired; {self.oldest} is oldest")
-        usable = {base.version: base for base in self.bases if version is None or base.version <= version}
-        chain, link = [], max(usable, default=None)
-        while link is not None:
-            chain.append(usable[link])
-            link = usable[link].extends
+        usable = [base for base in self.bases if version is None or base.version <= version]
+        return self.foundation(usable[-1]) if usable else []
+
+    def foundation(self, base: Base) -> list[Base]:
+        """``base``, followed by those that it extends."""
+        by_version, chain = {known.version: known for known in self.bases}, [base]
+        while chain[-1].extends is not None:
+            chain.append(by_version[chain[-1].extends])
         return chain
 
     def uncompacted(self, since: int | None = None) -> list[Commit]:
         """The commits with rows that the bases for version ``since`` do not cover."""
-        bases = self.bases_for(since)
-        return self.commits_after(bases[0].version if bases else NO_VERSION)
+        return self.commits_after(max((base.version for base in self.bases_for(since)), default=NO_VERSION))
 
     def commits_after(self, version: int, until: int | None = None) -> list[Commit]:
         """The commits that may hold rows of the versions after ``version``, up to ``until``."""
@@ -175,6 +180,6 @@ class Snapshot:
         return self.folder.spark.read.schema(columns).parquet(*(folder.path for folder in folders))
 
 
-def with_computed(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the table's computed columns, which are evaluated as the rows are read."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in spec.computed.items()}) if spec.computed else rows
+def with_read_time(rows: DataFrame, spec: TableSpec, now: Column) -> DataFrame:
+    """Add the table's read time column, if it has one."""
+    return rows if spec.read_time is None else rows.withColumn(spec.read_time, now)

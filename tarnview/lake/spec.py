@@ -70,7 +70,7 @@ class TableSpec:
         aggregates: For every column outside the key, how a write combines with the stored value.
         count_field: A summed column that counts a row's members; the row is absent while it is 0.
         publish_every: A lookup changelog gives the net changes at every multiple of this version.
-        computed: SQL expressions that readers get as further columns. They are never stored.
+        read_time: Names a further column that tells readers when they got a row. It is never stored.
         retention: Applied by the writer after each commit.
         compact_every: The writer compacts after this many commits.
         write_only: Leaves retention and compaction to a separate job.
@@ -83,7 +83,7 @@ class TableSpec:
     count_field: str | None = None
     changelog: Changelog = Changelog.INPUT
     publish_every: int = 1
-    computed: Mapping[str, str] = field(default_factory=dict)
+    read_time: str | None = None
     retention: Retention | None = None
     compact_every: int | None = None
     write_only: bool = False

@@ -84,7 +84,9 @@ class Table:
         positions = (Journal(self.consumers / name).latest() for name in self.consumers.names())
         return {entry.record["name"]: entry.number for entry in positions if entry is not None}
 
-    def write(self, rows: DataFrame, batch: Batch | None = None, versioning: Versioning = NEXT_VERSION) -> Commit | None:
+    def write(
+        self, rows: DataFrame, batch: Batch | None = None, versioning: Versioning = NEXT_VERSION
+    ) -> Commit | None:
         """Commit ``rows``, matched to the table's columns by name.
 
         Rows may bring a `KIND`, `SEQ` and `AT`; by default they are inserts that arrive now.
@@ -126,7 +128,10 @@ class Table:
             time.sleep(random.uniform(0, 0.1))
         raise CommitConflictError(f"gave up on {self.folder.path} after {_MOST_ATTEMPTS} attempts")
 
-    def _prepare(self, draft: Folder, before: Snapshot, rows: DataFrame | None, versioning: Versioning) -> Commit | None:
+    def _prepare(
+        self, draft: Folder, before: Snapshot, rows: DataFrame | None, versioning: Versioning
+    ) -> Commit | None:
+        """Fill ``draft`` and describe it, or return ``None`` if committing it would change nothing."""
         blank = before.head.successor(wall_clock())
         commit, versions = blank, []
         if rows is not None:

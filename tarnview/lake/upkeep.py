@@ -10,7 +10,6 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import functions as F
 
-from tarnview.changes import VERSION
 from tarnview.folders import Folder
 from tarnview.functions.times import micros, wall_clock
 from tarnview.lake.commits import NO_VERSION, ROWS, Base
@@ -20,7 +19,7 @@ from tarnview.lake.spec import Changelog, Retention
 if TYPE_CHECKING:
     from tarnview.lake.table import Table
 
-TARGET_FILE_BYTES = 64 * 2**20
+TARGET_FILE_BYTES = 32 * 2**20
 
 
 class Verdict(StrEnum):
@@ -63,21 +62,19 @@ def compact(table: Table, version: int | None = None, *, file_bytes: int = TARGE
     version = snapshot.head.closed if version is None else version
     if version > snapshot.head.closed:
         raise ValueError(f"version {version} is still open")
-    bases, commits = snapshot.bases_for(version), snapshot.uncompacted(version)
-    if not commits or version <= (bases[0].version if bases else NO_VERSION):
+    bases = snapshot.bases_for(version)
+    compacted = bases[0].version if bases else NO_VERSION
+    commits = snapshot.commits_after(compacted, version)
+    if not commits or version == compacted:
         return None
 
-    inputs = [snapshot.commit_folder(commit) / ROWS for commit in commits]
-    extends = bases[0].version if bases and not table.spec.key else None
-    if table.spec.key:
-        rows = snapshot.last_changes(version)
-        inputs += [snapshot.base_folder(base) for base in bases]
-    else:
-        rows = snapshot.written(commits).where(F.col(VERSION) <= version)
-        rows = rows if extends is None else rows.where(F.col(VERSION) > extends)
-    rows = rows.coalesce(ceil(sum(folder.size() for folder in inputs) / file_bytes))
-    if table.spec.key:
-        rows = rows.sortWithinPartitions(*table.spec.key)
+    key = table.spec.key
+    rewritten = list(takewhile(lambda base: key or snapshot.base_folder(base).size() < file_bytes, bases))
+    extends = bases[len(rewritten)].version if len(rewritten) < len(bases) else None
+    inputs = [*map(snapshot.base_folder, rewritten), *(snapshot.commit_folder(commit) / ROWS for commit in commits)]
+    files = ceil(sum(folder.size() for folder in inputs) / file_bytes)
+    rows = snapshot.stored_from(rewritten, version, after=compacted)
+    rows = snapshot.rule(version).fold(rows).coalesce(files).sortWithinPartitions(*key) if key else rows.coalesce(files)
 
     with table.bases.draft() as draft:
         measured = (draft / ROWS).write_rows(rows.to(table.spec.stored_columns), row_count=F.count("*"))
@@ -134,11 +131,13 @@ def _judge(versions: dict[int, int], retention: Retention, now: int, needed_from
 
 def _unneeded(snapshot: Snapshot, replaced_before: int) -> list[Folder]:
     """The folders covered by a base that every readable version builds on, and that is old enough."""
-    settled = [base for base in snapshot.bases if base.version <= snapshot.oldest and base.written_at <= replaced_before]
+    below_all_versions = (base for base in snapshot.bases if base.version <= snapshot.oldest)
+    settled = [base for base in below_all_versions if base.written_at <= replaced_before]
     if not settled:
         return []
-    covered = min(settled[-1].version, snapshot.oldest - 1)
-    folders = [snapshot.commit_folder(commit) for commit in snapshot.commits if commit.version <= covered]
-    if snapshot.spec.key:
-        folders += [snapshot.base_folder(base) for base in snapshot.bases if base.version < settled[-1].version]
-    return folders
+    covered = settled[-1].version
+    needed = {part for base in snapshot.bases if base.version >= covered for part in snapshot.foundation(base)}
+    # The commit of the oldest version stays, because a consumer may still need its changes.
+    commits = (commit for commit in snapshot.commits if commit.version <= min(covered, snapshot.oldest - 1))
+    bases = (base for base in snapshot.bases if base not in needed)
+    return [*map(snapshot.commit_folder, commits), *map(snapshot.base_folder, bases)]

@@ -45,7 +45,12 @@ class NextVersion(Versioning):
     def settle(self, commit: Commit, written: Sequence[int]) -> Commit:
         if not written:
             return commit
-        return replace(commit, new_versions=[(commit.version, commit.committed_at)], closed=commit.version)
+        return replace(
+            commit,
+            new_versions=[(commit.version, commit.committed_at)],
+            closed=commit.version,
+            complete_until=None if commit.is_sealed else commit.complete_until,
+        )
 
 
 @dataclass(frozen=True)

@@ -33,8 +33,13 @@ class Warehouse:
         table = Table.open(self._table_folder(name))
         return table if writers is None else Table(table.folder, replace(table.spec, writers=writers))
 
-    def table_names(self) -> list[str]:
-        return sorted((self.root / f"{self.database}.db").names())
+    def has_table(self, name: str) -> bool:
+        return self._table_folder(name).exists()
+
+    def register_views(self) -> None:
+        """Make every table, as it is now, a temporary view of the same name for ``spark.sql``."""
+        for name in (self.root / f"{self.database}.db").names():
+            self.table(name).read().createOrReplaceTempView(f"`{name}`")
 
     def job_folder(self, job: str) -> Folder:
         """Where a job keeps its progress and state."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnview.changes import DELETE, INSERT, KIND, UPDATE_AFTER, UPDATE_BEFORE, VERSION
-from tarnview.operators.folding import POINT, Rule
+from tarnview.operators.folding import POINT, Rule, latest_per_key
 
 
 def net_changes(rows: DataFrame, rule: Rule, values: Sequence[str], point: Column) -> DataFrame:
@@ -38,6 +38,4 @@ def sign() -> Column:
 
 def last_changes(changelog: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's last row in a net changelog, deletes included."""
-    rest = F.struct(*(name for name in changelog.columns if name not in key))
-    images = changelog.where(F.col(KIND) != UPDATE_BEFORE)
-    return images.groupBy(*key).agg(F.max_by(rest, VERSION).alias("_row")).select(*key, "_row.*")
+    return latest_per_key(changelog.where(F.col(KIND) != UPDATE_BEFORE), key, VERSION)

@@ -1,6 +1,6 @@
 """The rules by which the change rows of one key fold into its current row.
 
-Every fold starts with a grouped aggregate, so a hot key is reduced before it is shuffled.
+Every fold reduces each input partition to one row per key first, so a hot key is never shuffled whole.
 """
 
 from __future__ import annotations
@@ -28,6 +28,16 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def latest_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+    """Of each key's rows, the one that is highest in ``order``; null is lowest.
+
+    Spark runs this as a group limit on both sides of the shuffle, so each input partition sends
+    one row per key, however hot the key is. Unlike ``max_by`` of a struct, it lets columns be pruned.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 class Rule(ABC):
     """Folds change rows that share a ``key``."""
 
@@ -72,16 +82,13 @@ class LastWrite(Rule):
         return F.struct(SEQ, AT)
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return self._winners(rows, self.key).select(*self.key, "_row.*")
+        return latest_per_key(rows.where(F.col(KIND) != UPDATE_BEFORE), self.key, SEQ, AT)
 
     def states(self, rows: DataFrame) -> DataFrame:
-        so_far = F.max_by("_row", F.struct(f"_row.{SEQ}", f"_row.{AT}")).over(self._up_to_point())
-        return self._winners(rows, [*self.key, POINT]).withColumn("_row", so_far).select(*self.key, POINT, "_row.*")
-
-    def _winners(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        rest = F.struct(*(name for name in rows.columns if name not in group))
-        images = rows.where(F.col(KIND) != UPDATE_BEFORE)
-        return images.groupBy(*group).agg(F.max_by(rest, self.rank()).alias("_row"))
+        group = [*self.key, POINT]
+        row = F.struct(*(name for name in rows.columns if name not in group))
+        so_far = F.max_by(row, self.rank()).over(self._up_to_point())
+        return LastWrite(group).fold(rows).withColumn("_row", so_far).select(*group, "_row.*")
 
 
 @dataclass(frozen=True)

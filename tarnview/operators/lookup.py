@@ -13,12 +13,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnview.folders import Folder
-from tarnview.functions.numbers import ceil_div
 from tarnview.functions.times import END, micros
 from tarnview.operators.skew import spread_join
-from tarnview.operators.timeline import AHEAD, LOOKAHEAD, PERIOD, SIGHT, Timeline, value_at
+from tarnview.operators.timeline import AHEAD, PERIOD, SIGHT, Timeline, value_at
 from tarnview.operators.validation import lacks_key
 
 STATUS = "status"
@@ -27,10 +27,15 @@ ATTEMPTS = "attempts"
 MATCHED = "matched"
 EXHAUSTED = "exhausted"
 WAITING = "waiting"
+_UNSURE = "unsure"
 
 _FIRST_TRY = "_first_try"
-_HIT = "_hit"
+_RETRIES = "_retries"
+_VALUE = "_found"
+
 _PROBE_GROWTH = 4
+# A pass over this many tries costs little more than an empty one, so few probes finish in one pass.
+_CHEAP_PASS_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,13 +63,28 @@ class Retry:
 ONCE = Retry(attempts=1)
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """The stored result of a lookup: ``total`` facts, of which some may be ``waiting``."""
+
+    folder: Folder
+    schema: StructType
+    total: int
+    waiting: int
+
+    def rows(self) -> DataFrame:
+        # A fact that the first pass was unsure of is stored again, decided, in a second part.
+        parts = self.folder.spark.read.schema(self.schema).parquet((self.folder / "*").path)
+        return parts.where(F.col(STATUS) != _UNSURE)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """What to look up and how patiently.
 
     Attributes:
         on: The facts' columns that hold the dimension's key. A null never hits.
-        at: The facts' timestamp column that gives the time of the first try.
+        at: The facts' timestamp column that gives the time of the first try. Nor does a null here.
         columns: The dimension's columns to fetch.
     """
 
@@ -88,76 +108,92 @@ class Lookup:
             changes, key, self.columns, scratch, visible_at=visible_at, brief=brief, row_count=row_count
         )
 
-    def join(
+    def join(self, facts: DataFrame, timeline: Timeline, scratch: Folder) -> DataFrame:
+        """Every fact once, with `STATUS`, `ATTEMPTS` and the fetched columns, null unless matched."""
+        if not timeline.has_blind_spots:
+            return self._by_arithmetic(facts, timeline, END)
+        return self.join_into(scratch.fresh(), facts, timeline, scratch).rows()
+
+    def join_into(
         self,
+        folder: Folder,
         facts: DataFrame,
         timeline: Timeline,
         scratch: Folder,
         *,
         known_until: int = END,
         fact_count: int | None = None,
-    ) -> DataFrame:
-        """Every fact once, with `STATUS`, `ATTEMPTS` and the fetched columns, null unless matched.
+    ) -> Outcome:
+        """`join`, storing the result in ``folder``.
 
         The timeline is taken as complete before ``known_until``. A fact whose outcome depends on a
         later try is `WAITING`, and can be joined again once more is known.
         """
-        first_try, hit = F.col(_FIRST_TRY), F.col(_HIT)
-        timed = facts.withColumn(_FIRST_TRY, F.unix_micros(self.at))
-        tried = timeline.locate(timed, self.on, first_try, fact_count).withColumn(_HIT, self._first_hit_in_sight())
-        if timeline.has_blind_spots:
-            tried = self._see_past_blind_spots(tried.drop(PERIOD, AHEAD), timeline, scratch)
-
-        is_matched = first_try + hit["retries"] * self.retry.step < known_until
-        is_exhausted = lacks_key(self.on) | (first_try + self.retry.patience < known_until)
-        attempts = F.when(is_matched, hit["retries"] + 1).when(is_exhausted, self.retry.attempts)
-        return tried.select(
-            *facts.columns,
-            F.when(is_matched, MATCHED).when(is_exhausted, EXHAUSTED).otherwise(WAITING).alias(STATUS),
-            attempts.cast("int").alias(ATTEMPTS),
-            *(F.when(is_matched, hit["value"][name]).alias(name) for name in self.columns),
-        )
-
-    def _first_hit_in_sight(self) -> Column:
-        """``struct<retries, value>`` of the first try within the located period or those ahead of it."""
-        first_try = F.col(_FIRST_TRY)
-
-        def hit(period: Column) -> Column:
-            retries = ceil_div(F.greatest(period["start"] - first_try, F.lit(0)), self.retry.step)
-            lands = (retries < self.retry.attempts) & (first_try + retries * self.retry.step < period["end"])
-            return F.when(lands, F.struct(retries.alias("retries"), period["value"].alias("value")))
-
-        ahead = [F.get(AHEAD, index) for index in range(LOOKAHEAD)] if self.retry.attempts > 1 else []
-        return F.coalesce(*map(hit, [F.col(PERIOD), *ahead]))
-
-    def _see_past_blind_spots(self, tried: DataFrame, timeline: Timeline, scratch: Folder) -> DataFrame:
-        """Decide the facts that missed every period in sight and still have tries left."""
-        has_tries_left = F.col(_FIRST_TRY) + self.retry.patience >= F.coalesce(SIGHT, F.lit(END))
-        is_undecided = F.col(_HIT).isNull() & has_tries_left
-        tried, measured = scratch.keep(tried, undecided=F.count_if(is_undecided))
-        if not measured["undecided"]:
-            return tried
-        undecided = tried.where(is_undecided).drop(_HIT)
-        probe = [*self.on, _FIRST_TRY]
-        hits = self._probe(undecided.select(*probe).distinct(), measured["undecided"], timeline, scratch)
-        decided = spread_join(undecided, hits, probe, "left", row_count=measured["undecided"])
-        return tried.where(~is_undecided).unionByName(decided)
+        status = F.col(STATUS)
+        joined = self._by_arithmetic(facts, timeline, known_until, fact_count)
+        waiting = F.count_if(status == WAITING)
+        stored, counts = folder.keep(joined, total=F.count("*"), waiting=waiting, unsure=F.count_if(status == _UNSURE))
+        if unsure_count := counts.pop("unsure"):
+            unsure = stored.where(status == _UNSURE).select(*facts.columns, self._first_try())
+            probe = [*self.on, _FIRST_TRY]
+            hits = self._probe(unsure.select(*probe).distinct(), unsure_count, timeline, scratch)
+            probed = spread_join(unsure, hits, probe, "left", row_count=unsure_count)
+            _, more = folder.keep(probed.select(*facts.columns, *self._verdict(known_until)), waiting=waiting)
+            counts["waiting"] += more["waiting"]
+        return Outcome(folder, joined.schema, **counts)
+
+    def _first_try(self) -> Column:
+        return F.unix_micros(self.at).alias(_FIRST_TRY)
+
+    def _by_arithmetic(
+        self, facts: DataFrame, timeline: Timeline, known_until: int, fact_count: int | None = None
+    ) -> DataFrame:
+        """Decide each fact by the periods in its sight. It is `_UNSURE` if its tries reach past them."""
+        first_try, step, period = F.col(_FIRST_TRY), self.retry.step, F.col(PERIOD)
+
+        def holds_a_try(candidate: Column) -> Column:
+            start = F.greatest(candidate["start"], first_try)
+            return start + F.pmod(first_try - start, step) < candidate["end"]
+
+        located = timeline.locate(facts.select("*", self._first_try()), self.on, first_try, fact_count)
+        if self.retry.attempts > 1:
+            # Only a brief period can slip between two tries.
+            first_tried = F.get(F.filter(AHEAD, holds_a_try), 0)
+            located = located.withColumn(PERIOD, F.when(F.col(AHEAD).isNull(), period).otherwise(first_tried))
+        wait = period["start"] - first_try
+        retries = F.when(wait <= 0, 0).otherwise(F.call_function("div", wait + (step - 1), F.lit(step)))
+        tried = located.withColumns({_RETRIES: retries, _VALUE: period["value"]})
+        is_unsure = period.isNull() & (first_try + self.retry.patience >= F.col(SIGHT))
+        return tried.select(*facts.columns, *self._verdict(known_until, is_unsure))
+
+    def _verdict(self, known_until: int, is_unsure: Column | None = None) -> list[Column]:
+        """The result's columns, from the number of `_RETRIES` after which a fact would hit `_VALUE`."""
+        first_try, retries = F.col(_FIRST_TRY), F.col(_RETRIES)
+        is_matched = retries * self.retry.step < F.least(known_until - first_try, F.lit(self.retry.patience + 1))
+        is_exhausted = lacks_key([*self.on, self.at]) | (first_try + self.retry.patience < known_until)
+        status = F.when(is_matched, MATCHED)
+        if is_unsure is not None:
+            status = status.when(is_unsure, _UNSURE)
+        return [
+            status.when(is_exhausted, EXHAUSTED).otherwise(WAITING).alias(STATUS),
+            F.when(is_matched, retries + 1).when(is_exhausted, self.retry.attempts).cast("int").alias(ATTEMPTS),
+            *(F.when(is_matched, F.col(_VALUE)[name]).alias(name) for name in self.columns),
+        ]
 
     def _probe(self, probes: DataFrame, count: int, timeline: Timeline, scratch: Folder) -> DataFrame:
         """Make the retries explicit, in passes of growing length that stop at a probe's first hit."""
-        retries = F.col("_retries")
+        retries = F.col(_RETRIES)
         instant = F.col(_FIRST_TRY) + retries * self.retry.step
-        hit = F.struct(retries.alias("retries"), value_at(instant).alias("value"))
-        first_hit = F.min_by(hit, F.when(value_at(instant).isNotNull(), retries))
+        if_hit = F.when(value_at(instant).isNotNull(), retries)
+        first_hit = F.min(if_hit).alias(_RETRIES), F.min_by(value_at(instant), if_hit).alias(_VALUE)
         passes, start = [], 0
         while count and start < self.retry.attempts:
-            stop = min(_PROBE_GROWTH * max(start, 1), self.retry.attempts)
-            numbers = F.sequence(F.lit(start).cast("bigint"), F.lit(stop - 1))
-            tries = probes.withColumn("_retries", F.explode(numbers))
-            located = timeline.locate(tries, self.on, instant, count * (stop - start))
-            outcome, measured = scratch.keep(
-                located.groupBy(*probes.columns).agg(first_hit.alias(_HIT)), missed=F.count_if(F.col(_HIT).isNull())
+            stop = min(max(_PROBE_GROWTH * (start + 1), _CHEAP_PASS_ROWS // count), self.retry.attempts)
+            numbers = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(stop - 1)))
+            tries = timeline.locate(probes.withColumn(_RETRIES, numbers), self.on, instant, count * (stop - start))
+            found, measured = scratch.keep(
+                tries.groupBy(*probes.columns).agg(*first_hit), missed=F.count_if(retries.isNull())
             )
-            passes.append(outcome.where(F.col(_HIT).isNotNull()))
-            probes, count, start = outcome.where(F.col(_HIT).isNull()).drop(_HIT), measured["missed"], stop
+            passes.append(found.where(retries.isNotNull()))
+            probes, count, start = found.where(retries.isNull()).select(*probes.columns), measured["missed"], stop
         return reduce(DataFrame.unionByName, passes)

@@ -7,14 +7,16 @@ before it. Without hot keys the plan is the plain window.
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnview.functions.arrays import count_below
+from tarnview.functions.arrays import count_below, long_array
 from tarnview.operators.skew import Sample, key_hash
 
 #: The slice of a hot key that a row lies in; null for all other keys.
@@ -122,11 +124,17 @@ def following(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Slices:
-    """How the rows of each ``key``, ascending by ``order``, are cut into slices."""
+    """How the rows of each ``key``, ascending by ``order``, are cut into slices.
+
+    Attributes:
+        number: A row's slice; ``None`` if no key is hot.
+        range_of_key: The first and the last slice of a hot key.
+    """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     number: Column | None = None
+    range_of_key: tuple[Column, Column] | None = None
 
     @classmethod
     def of(
@@ -148,8 +156,10 @@ class Slices:
 
         hashes, texts = zip(*found)
         cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), per_key.schema["cuts"].dataType))
-        is_hot = key_hash(key).isin(sorted(set(hashes)))
-        return cls(key, order, F.when(is_hot, count_below(cuts, len(found), position)))
+        hashed, owners = key_hash(key), long_array(sorted(hashes))
+        range_of_key = count_below(owners, len(found), hashed), count_below(owners, len(found), hashed + 1)
+        is_hot = hashed.isin(sorted(set(hashes)))
+        return cls(key, order, F.when(is_hot, count_below(cuts, len(found), position)), range_of_key)
 
     @property
     def window(self) -> WindowSpec:
@@ -180,19 +190,27 @@ class Slices:
         return scanned.join(carried, same_slice, "left").withColumns(combined).drop("_carried_to", "_carried")
 
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For each slice of a hot key, the aggregates of the slices that are scanned before it."""
         position = F.struct(*self.order)
+        contributes = reduce(operator.or_, (running.value.isNotNull() for running in columns.values()))
         summaries = (
-            rows.where(F.col(SLICE).isNotNull())
+            rows.where(contributes & F.col(SLICE).isNotNull())
             .groupBy(*self.key, SLICE)
             .agg(*(running.summary(position).alias(name) for name, running in columns.items()))
         )
-        earlier = [
+        earlier = (
             running.aggregate(F.col(name)).over(running.frame(self.key, [SLICE], inclusive=False)).alias(name)
             for name, running in columns.items()
-        ]
-        return summaries.select(F.struct(*self.key, SLICE).alias("_carried_to"), F.struct(*earlier).alias("_carried"))
-
+        )
+        return self._with_every_slice(summaries, list(columns)).select(
+            F.struct(*self.key, SLICE).alias("_carried_to"), F.struct(*earlier).alias("_carried")
+        )
 
-def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running ``columns`` to rows that are cheap to read more than once."""
-    return Slices.of(rows, key, order).scan(rows, **columns).drop(SLICE)
+    def _with_every_slice(self, summaries: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add null summaries for the slices that contribute nothing, since they still take something in."""
+        in_order, (first, last) = Window.partitionBy(*self.key).orderBy(SLICE), self.range_of_key
+        start = F.coalesce(F.lag(SLICE).over(in_order) + 1, first)
+        stop = F.when(F.lead(SLICE).over(in_order).isNull(), last).otherwise(F.col(SLICE))
+        listed = summaries.withColumn("_listed", F.sequence(start, stop)).withColumn("_listed", F.explode("_listed"))
+        own = (F.when(F.col("_listed") == F.col(SLICE), F.col(name)).alias(name) for name in names)
+        return listed.select(*self.key, F.col("_listed").alias(SLICE), *own)

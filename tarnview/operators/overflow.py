@@ -13,7 +13,9 @@ from tarnview.operators.ordered import Nearest, Slices, Total
 INT_RANGE = (-(2**31), 2**31 - 1)
 
 
-def first_overflows(writes: DataFrame, key: Sequence[str], field: str, bounds: tuple[int, int] = INT_RANGE) -> DataFrame:
+def first_overflows(
+    writes: DataFrame, key: Sequence[str], field: str, bounds: tuple[int, int] = INT_RANGE
+) -> DataFrame:
     """For each key of a summing table whose sum of ``field`` is ever outside ``bounds``: where first.
 
     Gives that write's `VERSION` and `SEQ`, the ``running_total`` after it, and as ``writes_over``

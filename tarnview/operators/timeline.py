@@ -17,12 +17,12 @@ from tarnview.operators.skew import fits_broadcast, row_bytes
 
 #: ``struct<start, end, value>``: the key was present with ``value`` from ``start`` until before ``end``.
 PERIOD = "_period"
-#: The periods after a brief one, up to `LOOKAHEAD` of them.
+#: Set for a brief period: that period and those after it, up to `LOOKAHEAD` in all.
 AHEAD = "_ahead"
-#: Set when a brief period and all that are `AHEAD` of it are brief: the end of the last of them.
+#: Set if all the periods `AHEAD` are brief and more may follow: the end of the last of them.
 SIGHT = "_sight"
 
-LOOKAHEAD = 3
+LOOKAHEAD = 4
 
 #: Columns of the rows that `Timeline.of_states` takes.
 START = "_start"
@@ -149,9 +149,9 @@ def _with_lookahead(periods: DataFrame, slices: Slices, brief: int) -> DataFrame
         return period["end"] - period["start"] < brief if brief else F.lit(False)
 
     own, ahead = F.col(PERIOD), F.col(AHEAD)
-    next_few = F.array(*(F.lead(own, step + 1).over(slices.window) for step in range(LOOKAHEAD)))
+    next_few = F.array(own, *(F.lead(own, step).over(slices.window) for step in range(1, LOOKAHEAD)))
     may_go_on = (F.size(ahead) == LOOKAHEAD) | F.col(SLICE).isNotNull()
-    last_end = F.coalesce(F.try_element_at(ahead, F.lit(-1)), own)["end"]
+    last_end = F.element_at(ahead, -1)["end"]
     return periods.withColumn(AHEAD, F.when(is_brief(own), F.array_compact(next_few))).withColumn(
         SIGHT, F.when(may_go_on & F.forall(ahead, is_brief), last_end)
     )

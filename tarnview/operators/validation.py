@@ -38,7 +38,9 @@ def fit_by_position(rows: DataFrame, target: StructType) -> tuple[DataFrame, Dat
         raise ValueError(f"the query has {len(rows.columns)} columns, but the table has {len(target)}")
     named = rows.toDF(*target.names)
     converted = {column.name: F.col(column.name).try_cast(column.dataType) for column in target}
-    misfits = [F.when(F.col(name).isNotNull() & value.isNull(), f"{name}_does_not_fit") for name, value in converted.items()]
+    misfits = [
+        F.when(F.col(name).isNotNull() & value.isNull(), f"{name}_does_not_fit") for name, value in converted.items()
+    ]
     judged = named.withColumn(REASON, F.coalesce(*misfits))
     accepted = judged.where(F.col(REASON).isNull()).withColumns(converted).drop(REASON)
     return accepted, judged.where(F.col(REASON).isNotNull())

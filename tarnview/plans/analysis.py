@@ -34,8 +34,8 @@ def country_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_orders_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders to expect from each country in the ten minutes after the feed."""
-    feeds = Feeds(spark, data_dir)
-    return sales_analysis.forecast(feeds.table("order_feed"), inputs.customer_changes(feeds), scratch_space(spark).fresh())
+    feeds, scratch = Feeds(spark, data_dir), scratch_space(spark).fresh()
+    return sales_analysis.forecast(feeds.table("order_feed"), inputs.customer_changes(feeds), scratch)
 
 
 def stale_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ QUALIFY place <= 10
 COUNTRY_ORDERS_FORECAST = f"""
 WITH {LOOKUPS},
 span AS (
-    SELECT min(epoch_us(arrived_at)) // 60000000 AS origin, max(epoch_us(arrived_at)) // 60000000 - origin + 1 AS minutes
+    SELECT min(epoch_us(arrived_at)) // 60000000 AS origin,
+           max(epoch_us(arrived_at)) // 60000000 - origin + 1 AS minutes
     FROM order_feed
 ),
 counts AS (

@@ -106,7 +106,8 @@ def projected_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history table: each version of each customer, with the period in which it was valid."""
     feeds, warehouse = inputs.open_lake(spark, data_dir)
-    periods = validity_periods(inputs.customer_changes(feeds, "changed_at"), CUSTOMER_KEY, CUSTOMER_FIELDS, "changed_at")
+    changes = inputs.customer_changes(feeds, "changed_at")
+    periods = validity_periods(changes, CUSTOMER_KEY, CUSTOMER_FIELDS, "changed_at")
     history = warehouse.create("customer_history", TableSpec(periods.schema))
     history.write(periods)
     return history.read()

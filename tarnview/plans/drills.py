@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import timedelta
 from threading import Event
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,13 +66,16 @@ def consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     received = warehouse.create("received", TableSpec(f"consumer_name string, {inputs.VIEW_CHANGELOG_SPEC.schema}"))
 
     def catch_up(name: str, position: int) -> None:
-        deliver = into(received, lambda changes: inputs.as_view_changelog(changes).withColumn("consumer_name", F.lit(name)))
+        def addressed(changes: DataFrame) -> DataFrame:
+            return inputs.as_view_changelog(changes).withColumn("consumer_name", F.lit(name))
+
+        deliver = into(received, addressed)
         crash_once(follow(Consumer(view, name, position), deliver))
         follow(Consumer(view, name), deliver).run()
 
     consumers = inputs.recorded_consumers(feeds)
     with ThreadPoolExecutor() as pool:
-        list(pool.map(catch_up, consumers, consumers.values()))
+        list(pool.map(inheritable_thread_target(spark)(catch_up), consumers, consumers.values()))
     return received.read()
 
 
@@ -92,8 +96,8 @@ def concurrent_view_writers(spark: SparkSession, data_dir: str) -> DataFrame:
         job()
 
     with ThreadPoolExecutor() as pool:
-        merging = pool.submit(repeat, lambda: sales.reconcile(warehouse))
-        upkeep = pool.submit(repeat, lambda: sales.compact_and_expire(view))
+        merging = pool.submit(inheritable_thread_target(spark)(repeat), lambda: sales.reconcile(warehouse))
+        upkeep = pool.submit(inheritable_thread_target(spark)(repeat), lambda: sales.compact_and_expire(view))
         try:
             for orders in feeds.replay("order_feed", _STRETCHES):
                 sales.aggregate_sales(warehouse, orders).run()
@@ -111,7 +115,9 @@ def country_sales_live(spark: SparkSession, data_dir: str) -> DataFrame:
     under depends on which customer changes were committed when it was read.
     """
     feeds, warehouse = inputs.open_lake(spark, data_dir)
-    inboxes = {name: warehouse.create(f"{name}_inbox", TableSpec(SCHEMAS[name])) for name in ("customer_binlog", "order_feed")}
+    inboxes = {
+        name: warehouse.create(f"{name}_inbox", TableSpec(SCHEMAS[name])) for name in ("customer_binlog", "order_feed")
+    }
     events, orders = (Consumer(inbox, "lake") for inbox in inboxes.values())
     with run_live(warehouse, feeds.table("customer_snapshot"), events, orders, _LIVE_INTERVAL) as live:
         for stretches in zip(*(feeds.stretches(name, _STRETCHES) for name in inboxes)):

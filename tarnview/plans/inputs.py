@@ -65,7 +65,8 @@ def version_before(moment: datetime) -> int:
 
 def customer_changes(feeds: Feeds, *event_columns: str) -> DataFrame:
     """The customer snapshot and log as change rows."""
-    return all_changes(feeds.table("customer_snapshot"), feeds.table("customer_binlog"), [*CUSTOMER_KEY, *event_columns])
+    snapshot, events = feeds.table("customer_snapshot"), feeds.table("customer_binlog")
+    return all_changes(snapshot, events, [*CUSTOMER_KEY, *event_columns])
 
 
 def current_customers(feeds: Feeds) -> DataFrame:
@@ -150,7 +151,7 @@ def load_view_history(feeds: Feeds, warehouse: Warehouse) -> Table:
 
 def as_view_changelog(changes: DataFrame) -> DataFrame:
     """The sales view's changelog rows under the names of the recorded writes."""
-    return changes.select(F.col(VERSION).alias("commit_id"), "country", F.col(KIND).alias("row_kind"), "total", "orders_count")
+    return changes.select(VERSION, "country", KIND, "total", "orders_count").toDF(*VIEW_CHANGELOG_SPEC.columns.names)
 
 
 def recorded_consumers(feeds: Feeds) -> dict[str, int]:

@@ -9,6 +9,7 @@ from tarnview.changes import KIND
 from tarnview.jobs.sales import backfill, reconcile
 from tarnview.jobs.tables import CUSTOMER_FIELDS
 from tarnview.lake.merging import merge_into
+from tarnview.operators.folding import latest_per_key
 from tarnview.operators.merge import ACTION, DELETED, INSERTED, Delete, Insert, Merge, Update
 from tarnview.plans import inputs
 from tarnview.sources.feeds import Feeds
@@ -59,5 +60,5 @@ def customer_resync_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_writes(feeds: Feeds) -> DataFrame:
-    last = F.max_by(F.struct(*CUSTOMER_FIELDS), "write_seq").alias("row")
-    return feeds.table("customer_writes").dropna(subset="id").groupBy("id").agg(last).select("id", "row.*")
+    writes = feeds.table("customer_writes").select("id", *CUSTOMER_FIELDS, "write_seq")
+    return latest_per_key(writes.dropna(subset="id"), ["id"], "write_seq")

@@ -43,19 +43,20 @@ def append_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = inputs.open_lake(spark, data_dir)
     feed, is_earlier = feeds.table("order_feed"), F.col(ARRIVED_AT) < inputs.minute(30)
     table = warehouse.create(ORDERS, replace(ORDERS_SPEC, write_only=True))
-    received = warehouse.create("received", TableSpec("commit_no bigint, customer_id bigint, rows bigint, total bigint"))
+    received = warehouse.create(
+        "received", TableSpec("commit_no bigint, customer_id bigint, row_count bigint, total bigint")
+    )
 
     def per_buyer(rows: DataFrame) -> DataFrame:
         buyers = rows.groupBy(F.col(VERSION).alias("commit_no"), "customer_id")
-        return buyers.agg(F.count("*").alias("rows"), F.sum("total").alias("total"))
+        return buyers.agg(F.count("*").alias("row_count"), F.sum("total").alias("total"))
 
     table.write(feed.where(is_earlier).withColumn(VERSION, F.lit(0)), versioning=AsRecorded(through=0))
     reader = follow(Consumer(table, "scan"), into(received, per_buyer))
     reader.run()
     table.write(feed.where(~is_earlier).withColumn(AT, F.unix_micros(ARRIVED_AT)), versioning=inputs.IN_ORDER)
     reader.run()
-    summary = F.sum("rows").alias("row_count"), F.sum("total").alias("total"), F.count_distinct("customer_id").alias("buyers")
-    return received.read().groupBy("commit_no").agg(*summary)
+    return received.read().groupBy("commit_no").agg(*orders.totals_of_buyers())
 
 
 def processing_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,8 +73,9 @@ def lookup_join_retry(spark: SparkSession, data_dir: str) -> DataFrame:
         for status, table in tables.items():
             table.write(decided.where(F.col(STATUS) == status), batch)
 
+    lookup, folder = sales.country_lookup(), warehouse.job_folder("retry")
     for orders in inputs.replay_with_customers(feeds, warehouse):
-        lookup_job(orders, sales.country_lookup(), warehouse.table(CUSTOMERS), warehouse.job_folder("retry"), store).run()
+        lookup_job(orders, lookup, warehouse.table(CUSTOMERS), folder, store).run()
     return tables[MATCHED].read().union(tables[EXHAUSTED].read())
 
 

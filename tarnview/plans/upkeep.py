@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnview.changes import AT, VERSION
 from tarnview.functions.arrays import long_array
+from tarnview.jobs.orders import version_totals
 from tarnview.jobs.sales import COMPACTION_RETENTION, compact_and_expire
 from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, ORDERS, ORDERS_SPEC, RECENT_VERSIONS
 from tarnview.lake import Consumer, Retention, Table, TableSpec, Warehouse
@@ -90,10 +91,7 @@ def compact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         table.write(orders.withColumn(AT, F.unix_micros(ARRIVED_AT)), versioning=inputs.IN_ORDER)
     table.seal()
     expire(table, _without_grace(RECENT_VERSIONS), _latest_time(table))
-    left = table.snapshot()
-    return left.read_versions(left.versions).groupBy(F.col(VERSION).alias("commit_no")).agg(
-        F.count("*").alias("row_count"), F.sum("total").alias("total"), F.count_distinct("customer_id").alias("buyers")
-    )
+    return version_totals(table.snapshot()).withColumnRenamed(VERSION, "commit_no")
 
 
 def _view_with_consumers(feeds: Feeds, warehouse: Warehouse) -> Table:

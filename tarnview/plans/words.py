@@ -33,7 +33,8 @@ def compact_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _counted_by_commit(spark, data_dir)
     folded = table.snapshot().stored().groupBy("word").agg(F.count("*").alias("rows_folded"))
     compact(table)
-    return table.snapshot().last_changes().select("word", "cnt", F.col(VERSION).alias("last_commit_no")).join(folded, "word")
+    compacted = table.snapshot().last_changes().select("word", "cnt", F.col(VERSION).alias("last_commit_no"))
+    return compacted.join(folded, "word")
 
 
 def _counted_by_commit(spark: SparkSession, data_dir: str) -> Table:

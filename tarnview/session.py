@@ -15,8 +15,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Plans are built again for every micro-batch, and call-site capture triples that cost.
+    # Plans are built again for every micro-batch, and call-site capture slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets all streams share one cache of generated code, large enough for every job's plans.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnview.changes import AT, DELETE, INSERT, KIND, SEQ, UPDATE_AFTER, UPDATE_BEFORE
 from tarnview.functions.times import BEGINNING
@@ -18,6 +19,13 @@ from tarnview.sources.feeds import ARRIVED_AT
 LOG_POS = "log_pos"
 
 
+def event_schema(table: StructType, key: Sequence[str]) -> StructType:
+    """The schema of the log events of a table."""
+    row = StructType([column for column in table if column.name not in key])
+    envelope = StructType([table[name] for name in key]).add(LOG_POS, "long").add("op", "string")
+    return envelope.add("before_row", row).add("after_row", row).add(ARRIVED_AT, "timestamp")
+
+
 def snapshot_changes(snapshot: DataFrame) -> DataFrame:
     """Inserts that have held from the beginning, and that every event outranks.
 

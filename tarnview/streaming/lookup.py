@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +12,7 @@ from tarnview.functions.times import BEGINNING, wall_clock
 from tarnview.lake import Batch, Snapshot, Table
 from tarnview.lake.commits import ROWS
 from tarnview.lake.journal import Entry, Journal
-from tarnview.operators.lookup import STATUS, WAITING, Lookup
+from tarnview.operators.lookup import STATUS, WAITING, Lookup, Outcome
 from tarnview.operators.skew import narrow_to_keys
 from tarnview.operators.timeline import Timeline
 from tarnview.streaming.job import Sink, Source, StreamJob
@@ -38,21 +36,19 @@ class LookupSink:
         self._outcomes = Journal(folder / _OUTCOMES)
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        outcome = self._outcomes.latest()
-        if outcome is not None and outcome.record["writer"] != batch.writer:
+        entry = self._outcomes.latest()
+        if entry is not None and entry.record["writer"] != batch.writer:
             raise ValueError(f"{self._outcomes.folder.path} belongs to another checkpoint")
-        if outcome is None or outcome.number < batch.number:
-            outcome = self._decide(self._with_waiting(rows, outcome), batch)
-        if outcome is None:
+        if entry is None or entry.number < batch.number:
+            if entry is not None and _outcome(entry).waiting:
+                rows = rows.union(_outcome(entry).rows().where(F.col(STATUS) == WAITING).select(*rows.columns))
+            entry = self._decide(rows, batch)
+        if entry is None:
             return
-        if outcome.record["decided"]:
-            self.accept(_rows_of(outcome).where(F.col(STATUS) != WAITING), batch)
-        self._outcomes.discard_before(outcome.number)
-
-    def _with_waiting(self, rows: DataFrame, outcome: Entry | None) -> DataFrame:
-        if outcome is None or not outcome.record["waiting"]:
-            return rows
-        return rows.union(_rows_of(outcome).where(F.col(STATUS) == WAITING).select(*rows.columns))
+        outcome = _outcome(entry)
+        if outcome.total > outcome.waiting:
+            self.accept(outcome.rows().where(F.col(STATUS) != WAITING), batch)
+        self._outcomes.discard_before(entry.number)
 
     def _decide(self, facts: DataFrame, batch: Batch) -> Entry | None:
         first_try = F.unix_micros(self.lookup.at)
@@ -63,12 +59,13 @@ class LookupSink:
         known_until = now if dimension.head.complete_until is None else dimension.head.complete_until
 
         with scratch_space(self.dimension.folder.spark).temporary() as scratch, self._outcomes.draft() as draft:
-            timeline = self._timeline(dimension, facts, count, earliest, latest, scratch)
-            joined = self.lookup.join(facts, timeline, scratch, known_until=known_until, fact_count=count)
-            waits = F.col(STATUS) == WAITING
-            counts = (draft / ROWS).write_rows(joined, waiting=F.count_if(waits), decided=F.count_if(~waits))
-            record: dict[str, Any] = {"writer": batch.writer, "schema": joined.schema.jsonValue(), **counts}
-            return self._outcomes.publish(draft, batch.number, record) or self._outcomes.get(batch.number)
+            timeline = self._timeline(dimension, facts, count, earliest or 0, latest or 0, scratch)
+            outcome = self.lookup.join_into(
+                draft / ROWS, facts, timeline, scratch, known_until=known_until, fact_count=count
+            )
+            record = {"schema": outcome.schema.jsonValue(), "total": outcome.total, "waiting": outcome.waiting}
+            self._outcomes.publish(draft, batch.number, {"writer": batch.writer, **record})
+        return self._outcomes.get(batch.number)
 
     def _timeline(
         self, dimension: Snapshot, facts: DataFrame, count: int, earliest: int, latest: int, scratch: Folder
@@ -90,10 +87,10 @@ def lookup_job(facts: Source, lookup: Lookup, dimension: Table, folder: Folder,
 
 def waiting_count(folder: Folder) -> int:
     """How many facts of the lookup job in ``folder`` are waiting for their next try."""
-    outcome = Journal(folder / _OUTCOMES).latest()
-    return outcome.record["waiting"] if outcome else 0
+    entry = Journal(folder / _OUTCOMES).latest()
+    return _outcome(entry).waiting if entry else 0
 
 
-def _rows_of(outcome: Entry) -> DataFrame:
-    reader = outcome.folder.spark.read.schema(StructType.fromJson(outcome.record["schema"]))
-    return reader.parquet((outcome.folder / ROWS).path)
+def _outcome(entry: Entry) -> Outcome:
+    record = entry.record
+    return Outcome(entry.folder / ROWS, StructType.fromJson(record["schema"]), record["total"], record["waiting"])

@@ -36,7 +36,8 @@ class Report:
         columns = StructType([followed.columns[name] for name in consumer.columns])
         self.consumer = consumer
         self.width = width
-        self._changes = Table.create(consumer.folder / "last_changes", TableSpec(columns, followed.key, **PRIVATE_UPKEEP))
+        spec = TableSpec(columns, followed.key, **PRIVATE_UPKEEP)
+        self._changes = Table.create(consumer.folder / "last_changes", spec)
         self._editions = Journal(consumer.folder / "report")
 
     def job(self) -> StreamJob:

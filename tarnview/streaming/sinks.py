@@ -30,7 +30,9 @@ def into(table: Table, transform: Transform | None = None, versioning: Versionin
         rows = rows if transform is None else transform(rows)
         if isinstance(versioning, ByArrival) and AT not in rows.columns:
             rows = rows.withColumn(AT, F.unix_micros(ARRIVED_AT))
-        table.write(rows, batch, versioning)
+        if table.write(rows, batch, versioning) is None and table.snapshot().head.includes(batch):
+            # A replay stores nothing, but a stateful source must still be read to rebuild its state.
+            rows.write.format("noop").mode("append").save()
 
     return sink
 

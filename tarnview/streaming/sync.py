@@ -93,7 +93,9 @@ def sync_messages(warehouse: Warehouse, name: str, spec: TableSpec, messages: Da
     return StreamJob(messages, once_per(MESSAGE_ID, folder, store, decode), folder)
 
 
-def upsert_rows(warehouse: Warehouse, name: str, rows: DataFrame, sequence: str, *, writers: int | None = None) -> StreamJob:
+def upsert_rows(
+    warehouse: Warehouse, name: str, rows: DataFrame, sequence: str, *, writers: int | None = None
+) -> StreamJob:
     """The job that upserts whole rows into an existing keyed table, quarantining null keys.
 
     Per key, the row with the highest ``sequence`` wins whenever it is read.
