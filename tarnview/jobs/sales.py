@@ -11,13 +11,13 @@ from tarnview.changes import DELETE, KIND
 from tarnview.jobs.tables import CUSTOMERS, ORDERS, ORDERS_SPEC, SALES_VIEW, SALES_VIEW_SPEC
 from tarnview.lake import Batch, Consumer, Retention, Table, TableSpec, Warehouse, upkeep
 from tarnview.lake.merging import MergeResult, merge_into
-from tarnview.operators.lookup import EXHAUSTED, STATUS, Lookup, Retry
+from tarnview.operators.lookup import EXHAUSTED, STATUS, WAITING, Lookup, Retry
 from tarnview.operators.merge import Delete, Insert, Merge, Update
 from tarnview.operators.skew import spread_join
 from tarnview.operators.validation import REASON
 from tarnview.sources.feeds import ARRIVED_AT
 from tarnview.streaming.job import Source, StreamJob, follow
-from tarnview.streaming.lookup import lookup_job
+from tarnview.streaming.lookup import last_outcome, lookup_job
 from tarnview.streaming.report import Report
 from tarnview.streaming.sinks import into
 
@@ -65,14 +65,14 @@ def aggregate_sales(warehouse: Warehouse, orders: Source, retry: Retry = Retry()
     view = warehouse.create(SALES_VIEW, SALES_VIEW_SPEC)
     left_out = warehouse.create(LEFT_OUT, LEFT_OUT_SPEC)
 
-    def account_for(decided: DataFrame, batch: Batch) -> None:
+    def count_or_leave_out(decided: DataFrame, batch: Batch) -> None:
         reason = F.when(F.col(STATUS) == EXHAUSTED, EXHAUSTED).otherwise(NULL_COUNTRY)
         uncounted = decided.where(F.col("country").isNull())
         left_out.write(uncounted.withColumns({"letter_id": F.expr("uuid()"), REASON: reason}), batch)
         view.write(sales_increments(decided), batch)
 
     customers, folder = warehouse.table(CUSTOMERS), warehouse.job_folder(AGGREGATION)
-    return lookup_job(orders, country_lookup(retry, at), customers, folder, account_for)
+    return lookup_job(orders, country_lookup(retry, at), customers, folder, count_or_leave_out)
 
 
 def reconcile(warehouse: Warehouse, customers: DataFrame | None = None) -> MergeResult:
@@ -128,6 +128,28 @@ def replay_left_out(warehouse: Warehouse) -> DataFrame:
     return left_out.snapshot().written([recovery] if recovery else []).select(*LEFT_OUT_SPEC.columns.names)
 
 
+def account_for_orders(warehouse: Warehouse) -> DataFrame:
+    """A control total: how many stored orders, and how much in sales, are in each ``place``.
+
+    The places are ``counted``, ``waiting``, the reasons for being left out, and ``unaccounted`` for
+    the rest. The rest is zero once the aggregation has caught up, unless a merge removed sales.
+    """
+
+    def in_place(rows: DataFrame, place: Column) -> DataFrame:
+        orders = F.col("orders_count") if "orders_count" in rows.columns else F.lit(1)
+        return rows.select(place.alias("place"), orders.alias("orders_count"), F.col("total").cast("bigint"))
+
+    found = in_place(warehouse.table(SALES_VIEW).read(), F.lit("counted"))
+    found = found.union(in_place(warehouse.table(LEFT_OUT).read(), F.col(REASON)))
+    if outcome := last_outcome(warehouse.job_folder(AGGREGATION)):
+        found = found.union(in_place(outcome.waiting_rows(), F.lit(WAITING)))
+    rest = F.lit("unaccounted")
+    # Double entry: whatever is found in a place is taken off the rest.
+    booked = found.select(F.stack(F.lit(2), *found.columns, rest, -F.col("orders_count"), -F.col("total")))
+    entries = in_place(warehouse.table(ORDERS).read(), rest).union(booked).fillna(0)
+    return entries.groupBy("place").agg(*(F.sum(name).alias(name) for name in ("orders_count", "total")))
+
+
 def compact_and_expire(
     table: Table, retention: Retention = COMPACTION_RETENTION, now: int | None = None
 ) -> upkeep.Expiry:

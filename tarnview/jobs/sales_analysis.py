@@ -6,7 +6,9 @@ of a snapshot and its log. Results may read from ``scratch``, so it must outlive
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from tarnview.sources.feeds import ARRIVED_AT
 # Approximate quantiles are off by at most one part in this many of a country's orders.
 _QUANTILE_ACCURACY = 2000
 
+_SIDES = ["lake", "source"]
+
 
 def with_country(orders: DataFrame, customer_changes: DataFrame, scratch: Folder, retry: Retry = Retry()) -> DataFrame:
     """The outcome of every order's lookup, as the streaming aggregation decides it."""
@@ -45,13 +49,8 @@ def drift(looked_up: DataFrame, customers: DataFrame) -> DataFrame:
     located = per_customer.join(customers.select("id", F.col("country").alias("current")), "id", "left")
     rules = ["once", "retry", "current"]
     by_rule = located.unpivot(["total", "orders_count"], rules, "rule", "country").dropna(subset="country")
-    return by_rule.groupBy("country").agg(
-        *(
-            _sum_or_zero(F.when(F.col("rule") == rule, F.col(measure))).alias(f"{rule}_{label}")
-            for rule in rules
-            for measure, label in (("orders_count", "orders"), ("total", "total"))
-        )
-    )
+    sums = chain.from_iterable(_sums_where(F.col("rule") == rule, rule) for rule in rules)
+    return by_rule.groupBy("country").agg(*sums)
 
 
 def backlog(
@@ -69,6 +68,17 @@ def backlog(
     return Slices.of(per_commit, [], ["commit_no"], measured["count"]).scan(per_commit, pending=pending).drop(SLICE)
 
 
+def retry_yield(looked_up: DataFrame, budgets: Sequence[int] = (1, 2, 5, 10, 30, 60, 120, 300, 600)) -> DataFrame:
+    """For each number of attempts in ``budgets``: the orders that it would match and miss, and their totals.
+
+    No budget may exceed the attempts with which the orders were looked up.
+    """
+    needed = F.when(F.col(STATUS) == MATCHED, F.col(ATTEMPTS)).alias("needed")
+    by_need = looked_up.groupBy(needed).agg(*order_sums()).withColumn(ATTEMPTS, F.explode(F.lit(list(budgets))))
+    suffices = F.coalesce(F.col("needed") <= F.col(ATTEMPTS), F.lit(False))
+    return by_need.groupBy(ATTEMPTS).agg(*_sums_where(suffices, "matched"), *_sums_where(~suffices, "missed"))
+
+
 def top_customers(looked_up: DataFrame, places: int = 10) -> DataFrame:
     """The customers who contributed most to each country, ties going to the lower id."""
     contributions = (
@@ -109,30 +119,42 @@ def stale_lookups(orders: DataFrame, customer_changes: DataFrame, scratch: Folde
     """The orders for which the lake and the source database would have given different answers.
 
     The changes need their source time ``changed_at``. The periods in which the two sides disagree
-    are found among the customers first. They are few, and the orders are joined to them alone.
+    are found among the customers first. The orders are then joined once, to those periods alone.
     """
-    answer = F.when(F.col(KIND) != DELETE, F.struct("country"))
-    change = F.struct(LastWrite.rank().alias("rank"), answer.alias("answer"))
-    made_at = F.coalesce(F.unix_micros("changed_at"), F.lit(BEGINNING))
-    seen_by_each_side = F.stack(F.lit(2), F.lit("lake"), AT, F.lit("source"), made_at).alias("side", START)
-    sightings = customer_changes.select(*CUSTOMER_KEY, change.alias("change"), seen_by_each_side)
-    sides = ("lake", "source")
-    slices = Slices.of(sightings, CUSTOMER_KEY, [START])
-    per_instant = sightings.groupBy(*CUSTOMER_KEY, START).agg(
-        *(F.max(F.when(F.col("side") == side, F.col("change"))).alias(f"{side}_news") for side in sides)
-    )
-    known = slices.scan(per_instant, **{side: Greatest(F.col(f"{side}_news")) for side in sides})
-    lake, source = (F.col(side)["answer"].alias(side) for side in sides)
-    disagreements = known.withColumn(VALUE, F.when(~lake.eqNullSafe(source), F.struct(lake, source)))
-
     at = F.unix_micros(ARRIVED_AT)
-    located = Timeline.of_states(disagreements, slices, scratch).locate(orders, ["customer_id"], at)
-    answers = value_at(at)
-    shown = []
-    for side in sides:
+    located = _disagreements(customer_changes, scratch).locate(orders, ["customer_id"], at)
+    answers, shown = value_at(at), []
+    for side in _SIDES:
         shown += [answers[side].isNotNull().alias(f"{side}_found"), answers[side]["country"].alias(f"{side}_country")]
     return located.where(answers.isNotNull()).select(*orders.columns, *shown)
 
 
+def _disagreements(customer_changes: DataFrame, scratch: Folder) -> Timeline:
+    """The periods in which the two sides differ on a customer, each with both answers."""
+    answer = F.when(F.col(KIND) != DELETE, F.struct("country"))
+    sightings = customer_changes.select(
+        *CUSTOMER_KEY,
+        F.struct(LastWrite.rank().alias("rank"), answer.alias("answer")).alias("change"),
+        F.col(AT).alias("lake"),
+        F.coalesce(F.unix_micros("changed_at"), F.lit(BEGINNING)).alias("source"),
+    ).unpivot([*CUSTOMER_KEY, "change"], _SIDES, "side", START)
+    per_instant = sightings.groupBy(*CUSTOMER_KEY, START).agg(
+        *(F.max(F.when(F.col("side") == side, F.col("change"))).alias(f"{side}_news") for side in _SIDES)
+    )
+    slices = Slices.of(sightings, CUSTOMER_KEY, [START])
+    known = slices.scan(per_instant, **{side: Greatest(F.col(f"{side}_news")) for side in _SIDES})
+    lake, source = (F.col(side)["answer"].alias(side) for side in _SIDES)
+    if_they_differ = F.when(~lake.eqNullSafe(source), F.struct(lake, source))
+    return Timeline.of_states(known.withColumn(VALUE, if_they_differ), slices, scratch)
+
+
+def _sums_where(condition: Column, label: str) -> list[Column]:
+    """Combine the `order_sums` that meet a condition into ``<label>_orders`` and ``<label>_total``."""
+    return [
+        _sum_or_zero(F.when(condition, F.col("orders_count"))).alias(f"{label}_orders"),
+        _sum_or_zero(F.when(condition, F.col("total"))).alias(f"{label}_total"),
+    ]
+
+
 def _sum_or_zero(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))

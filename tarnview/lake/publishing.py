@@ -26,11 +26,13 @@ def due_changes(before: Snapshot, commit: Commit, written: DataFrame | None, own
     if written is not None:
         rows = rows.union(written)
     rows = rows.where(version <= commit.published)
-
-    recent = sum(earlier.row_count for earlier in before.commits_after(last))
-    unpublished, settled = recent + commit.row_count, before.stored_count(last) - recent
-    if settled > unpublished:
-        rows = narrow_to_keys(rows, spec.key, rows.where(version > last).select(*spec.key), unpublished)
+    rows = narrow_to_keys(
+        rows,
+        spec.key,
+        rows.where(version > last).select(*spec.key),
+        row_count=before.stored_count(last) + commit.row_count,
+        wanted_count=sum(recent.row_count for recent in (*before.commits_after(last), commit)),
+    )
 
     point = ceil_div(version, spec.publish_every) * spec.publish_every
     if own_publication:

@@ -74,9 +74,12 @@ class Outcome:
 
     def rows(self) -> DataFrame:
         # A fact that the first pass was unsure of is stored again, decided, in a second part.
-        parts = self.folder.spark.read.schema(self.schema).parquet((self.folder / "*").path)
+        parts = self.folder.spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
         return parts.where(F.col(STATUS) != _UNSURE)
 
+    def waiting_rows(self) -> DataFrame:
+        return self.rows().where(F.col(STATUS) == WAITING)
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -157,6 +160,8 @@ class Lookup:
 
         located = timeline.locate(facts.select("*", self._first_try()), self.on, first_try, fact_count)
         if self.retry.attempts > 1:
+            if timeline.brief < step:
+                raise ValueError("the timeline was not prepared for retries this far apart")
             # Only a brief period can slip between two tries.
             first_tried = F.get(F.filter(AHEAD, holds_a_try), 0)
             located = located.withColumn(PERIOD, F.when(F.col(AHEAD).isNull(), period).otherwise(first_tried))

@@ -20,6 +20,7 @@ _SHARES_PER_PARTITION = 4
 _SAMPLES_PER_SHARE = 40
 _ROW_OVERHEAD_BYTES = 32
 _HASH_ENTRY_BYTES = 16
+_NARROWING_RATIO = 5
 
 
 @dataclass(frozen=True)
@@ -83,13 +84,16 @@ def spread_join(
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def narrow_to_keys(rows: DataFrame, key: Sequence[str], wanted: DataFrame, wanted_count: int) -> DataFrame:
+def narrow_to_keys(
+    rows: DataFrame, key: Sequence[str], wanted: DataFrame, *, row_count: int, wanted_count: int
+) -> DataFrame:
     """Shed, without a shuffle, rows whose key is not among the ``wanted`` keys.
 
-    This saves work and is no filter: other rows may remain, and all do if the ``wanted_count``
-    rows are too many to broadcast. ``wanted`` has the key's columns, by position.
+    This saves work and is no filter: other rows may remain. All do if the wanted rows are too many
+    to broadcast, or too many for much to be shed. ``wanted`` has the key's columns, by position.
     """
-    if not fits_broadcast(rows.sparkSession, wanted_count * _HASH_ENTRY_BYTES):
+    is_worthwhile = row_count > _NARROWING_RATIO * wanted_count
+    if not (is_worthwhile and fits_broadcast(rows.sparkSession, wanted_count * _HASH_ENTRY_BYTES)):
         return rows
     typed = [wanted[position].try_cast(rows.schema[name].dataType) for position, name in enumerate(key)]
     hashes = wanted.select(F.xxhash64(*typed).alias("_wanted")).distinct()

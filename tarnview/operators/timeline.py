@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.changes import AT, DELETE, KIND, UPDATE_BEFORE
@@ -37,15 +37,17 @@ class Timeline:
     """The stored periods of a dimension, with the measurements that choose a join for them.
 
     Attributes:
-        most_periods: An upper bound on the periods of one key.
+        brief: Periods shorter than this many microseconds have `AHEAD` and `SIGHT`.
+        is_crowded: Whether some key has too many periods to compare a fact with each.
         has_blind_spots: Whether any period has a `SIGHT`.
     """
 
     periods: DataFrame
     key: tuple[str, ...]
+    brief: int
     period_count: int
     size: int
-    most_periods: int
+    is_crowded: bool
     has_blind_spots: bool
 
     @classmethod
@@ -64,7 +66,6 @@ class Timeline:
 
         Args:
             visible_at: When a change takes effect, in epoch microseconds; by default, on arrival.
-            brief: Periods shorter than this many microseconds get `AHEAD` and `SIGHT`.
             row_count: About how many changes there are, if known.
         """
         rank = LastWrite.rank()
@@ -89,38 +90,37 @@ class Timeline:
         )
         present = slices.scan(turns, _end=following(F.col(START))).where(value.isNotNull())
         key = tuple(f"_key{position}" for position in range(len(slices.key)))
+        crowds = F.col(SLICE).isNotNull() | (F.row_number().over(slices.window) > _MOST_PERIODS_TO_COMPARE)
         periods = _with_lookahead(present.withColumn(PERIOD, period), slices, brief).select(
             *(F.col(name).alias(alias) for name, alias in zip(slices.key, key)),
             PERIOD,
             AHEAD,
             SIGHT,
-            F.when(F.col(SLICE).isNull(), F.row_number().over(slices.window)).alias("_place"),
+            F.lag("_end", default=BEGINNING).over(slices.window).alias("_previous_end"),
+            crowds.alias("_crowds"),
         )
         stored, measured = scratch.keep(
             periods,
             period_count=F.count("*"),
             size=F.coalesce(F.sum(row_bytes(*key, PERIOD, AHEAD)), F.lit(0)),
-            most_periods=F.greatest(F.max("_place"), F.count_if(F.col("_place").isNull())),
+            is_crowded=F.count_if("_crowds") > 0,
             has_blind_spots=F.count(SIGHT) > 0,
         )
-        return cls(stored.drop("_place"), key, **measured)
+        return cls(stored.drop("_crowds"), key, brief, **measured)
 
     def locate(self, facts: DataFrame, on: Sequence[str], at: Column, fact_count: int | None = None) -> DataFrame:
         """Add to each fact the first `PERIOD` of its key that ends after ``at``, or null.
 
         The key is present at ``at`` if that period has started. `AHEAD` and `SIGHT` come with it.
         """
-        if self.most_periods <= _MOST_PERIODS_TO_COMPARE and fits_broadcast(facts.sparkSession, self.size):
+        if not self.is_crowded and fits_broadcast(facts.sparkSession, self.size):
             return self._locate_by_broadcast(facts, on, at)
         return self._locate_by_sorting(facts, on, at, fact_count)
 
     def _locate_by_broadcast(self, facts: DataFrame, on: Sequence[str], at: Column) -> DataFrame:
-        end = F.col(PERIOD)["end"]
-        previous_end = F.lag(end, default=BEGINNING).over(Window.partitionBy(*self.key).orderBy(end))
-        periods = self.periods.withColumns({"_from": previous_end, "_until": end})
         same_key = [F.col(fact) == F.col(own) for fact, own in zip(on, self.key, strict=True)]
-        covers = [*same_key, F.col("_from") <= at, at < F.col("_until")]
-        return facts.join(F.broadcast(periods), covers, "left").drop(*self.key, "_from", "_until")
+        covers = [*same_key, F.col("_previous_end") <= at, at < F.col(PERIOD)["end"]]
+        return facts.join(F.broadcast(self.periods), covers, "left").drop(*self.key, "_previous_end")
 
     def _locate_by_sorting(self, facts: DataFrame, on: Sequence[str], at: Column, fact_count: int | None) -> DataFrame:
         """Sort facts among the ends of their key's periods, which forms no pairs at all."""

@@ -21,6 +21,11 @@ def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_analysis.backlog(_looked_up(Feeds(spark, data_dir)), scratch_space(spark).fresh())
 
 
+def retry_budget_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and sales that smaller retry budgets would match and miss, to choose the budget by."""
+    return sales_analysis.retry_yield(_looked_up(Feeds(spark, data_dir)))
+
+
 def top_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who contributed most to each country of the sales view."""
     return sales_analysis.top_customers(_looked_up(Feeds(spark, data_dir)))

@@ -38,6 +38,20 @@ per_commit AS (
 SELECT *, (sum(arrived - matched - exhausted) OVER (ORDER BY commit_no))::BIGINT AS pending FROM per_commit
 """
 
+RETRY_BUDGET_YIELD = f"""
+WITH {LOOKUPS}
+SELECT attempts,
+       count(*) FILTER (suffices) AS matched_orders,
+       coalesce(sum(total) FILTER (suffices), 0)::BIGINT AS matched_total,
+       count(*) FILTER (NOT suffices) AS missed_orders,
+       coalesce(sum(total) FILTER (NOT suffices), 0)::BIGINT AS missed_total
+FROM (
+    SELECT *, coalesce(retries < attempts, FALSE) AS suffices
+    FROM (SELECT total, retries, unnest([1, 2, 5, 10, 30, 60, 120, 300, 600]) AS attempts FROM lookups)
+)
+GROUP BY attempts
+"""
+
 TOP_CUSTOMERS_PER_COUNTRY = f"""
 WITH {LOOKUPS},
 contributions AS (

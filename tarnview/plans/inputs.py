@@ -15,7 +15,7 @@ from tarnview.changes import DELETE, INSERT, KIND, SEQ, VERSION
 from tarnview.functions.times import MINUTE, instant, micros
 from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, CUSTOMERS_SPEC, SALES_VIEW, SALES_VIEW_SPEC
 from tarnview.lake import ByArrival, Changelog, Table, TableSpec, Warehouse, WholeVersions
-from tarnview.lake.importing import import_history
+from tarnview.lake.importing import VERSIONS_PER_COMMIT, import_history
 from tarnview.lake.versioning import COMMIT_INTERVAL
 from tarnview.operators.folding import LastWrite
 from tarnview.sources.binlog import all_changes
@@ -141,11 +141,11 @@ def grow_view(feeds: Feeds, view: Table) -> Iterator[Table]:
         yield view
 
 
-def load_view_history(feeds: Feeds, warehouse: Warehouse) -> Table:
+def load_view_history(feeds: Feeds, warehouse: Warehouse, versions_per_commit: int = VERSIONS_PER_COMMIT) -> Table:
     """The sales view with every recorded version and its time."""
     view = create_view(warehouse, Changelog.INPUT)
     versions = feeds.table("view_commits").select("commit_id", "committed_at")
-    import_history(view, view_changes(feeds.table("view_writes")), versions)
+    import_history(view, view_changes(feeds.table("view_writes")), versions, versions_per_commit)
     return view
 
 

@@ -12,7 +12,7 @@ from tarnview.changes import AT, VERSION
 from tarnview.functions.numbers import round_down
 from tarnview.functions.times import instant
 from tarnview.jobs import sales, sales_variants
-from tarnview.jobs.orders import ingest_order_messages
+from tarnview.jobs.orders import ingest_order_messages, ingest_orders
 from tarnview.jobs.tables import CUSTOMERS, ORDERS_SPEC, SALES_VIEW, SALES_VIEW_SPEC
 from tarnview.jobs.together import run_in_order
 from tarnview.lake import Batch, Changelog, TableSpec
@@ -51,6 +51,15 @@ def sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.rows().select("country", "total", "orders_count", LINE_NO, LINE)
 
 
+def order_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored orders ended up, from the jobs' own tables. None may be unaccounted for."""
+    feeds, warehouse = inputs.open_lake(spark, data_dir)
+    inputs.load_customers(feeds, warehouse)
+    ingest_orders(warehouse, feeds.stream("order_feed")).run()
+    sales.aggregate_sales(warehouse, sales.stored_orders(warehouse)).run()
+    return sales.account_for_orders(warehouse)
+
+
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose customer was known on arrival, as sales increments with name and country."""
     feeds, warehouse = inputs.open_lake(spark, data_dir)

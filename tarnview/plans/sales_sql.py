@@ -32,6 +32,16 @@ merged AS (
 SELECT country, total, orders_count, {REPORT_COLUMNS} FROM (SELECT *, '+I' AS row_kind FROM merged)
 """
 
+ORDER_ACCOUNTING = f"""
+WITH {LOOKUPS}
+SELECT CASE WHEN retries IS NULL THEN 'exhausted' WHEN country IS NULL THEN 'null_country' ELSE 'counted' END AS place,
+       count(*) AS orders_count, coalesce(sum(total), 0)::BIGINT AS total
+FROM lookups
+GROUP BY place
+UNION
+SELECT 'unaccounted', 0, 0 FROM order_feed
+"""
+
 LOOKUP_JOIN = f"WITH {LOOKUPS} SELECT {_ORDER}, name, country, 1 AS orders_count FROM lookups WHERE retries = 0"
 
 LOOKUP_JOIN_RETRY = f"""

@@ -41,7 +41,7 @@ class LookupSink:
             raise ValueError(f"{self._outcomes.folder.path} belongs to another checkpoint")
         if entry is None or entry.number < batch.number:
             if entry is not None and _outcome(entry).waiting:
-                rows = rows.union(_outcome(entry).rows().where(F.col(STATUS) == WAITING).select(*rows.columns))
+                rows = rows.union(_outcome(entry).waiting_rows().select(*rows.columns))
             entry = self._decide(rows, batch)
         if entry is None:
             return
@@ -75,8 +75,8 @@ class LookupSink:
         visible_at = F.when(F.col(VERSION) <= since, BEGINNING).otherwise(F.col(AT))
         changes = dimension.stored(since).where(visible_at <= latest + self.lookup.retry.patience)
         change_count = dimension.stored_count(since)
-        if count < change_count:
-            changes = narrow_to_keys(changes, key, facts.select(*self.lookup.on), count)
+        wanted = facts.select(*self.lookup.on)
+        changes = narrow_to_keys(changes, key, wanted, row_count=change_count, wanted_count=count)
         return self.lookup.timeline(changes, key, scratch, visible_at=visible_at, row_count=change_count)
 
 
@@ -85,10 +85,16 @@ def lookup_job(facts: Source, lookup: Lookup, dimension: Table, folder: Folder,
     return StreamJob(facts, LookupSink(lookup, dimension, folder, accept), folder, ticking=True)
 
 
+def last_outcome(folder: Folder) -> Outcome | None:
+    """The newest outcome of the lookup job in ``folder``. It holds all facts that are waiting."""
+    entry = Journal(folder / _OUTCOMES).latest()
+    return entry and _outcome(entry)
+
+
 def waiting_count(folder: Folder) -> int:
     """How many facts of the lookup job in ``folder`` are waiting for their next try."""
-    entry = Journal(folder / _OUTCOMES).latest()
-    return _outcome(entry).waiting if entry else 0
+    outcome = last_outcome(folder)
+    return outcome.waiting if outcome else 0
 
 
 def _outcome(entry: Entry) -> Outcome:

@@ -13,6 +13,7 @@ from tarnview.changes import AT
 from tarnview.folders import Folder, scratch_space
 from tarnview.lake import Batch, ByArrival, Retention, Table, TableSpec, Versioning, Warehouse
 from tarnview.lake.versioning import NEXT_VERSION
+from tarnview.operators.skew import narrow_to_keys
 from tarnview.operators.validation import REASON
 from tarnview.sources.feeds import ARRIVED_AT
 from tarnview.streaming.job import Sink
@@ -74,8 +75,12 @@ def once_per(position: str, folder: Folder, accept: Sink, decode: Transform | No
             return
         new = rows.dropDuplicates([position])
         if so_far.commits:
-            low, high = rows.select(F.min(position), F.max(position)).first()
-            new = new.join(so_far.read(where=F.col(position).between(low, high)), position, "left_anti")
+            count, low, high = rows.select(F.count("*"), F.min(position), F.max(position)).first()
+            in_range = so_far.read(where=F.col(position).between(low, high))
+            earlier = narrow_to_keys(
+                in_range, [position], rows.select(position), row_count=so_far.stored_count(), wanted_count=count
+            )
+            new = new.join(earlier, position, "left_anti")
         with scratch_space(folder.spark).temporary() as scratch:
             new, _ = scratch.keep(new if decode is None else decode(new))
             accept(new, batch)

@@ -13,7 +13,8 @@ from tests.support import AS_IF_LARGE, settings
 def spark(tmp_path_factory):
     session = build_session(
         "tarnview tests",
-        "local[*]",
+        # Like a cluster, this master retries a failed task.
+        "local[*, 2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

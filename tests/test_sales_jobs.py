@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from tarnview.changes import DELETE, INSERT, UPDATE_AFTER
 from tarnview.functions.times import instant
@@ -142,6 +143,33 @@ def test_orders_that_a_backfill_counted_are_not_recovered_again(spark, shop_with
     assert shop.view() == bag([("DE", 21, 3)])
 
 
+def test_the_accounting_finds_each_stored_order_in_one_place(shop):
+    shop.change((0, INSERT, 1, "DE"), (100, INSERT, 9, "JP"))
+    shop.order((1, 1, 1), (1, 2, 10), (95, 2, 100))
+    ingest_orders(shop.warehouse, shop.inbox.stream).run()
+    sales.aggregate_sales(shop.warehouse, sales.stored_orders(shop.warehouse), Retry(30)).run()
+    shop.order((96, 1, 1000))
+    ingest_orders(shop.warehouse, shop.inbox.stream).run()
+    assert bag(sales.account_for_orders(shop.warehouse)) == bag(
+        [("counted", 1, 1), ("exhausted", 1, 10), ("waiting", 1, 100), ("unaccounted", 1, 1000)]
+    )
+
+
+def test_tasks_that_die_halfway_and_are_retried_count_nothing_twice(shop, any_size):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost executor")
+
+    shop.change((0, INSERT, 1, "DE"), (20, UPDATE_AFTER, 1, "US"))
+    shop.customers.seal()
+    shop.order(*((second, 1, 1) for second in range(50)))
+    flaky = shop.inbox.stream.mapInArrow(die_on_first_attempt, shop.inbox.schema)
+    sales.aggregate_sales(shop.warehouse, flaky).run()
+    assert shop.view() == bag([("DE", 20, 20), ("US", 30, 30)])
+
+
 def test_waiting_orders_are_not_handed_to_another_checkpoint(shop):
     shop.order((0, 1, 10))
     shop.aggregation().run()

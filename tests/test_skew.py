@@ -78,5 +78,5 @@ def test_a_spread_join_divides_the_hot_key_among_tasks(spark, skewed):
 
 def test_narrowing_broadcasts_only_a_checked_number_of_keys(spark):
     rows, wanted = spark.range(100), frame(spark, [(3,), (3,), (None,)], "other int")
-    assert bag(narrow_to_keys(rows, ["id"], wanted, 3)) == bag([(3,)])
-    assert "Broadcast" not in physical_plan(narrow_to_keys(rows, ["id"], wanted, 10**9))
+    assert bag(narrow_to_keys(rows, ["id"], wanted, row_count=100, wanted_count=3)) == bag([(3,)])
+    assert "Broadcast" not in physical_plan(narrow_to_keys(rows, ["id"], wanted, row_count=10**12, wanted_count=10**9))

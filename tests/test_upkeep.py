@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -82,6 +83,28 @@ def test_upkeep_that_is_stopped_midway_can_be_repeated(table, monkeypatch):
     assert len(expire(table, RETENTION, MUCH_LATER).expired) == 7
 
 
+def test_a_reader_sees_only_whole_commits_while_writers_and_upkeep_race(spark, warehouse):
+    warehouse.create("t", replace(SUMMING, writers=4))
+    one_for_each_key = frame(spark, [(str(key), 1) for key in range(20)], "k string, v int")
+    retention = replace(RETENTION, at_most=1, grace=timedelta(minutes=10))
+
+    def look_after(table):
+        compact(table)
+        expire(table, retention)
+
+    def check(table):
+        assert list(bag(table.read().select("v")).values()) in ([], [20])
+
+    def repeat(job):
+        while not all(write.done() for write in writes):
+            job(warehouse.table("t"))
+
+    with ThreadPoolExecutor(2) as writers, ThreadPoolExecutor(2) as others:
+        writes = [writers.submit(warehouse.table("t").write, one_for_each_key) for _ in range(8)]
+        list(others.map(repeat, [look_after, check]))
+    assert bag(warehouse.table("t").read().select("v")) == {(8,): 20}
+
+
 def test_a_repeated_import_adds_nothing(table):
     import_eight_versions(table)
     assert bag(table.read()) == bag([("a", 8)])
