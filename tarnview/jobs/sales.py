@@ -7,17 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnview.changes import DELETE, KIND
-from tarnview.jobs.tables import CUSTOMERS, ORDERS, ORDERS_SPEC, SALES_VIEW, SALES_VIEW_SPEC
+from tarnview.changes import DELETE, KIND, SEQ
+from tarnview.jobs.tables import CUSTOMERS, ORDERS, SALES_VIEW, SALES_VIEW_SPEC
 from tarnview.lake import Batch, Consumer, Retention, Table, TableSpec, Warehouse, upkeep
 from tarnview.lake.merging import MergeResult, merge_into
-from tarnview.operators.lookup import EXHAUSTED, STATUS, WAITING, Lookup, Retry
+from tarnview.operators.lookup import EXHAUSTED, STATUS, Lookup, Retry
 from tarnview.operators.merge import Delete, Insert, Merge, Update
 from tarnview.operators.skew import spread_join
 from tarnview.operators.validation import REASON
 from tarnview.sources.feeds import ARRIVED_AT
-from tarnview.streaming.job import Source, StreamJob, follow
-from tarnview.streaming.lookup import last_outcome, lookup_job
+from tarnview.streaming.job import Sink, Source, StreamJob, follow
+from tarnview.streaming.lookup import LookupSink, last_outcome
 from tarnview.streaming.report import Report
 from tarnview.streaming.sinks import into
 
@@ -27,9 +27,14 @@ REPORT_INTERVAL = timedelta(seconds=2)
 #: What the batch compaction applies unless it is told otherwise.
 COMPACTION_RETENTION = Retention(timedelta(minutes=10), limit=100)
 
-#: Orders that the view could not count. They have no key of their own, so each gets an id.
+#: Orders that the view could not count. They have no key of their own, so each row gets an id.
+#: Fully equal orders share a row, which has their number and the sum of their totals.
 LEFT_OUT = f"{SALES_VIEW}_left_out"
-LEFT_OUT_SPEC = TableSpec(f"letter_id string, {ORDERS_SPEC.schema}, {REASON} string, country string", ["letter_id"])
+LEFT_OUT_SPEC = TableSpec(
+    "letter_id string, order_id bigint, customer_id bigint, arrived_at timestamp, "
+    f"total bigint, orders_count bigint, {REASON} string, country string",
+    key=["letter_id"],
+)
 NULL_COUNTRY = "null_country"
 
 
@@ -38,9 +43,9 @@ def country_lookup(retry: Retry = Retry(), at: str = ARRIVED_AT) -> Lookup:
     return Lookup(on=["customer_id"], at=at, columns=["country"], retry=retry)
 
 
-def sales_increments(orders: DataFrame) -> DataFrame:
-    """What orders with a ``country`` add to the view. Those without one add nothing."""
-    return orders.where(F.col("country").isNotNull()).select("country", "total", F.lit(1).alias("orders_count"))
+def counted(sales: DataFrame) -> DataFrame:
+    """The rows that a view by country can count: those that have one."""
+    return sales.where(F.col("country").isNotNull())
 
 
 def order_sums() -> list[Column]:
@@ -48,6 +53,34 @@ def order_sums() -> list[Column]:
     return [F.sum("total").alias("total"), F.count("*").alias("orders_count")]
 
 
+def summed_measures() -> list[Column]:
+    """The view's two measures, as aggregates over their own partial sums."""
+    return [F.sum(name).alias(name) for name in SALES_VIEW_SPEC.aggregates]
+
+
+def look_up_and_sum(
+    warehouse: Warehouse, job: str, orders: Source, lookup: Lookup, accept: Sink, **sum_by: Column
+) -> StreamJob:
+    """A lookup job that passes on sales, not orders: rows with a ``total`` and an ``orders_count``.
+
+    Orders that get a country are summed in the task that looks them up, by country and the
+    ``sum_by`` replacements of their columns; their other columns become null. All other orders keep
+    their columns. So the job stores little more than the orders that it could not count yet.
+    """
+
+    def condense(outcome: DataFrame) -> DataFrame:
+        has_country = F.col("country").isNotNull()
+        details = [name for name in outcome.columns if name not in (STATUS, "country", *SALES_VIEW_SPEC.aggregates)]
+        group = [F.when(has_country, sum_by.get(name)).otherwise(F.col(name)).alias(name) for name in details]
+        own_total = F.when(~has_country, F.col("total")).alias("own_total")
+        return outcome.groupBy(STATUS, "country", *group, own_total).agg(*summed_measures()).select(*outcome.columns)
+
+    folder = warehouse.job_folder(job)
+    look_up = LookupSink(lookup, warehouse.table(CUSTOMERS), folder, accept, condense)
+    as_sales = {"total": F.col("total").cast("bigint"), "orders_count": F.lit(1).cast("bigint")}
+    return StreamJob(orders, lambda rows, batch: look_up(rows.withColumns(as_sales), batch), folder, ticking=True)
+
+
 def stored_orders(warehouse: Warehouse) -> Consumer:
     """The order table as the aggregation's source: the rows it holds, then each new commit."""
     return Consumer(warehouse.table(ORDERS), AGGREGATION)
@@ -69,10 +102,9 @@ def aggregate_sales(warehouse: Warehouse, orders: Source, retry: Retry = Retry()
         reason = F.when(F.col(STATUS) == EXHAUSTED, EXHAUSTED).otherwise(NULL_COUNTRY)
         uncounted = decided.where(F.col("country").isNull())
         left_out.write(uncounted.withColumns({"letter_id": F.expr("uuid()"), REASON: reason}), batch)
-        view.write(sales_increments(decided), batch)
+        view.write(counted(decided), batch)
 
-    customers, folder = warehouse.table(CUSTOMERS), warehouse.job_folder(AGGREGATION)
-    return lookup_job(orders, country_lookup(retry, at), customers, folder, count_or_leave_out)
+    return look_up_and_sum(warehouse, AGGREGATION, orders, country_lookup(retry, at), count_or_leave_out)
 
 
 def reconcile(warehouse: Warehouse, customers: DataFrame | None = None) -> MergeResult:
@@ -94,7 +126,7 @@ def recount(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     per_customer = orders.groupBy(F.col("customer_id").alias("id")).agg(*order_sums())
     located = per_customer.join(customers.select("id", "country").dropna(), "id")
-    return located.groupBy("country").agg(*(F.sum(name).alias(name) for name in SALES_VIEW_SPEC.aggregates))
+    return located.groupBy("country").agg(*summed_measures())
 
 
 def backfill(warehouse: Warehouse, orders: DataFrame) -> MergeResult:
@@ -123,7 +155,7 @@ def replay_left_out(warehouse: Warehouse) -> DataFrame:
             stored.read().drop("country"), countries, ["customer_id"], row_count=stored.stored_count()
         ).withColumn(KIND, F.lit(DELETE))
     )
-    add_recovered = into(warehouse.table(SALES_VIEW), lambda rows: sales_increments(rows.where(F.col(KIND) == DELETE)))
+    add_recovered = into(warehouse.table(SALES_VIEW), lambda rows: rows.where(F.col(KIND) == DELETE).drop(KIND, SEQ))
     follow(Consumer(left_out, "replay", Consumer.FROM_THE_START), add_recovered).run()
     return left_out.snapshot().written([recovery] if recovery else []).select(*LEFT_OUT_SPEC.columns.names)
 
@@ -134,20 +166,15 @@ def account_for_orders(warehouse: Warehouse) -> DataFrame:
     The places are ``counted``, ``waiting``, the reasons for being left out, and ``unaccounted`` for
     the rest. The rest is zero once the aggregation has caught up, unless a merge removed sales.
     """
-
-    def in_place(rows: DataFrame, place: Column) -> DataFrame:
-        orders = F.col("orders_count") if "orders_count" in rows.columns else F.lit(1)
-        return rows.select(place.alias("place"), orders.alias("orders_count"), F.col("total").cast("bigint"))
-
-    found = in_place(warehouse.table(SALES_VIEW).read(), F.lit("counted"))
-    found = found.union(in_place(warehouse.table(LEFT_OUT).read(), F.col(REASON)))
+    measures, rest = ["total", "orders_count"], F.lit("unaccounted").alias("place")
+    found = warehouse.table(SALES_VIEW).read().select(F.lit("counted").alias("place"), *measures)
+    found = found.union(warehouse.table(LEFT_OUT).read().select(REASON, *measures))
     if outcome := last_outcome(warehouse.job_folder(AGGREGATION)):
-        found = found.union(in_place(outcome.waiting_rows(), F.lit(WAITING)))
-    rest = F.lit("unaccounted")
+        found = found.union(outcome.waiting_rows().select(STATUS, *measures))
     # Double entry: whatever is found in a place is taken off the rest.
-    booked = found.select(F.stack(F.lit(2), *found.columns, rest, -F.col("orders_count"), -F.col("total")))
-    entries = in_place(warehouse.table(ORDERS).read(), rest).union(booked).fillna(0)
-    return entries.groupBy("place").agg(*(F.sum(name).alias(name) for name in ("orders_count", "total")))
+    booked = found.select(F.stack(F.lit(2), *found.columns, rest, *(-F.col(name) for name in measures)))
+    stored = warehouse.table(ORDERS).read().select(rest, "total", F.lit(1).alias("orders_count"))
+    return stored.union(booked).fillna(0).groupBy("place").agg(*summed_measures())
 
 
 def compact_and_expire(

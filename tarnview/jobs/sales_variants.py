@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnview.changes import VERSION
 from tarnview.functions.times import MINUTE, slot_number, slot_start
-from tarnview.jobs.sales import country_lookup, order_sums
+from tarnview.jobs.sales import counted, country_lookup, look_up_and_sum
 from tarnview.jobs.tables import CUSTOMERS, RECENT_VERSIONS
 from tarnview.lake import AsRecorded, ByArrival, Snapshot, TableSpec, Warehouse
 from tarnview.operators.folding import POINT
@@ -17,8 +17,7 @@ from tarnview.operators.lookup import ONCE
 from tarnview.operators.restating import restated_increments
 from tarnview.sources.feeds import ARRIVED_AT
 from tarnview.streaming.job import Source, StreamJob
-from tarnview.streaming.lookup import lookup_job
-from tarnview.streaming.sinks import Transform, into
+from tarnview.streaming.sinks import into
 
 WINDOWS = "country_sales_windows"
 WINDOWS_SPEC = TableSpec(
@@ -62,24 +61,26 @@ def aggregate_windows(
     """Keep sales per country in sliding windows. No order is too late to count in its own windows."""
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
+    slot = slot_number(ARRIVED_AT, slide)
 
-    def increments(hits: DataFrame) -> DataFrame:
-        # Summing per slide first means that only sums, not orders, are repeated for each window.
-        slides = hits.groupBy("country", slot_number(ARRIVED_AT, slide).alias("slot")).agg(*order_sums())
-        covering = slides.withColumn("slot", F.explode(F.sequence(F.col("slot") - (length // slide - 1), "slot")))
+    def increments(slides: DataFrame) -> DataFrame:
+        covering = counted(slides).withColumn("slot", F.explode(F.sequence(slot - (length // slide - 1), slot)))
         return covering.withColumn("window_start", slot_start(F.col("slot"), slide))
 
-    return _by_country_on_arrival(warehouse, orders, WINDOWS, WINDOWS_SPEC, increments)
+    # Summing per slide first means that only sums, not orders, are repeated for each window.
+    store = into(warehouse.create(WINDOWS, WINDOWS_SPEC), increments)
+    return look_up_and_sum(warehouse, WINDOWS, orders, country_lookup(ONCE), store, arrived_at=slot_start(slot, slide))
 
 
 def count_buyers(warehouse: Warehouse, orders: Source) -> StreamJob:
     """Keep each country's number of orders and a HyperLogLog sketch of its buyers."""
 
-    def increments(hits: DataFrame) -> DataFrame:
-        sketch = F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS)
-        return hits.groupBy("country").agg(F.count("*").alias("orders_count"), sketch.alias("buyers"))
+    def increments(per_buyer: DataFrame) -> DataFrame:
+        sketch = F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS).alias("buyers")
+        return counted(per_buyer).groupBy("country").agg(F.sum("orders_count").alias("orders_count"), sketch)
 
-    return _by_country_on_arrival(warehouse, orders, BUYERS, BUYERS_SPEC, increments)
+    store = into(warehouse.create(BUYERS, BUYERS_SPEC), increments)
+    return look_up_and_sum(warehouse, BUYERS, orders, country_lookup(ONCE), store, customer_id=F.col("customer_id"))
 
 
 def buyers(warehouse: Warehouse) -> DataFrame:
@@ -142,10 +143,3 @@ def _complete_through(*tables: Snapshot) -> int:
     """The last version that none of the tables will add to. A sealed table holds nothing back."""
     unsealed = [table.head.closed for table in tables if not table.head.is_sealed]
     return min(unsealed, default=max(table.head.version for table in tables))
-
-
-def _by_country_on_arrival(
-    warehouse: Warehouse, orders: Source, name: str, spec: TableSpec, increments: Transform
-) -> StreamJob:
-    store = into(warehouse.create(name, spec), lambda decided: increments(decided.where(F.col("country").isNotNull())))
-    return lookup_job(orders, country_lookup(ONCE), warehouse.table(CUSTOMERS), warehouse.job_folder(name), store)

@@ -167,7 +167,7 @@ class Table:
         if key:
             measures["null_keys"] = F.count_if(lacks_key(key))
         if self.spec.aggregates:
-            measures["delete_bytes"] = F.sum(F.when(F.col(KIND) == DELETE, row_bytes(*key)))
+            measures["delete_bytes"] = F.sum(F.when(F.col(KIND) == DELETE, row_bytes(rows.select(*key).schema)))
         measured = (draft / ROWS).write_rows(rows, **measures)
         if measured.get("null_keys"):
             raise ValueError(f"{measured['null_keys']} rows for {self.folder.path} have a null in the key {list(key)}")

@@ -6,7 +6,8 @@ try that falls into a period of presence follows from the period's start by arit
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -65,11 +66,11 @@ ONCE = Retry(attempts=1)
 
 @dataclass(frozen=True)
 class Outcome:
-    """The stored result of a lookup: ``total`` facts, of which some may be ``waiting``."""
+    """The stored result of a lookup, with its numbers of ``decided`` and of ``waiting`` rows."""
 
     folder: Folder
     schema: StructType
-    total: int
+    decided: int
     waiting: int
 
     def rows(self) -> DataFrame:
@@ -126,24 +127,32 @@ class Lookup:
         *,
         known_until: int = END,
         fact_count: int | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Outcome:
         """`join`, storing the result in ``folder``.
 
         The timeline is taken as complete before ``known_until``. A fact whose outcome depends on a
         later try is `WAITING`, and can be joined again once more is known.
+
+        Args:
+            condense: Merges rows of the result before they are stored, keeping its columns.
         """
-        status = F.col(STATUS)
-        joined = self._by_arithmetic(facts, timeline, known_until, fact_count)
-        waiting = F.count_if(status == WAITING)
-        stored, counts = folder.keep(joined, total=F.count("*"), waiting=waiting, unsure=F.count_if(status == _UNSURE))
-        if unsure_count := counts.pop("unsure"):
-            unsure = stored.where(status == _UNSURE).select(*facts.columns, self._first_try())
+        status, counts = F.col(STATUS), Counter()
+
+        def store(rows: DataFrame) -> DataFrame:
+            by_status = {name: F.count_if(status == name) for name in (MATCHED, EXHAUSTED, WAITING, _UNSURE)}
+            stored, measured = folder.keep(rows if condense is None else condense(rows), **by_status)
+            counts.update(measured)
+            return stored
+
+        joined = store(self._by_arithmetic(facts, timeline, known_until, fact_count))
+        if unsure_count := counts[_UNSURE]:
+            unsure = joined.where(status == _UNSURE).select(*facts.columns, self._first_try())
             probe = [*self.on, _FIRST_TRY]
             hits = self._probe(unsure.select(*probe).distinct(), unsure_count, timeline, scratch)
             probed = spread_join(unsure, hits, probe, "left", row_count=unsure_count)
-            _, more = folder.keep(probed.select(*facts.columns, *self._verdict(known_until)), waiting=waiting)
-            counts["waiting"] += more["waiting"]
-        return Outcome(folder, joined.schema, **counts)
+            store(probed.select(*facts.columns, *self._verdict(known_until)))
+        return Outcome(folder, joined.schema, counts[MATCHED] + counts[EXHAUSTED], counts[WAITING])
 
     def _first_try(self) -> Column:
         return F.unix_micros(self.at).alias(_FIRST_TRY)

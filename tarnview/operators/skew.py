@@ -6,11 +6,12 @@ a poor one costs time, never rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
 #: Session setting: no key is divided into shares of fewer rows than this.
 MIN_SHARE_SETTING = "spark.tarnview.minShareRows"
@@ -19,6 +20,7 @@ _DEFAULT_MIN_SHARE = 100_000
 _SHARES_PER_PARTITION = 4
 _SAMPLES_PER_SHARE = 40
 _ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
 _HASH_ENTRY_BYTES = 16
 _NARROWING_RATIO = 5
 
@@ -52,9 +54,23 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key) if key else F.lit(0).cast("bigint")
 
 
-def row_bytes(*columns: Column | str) -> Column:
+def row_bytes(columns: Iterable[StructField]) -> Column:
     """About how many bytes these columns take in a broadcast row."""
-    return F.octet_length(F.struct(*columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    leaves = [leaf for column in columns for leaf in _leaves(F.col(column.name), column.dataType)]
+    lengths = (
+        F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+        for value, data_type in leaves
+        if not isinstance(data_type, NumericType)
+    )
+    return sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(leaves)))
+
+
+def _leaves(value: Column, data_type: DataType) -> Iterator[tuple[Column, DataType]]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _leaves(value[field.name], field.dataType)
+    else:
+        yield value, data_type
 
 
 def fits_broadcast(spark: SparkSession, size: int | None) -> bool:

@@ -102,7 +102,7 @@ class Timeline:
         stored, measured = scratch.keep(
             periods,
             period_count=F.count("*"),
-            size=F.coalesce(F.sum(row_bytes(*key, PERIOD, AHEAD)), F.lit(0)),
+            size=F.coalesce(F.sum(row_bytes(periods.schema)), F.lit(0)),
             is_crowded=F.count_if("_crowds") > 0,
             has_blind_spots=F.count(SIGHT) > 0,
         )

@@ -107,21 +107,21 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = inputs.open_lake(spark, data_dir)
     inputs.load_customers(feeds, warehouse)
     sales.aggregate_sales(warehouse, feeds.stream("order_feed")).run()
-    return sales.replay_left_out(warehouse).groupBy("reason", "country").agg(*sales.order_sums())
+    return sales.replay_left_out(warehouse).groupBy("reason", "country").agg(*sales.summed_measures())
 
 
 def scheduled_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view after each of six merges, run ten minutes apart between batches of the aggregation."""
     feeds, warehouse = inputs.open_lake(spark, data_dir)
-    customers = inputs.load_customers(feeds, warehouse)
-    view, history = inputs.create_view(warehouse, Changelog.NONE), customers.snapshot()
-    store, folder = into(view, sales.sales_increments), warehouse.job_folder(sales.AGGREGATION)
+    history = inputs.load_customers(feeds, warehouse).snapshot()
+    view = inputs.create_view(warehouse, Changelog.NONE)
+    lookup, store = sales.country_lookup(ONCE), into(view, sales.counted)
     schedule = [inputs.minute(at) for at in range(10, 61, 10)]
     just_after = [F.lit(moment + timedelta(microseconds=1)) for moment in schedule]
 
     merged = {}
     for moment, orders in zip([*schedule, None], feeds.replay_at("order_feed", just_after), strict=True):
-        lookup_job(orders, sales.country_lookup(ONCE), customers, folder, store).run()
+        sales.look_up_and_sum(warehouse, sales.AGGREGATION, orders, lookup, store).run()
         if moment is not None:
             known = history.rule().current(history.stored().where(F.col(AT) <= instant(moment)))
             merged[moment] = sales.reconcile(warehouse, known).version

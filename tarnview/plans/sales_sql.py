@@ -35,7 +35,7 @@ SELECT country, total, orders_count, {REPORT_COLUMNS} FROM (SELECT *, '+I' AS ro
 ORDER_ACCOUNTING = f"""
 WITH {LOOKUPS}
 SELECT CASE WHEN retries IS NULL THEN 'exhausted' WHEN country IS NULL THEN 'null_country' ELSE 'counted' END AS place,
-       count(*) AS orders_count, coalesce(sum(total), 0)::BIGINT AS total
+       coalesce(sum(total), 0)::BIGINT AS total, count(*) AS orders_count
 FROM lookups
 GROUP BY place
 UNION

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,22 +41,20 @@ def event_changes(events: DataFrame, columns: Sequence[str], *, before_images: b
         columns: The events' own columns to keep: the key, and any others of interest.
         before_images: Whether an update that names its old row also gives that row, as ``-U``.
     """
-    op = F.col("op")
+    op, before, after = F.col("op"), F.col("before_row"), F.col("after_row")
     kind = F.when(op == "d", DELETE).when(op == "u", UPDATE_AFTER).otherwise(INSERT)
-    image = _image(kind, F.when(op == "d", F.col("before_row")).otherwise(F.col("after_row")))
     if before_images:
-        has_before = (op == "u") & F.col("before_row").isNotNull()
-        pair = F.array(_image(F.lit(UPDATE_BEFORE), F.col("before_row")), image)
-        image = F.explode(F.when(has_before, pair).otherwise(F.array(image)))
-    return events.withColumn("_image", image).select(
-        *columns, "_image.row.*", f"_image.{KIND}", F.col(LOG_POS).alias(SEQ), F.unix_micros(ARRIVED_AT).alias(AT)
+        both = F.lit([UPDATE_BEFORE, UPDATE_AFTER])
+        kind = F.explode(F.when((op == "u") & before.isNotNull(), both).otherwise(F.array(kind)))
+    # Chosen field by field, so that a reader of one field scans only that one.
+    is_old = F.col(KIND).isin(UPDATE_BEFORE, DELETE)
+    names = events.schema["after_row"].dataType.names
+    fields = (F.when(is_old, before[name]).otherwise(after[name]).alias(name) for name in names)
+    return events.withColumn(KIND, kind).select(
+        *columns, *fields, KIND, F.col(LOG_POS).alias(SEQ), F.unix_micros(ARRIVED_AT).alias(AT)
     )
 
 
 def all_changes(snapshot: DataFrame, events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The snapshot's and the events' change rows together."""
     return snapshot_changes(snapshot).unionByName(event_changes(events, columns), allowMissingColumns=True)
-
-
-def _image(kind: Column, row: Column) -> Column:
-    return F.struct(kind.alias(KIND), row.alias("row"))

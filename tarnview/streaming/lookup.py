@@ -16,6 +16,7 @@ from tarnview.operators.lookup import STATUS, WAITING, Lookup, Outcome
 from tarnview.operators.skew import narrow_to_keys
 from tarnview.operators.timeline import Timeline
 from tarnview.streaming.job import Sink, Source, StreamJob
+from tarnview.streaming.sinks import Transform
 
 _OUTCOMES = "outcomes"
 
@@ -27,12 +28,18 @@ class LookupSink:
     without holding back any other. Each batch's outcome is stored before anything acts on it: it
     carries the waiting facts to the next batch, and it gives a replay the very same results even
     if the dimension has changed since.
+
+    Args:
+        condense: For an ``accept`` that only aggregates: merges rows before the outcome is stored.
     """
 
-    def __init__(self, lookup: Lookup, dimension: Table, folder: Folder, accept: Sink) -> None:
+    def __init__(
+        self, lookup: Lookup, dimension: Table, folder: Folder, accept: Sink, condense: Transform | None = None
+    ) -> None:
         self.lookup = lookup
         self.dimension = dimension
         self.accept = accept
+        self.condense = condense
         self._outcomes = Journal(folder / _OUTCOMES)
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
@@ -46,7 +53,7 @@ class LookupSink:
         if entry is None:
             return
         outcome = _outcome(entry)
-        if outcome.total > outcome.waiting:
+        if outcome.decided:
             self.accept(outcome.rows().where(F.col(STATUS) != WAITING), batch)
         self._outcomes.discard_before(entry.number)
 
@@ -56,14 +63,14 @@ class LookupSink:
         if not count:
             return None
         now, dimension = wall_clock(), self.dimension.snapshot()
-        known_until = now if dimension.head.complete_until is None else dimension.head.complete_until
+        horizon = now if dimension.head.complete_until is None else dimension.head.complete_until
 
         with scratch_space(self.dimension.folder.spark).temporary() as scratch, self._outcomes.draft() as draft:
             timeline = self._timeline(dimension, facts, count, earliest or 0, latest or 0, scratch)
             outcome = self.lookup.join_into(
-                draft / ROWS, facts, timeline, scratch, known_until=known_until, fact_count=count
+                draft / ROWS, facts, timeline, scratch, known_until=horizon, fact_count=count, condense=self.condense
             )
-            record = {"schema": outcome.schema.jsonValue(), "total": outcome.total, "waiting": outcome.waiting}
+            record = {"schema": outcome.schema.jsonValue(), "decided": outcome.decided, "waiting": outcome.waiting}
             self._outcomes.publish(draft, batch.number, {"writer": batch.writer, **record})
         return self._outcomes.get(batch.number)
 
@@ -99,4 +106,4 @@ def waiting_count(folder: Folder) -> int:
 
 def _outcome(entry: Entry) -> Outcome:
     record = entry.record
-    return Outcome(entry.folder / ROWS, StructType.fromJson(record["schema"]), record["total"], record["waiting"])
+    return Outcome(entry.folder / ROWS, StructType.fromJson(record["schema"]), record["decided"], record["waiting"])

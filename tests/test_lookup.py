@@ -64,7 +64,7 @@ def test_a_fact_waits_while_its_outcome_depends_on_a_later_try(spark, scratch):
     outcome = lookup.join_into(scratch / "out", frame(spark, orders, ORDERS), timeline, scratch, known_until=now)
     expected = [try_every_attempt(order, changes, lookup.retry, now) for order in orders]
     assert bag(outcome.rows()) == bag(expected)
-    assert (outcome.total, outcome.waiting) == (len(orders), sum(row[2] == WAITING for row in expected))
+    assert outcome.waiting == len(orders) - outcome.decided == sum(row[2] == WAITING for row in expected)
 
 
 def test_the_last_of_600_tries_is_599_seconds_after_the_first(spark, scratch):

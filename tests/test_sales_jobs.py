@@ -151,7 +151,7 @@ def test_the_accounting_finds_each_stored_order_in_one_place(shop):
     shop.order((96, 1, 1000))
     ingest_orders(shop.warehouse, shop.inbox.stream).run()
     assert bag(sales.account_for_orders(shop.warehouse)) == bag(
-        [("counted", 1, 1), ("exhausted", 1, 10), ("waiting", 1, 100), ("unaccounted", 1, 1000)]
+        [("counted", 1, 1), ("exhausted", 10, 1), ("waiting", 100, 1), ("unaccounted", 1000, 1)]
     )
 
 
