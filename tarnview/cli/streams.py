@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnview.cli import options
 from tarnview.cli.options import BATCH_SIZE, JDBC_SETTINGS, JDBC_URL, WAREHOUSE, command, one_of, option, pace, seconds
 from tarnview.jobs import customers, load, orders, sales, words
-from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, CUSTOMERS_SPEC, PROC_TIME, SALES_VIEW
+from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, CUSTOMERS_SPEC, LAST_HOUR, PROC_TIME, SALES_VIEW
 from tarnview.lake import Batch, ByArrival, Changelog, Consumer, NextVersion, TableSpec
 from tarnview.operators.lookup import Retry
 from tarnview.sources.binlog import event_schema
@@ -66,9 +66,11 @@ def sync_table(spark: SparkSession, args: Namespace) -> None:
         args.key,
         snapshot,
         events,
-        changelog=args.changelog,
+        ByArrival(lateness=args.lateness) if args.recorded_time else NextVersion(),
         writers=args.writers,
-        versioning=ByArrival(lateness=args.lateness) if args.recorded_time else NextVersion(),
+        changelog=args.changelog,
+        # Lookups at recorded times may need any of the history.
+        retention=None if args.recorded_time else LAST_HOUR,
     )
     options.execute(job, args)
     if args.seal:
@@ -87,7 +89,7 @@ def sync_table(spark: SparkSession, args: Namespace) -> None:
 def sync_messages(spark: SparkSession, args: Namespace) -> None:
     """Fill a keyed table from a topic of JSON change messages."""
     messages = options.stream_of(spark, args, args.input, SCHEMAS["customer_messages"])
-    spec = TableSpec(args.schema, [args.key])
+    spec = TableSpec(args.schema, [args.key], retention=LAST_HOUR)
     options.execute(sync.sync_messages(options.warehouse_of(spark, args), args.table, spec, messages), args)
 
 

@@ -74,13 +74,12 @@ class Folder:
 
     def write_rows(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Create the folder as Parquet files, taking aggregate ``measures`` in the same pass."""
-        if not measures:
-            rows.write.parquet(self.path)
-            return {}
         observation = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        rows.observe(observation, *named).write.parquet(self.path)
-        return observation.get
+        if measures:
+            rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        # Nobody looks into the folder before it is complete, so it needs no marker that says so.
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(self.path)
+        return observation.get if measures else {}
 
     def keep(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Store ``rows`` below this folder and read them back, which cuts their lineage."""
@@ -129,14 +128,11 @@ class Folder:
         if local := self.local_path():
             file = self._java("java.io.File")
             return file(local).renameTo(file(target.local_path()))
-        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
-            self._fs.getUri(), self._fs.getConf()
-        )
         no_options = self.spark.sparkContext._gateway.new_array(
             self._java("org.apache.hadoop.fs.Options$Rename"), 0
         )
         try:
-            context.rename(self._location, target._location, no_options)
+            self._java("org.apache.hadoop.fs.FileUtil").rename(self._fs, self._location, target._location, no_options)
         except Py4JJavaError:
             if target.exists():
                 return False

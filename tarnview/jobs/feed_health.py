@@ -28,7 +28,6 @@ LAG_SPEC = TableSpec(
     key=["minute_start"],
     aggregates={"event_count": "sum", "over_budget": "sum", "max_ms": "max", "lags": "kll_merge"},
     retention=RECENT_VERSIONS,
-    compact_every=30,
 )
 # A KLL sketch of this size misplaces a quantile by about 0.1% of the ranks.
 _LAG_SKETCH_SIZE = 2048

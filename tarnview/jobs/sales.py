@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnview.changes import DELETE, KIND, SEQ
 from tarnview.jobs.tables import CUSTOMERS, ORDERS, SALES_VIEW, SALES_VIEW_SPEC
-from tarnview.lake import Batch, Consumer, Retention, Table, TableSpec, Warehouse, upkeep
+from tarnview.lake import NO_HISTORY, Batch, Consumer, Retention, Table, TableSpec, Warehouse, upkeep
 from tarnview.lake.merging import MergeResult, merge_into
 from tarnview.operators.lookup import EXHAUSTED, STATUS, Lookup, Retry
 from tarnview.operators.merge import Delete, Insert, Merge, Update
@@ -34,6 +34,7 @@ LEFT_OUT_SPEC = TableSpec(
     "letter_id string, order_id bigint, customer_id bigint, arrived_at timestamp, "
     f"total bigint, orders_count bigint, {REASON} string, country string",
     key=["letter_id"],
+    retention=NO_HISTORY,
 )
 NULL_COUNTRY = "null_country"
 
@@ -149,6 +150,7 @@ def replay_left_out(warehouse: Warehouse) -> DataFrame:
         The orders that this run recovered, with their country and the reason they were left out.
     """
     left_out = warehouse.table(LEFT_OUT)
+    follower = Consumer(left_out, "replay", start=left_out.snapshot().head.version + 1)
     countries = warehouse.table(CUSTOMERS).read().select(F.col("id").alias("customer_id"), "country").dropna()
     recovery = left_out.transact(
         lambda stored: spread_join(
@@ -156,7 +158,7 @@ def replay_left_out(warehouse: Warehouse) -> DataFrame:
         ).withColumn(KIND, F.lit(DELETE))
     )
     add_recovered = into(warehouse.table(SALES_VIEW), lambda rows: rows.where(F.col(KIND) == DELETE).drop(KIND, SEQ))
-    follow(Consumer(left_out, "replay", Consumer.FROM_THE_START), add_recovered).run()
+    follow(follower, add_recovered).run()
     return left_out.snapshot().written([recovery] if recovery else []).select(*LEFT_OUT_SPEC.columns.names)
 
 

@@ -25,7 +25,6 @@ WINDOWS_SPEC = TableSpec(
     key=["window_start", "country"],
     aggregates={"total": "sum", "orders_count": "sum"},
     retention=RECENT_VERSIONS,
-    compact_every=30,
 )
 
 BUYERS = "country_buyers"

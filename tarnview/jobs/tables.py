@@ -12,13 +12,15 @@ CUSTOMERS_SPEC = TableSpec("id bigint, name string, country string, postal_code
 #: For tables that are committed to every few seconds.
 RECENT_VERSIONS = Retention(timedelta(seconds=60), at_least=1, at_most=5)
 
+#: For a dimension on the wall clock: well beyond the time for which a lookup is retried.
+LAST_HOUR = Retention(timedelta(hours=1))
+
 ORDERS = "orders"
 PROC_TIME = "proc_time"
 ORDERS_SPEC = TableSpec(
     "order_id bigint, total int, customer_id bigint, arrived_at timestamp",
     read_time=PROC_TIME,
     retention=RECENT_VERSIONS,
-    compact_every=30,
 )
 
 SALES_VIEW = "country_sales"

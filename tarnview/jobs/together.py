@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnview.jobs.orders import ingest_orders
-from tarnview.jobs.sales import AGGREGATION, aggregate_sales, open_report, reconcile, stored_orders
-from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, ORDERS, PROC_TIME, SALES_VIEW
+from tarnview.jobs.sales import aggregate_sales, open_report, reconcile, stored_orders
+from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, LAST_HOUR, ORDERS, PROC_TIME, SALES_VIEW
 from tarnview.lake import NextVersion, Warehouse
 from tarnview.lake.versioning import COMMIT_INTERVAL
 from tarnview.operators.lookup import Retry
 from tarnview.streaming.job import Source, StreamJob
-from tarnview.streaming.lookup import waiting_count
 from tarnview.streaming.report import Report
 from tarnview.streaming.sync import sync_table
 
@@ -58,16 +56,23 @@ class LiveJobs:
         self.sync.processAllAvailable()
         self.warehouse.table(CUSTOMERS).seal()
         self.ingest.processAllAvailable()
-        last_orders, reader = self.warehouse.table(ORDERS).snapshot(), stored_orders(self.warehouse)
-        while last_orders.commits and (
-            reader.position <= last_orders.head.version or waiting_count(self.warehouse.job_folder(AGGREGATION))
-        ):
-            if not self.aggregation.isActive:
-                raise self.aggregation.exception() or RuntimeError("the aggregation was stopped")
-            time.sleep(_POLL_SECONDS)
+        orders, reader = self.warehouse.table(ORDERS).snapshot(), stored_orders(self.warehouse)
+        self._aggregate_until(lambda: not orders.commits or reader.position > orders.head.version)
+        # The batch under way may have begun before the seal. The one after it decides every waiting order.
+        deciding_batch = self._aggregated_batches() + 2
+        self._aggregate_until(lambda: self._aggregated_batches() >= deciding_batch)
         self.warehouse.table(SALES_VIEW).publish()
         self.reporting.processAllAvailable()
 
+    def _aggregated_batches(self) -> int:
+        progress = self.aggregation.lastProgress
+        return progress.batchId + 1 if progress else 0
+
+    def _aggregate_until(self, is_done: Callable[[], bool]) -> None:
+        while not is_done():
+            if self.aggregation.awaitTermination(_POLL_SECONDS):
+                raise RuntimeError("the aggregation was stopped")
+
 
 @contextmanager
 def run_live(
@@ -90,7 +95,9 @@ def run_live(
             running.callback(query.stop)
             return query
 
-        sync = start(sync_table(warehouse, CUSTOMERS, CUSTOMER_KEY, snapshot, events, versioning=NextVersion()))
+        sync = start(
+            sync_table(warehouse, CUSTOMERS, CUSTOMER_KEY, snapshot, events, NextVersion(), retention=LAST_HOUR)
+        )
         ingest = start(ingest_orders(warehouse, orders))
         aggregation = start(aggregate_sales(warehouse, stored_orders(warehouse), retry, at=PROC_TIME))
         report = open_report(warehouse, REPORT_CONSUMER)

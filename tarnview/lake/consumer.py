@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnview.changes import INSERT, KIND, VERSION
 from tarnview.functions.times import wall_clock
 from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Batch
-from tarnview.lake.journal import Journal
+from tarnview.lake.journal import Entry, Journal
 from tarnview.lake.snapshot import VersionExpiredError, with_read_time
 from tarnview.lake.spec import Changelog
 from tarnview.lake.table import Table
@@ -39,7 +39,7 @@ class Consumer:
         names = table.spec.columns.names
         self.columns = names if positions is None else [names[position] for position in positions]
         self._bookkeeping = table.spec.changelog_columns.names[len(names) :]
-        self.folder = table.consumers / folder_name(name)
+        self.folder = table.consumers / _folder_name(name)
         self._positions = Journal(self.folder)
         if self._positions.latest() is None:
             self._register(start)
@@ -56,19 +56,18 @@ class Consumer:
         part = CHANGELOG if spec.changelog == Changelog.LOOKUP else ROWS
         # Files can vanish between listing and reading, but only those before the saved position.
         reader = self.table.folder.spark.readStream.schema(spec.changelog_columns).option("ignoreMissingFiles", True)
-        first = saved.number + 1 if saved.record["awaits_state"] else saved.number
-        changes = reader.parquet((self.table.commits.folder / "*" / part).path).where(F.col(VERSION) >= first)
-        return self._project(changes, F.current_timestamp())
+        changes = reader.parquet((self.table.commits.folder / "*" / part).path)
+        return self._project(changes.where(F.col(VERSION) >= _first_change(saved)), F.current_timestamp())
 
     def deliver(self, changes: DataFrame, batch: Batch, sink: Callable[[DataFrame, Batch], object]) -> None:
         """Hand a micro-batch of `stream` to ``sink``, and only then advance the position."""
         saved = self._positions.latest()
         sink(self._state(saved.number).unionByName(changes) if saved.record["awaits_state"] else changes, batch)
-        newest = changes.agg(F.max(VERSION)).first()[0]
+        position, newest = _first_change(saved), changes.agg(F.max(VERSION)).first()[0]
         if newest is not None:
-            self._save(max(self._delivered_through(newest) + 1, saved.number + saved.record["awaits_state"]))
-        elif saved.record["awaits_state"]:
-            self._save(saved.number + 1)
+            position = max(position, self._delivered_through(newest) + 1)
+        if position > saved.number:
+            self._save(position)
 
     def _register(self, start: int | None) -> None:
         if start is not None:
@@ -107,7 +106,12 @@ class Consumer:
         return with_read_time(rows.select(*self.columns, *self._bookkeeping), self.table.spec, now)
 
 
-def folder_name(name: str) -> str:
+def _first_change(saved: Entry) -> int:
+    """A consumer that awaits the state at its position needs only the changes after it."""
+    return saved.number + 1 if saved.record["awaits_state"] else saved.number
+
+
+def _folder_name(name: str) -> str:
     """A readable folder name for any text, distinct even where the file system ignores case."""
     readable = re.sub(r"[^a-z0-9]+", "-", name.lower()).strip("-")[:40]
     return f"{readable}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"

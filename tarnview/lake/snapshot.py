@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnview.changes import VERSION
+from tarnview.changes import AT, VERSION
 from tarnview.folders import Folder
 from tarnview.functions.arrays import count_below, long_array
 from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Base, Commit
@@ -75,6 +75,12 @@ class Snapshot:
             rows = rows.where(where)
         return rows if positions is None else rows.select(*(rows.columns[position] for position in positions))
 
+    def read_at(self, instant: int) -> DataFrame:
+        """The rows of a last-write table by the changes that had arrived at ``instant``, in microseconds."""
+        version = self.version_at(instant)
+        arrived = self.stored(version).where((F.col(VERSION) <= version) | (F.col(AT) <= instant))
+        return self.rule().current(arrived).select(*self.spec.columns.names)
+
     def last_changes(self, version: int | None = None) -> DataFrame:
         """One folded change row per key. Where the last write wins, deleted keys are included."""
         return self.rule(version).fold(self.stored(version, version))

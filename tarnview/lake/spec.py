@@ -61,6 +61,10 @@ class Retention:
         return cls(**{**content, **{name: timedelta(seconds=content[name]) for name in ("time", "grace")}})
 
 
+#: For tables whose history nobody reads, apart from named consumers.
+NO_HISTORY = Retention(timedelta(0))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table without a key appends. With one, the last write wins, unless it has ``aggregates``.
@@ -71,9 +75,9 @@ class TableSpec:
         count_field: A summed column that counts a row's members; the row is absent while it is 0.
         publish_every: A lookup changelog gives the net changes at every multiple of this version.
         read_time: Names a further column that tells readers when they got a row. It is never stored.
-        retention: Applied by the writer after each commit.
-        compact_every: The writer compacts after this many commits.
-        write_only: Leaves retention and compaction to a separate job.
+        retention: Applied by the writer after each commit. Without it, all versions stay.
+        compact_every: With a retention, the writer also compacts after this many commits.
+        write_only: Leaves expiry and compaction to a separate job, whatever the retention.
         writers: Parallel writers per commit. By default each input partition writes its own file.
     """
 
@@ -85,7 +89,7 @@ class TableSpec:
     publish_every: int = 1
     read_time: str | None = None
     retention: Retention | None = None
-    compact_every: int | None = None
+    compact_every: int = 30
     write_only: bool = False
     writers: int | None = None
 

@@ -112,12 +112,11 @@ def expire(table: Table, retention: Retention, now: int | None = None, *, reclai
 def after_commit(table: Table) -> None:
     """The upkeep that a table's settings ask of its writers."""
     spec = table.spec
-    if spec.write_only:
+    if spec.write_only or spec.retention is None:
         return
-    if spec.compact_every is not None and len(table.snapshot().uncompacted()) >= spec.compact_every:
+    if len(table.snapshot().uncompacted()) >= spec.compact_every:
         compact(table)
-    if spec.retention is not None:
-        expire(table, spec.retention, reclaim=False)
+    expire(table, spec.retention, reclaim=False)
 
 
 def _judge(versions: dict[int, int], retention: Retention, now: int, needed_from: int) -> dict[int, Verdict]:

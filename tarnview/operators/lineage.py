@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnview.folders import Folder
 from tarnview.operators.ordered import Least, Slices
-from tarnview.operators.skew import spread_join
+from tarnview.operators.skew import narrow_to_keys, spread_join
 
 
 def follow_key_changes(changes: DataFrame, scratch: Folder) -> DataFrame:
@@ -18,25 +18,31 @@ def follow_key_changes(changes: DataFrame, scratch: Folder) -> DataFrame:
     rise along a chain, which therefore ends even where keys are reused.
     """
     changes, measured = scratch.keep(changes.select("position", "old_key", "new_key"), count=F.count("*"))
-    is_open = F.col("_next").isNotNull()
-    started = _with_successor(changes, measured["count"]).withColumns(
+    count, is_open = measured["count"], F.col("_next").isNotNull()
+    started = _with_successor(changes, count).withColumns(
         {"final_key": F.col("new_key"), "hops": F.lit(1).cast("bigint")}
     )
     moving, measured = scratch.keep(started, open=F.count_if(is_open))
     finished = moving.limit(0)
     while measured["open"]:
-        reach = F.struct("final_key", "hops", "_next").alias("_further")
-        targets = moving.unionByName(finished).select(F.col("position").alias("_next"), reach)
-        joined = spread_join(moving.where(is_open), targets, ["_next"], row_count=measured["open"])
-        further = F.col("_further")
-        doubled = joined.withColumns(
-            {"final_key": further["final_key"], "hops": F.col("hops") + further["hops"], "_next": further["_next"]}
-        )
+        doubled = _jump(moving.where(is_open), measured["open"], moving.unionByName(finished), count)
         finished = finished.unionByName(moving.where(~is_open))
-        moving, measured = scratch.keep(doubled.drop("_further"), open=F.count_if(is_open))
+        moving, measured = scratch.keep(doubled, open=F.count_if(is_open))
     return finished.unionByName(moving).drop("_next")
 
 
+def _jump(unfinished: DataFrame, unfinished_count: int, everything: DataFrame, count: int) -> DataFrame:
+    """Extend each unfinished change by all that its ``_next`` change has seen."""
+    reach = F.struct("final_key", "hops", "_next").alias("_further")
+    targets = everything.select(F.col("position").alias("_next"), reach)
+    wanted = unfinished.select("_next")
+    targets = narrow_to_keys(targets, ["_next"], wanted, row_count=count, wanted_count=unfinished_count)
+    further = F.col("_further")
+    extended = {"final_key": further["final_key"], "hops": F.col("hops") + further["hops"], "_next": further["_next"]}
+    joined = spread_join(unfinished, targets, ["_next"], row_count=unfinished_count)
+    return joined.withColumns(extended).drop("_further")
+
+
 def _with_successor(changes: DataFrame, count: int) -> DataFrame:
     """List each change under both of its keys, and look ahead for the next one that leaves the key."""
     sides = F.stack(F.lit(2), "old_key", F.lit(False), "new_key", F.lit(True)).alias("_key", "_enters")

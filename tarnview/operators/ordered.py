@@ -1,216 +0,0 @@
-"""Running values over the ordered rows of each key, however many rows a key has.
-
-A window partitioned by key sorts a whole key in one task. Here a hot key is cut into slices of
-consecutive rows. Each slice runs its own window and then takes in one summary of the slices
-before it. Without hot keys the plan is the plain window.
-"""
-
-from __future__ import annotations
-
-import operator
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from tarnview.functions.arrays import count_below, long_array
-from tarnview.operators.skew import Sample, key_hash
-
-#: The slice of a hot key that a row lies in; null for all other keys.
-SLICE = "_slice"
-
-
-@dataclass(frozen=True)
-class Running(ABC):
-    """An aggregate of the non-null values from a key's first row to the current one.
-
-    ``backwards`` starts from the last row instead. Without ``inclusive``, the current row is left out.
-    """
-
-    value: Column
-    backwards: bool = False
-    inclusive: bool = True
-
-    @abstractmethod
-    def aggregate(self, values: Column) -> Column:
-        """The aggregate of values that come in scan order."""
-
-    @abstractmethod
-    def combine(self, own: Column, carried: Column) -> Column:
-        """Join the result within a slice to that of the slices scanned before it."""
-
-    def summary(self, position: Column) -> Column:
-        """The aggregate of a whole slice, whose rows come in any order."""
-        return self.aggregate(self.value)
-
-    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
-        """The result within one window partition."""
-        return self.aggregate(self.value).over(self.frame(partition, order, self.inclusive))
-
-    def frame(self, partition: Sequence[str], order: Sequence[str], inclusive: bool) -> WindowSpec:
-        """The rows scanned so far."""
-        direction = F.desc if self.backwards else F.asc
-        ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-
-
-class Total(Running):
-    """The running sum, 0 where there is nothing to add."""
-
-    def aggregate(self, values: Column) -> Column:
-        return F.sum(values)
-
-    def combine(self, own: Column, carried: Column) -> Column:
-        return own + F.coalesce(carried, F.lit(0))
-
-    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
-        return F.coalesce(super().over(partition, order), F.lit(0))
-
-
-class Greatest(Running):
-    """The running maximum."""
-
-    def aggregate(self, values: Column) -> Column:
-        return F.max(values)
-
-    def combine(self, own: Column, carried: Column) -> Column:
-        return F.greatest(own, carried)
-
-
-class Least(Running):
-    """The running minimum."""
-
-    def aggregate(self, values: Column) -> Column:
-        return F.min(values)
-
-    def combine(self, own: Column, carried: Column) -> Column:
-        return F.least(own, carried)
-
-
-class Nearest(Running):
-    """The non-null value that was scanned last."""
-
-    def aggregate(self, values: Column) -> Column:
-        return F.last(values, ignorenulls=True)
-
-    def combine(self, own: Column, carried: Column) -> Column:
-        return F.coalesce(own, carried)
-
-    def summary(self, position: Column) -> Column:
-        scanned_last = F.min_by if self.backwards else F.max_by
-        return scanned_last(self.value, F.when(self.value.isNotNull(), position))
-
-
-class _Neighbour(Nearest):
-    """`Nearest` for a value that is never null, which needs no second sort to look ahead."""
-
-    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
-        shifted = F.lead if self.backwards else F.lag
-        return shifted(self.value).over(Window.partitionBy(*partition).orderBy(*order))
-
-
-def previous(value: Column) -> Running:
-    """The previous row's ``value``, which must never be null; wrap it in a struct if it can be."""
-    return _Neighbour(value, inclusive=False)
-
-
-def following(value: Column) -> Running:
-    """The next row's ``value``, which must never be null; wrap it in a struct if it can be."""
-    return _Neighbour(value, backwards=True, inclusive=False)
-
-
-@dataclass(frozen=True)
-class Slices:
-    """How the rows of each ``key``, ascending by ``order``, are cut into slices.
-
-    Attributes:
-        number: A row's slice; ``None`` if no key is hot.
-        range_of_key: The first and the last slice of a hot key.
-    """
-
-    key: tuple[str, ...]
-    order: tuple[str, ...]
-    number: Column | None = None
-    range_of_key: tuple[Column, Column] | None = None
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int | None = None
-    ) -> Slices:
-        """Cut each hot key of ``rows`` at quantiles of its own order. The key may be empty."""
-        key, order = tuple(key), tuple(order)
-        position = F.struct(key_hash(key).alias("_hash"), *order)
-        sample = Sample.of(rows.select(position.alias("position")), row_count)
-        if sample is None:
-            return cls(key, order)
-
-        sampled = F.sort_array(F.collect_list("position"))
-        quantiles = F.filter(sampled, lambda _, index: (index > 0) & (index % sample.per_share == 0))
-        per_key = sample.rows.groupBy("position._hash").agg(quantiles.alias("cuts"))
-        found = per_key.select("_hash", F.explode("cuts").alias("cut")).select("_hash", F.to_json("cut")).collect()
-        if not found:
-            return cls(key, order)
-
-        hashes, texts = zip(*found)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), per_key.schema["cuts"].dataType))
-        hashed, owners = key_hash(key), long_array(sorted(hashes))
-        range_of_key = count_below(owners, len(found), hashed), count_below(owners, len(found), hashed + 1)
-        is_hot = hashed.isin(sorted(set(hashes)))
-        return cls(key, order, F.when(is_hot, count_below(cuts, len(found), position)), range_of_key)
-
-    @property
-    def window(self) -> WindowSpec:
-        """The ordered rows of one slice, for work that needs nothing from other slices."""
-        return Window.partitionBy(*self.key, SLICE).orderBy(*self.order)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the `SLICE` column, unless ``rows`` have it from an earlier step."""
-        if SLICE in rows.columns:
-            return rows
-        return rows.withColumn(SLICE, F.lit(None).cast("int") if self.number is None else self.number)
-
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add running ``columns`` and `SLICE`. Scans of one another's results share a shuffle."""
-        rows = self.assign(rows)
-        scanned = rows.withColumns(
-            {name: running.over([*self.key, SLICE], self.order) for name, running in columns.items()}
-        )
-        if self.number is None:
-            return scanned
-
-        # One row per slice of a hot key: a few for each shuffle partition, whatever the data's size.
-        carried = F.broadcast(self._carried(rows, columns))
-        same_slice = F.struct(*self.key, SLICE).eqNullSafe(F.col("_carried_to"))
-        combined = {
-            name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in columns.items()
-        }
-        return scanned.join(carried, same_slice, "left").withColumns(combined).drop("_carried_to", "_carried")
-
-    def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a hot key, the aggregates of the slices that are scanned before it."""
-        position = F.struct(*self.order)
-        contributes = reduce(operator.or_, (running.value.isNotNull() for running in columns.values()))
-        summaries = (
-            rows.where(contributes & F.col(SLICE).isNotNull())
-            .groupBy(*self.key, SLICE)
-            .agg(*(running.summary(position).alias(name) for name, running in columns.items()))
-        )
-        earlier = (
-            running.aggregate(F.col(name)).over(running.frame(self.key, [SLICE], inclusive=False)).alias(name)
-            for name, running in columns.items()
-        )
-        return self._with_every_slice(summaries, list(columns)).select(
-            F.struct(*self.key, SLICE).alias("_carried_to"), F.struct(*earlier).alias("_carried")
-        )
-
-    def _with_every_slice(self, summaries: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add null summaries for the slices that contribute nothing, since they still take something in."""
-        in_order, (first, last) = Window.partitionBy(*self.key).orderBy(SLICE), self.range_of_key
-        start = F.coalesce(F.lag(SLICE).over(in_order) + 1, first)
-        stop = F.when(F.lead(SLICE).over(in_order).isNull(), last).otherwise(F.col(SLICE))
-        listed = summaries.withColumn("_listed", F.sequence(start, stop)).withColumn("_listed", F.explode("_listed"))
-        own = (F.when(F.col("_listed") == F.col(SLICE), F.col(name)).alias(name) for name in names)
-        return listed.select(*self.key, F.col("_listed").alias(SLICE), *own)

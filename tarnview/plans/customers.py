@@ -14,6 +14,7 @@ from tarnview.lake import ByArrival, Changelog, Consumer, Table, TableSpec
 from tarnview.lake.versioning import COMMIT_INTERVAL
 from tarnview.operators.history import validity_periods
 from tarnview.plans import inputs
+from tarnview.sources.database import DatabaseTable
 from tarnview.streaming.database import upsert_into_database
 from tarnview.streaming.sync import apply_events, load_source, sync_messages, upsert_rows
 
@@ -30,9 +31,10 @@ def customer_db_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts that start a sync: a database table read in parallel, with the database's schema."""
     feeds, warehouse = inputs.open_lake(spark, data_dir)
-    source = source_table(inputs.open_database(warehouse), inputs.unique_name(CUSTOMERS)).create()
-    source.upsert(feeds.table("customer_snapshot"))
-    table = load_source(warehouse, CUSTOMERS, CUSTOMER_KEY, source.database.read(source.name, "id"))
+    database, name = inputs.open_database(warehouse), inputs.unique_name(CUSTOMERS)
+    snapshot = feeds.table("customer_snapshot")
+    DatabaseTable(database, name, snapshot.schema, CUSTOMER_KEY).create().upsert(snapshot)
+    table = load_source(warehouse, CUSTOMERS, CUSTOMER_KEY, database.read(name, "id"))
     return table.snapshot().changelog().select("id", F.col(KIND).alias("row_kind"), *CUSTOMER_FIELDS)
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnview.changes import AT, VERSION
+from tarnview.changes import VERSION
 from tarnview.functions.numbers import round_down
 from tarnview.functions.times import instant
 from tarnview.jobs import sales, sales_variants
@@ -113,7 +113,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view after each of six merges, run ten minutes apart between batches of the aggregation."""
     feeds, warehouse = inputs.open_lake(spark, data_dir)
-    history = inputs.load_customers(feeds, warehouse).snapshot()
+    customers = inputs.load_customers(feeds, warehouse).snapshot()
     view = inputs.create_view(warehouse, Changelog.NONE)
     lookup, store = sales.country_lookup(ONCE), into(view, sales.counted)
     schedule = [inputs.minute(at) for at in range(10, 61, 10)]
@@ -123,8 +123,7 @@ def scheduled_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     for moment, orders in zip([*schedule, None], feeds.replay_at("order_feed", just_after), strict=True):
         sales.look_up_and_sum(warehouse, sales.AGGREGATION, orders, lookup, store).run()
         if moment is not None:
-            known = history.rule().current(history.stored().where(F.col(AT) <= instant(moment)))
-            merged[moment] = sales.reconcile(warehouse, known).version
+            merged[moment] = sales.reconcile(warehouse, customers.read_at(instant(moment))).version
 
     # A merge that changes nothing adds no version, so one version can stand for several merges.
     moments = F.array(*(F.when(F.col(VERSION) == version, F.lit(moment)) for moment, version in merged.items()))

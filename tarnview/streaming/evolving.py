@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnview.functions import json_values
-from tarnview.lake import Batch, TableSpec, Warehouse
+from tarnview.lake import NO_HISTORY, Batch, TableSpec, Warehouse
 
 POSITION = "position"
 FIELDS = "fields"
@@ -25,14 +25,16 @@ class EvolvingTable:
     """
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self._rows = warehouse.create(name, TableSpec(f"{POSITION} bigint, {FIELDS} map<string, string>"))
+        self._rows = warehouse.create(
+            name, TableSpec(f"{POSITION} bigint, {FIELDS} map<string, string>", retention=NO_HISTORY)
+        )
         self._first_seen = warehouse.create(
             f"{name}_schema",
             TableSpec(
                 f"column_name string, value_type string, {POSITION} bigint",
                 key=["column_name", "value_type"],
                 aggregates={POSITION: "min"},
-                compact_every=30,
+                retention=NO_HISTORY,
             ),
         )
 

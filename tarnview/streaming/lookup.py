@@ -27,7 +27,7 @@ class LookupSink:
     A try is made only once the dimension is complete up to its instant. Until then the fact waits,
     without holding back any other. Each batch's outcome is stored before anything acts on it: it
     carries the waiting facts to the next batch, and it gives a replay the very same results even
-    if the dimension has changed since.
+    if the dimension has changed since. A fact from before the dimension's oldest version sees that one.
 
     Args:
         condense: For an ``accept`` that only aggregates: merges rows before the outcome is stored.
@@ -98,12 +98,6 @@ def last_outcome(folder: Folder) -> Outcome | None:
     return entry and _outcome(entry)
 
 
-def waiting_count(folder: Folder) -> int:
-    """How many facts of the lookup job in ``folder`` are waiting for their next try."""
-    outcome = last_outcome(folder)
-    return outcome.waiting if outcome else 0
-
-
 def _outcome(entry: Entry) -> Outcome:
     record = entry.record
     return Outcome(entry.folder / ROWS, StructType.fromJson(record["schema"]), record["decided"], record["waiting"])

@@ -11,12 +11,11 @@ from pyspark.sql.types import StructType
 
 from tarnview.changes import KIND, SEQ, VERSION
 from tarnview.functions.text import fixed_width_line
-from tarnview.lake import Batch, Consumer, Table, TableSpec
+from tarnview.lake import NO_HISTORY, Batch, Consumer, Table, TableSpec
 from tarnview.lake.commits import ROWS
 from tarnview.lake.journal import Journal
 from tarnview.operators.ordered import Slices, Total
 from tarnview.streaming.job import StreamJob, follow
-from tarnview.streaming.sinks import PRIVATE_UPKEEP
 
 CELL_WIDTH = 25
 
@@ -36,7 +35,7 @@ class Report:
         columns = StructType([followed.columns[name] for name in consumer.columns])
         self.consumer = consumer
         self.width = width
-        spec = TableSpec(columns, followed.key, **PRIVATE_UPKEEP)
+        spec = TableSpec(columns, followed.key, retention=NO_HISTORY)
         self._changes = Table.create(consumer.folder / "last_changes", spec)
         self._editions = Journal(consumer.folder / "report")
 

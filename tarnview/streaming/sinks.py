@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tarnview.changes import AT
 from tarnview.folders import Folder, scratch_space
-from tarnview.lake import Batch, ByArrival, Retention, Table, TableSpec, Versioning, Warehouse
+from tarnview.lake import NO_HISTORY, Batch, ByArrival, Table, TableSpec, Versioning, Warehouse
 from tarnview.lake.versioning import NEXT_VERSION
 from tarnview.operators.skew import narrow_to_keys
 from tarnview.operators.validation import REASON
@@ -20,9 +19,6 @@ from tarnview.streaming.job import Sink
 
 Transform = Callable[[DataFrame], DataFrame]
 
-#: Upkeep for a job's private tables, whose history nobody reads.
-PRIVATE_UPKEEP = {"retention": Retention(timedelta(0)), "compact_every": 30}
-
 
 def into(table: Table, transform: Transform | None = None, versioning: Versioning = NEXT_VERSION) -> Sink:
     """Commit each batch to ``table`` exactly once, after an optional ``transform``."""
@@ -45,7 +41,8 @@ def quarantine_name(table: str) -> str:
 
 def create_quarantine(warehouse: Warehouse, table: str, schema: StructType) -> Table:
     """The append-only table for input rows of ``schema`` that ``table`` rejects, with their reason."""
-    return warehouse.create(quarantine_name(table), TableSpec(StructType(list(schema)).add(REASON, StringType())))
+    columns = StructType(list(schema)).add(REASON, StringType())
+    return warehouse.create(quarantine_name(table), TableSpec(columns, retention=NO_HISTORY))
 
 
 def quarantining(quarantine: Table, accept: Sink) -> Sink:
@@ -67,7 +64,7 @@ def once_per(position: str, folder: Folder, accept: Sink, decode: Transform | No
     Args:
         decode: Applied once to the new rows, however often ``accept`` reads them.
     """
-    seen = Table.create(folder / "seen", TableSpec(f"{position} bigint", **PRIVATE_UPKEEP))
+    seen = Table.create(folder / "seen", TableSpec(f"{position} bigint", retention=NO_HISTORY))
 
     def sink(rows: DataFrame, batch: Batch) -> None:
         so_far = seen.snapshot()

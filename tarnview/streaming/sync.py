@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +26,19 @@ def sync_table(
     key: Sequence[str],
     snapshot: DataFrame,
     events: Source,
+    versioning: Versioning = ByArrival(),
     *,
-    changelog: Changelog = Changelog.INPUT,
     writers: int | None = None,
-    versioning: Versioning = ByArrival(),
+    **settings: Any,
 ) -> StreamJob:
     """Copy a source table into the lake, and return the job that keeps applying its log ``events``.
 
     Args:
         versioning: With `ByArrival`, a change takes effect at its recorded arrival. Otherwise it
             does when it is committed.
+        settings: Further `TableSpec` settings of a new table, such as its ``changelog``.
     """
-    load_source(warehouse, name, key, snapshot, changelog=changelog, writers=writers, versioning=versioning)
+    load_source(warehouse, name, key, snapshot, versioning, writers=writers, **settings)
     return apply_events(warehouse, name, events, writers=writers, versioning=versioning)
 
 
@@ -45,16 +47,14 @@ def load_source(
     name: str,
     key: Sequence[str],
     snapshot: DataFrame,
-    *,
-    changelog: Changelog = Changelog.INPUT,
-    writers: int | None = None,
     versioning: Versioning = ByArrival(),
+    **settings: Any,
 ) -> Table:
     """Create a keyed table with the schema of ``snapshot``, or check the existing one against it.
 
     The snapshot becomes the table's first commit, and is not read again by later calls.
     """
-    table = warehouse.create(name, TableSpec(snapshot.schema, key, changelog=changelog, writers=writers))
+    table = warehouse.create(name, TableSpec(snapshot.schema, key, **settings))
     table.write(snapshot_changes(snapshot), SNAPSHOT_LOAD, versioning)
     return table
 

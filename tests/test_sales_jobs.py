@@ -17,7 +17,7 @@ from tarnview.lake import ByArrival, TableSpec
 from tarnview.operators.lookup import Retry
 from tarnview.plans.drills import crash_once
 from tarnview.sources.feeds import SCHEMAS, Feeds
-from tarnview.streaming.lookup import waiting_count
+from tarnview.streaming.lookup import last_outcome
 from tests.support import Inbox, at, bag, frame, parquet_files
 
 
@@ -49,7 +49,8 @@ class Shop:
         return bag(self.warehouse.table(sales.LEFT_OUT).read().select("total", "reason"))
 
     def waiting(self):
-        return waiting_count(self.warehouse.job_folder(sales.AGGREGATION))
+        outcome = last_outcome(self.warehouse.job_folder(sales.AGGREGATION))
+        return outcome.waiting if outcome else 0
 
 
 @pytest.fixture
