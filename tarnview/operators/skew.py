@@ -37,7 +37,7 @@ class Sample:
         """Sample ``rows``, or return ``None`` if they are too few to be worth dividing.
 
         The sample's size follows the number of shuffle partitions, not the number of rows.
-        ``row_count`` may be an estimate; without it the rows are counted.
+        ``row_count`` may be an upper bound; without it the rows are counted.
         """
         conf = rows.sparkSession.conf
         total = rows.count() if row_count is None else row_count

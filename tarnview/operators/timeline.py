@@ -66,7 +66,7 @@ class Timeline:
 
         Args:
             visible_at: When a change takes effect, in epoch microseconds; by default, on arrival.
-            row_count: About how many changes there are, if known.
+            row_count: An upper bound on the number of changes, if one is known.
         """
         rank = LastWrite.rank()
         start = F.col(AT) if visible_at is None else visible_at
