@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser
 from collections.abc import Sequence
 
@@ -24,4 +25,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             add_to(subparser)
         subparser.set_defaults(run=command.run)
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tarnview").setLevel(logging.INFO)
     args.run(spark or build_session(f"tarnview {args.name}"), args)

@@ -15,6 +15,7 @@ from tarnview.lake import Retention, Table
 from tarnview.lake.merging import MergeResult, merge_into
 from tarnview.operators.folding import latest_per_key
 from tarnview.operators.merge import ACTION, Delete, Insert, Merge, Update
+from tarnview.plans.catalog import all_plans
 from tarnview.sources.generators import ROW_NO, generate_table
 
 
@@ -101,9 +102,23 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     spark.sql(args.query).show(args.rows, truncate=False)
 
 
+@command(
+    option("plan", "name of the plan; docs/plans.md lists them", choices=all_plans(), metavar="plan"),
+    option("--feeds", "folder of recorded feeds", required=True),
+    option("--output", "new folder for the result as Parquet; without it, the first rows are shown"),
+)
+def run_plan(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made plan over recorded feeds."""
+    result = all_plans()[args.plan](spark, args.feeds)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _summarise(result: MergeResult) -> None:
     for action, count in result.changes().groupBy(ACTION).count().orderBy(ACTION).collect():
         print(f"{action}: {count}")
 
 
-COMMANDS = [generate_customers, merge, reconcile, backfill, replay_left_out, compact, sql]
+COMMANDS = [generate_customers, merge, reconcile, backfill, replay_left_out, compact, sql, run_plan]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import random
 import time
 from collections.abc import Callable
@@ -26,6 +27,8 @@ from tarnview.operators.validation import lacks_key
 
 _MOST_ATTEMPTS = 50
 
+log = logging.getLogger(__name__)
+
 
 class CommitConflictError(RuntimeError):
     """Other writers kept committing first."""
@@ -123,8 +126,10 @@ class Table:
                     commit = replace(commit, batches={**commit.batches, batch.writer: batch.number})
                 won = self.commits.append(draft, commit.number, commit.record())
             if won:
+                log.info("%s: commit %d stored %d rows", self.folder.path, commit.number, commit.row_count)
                 upkeep.after_commit(self)
                 return commit
+            log.info("%s: another writer took commit %d; trying again", self.folder.path, commit.number)
             time.sleep(random.uniform(0, 0.1))
         raise CommitConflictError(f"gave up on {self.folder.path} after {_MOST_ATTEMPTS} attempts")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
 from enum import StrEnum
 from itertools import takewhile
@@ -21,6 +22,8 @@ if TYPE_CHECKING:
 
 TARGET_FILE_BYTES = 32 * 2**20
 
+log = logging.getLogger(__name__)
+
 
 class Verdict(StrEnum):
     """What retention says about a version."""
@@ -76,6 +79,7 @@ def compact(table: Table, version: int | None = None, *, file_bytes: int = TARGE
     rows = snapshot.stored_from(rewritten, version, after=compacted)
     rows = snapshot.rule(version).fold(rows).coalesce(files).sortWithinPartitions(*key) if key else rows.coalesce(files)
 
+    log.info("%s: compacting %d commits into %d files", table.folder.path, len(commits), files)
     with table.bases.draft() as draft:
         measured = (draft / ROWS).write_rows(rows.to(table.spec.stored_columns), row_count=F.count("*"))
         base = Base(version, wall_clock(), measured["row_count"], extends)

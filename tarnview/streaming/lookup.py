@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ from tarnview.streaming.sinks import Transform
 
 _OUTCOMES = "outcomes"
 
+log = logging.getLogger(__name__)
+
 
 class LookupSink:
     """Joins each batch to the dimension as it is stored by then, and passes on the decided facts.
@@ -53,6 +57,7 @@ class LookupSink:
         if entry is None:
             return
         outcome = _outcome(entry)
+        log.info("batch %d: %d rows decided, %d waiting", batch.number, outcome.decided, outcome.waiting)
         if outcome.decided:
             self.accept(outcome.rows().where(F.col(STATUS) != WAITING), batch)
         self._outcomes.discard_before(entry.number)

@@ -1,6 +1,5 @@
 """Every plan against its SQL or its error bounds, on recorded, odd and empty feeds."""
 
-import inspect
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,23 +15,17 @@ import pyarrow as pa
 import pytest
 
 from tarnview import plans
+from tarnview.plans.catalog import all_plans
 from tarnview.plans.shared_sql import CUSTOMERS, LOOKUPS
 from tests.odd_feeds import write_empty_feeds, write_odd_feeds
 from tests.support import AS_IF_LARGE, physical_plan, settings
 
-MODULES = [module.name for module in iter_modules(plans.__path__) if module.name != "inputs"]
-
-PLANS = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(import_module(f"tarnview.plans.{module}"), inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
+PLANS = all_plans()
 STATEMENTS = {
     name.lower(): statement
-    for module in MODULES
-    if module.endswith("_sql")
-    for name, statement in vars(import_module(f"tarnview.plans.{module}")).items()
+    for module in iter_modules(plans.__path__)
+    if module.name.endswith("_sql")
+    for name, statement in vars(import_module(f"tarnview.plans.{module.name}")).items()
     if name.lower() in PLANS
 }
 
