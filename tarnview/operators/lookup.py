@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tarnview.folders import Folder
 from tarnview.functions.times import END, micros
-from tarnview.operators.skew import spread_join
+from tarnview.operators.skew import shuffle_partitions, spread_join
 from tarnview.operators.timeline import AHEAD, PERIOD, SIGHT, Timeline, value_at
 from tarnview.operators.validation import lacks_key
 
@@ -114,7 +114,7 @@ class Lookup:
 
     def join(self, facts: DataFrame, timeline: Timeline, scratch: Folder) -> DataFrame:
         """Every fact once, with `STATUS`, `ATTEMPTS` and the fetched columns, null unless matched."""
-        if not timeline.has_blind_spots:
+        if not timeline.blind_spots:
             return self._by_arithmetic(facts, timeline, END)
         return self.join_into(scratch.fresh(), facts, timeline, scratch).rows()
 
@@ -149,7 +149,7 @@ class Lookup:
         if unsure_count := counts[_UNSURE]:
             unsure = joined.where(status == _UNSURE).select(*facts.columns, self._first_try())
             probe = [*self.on, _FIRST_TRY]
-            hits = self._probe(unsure.select(*probe).distinct(), unsure_count, timeline, scratch)
+            hits = self._probe(unsure.select(*probe).distinct(), unsure_count, timeline.around_blind_spots(), scratch)
             probed = spread_join(unsure, hits, probe, "left", row_count=unsure_count)
             store(probed.select(*facts.columns, *self._verdict(known_until)))
         return Outcome(folder, joined.schema, counts[MATCHED] + counts[EXHAUSTED], counts[WAITING])
@@ -204,7 +204,9 @@ class Lookup:
         while count and start < self.retry.attempts:
             stop = min(max(_PROBE_GROWTH * (start + 1), _CHEAP_PASS_ROWS // count), self.retry.attempts)
             numbers = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(stop - 1)))
-            tries = timeline.locate(probes.withColumn(_RETRIES, numbers), self.on, instant, count * (stop - start))
+            # Spread out first: the probes are few, but each is about to be multiplied.
+            spread = probes.repartition(shuffle_partitions(probes.sparkSession), *probes.columns)
+            tries = timeline.locate(spread.withColumn(_RETRIES, numbers), self.on, instant, count * (stop - start))
             found, measured = scratch.keep(
                 tries.groupBy(*probes.columns).agg(*first_hit), missed=F.count_if(retries.isNull())
             )

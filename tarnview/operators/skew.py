@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, NumericType, StructField, StructType
 #: Session setting: no key is divided into shares of fewer rows than this.
 MIN_SHARE_SETTING = "spark.tarnview.minShareRows"
 
-_DEFAULT_MIN_SHARE = 100_000
+_DEFAULT_MIN_SHARE = 10_000
 _SHARES_PER_PARTITION = 4
 _SAMPLES_PER_SHARE = 40
 _ROW_OVERHEAD_BYTES = 32
@@ -39,16 +39,21 @@ class Sample:
         The sample's size follows the number of shuffle partitions, not the number of rows.
         ``row_count`` may be an upper bound; without it the rows are counted.
         """
-        conf = rows.sparkSession.conf
+        spark = rows.sparkSession
         total = rows.count() if row_count is None else row_count
-        shares = _SHARES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        share = max(int(conf.get(MIN_SHARE_SETTING, str(_DEFAULT_MIN_SHARE))), total // shares)
+        shares = _SHARES_PER_PARTITION * shuffle_partitions(spark)
+        share = max(int(spark.conf.get(MIN_SHARE_SETTING, str(_DEFAULT_MIN_SHARE))), total // shares)
         if total <= share:
             return None
         per_share = min(_SAMPLES_PER_SHARE, share)
         return cls(rows.sample(per_share / share, seed=0), per_share)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_hash(key: Sequence[str]) -> Column:
     """A fixed-size stand-in for a key of any width, null or empty ones included."""
     return F.xxhash64(*key) if key else F.lit(0).cast("bigint")

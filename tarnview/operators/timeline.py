@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tarnview.folders import Folder
 from tarnview.functions.times import BEGINNING, END
 from tarnview.operators.folding import LastWrite
 from tarnview.operators.ordered import SLICE, Greatest, Nearest, Slices, following
-from tarnview.operators.skew import fits_broadcast, row_bytes
+from tarnview.operators.skew import fits_broadcast, narrow_to_keys, row_bytes
 
 #: ``struct<start, end, value>``: the key was present with ``value`` from ``start`` until before ``end``.
 PERIOD = "_period"
@@ -39,7 +39,7 @@ class Timeline:
     Attributes:
         brief: Periods shorter than this many microseconds have `AHEAD` and `SIGHT`.
         is_crowded: Whether some key has too many periods to compare a fact with each.
-        has_blind_spots: Whether any period has a `SIGHT`.
+        blind_spots: How many periods have a `SIGHT`.
     """
 
     periods: DataFrame
@@ -48,7 +48,7 @@ class Timeline:
     period_count: int
     size: int
     is_crowded: bool
-    has_blind_spots: bool
+    blind_spots: int
 
     @classmethod
     def of_changes(
@@ -104,10 +104,16 @@ class Timeline:
             period_count=F.count("*"),
             size=F.coalesce(F.sum(row_bytes(periods.schema)), F.lit(0)),
             is_crowded=F.count_if("_crowds") > 0,
-            has_blind_spots=F.count(SIGHT) > 0,
+            blind_spots=F.count(SIGHT),
         )
         return cls(stored.drop("_crowds"), key, brief, **measured)
 
+    def around_blind_spots(self) -> Timeline:
+        """The timeline of at least those keys that have a blind spot."""
+        blind = self.periods.where(F.col(SIGHT).isNotNull()).select(*self.key)
+        rest = narrow_to_keys(self.periods, self.key, blind, row_count=self.period_count, wanted_count=self.blind_spots)
+        return replace(self, periods=rest)
+
     def locate(self, facts: DataFrame, on: Sequence[str], at: Column, fact_count: int | None = None) -> DataFrame:
         """Add to each fact the first `PERIOD` of its key that ends after ``at``, or null.
 

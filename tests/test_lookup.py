@@ -80,9 +80,10 @@ def test_a_key_that_keeps_slipping_between_tries_is_followed_to_the_end(spark, s
         for second in range(90)
         for turn, (kind, offset) in enumerate([(INSERT, 0.1), (DELETE, 0.2 + second / 200)])
     ]
-    orders = [(1, at(phase / 100)) for phase in range(0, 100, 3)] * 2
+    changes += [change(calm, "A", INSERT, calm, 0) for calm in range(1000, 1500)]
+    orders = [(1, at(phase / 100)) for phase in range(0, 100, 3)] * 2 + [(1000, at(1))]
     lookup, timeline = prepare(spark, scratch, changes, Retry(80))
-    assert timeline.has_blind_spots
+    assert timeline.blind_spots
     joined = lookup.join(frame(spark, orders, ORDERS), timeline, scratch)
     assert bag(joined) == bag(try_every_attempt(order, changes, lookup.retry) for order in orders)
 
