@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnview.changes import AT, DELETE, INSERT, KIND, SEQ, VERSION
+from tarnview.changes import AT, INSERT, KIND, SEQ, VERSION
 from tarnview.folders import Folder
 from tarnview.functions.times import wall_clock
 from tarnview.lake import upkeep
@@ -22,7 +22,6 @@ from tarnview.lake.snapshot import BASES, COMMITS, Snapshot
 from tarnview.lake.spec import Changelog, TableSpec
 from tarnview.lake.versioning import NEXT_VERSION, EndOfFeed, NextVersion, Versioning
 from tarnview.operators.folding import Aggregate
-from tarnview.operators.skew import row_bytes
 from tarnview.operators.validation import lacks_key
 
 _MOST_ATTEMPTS = 50
@@ -172,7 +171,7 @@ class Table:
         if key:
             measures["null_keys"] = F.count_if(lacks_key(key))
         if self.spec.aggregates:
-            measures["delete_bytes"] = F.sum(F.when(F.col(KIND) == DELETE, row_bytes(rows.select(*key).schema)))
+            measures["delete_bytes"] = Aggregate(key, self.spec.aggregates).size_of_deletes(rows)
         measured = (draft / ROWS).write_rows(rows, **measures)
         if measured.get("null_keys"):
             raise ValueError(f"{measured['null_keys']} rows for {self.folder.path} have a null in the key {list(key)}")
@@ -180,7 +179,7 @@ class Table:
         stored = replace(
             commit,
             row_count=measured["row_count"],
-            delete_bytes=measured.get("delete_bytes") or 0,
+            delete_bytes=measured.get("delete_bytes", 0),
             version=max([commit.version, *versions]),
         )
         return stored, versions

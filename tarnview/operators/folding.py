@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarnview.changes import AT, DELETE, INSERT, KIND, SEQ, UPDATE_BEFORE, VERSION
-from tarnview.operators.skew import fits_broadcast, spread_join
+from tarnview.operators.skew import fits_broadcast, row_bytes, spread_join
 
 #: Numbers the points in a table's history at which its state is wanted.
 POINT = "_point"
@@ -100,8 +100,8 @@ class Aggregate(Rule):
     Attributes:
         fields: For each value column, the name of one of `AGGREGATES`.
         count_field: A summed field that counts members; a key is absent while it is zero.
-        delete_bytes: The measured size of the deletes' keys, if known. It picks the join
-            that applies them, and 0 saves that join.
+        delete_bytes: The result of `size_of_deletes` if it is known; otherwise it is measured. It
+            picks the join that applies the deletes, and 0 saves that join.
     """
 
     key: Sequence[str]
@@ -119,6 +119,18 @@ class Aggregate(Rule):
         aggregates = [AGGREGATES[name](F.col(field)).alias(field) for field, name in self.fields.items()]
         return additions.groupBy(*self.key, *within).agg(*aggregates)
 
+    def per_version(self, rows: DataFrame) -> DataFrame:
+        """Reduce all the rows of some versions to at most a delete and an addition per key and version."""
+        steps = self._since_last_delete(rows.withColumn(POINT, F.col(VERSION)), [*self.key, POINT])
+        kinds = F.array(F.when(F.col("_was_reset"), DELETE), F.when(F.col(KIND) != DELETE, INSERT))
+        effects = steps.withColumn(KIND, F.explode(kinds)).dropna(subset=KIND).drop(POINT, "_was_reset")
+        return effects.withColumns({field: F.when(F.col(KIND) == INSERT, F.col(field)) for field in self.fields})
+
+    def size_of_deletes(self, rows: DataFrame) -> Column:
+        """An aggregate over ``rows``: about how many bytes the keys of their deletes take."""
+        key_bytes = row_bytes(rows.schema[name] for name in self.key)
+        return F.coalesce(F.sum(F.when(F.col(KIND) == DELETE, key_bytes)), F.lit(0))
+
     def fold(self, rows: DataFrame) -> DataFrame:
         return self._since_last_delete(rows, self.key).where(F.col(KIND) != DELETE).drop("_was_reset")
 
@@ -131,10 +143,13 @@ class Aggregate(Rule):
 
     def _since_last_delete(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         adds = F.col(KIND) != DELETE
-        if self.delete_bytes != 0:
+        size = self.delete_bytes
+        if size is None:
+            (size,) = rows.where(~adds).select(self.size_of_deletes(rows)).first()
+        if size:
             place = F.struct(VERSION, SEQ)
             resets = rows.where(~adds).groupBy(*group).agg(F.max(place).alias("_reset_at"))
-            if fits_broadcast(rows.sparkSession, self.delete_bytes):
+            if fits_broadcast(rows.sparkSession, size):
                 rows = rows.join(F.broadcast(resets), list(group), "left")
             else:
                 rows = spread_join(rows, resets, group, "left")

@@ -205,7 +205,7 @@ class Lookup:
             stop = min(max(_PROBE_GROWTH * (start + 1), _CHEAP_PASS_ROWS // count), self.retry.attempts)
             numbers = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(stop - 1)))
             # Spread out first: the probes are few, but each is about to be multiplied.
-            spread = probes.repartition(shuffle_partitions(probes.sparkSession), *probes.columns)
+            spread = probes.repartition(shuffle_partitions(probes.sparkSession))
             tries = timeline.locate(spread.withColumn(_RETRIES, numbers), self.on, instant, count * (stop - start))
             found, measured = scratch.keep(
                 tries.groupBy(*probes.columns).agg(*first_hit), missed=F.count_if(retries.isNull())

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tarnview.changes import DELETE, INSERT, KIND, SEQ, VERSION
 from tarnview.functions.times import MINUTE, instant, micros
 from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, CUSTOMERS_SPEC, SALES_VIEW, SALES_VIEW_SPEC
-from tarnview.lake import ByArrival, Changelog, Table, TableSpec, Warehouse, WholeVersions
-from tarnview.lake.importing import VERSIONS_PER_COMMIT, import_history
+from tarnview.lake import ByArrival, Changelog, Table, TableSpec, Warehouse
+from tarnview.lake.importing import import_history, import_versions
 from tarnview.lake.versioning import COMMIT_INTERVAL
 from tarnview.operators.folding import LastWrite
 from tarnview.sources.binlog import all_changes
@@ -130,22 +130,22 @@ def create_view(warehouse: Warehouse, changelog: Changelog = Changelog.LOOKUP) -
 def load_view(feeds: Feeds, warehouse: Warehouse) -> Table:
     """The sales view after all recorded writes, with the changelog that they published."""
     view = create_view(warehouse)
-    view.write(view_changes(feeds.table("view_writes")), versioning=WholeVersions())
+    import_versions(view, view_changes(feeds.table("view_writes")))
     return view
 
 
 def grow_view(feeds: Feeds, view: Table) -> Iterator[Table]:
     """Commit the recorded writes in two stretches of versions, yielding the view after each."""
     for writes in feeds.stretches("view_writes", by="commit_id"):
-        view.write(view_changes(writes), versioning=WholeVersions())
+        import_versions(view, view_changes(writes))
         yield view
 
 
-def load_view_history(feeds: Feeds, warehouse: Warehouse, versions_per_commit: int = VERSIONS_PER_COMMIT) -> Table:
+def load_view_history(feeds: Feeds, warehouse: Warehouse) -> Table:
     """The sales view with every recorded version and its time."""
     view = create_view(warehouse, Changelog.INPUT)
     versions = feeds.table("view_commits").select("commit_id", "committed_at")
-    import_history(view, view_changes(feeds.table("view_writes")), versions, versions_per_commit)
+    import_history(view, view_changes(feeds.table("view_writes")), versions)
     return view
 
 

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from tarnview.changes import KIND, SEQ, VERSION
 from tarnview.functions.text import fixed_width_line
-from tarnview.lake import NO_HISTORY, Batch, Consumer, Table, TableSpec
+from tarnview.lake import NO_HISTORY, Batch, Changelog, Consumer, Table, TableSpec
 from tarnview.lake.commits import ROWS
 from tarnview.lake.journal import Journal
+from tarnview.operators.changelog import last_changes
 from tarnview.operators.ordered import Slices, Total
 from tarnview.streaming.job import StreamJob, follow
 
@@ -44,11 +45,12 @@ class Report:
 
     def update(self, changes: DataFrame, batch: Batch) -> None:
         """Take in one read and write the edition for it."""
-        self._changes.write(changes if SEQ in changes.columns else changes.withColumn(SEQ, F.col(VERSION)), batch)
-        head = self._changes.snapshot().head
-        read_size = head.row_count if head.includes(batch) else 0
+        read_size = changes.count()
+        if self.consumer.table.spec.changelog == Changelog.LOOKUP:
+            changes = last_changes(changes, self._changes.spec.key).withColumn(SEQ, F.col(VERSION))
+        self._changes.write(changes, batch)
         title = f"{read_size} rows in the last read, at {datetime.now(timezone.utc).isoformat(timespec='seconds')}"
-        heading = changes.sparkSession.range(1).select(F.col("id").alias(LINE_NO), F.lit(title).alias(LINE))
+        heading = changes.sparkSession.range(1, numPartitions=1).toDF(LINE_NO).withColumn(LINE, F.lit(title))
         edition = self._numbered_lines().unionByName(heading, allowMissingColumns=True)
         with self._editions.draft() as draft:
             (draft / ROWS).write_rows(edition.orderBy(LINE_NO))

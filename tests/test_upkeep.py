@@ -19,7 +19,8 @@ MUCH_LATER = instant(at(1000))
 
 def import_eight_versions(table):
     spark = table.folder.spark
-    rows = frame(spark, [("a", 1, version) for version in range(1, 9)], "k string, v int, _version bigint")
+    writes = [("a", 1, "+I", version, 0) for version in range(1, 9)]
+    rows = frame(spark, writes, "k string, v int, _kind string, _version bigint, _seq bigint")
     versions = frame(spark, [(version, at(10 * version)) for version in range(1, 9)], "version bigint, time timestamp")
     import_history(table, rows, versions, versions_per_commit=3)
 
