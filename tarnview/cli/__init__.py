@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tarnview.cli import batch, streams
+from tarnview.cli.options import Command
 from tarnview.session import build_session
 
 
@@ -16,7 +17,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that the command line names."""
     parser = ArgumentParser(prog="tarnview", description="Keep real-time views in a data lake.")
     subcommands = parser.add_subparsers(dest="name", required=True, metavar="job")
-    for command in (*streams.COMMANDS, *batch.COMMANDS):
+    members = (member for module in (streams, batch) for member in vars(module).values())
+    for command in (member for member in members if isinstance(member, Command)):
         summary = command.run.__doc__
         subparser = subcommands.add_parser(
             command.name, help=summary, description=summary, formatter_class=ArgumentDefaultsHelpFormatter

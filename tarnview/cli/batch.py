@@ -11,13 +11,17 @@ from tarnview.cli.options import JDBC_SETTINGS, JDBC_URL, WAREHOUSE, assignment,
 from tarnview.folders import Folder
 from tarnview.jobs import customers, load, sales
 from tarnview.jobs.tables import ORDERS
-from tarnview.lake import Retention, Table
-from tarnview.lake.merging import MergeResult, merge_into
+from tarnview.jobs.together import run_in_order
+from tarnview.lake import Retention, Table, TableSpec
+from tarnview.lake.merging import MergeResult, make_equal, merge_into
 from tarnview.operators.folding import latest_per_key
 from tarnview.operators.merge import ACTION, Delete, Insert, Merge, Update
 from tarnview.plans.catalog import all_plans
+from tarnview.sources.feeds import Feeds
 from tarnview.sources.generators import ROW_NO, generate_table
 
+_FEEDS = option("--feeds", "folder of recorded feeds", required=True)
+
 
 @command(
     JDBC_URL,
@@ -59,6 +63,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     _summarise(merge_into(warehouse.table(args.table), spark.sql(args.source_sql), statement))
 
 
+@command(*WAREHOUSE, *options.SOURCE_TABLE)
+def resync_table(spark: SparkSession, args: Namespace) -> None:
+    """Make a lake table equal to its source by comparing them, where the log is missing or has a gap."""
+    source = options.source_table_of(spark, args)
+    spec = TableSpec(source.schema, args.key, changelog=args.changelog)
+    _summarise(make_equal(options.warehouse_of(spark, args).create(args.table, spec), source))
+
+
 @command(*WAREHOUSE)
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Make the sales view's countries those of the current customers."""
@@ -102,9 +114,18 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     spark.sql(args.query).show(args.rows, truncate=False)
 
 
+@command(*WAREHOUSE, _FEEDS)
+def run_all(spark: SparkSession, args: Namespace) -> None:
+    """Sync, ingest, aggregate and reconcile recorded feeds, and print the report."""
+    feeds = Feeds(spark, args.feeds)
+    sources = feeds.table("customer_snapshot"), feeds.stream("customer_binlog"), feeds.stream("order_feed")
+    for line in run_in_order(options.warehouse_of(spark, args), *sources).lines():
+        print(line)
+
+
 @command(
     option("plan", "name of the plan; docs/plans.md lists them", choices=all_plans(), metavar="plan"),
-    option("--feeds", "folder of recorded feeds", required=True),
+    _FEEDS,
     option("--output", "new folder for the result as Parquet; without it, the first rows are shown"),
 )
 def run_plan(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +140,3 @@ def run_plan(spark: SparkSession, args: Namespace) -> None:
 def _summarise(result: MergeResult) -> None:
     for action, count in result.changes().groupBy(ACTION).count().orderBy(ACTION).collect():
         print(f"{action}: {count}")
-
-
-COMMANDS = [generate_customers, merge, reconcile, backfill, replay_left_out, compact, sql, run_plan]

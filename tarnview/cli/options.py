@@ -13,7 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarnview.lake import Warehouse
+from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS
+from tarnview.lake import Changelog, Warehouse
 from tarnview.lake.versioning import COMMIT_INTERVAL
 from tarnview.sources.database import Database
 from tarnview.sources.feeds import file_stream
@@ -85,6 +86,14 @@ JDBC_SETTINGS = [
     option("--jdbc-properties", "JSON file of connection properties, such as user and password", type=Path),
     option("--connections", "parallel connections to the database", type=int, default=Database.connections),
 ]
+SOURCE_TABLE = [
+    option("--table", "lake table to fill", default=CUSTOMERS),
+    option("--key", "primary key columns", nargs="+", default=CUSTOMER_KEY),
+    option("--changelog", "what followers receive", type=Changelog, choices=list(Changelog), default=Changelog.INPUT),
+    one_of(option("--snapshot", "Parquet copy of the source table"), option("--jdbc-url", "the source database")),
+    option("--source-table", "name of the table in the source database, if it differs"),
+    *JDBC_SETTINGS,
+]
 
 
 def warehouse_of(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -96,6 +105,12 @@ def database_of(spark: SparkSession, args: Namespace) -> Database:
     return Database(spark, args.jdbc_url, properties, args.connections)
 
 
+def source_table_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.snapshot:
+        return spark.read.parquet(args.snapshot)
+    return database_of(spark, args).read(args.source_table or args.table, args.key[0])
+
+
 def stream_of(spark: SparkSession, args: Namespace, path: str, schema: StructType | str) -> DataFrame:
     limit = {"maxBytesPerTrigger": str(args.max_bytes_per_batch)} if args.max_bytes_per_batch else {}
     return file_stream(spark, path, schema, **limit)

@@ -13,7 +13,7 @@ from tarnview.cli import options
 from tarnview.cli.options import BATCH_SIZE, JDBC_SETTINGS, JDBC_URL, WAREHOUSE, command, one_of, option, pace, seconds
 from tarnview.jobs import customers, load, orders, sales, words
 from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, CUSTOMERS_SPEC, LAST_HOUR, PROC_TIME, SALES_VIEW
-from tarnview.lake import Batch, ByArrival, Changelog, Consumer, NextVersion, TableSpec
+from tarnview.lake import Batch, ByArrival, Consumer, NextVersion, TableSpec
 from tarnview.operators.lookup import Retry
 from tarnview.sources.binlog import event_schema
 from tarnview.sources.database import DatabaseTable
@@ -38,13 +38,8 @@ def upsert_customers(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     *WAREHOUSE,
-    option("--table", "lake table to fill", default=CUSTOMERS),
-    option("--key", "primary key columns", nargs="+", default=CUSTOMER_KEY),
-    one_of(option("--snapshot", "Parquet copy of the source table"), option("--jdbc-url", "the source database")),
-    option("--source-table", "name of the table in the source database, if it differs"),
-    *JDBC_SETTINGS,
+    *options.SOURCE_TABLE,
     option("--events", "Parquet file or folder of decoded log events", required=True),
-    option("--changelog", "what followers receive", type=Changelog, choices=list(Changelog), default=Changelog.INPUT),
     option("--writers", "parallel writers per commit", type=int),
     _RECORDED_TIME,
     option("--lateness", "seconds by which recorded times may be unordered", type=seconds, default=ByArrival.lateness),
@@ -54,11 +49,7 @@ def upsert_customers(spark: SparkSession, args: Namespace) -> None:
 )
 def sync_table(spark: SparkSession, args: Namespace) -> None:
     """Copy a database table into the lake and keep applying its log events."""
-    warehouse = options.warehouse_of(spark, args)
-    if args.snapshot:
-        snapshot = spark.read.parquet(args.snapshot)
-    else:
-        snapshot = options.database_of(spark, args).read(args.source_table or args.table, args.key[0])
+    warehouse, snapshot = options.warehouse_of(spark, args), options.source_table_of(spark, args)
     events = options.stream_of(spark, args, args.events, event_schema(snapshot.schema, args.key))
     job = sync.sync_table(
         warehouse,
@@ -174,6 +165,3 @@ def count_words(spark: SparkSession, args: Namespace) -> None:
 def _generated(spark: SparkSession, args: Namespace, fields: Mapping[str, Field]) -> DataFrame:
     rows = generate_stream(spark, fields, rows_per_second=args.generate, interval=args.interval, seed=args.seed)
     return rows.withColumn(ARRIVED_AT, F.current_timestamp())
-
-
-COMMANDS = [upsert_customers, sync_table, sync_messages, ingest_orders, aggregate, report, mirror, count_words]

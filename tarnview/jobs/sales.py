@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tarnview.changes import DELETE, KIND, SEQ
 from tarnview.jobs.tables import CUSTOMERS, ORDERS, SALES_VIEW, SALES_VIEW_SPEC
 from tarnview.lake import NO_HISTORY, Batch, Consumer, Retention, Table, TableSpec, Warehouse, upkeep
-from tarnview.lake.merging import MergeResult, merge_into
+from tarnview.lake.merging import MergeResult, make_equal, merge_into
 from tarnview.operators.lookup import EXHAUSTED, STATUS, Lookup, Retry
-from tarnview.operators.merge import Delete, Insert, Merge, Update
+from tarnview.operators.merge import Delete, Insert, Merge
 from tarnview.operators.skew import spread_join
 from tarnview.operators.validation import REASON
 from tarnview.sources.feeds import ARRIVED_AT
@@ -135,9 +135,7 @@ def backfill(warehouse: Warehouse, orders: DataFrame) -> MergeResult:
     if warehouse.has_table(LEFT_OUT):
         # The recount includes the orders that a replay would recover, so none may be left for later.
         replay_left_out(warehouse)
-    rebuilt = recount(orders, warehouse.table(CUSTOMERS).read())
-    replace_all = Merge({"country": "country"}, Insert(), Update(), Delete())
-    return merge_into(warehouse.table(SALES_VIEW), rebuilt, replace_all)
+    return make_equal(warehouse.table(SALES_VIEW), recount(orders, warehouse.table(CUSTOMERS).read()))
 
 
 def replay_left_out(warehouse: Warehouse) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tarnview.changes import AT, DELETE, INSERT, KIND, SEQ, UPDATE_AFTER
 from tarnview.functions.times import wall_clock
-from tarnview.lake.commits import Batch, Commit
+from tarnview.lake.commits import Commit
 from tarnview.lake.snapshot import Snapshot
 from tarnview.lake.table import Table
 from tarnview.lake.versioning import NextVersion
-from tarnview.operators.merge import ACTION, DELETED, INSERTED, KEPT, UPDATED, Merge
+from tarnview.operators.merge import ACTION, DELETED, INSERTED, KEPT, UPDATED, Delete, Insert, Merge, Update
 
 _KINDS = {INSERTED: INSERT, UPDATED: UPDATE_AFTER, DELETED: DELETE}
 
@@ -51,7 +51,7 @@ class MergeResult:
         return changed.unionByName(kept.withColumn(ACTION, F.lit(KEPT)))
 
 
-def merge_into(table: Table, source: DataFrame, merge: Merge, batch: Batch | None = None) -> MergeResult:
+def merge_into(table: Table, source: DataFrame, merge: Merge) -> MergeResult:
     """Apply all of a merge's changes as one commit, which the changelog publishes at once.
 
     Only changed rows are written, and nothing at all if there are none. If another writer commits
@@ -67,8 +67,13 @@ def merge_into(table: Table, source: DataFrame, merge: Merge, batch: Batch | Non
         changes = changes.replace(_KINDS, subset=ACTION).withColumnRenamed(ACTION, KIND)
         return _replacing(changes) if table.spec.aggregates else _outranking(changes, before)
 
-    commit = table.transact(change_rows, batch, NextVersion(publish_now=True))
-    return MergeResult(seen[-1] if seen else table.snapshot(), commit)
+    commit = table.transact(change_rows, versioning=NextVersion(publish_now=True))
+    return MergeResult(seen[-1], commit)
+
+
+def make_equal(table: Table, source: DataFrame) -> MergeResult:
+    """Insert, update and delete rows until the table equals ``source``, which has the same columns."""
+    return merge_into(table, source, Merge({name: name for name in table.spec.key}, Insert(), Update(), Delete()))
 
 
 def _replacing(changes: DataFrame) -> DataFrame:

@@ -84,11 +84,11 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Lookup:
-    """What to look up and how patiently.
+    """What to look up and how patiently. A fact with a null key or time never hits.
 
     Attributes:
-        on: The facts' columns that hold the dimension's key. A null never hits.
-        at: The facts' timestamp column that gives the time of the first try. Nor does a null here.
+        on: The facts' columns that hold the dimension's key.
+        at: The facts' timestamp column that gives the time of the first try.
         columns: The dimension's columns to fetch.
     """
 
@@ -114,9 +114,14 @@ class Lookup:
 
     def join(self, facts: DataFrame, timeline: Timeline, scratch: Folder) -> DataFrame:
         """Every fact once, with `STATUS`, `ATTEMPTS` and the fetched columns, null unless matched."""
+        joined, is_unsure = self._by_arithmetic(facts, timeline, END), F.col(STATUS) == _UNSURE
         if not timeline.blind_spots:
-            return self._by_arithmetic(facts, timeline, END)
-        return self.join_into(scratch.fresh(), facts, timeline, scratch).rows()
+            return joined
+        at_risk = self._by_arithmetic(timeline.near_blind_spots(facts, self.on), timeline.around_blind_spots(), END)
+        unsure, measured = scratch.keep(at_risk.where(is_unsure).select(*facts.columns), count=F.count("*"))
+        if not measured["count"]:
+            return joined
+        return joined.where(~is_unsure).union(self._by_probing(unsure, measured["count"], timeline, scratch, END))
 
     def join_into(
         self,
@@ -146,12 +151,9 @@ class Lookup:
             return stored
 
         joined = store(self._by_arithmetic(facts, timeline, known_until, fact_count))
-        if unsure_count := counts[_UNSURE]:
-            unsure = joined.where(status == _UNSURE).select(*facts.columns, self._first_try())
-            probe = [*self.on, _FIRST_TRY]
-            hits = self._probe(unsure.select(*probe).distinct(), unsure_count, timeline.around_blind_spots(), scratch)
-            probed = spread_join(unsure, hits, probe, "left", row_count=unsure_count)
-            store(probed.select(*facts.columns, *self._verdict(known_until)))
+        if counts[_UNSURE]:
+            unsure = joined.where(status == _UNSURE).select(*facts.columns)
+            store(self._by_probing(unsure, counts[_UNSURE], timeline, scratch, known_until))
         return Outcome(folder, joined.schema, counts[MATCHED] + counts[EXHAUSTED], counts[WAITING])
 
     def _first_try(self) -> Column:
@@ -180,6 +182,15 @@ class Lookup:
         is_unsure = period.isNull() & (first_try + self.retry.patience >= F.col(SIGHT))
         return tried.select(*facts.columns, *self._verdict(known_until, is_unsure))
 
+    def _by_probing(
+        self, facts: DataFrame, count: int, timeline: Timeline, scratch: Folder, known_until: int
+    ) -> DataFrame:
+        """Decide ``count`` unsure facts by spelling out their tries."""
+        timed, probe = facts.select("*", self._first_try()), [*self.on, _FIRST_TRY]
+        hits = self._first_hits(timed.select(*probe).distinct(), count, timeline.around_blind_spots(), scratch)
+        probed = spread_join(timed, hits, probe, "left", row_count=count)
+        return probed.select(*facts.columns, *self._verdict(known_until))
+
     def _verdict(self, known_until: int, is_unsure: Column | None = None) -> list[Column]:
         """The result's columns, from the number of `_RETRIES` after which a fact would hit `_VALUE`."""
         first_try, retries = F.col(_FIRST_TRY), F.col(_RETRIES)
@@ -194,8 +205,8 @@ class Lookup:
             *(F.when(is_matched, F.col(_VALUE)[name]).alias(name) for name in self.columns),
         ]
 
-    def _probe(self, probes: DataFrame, count: int, timeline: Timeline, scratch: Folder) -> DataFrame:
-        """Make the retries explicit, in passes of growing length that stop at a probe's first hit."""
+    def _first_hits(self, probes: DataFrame, count: int, timeline: Timeline, scratch: Folder) -> DataFrame:
+        """Run the tries of each key and first try, in passes of growing length that stop at a hit."""
         retries = F.col(_RETRIES)
         instant = F.col(_FIRST_TRY) + retries * self.retry.step
         if_hit = F.when(value_at(instant).isNotNull(), retries)

@@ -110,9 +110,12 @@ class Timeline:
 
     def around_blind_spots(self) -> Timeline:
         """The timeline of at least those keys that have a blind spot."""
+        return replace(self, periods=self.near_blind_spots(self.periods, self.key))
+
+    def near_blind_spots(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """At least those ``rows`` whose key has a blind spot."""
         blind = self.periods.where(F.col(SIGHT).isNotNull()).select(*self.key)
-        rest = narrow_to_keys(self.periods, self.key, blind, row_count=self.period_count, wanted_count=self.blind_spots)
-        return replace(self, periods=rest)
+        return narrow_to_keys(rows, on, blind, row_count=self.period_count, wanted_count=self.blind_spots)
 
     def locate(self, facts: DataFrame, on: Sequence[str], at: Column, fact_count: int | None = None) -> DataFrame:
         """Add to each fact the first `PERIOD` of its key that ends after ``at``, or null.

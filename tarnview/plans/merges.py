@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tarnview.changes import KIND
 from tarnview.jobs.sales import backfill, reconcile
 from tarnview.jobs.tables import CUSTOMER_FIELDS
-from tarnview.lake.merging import merge_into
+from tarnview.lake.merging import make_equal, merge_into
 from tarnview.operators.folding import latest_per_key
-from tarnview.operators.merge import ACTION, DELETED, INSERTED, Delete, Insert, Merge, Update
+from tarnview.operators.merge import ACTION, DELETED, INSERTED, Delete, Insert, Merge
 from tarnview.plans import inputs
 from tarnview.sources.feeds import Feeds
 
@@ -54,8 +54,7 @@ def merge_delete_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_resync_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What making the synced customers equal to a fresh extract does to each customer."""
     feeds, warehouse = inputs.open_lake(spark, data_dir)
-    merge = Merge(_SAME_ID, Insert(), Update(), Delete())
-    merged = merge_into(inputs.load_customers(feeds, warehouse), _last_writes(feeds), merge).rows()
+    merged = make_equal(inputs.load_customers(feeds, warehouse), _last_writes(feeds)).rows()
     return merged.select("id", ACTION, *CUSTOMER_FIELDS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnview.changes import AT, SEQ
 from tarnview.lake import Batch, ByArrival, Changelog, Table, TableSpec, Versioning, Warehouse
+from tarnview.operators.folding import latest_per_key
 from tarnview.operators.validation import REASON, violation
 from tarnview.sources.binlog import LOG_POS, event_changes, snapshot_changes
 from tarnview.sources.messages import MESSAGE_ID, decode_envelopes, envelope_changes
@@ -102,5 +103,6 @@ def upsert_rows(
     """
     table = warehouse.table(name, writers=writers)
     judged = rows.withColumns({REASON: violation(table.spec.key), SEQ: F.col(sequence)})
-    store = quarantining(create_quarantine(warehouse, name, rows.schema), into(table))
+    store_winners = into(table, lambda valid: latest_per_key(valid, table.spec.key, SEQ))
+    store = quarantining(create_quarantine(warehouse, name, rows.schema), store_winners)
     return StreamJob(judged, store, warehouse.job_folder(f"upsert-{name}"))
