@@ -121,9 +121,10 @@ class Snapshot:
     def stored(self, since: int | None = None, until: int | None = None) -> DataFrame:
         """The stored rows up to version ``until``. Those up to ``since`` may come compacted.
 
-        Only the folders that hold such rows are read. Both bounds default to the newest version.
+        Only the folders that hold such rows are read. ``since`` defaults to ``until``, and that to
+        the newest version.
         """
-        return self.stored_from(self.bases_for(since), until)
+        return self.stored_from(self.bases_for(until if since is None else since), until)
 
     def stored_from(self, bases: Sequence[Base], until: int | None = None, after: int = NO_VERSION) -> DataFrame:
         """The rows of ``bases``, and those that commits hold of later versions, ``after`` up to ``until``."""

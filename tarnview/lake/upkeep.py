@@ -71,13 +71,17 @@ def compact(table: Table, version: int | None = None, *, file_bytes: int = TARGE
     if not commits or version == compacted:
         return None
 
+    # A keyed table must be folded whole. An append-only one leaves the bases that are large enough.
     key = table.spec.key
     rewritten = list(takewhile(lambda base: key or snapshot.base_folder(base).size() < file_bytes, bases))
     extends = bases[len(rewritten)].version if len(rewritten) < len(bases) else None
     inputs = [*map(snapshot.base_folder, rewritten), *(snapshot.commit_folder(commit) / ROWS for commit in commits)]
     files = ceil(sum(folder.size() for folder in inputs) / file_bytes)
     rows = snapshot.stored_from(rewritten, version, after=compacted)
-    rows = snapshot.rule(version).fold(rows).coalesce(files).sortWithinPartitions(*key) if key else rows.coalesce(files)
+    if key:
+        rows = snapshot.rule(version).fold(rows).coalesce(files).sortWithinPartitions(*key)
+    else:
+        rows = rows.coalesce(files)
 
     log.info("%s: compacting %d commits into %d files", table.folder.path, len(commits), files)
     with table.bases.draft() as draft:
@@ -118,7 +122,8 @@ def after_commit(table: Table) -> None:
     spec = table.spec
     if spec.write_only or spec.retention is None:
         return
-    if len(table.snapshot().uncompacted()) >= spec.compact_every:
+    snapshot = table.snapshot()
+    if sum(commit.version <= snapshot.head.closed for commit in snapshot.uncompacted()) >= spec.compact_every:
         compact(table)
     expire(table, spec.retention, reclaim=False)
 

@@ -7,7 +7,7 @@ import pytest
 
 from tarnview.folders import Folder
 from tarnview.functions.times import instant
-from tarnview.lake import Batch, Consumer, Retention, TableSpec, VersionExpiredError
+from tarnview.lake import AsRecorded, Batch, Consumer, Retention, TableSpec, VersionExpiredError
 from tarnview.lake.importing import import_history
 from tarnview.lake.upkeep import Verdict, compact, expire
 from tests.support import at, bag, frame
@@ -106,6 +106,19 @@ def test_a_reader_sees_only_whole_commits_while_writers_and_upkeep_race(spark, w
     assert bag(warehouse.table("t").read().select("v")) == {(8,): 20}
 
 
+def test_a_compaction_does_not_leak_into_earlier_versions(table):
+    compact(table)
+    assert bag(table.snapshot().stored(until=2).select("v", "_version")) == bag([(1, 1), (1, 2)])
+
+
+def test_commits_of_open_versions_do_not_make_a_writer_compact_again_and_again(spark, warehouse):
+    table = warehouse.create("t", replace(SUMMING, retention=RETENTION, compact_every=3))
+    for version in range(1, 8):
+        rows = frame(spark, [("a", 1, version)], "k string, v int, _version bigint")
+        table.write(rows, versioning=AsRecorded(through=version - 3))
+    assert [base.version for base in table.snapshot().bases] == [3]
+
+
 def test_a_repeated_import_adds_nothing(table):
     import_eight_versions(table)
     assert bag(table.read()) == bag([("a", 8)])
