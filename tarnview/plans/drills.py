@@ -7,6 +7,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from threading import Event
 
 from pyspark import inheritable_thread_target
@@ -73,9 +74,7 @@ def consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         crash_once(follow(Consumer(view, name, position), deliver))
         follow(Consumer(view, name), deliver).run()
 
-    consumers = inputs.recorded_consumers(feeds)
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(inheritable_thread_target(spark)(catch_up), consumers, consumers.values()))
+    _side_by_side(spark, *(partial(catch_up, *consumer) for consumer in inputs.recorded_consumers(feeds).items()))
     return received.read()
 
 
@@ -90,21 +89,20 @@ def concurrent_view_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs.load_customers(feeds, warehouse)
     aggregated = Event()
 
-    def repeat(job: Callable[[], object]) -> None:
-        while not aggregated.wait(_LIVE_INTERVAL.total_seconds()):
-            job()
-        job()
-
-    with ThreadPoolExecutor() as pool:
-        merging = pool.submit(inheritable_thread_target(spark)(repeat), lambda: sales.reconcile(warehouse))
-        upkeep = pool.submit(inheritable_thread_target(spark)(repeat), lambda: sales.compact_and_expire(view))
+    def aggregate() -> None:
         try:
             for orders in feeds.replay("order_feed", _STRETCHES):
                 sales.aggregate_sales(warehouse, orders).run()
         finally:
             aggregated.set()
-        merging.result()
-        upkeep.result()
+
+    def repeat(job: Callable[[], object]) -> None:
+        while not aggregated.wait(_LIVE_INTERVAL.total_seconds()):
+            job()
+        job()
+
+    merge, upkeep = partial(sales.reconcile, warehouse), partial(sales.compact_and_expire, view)
+    _side_by_side(spark, aggregate, partial(repeat, merge), partial(repeat, upkeep))
     return view.read().fillna(0)
 
 
@@ -126,3 +124,11 @@ def country_sales_live(spark: SparkSession, data_dir: str) -> DataFrame:
             time.sleep(_LIVE_INTERVAL.total_seconds())
         live.finish()
     return live.report.rows().select("country", F.col(KIND).alias("row_kind"), "total", "orders_count", LINE_NO, LINE)
+
+
+def _side_by_side(spark: SparkSession, *tasks: Callable[[], object]) -> None:
+    """Run tasks in threads that keep the caller's job group, and raise the first one's error."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    for task in running:
+        task.result()

@@ -12,9 +12,11 @@ from tarnview.functions.times import instant
 from tarnview.jobs import sales
 from tarnview.jobs.orders import ingest_orders
 from tarnview.jobs.tables import CUSTOMERS, PROC_TIME, SALES_VIEW
+from tarnview.jobs.together import run_live
 from tarnview.lake import ByArrival, TableSpec
 from tarnview.operators.lookup import Retry
 from tarnview.plans.drills import crash_once
+from tarnview.sources.binlog import event_schema
 from tarnview.sources.feeds import SCHEMAS
 from tarnview.streaming.lookup import last_outcome
 from tests.support import Inbox, at, bag, frame
@@ -116,6 +118,21 @@ def test_on_the_wall_clock_an_order_meets_a_customer_committed_while_it_waits(sp
         query.stop()
 
 
+def test_live_jobs_finish_with_every_order_accounted_for(spark, warehouse, tmp_path):
+    snapshot = frame(spark, [(1, "DE")], "id bigint, country string")
+    log = Inbox(spark, tmp_path / "log", event_schema(snapshot.schema, ["id"]).toDDL())
+    orders = Inbox(spark, tmp_path / "orders", SCHEMAS["order_feed"])
+    with run_live(warehouse, snapshot, log.stream, orders.stream, timedelta(milliseconds=100)) as live:
+        orders.drop(*((1, 10**customer, customer, at(0)) for customer in (1, 2, 3)))
+        eventually(lambda: last_outcome(warehouse.job_folder(sales.AGGREGATION)))
+        log.drop((2, 1, "c", None, {"country": "FR"}, at(0)))
+        live.finish()
+    assert not spark.streams.active
+    assert bag(live.report.rows().select("country", "total")) == bag([("DE", 10), ("FR", 100)])
+    accounted = [("counted", 110, 2), ("exhausted", 1000, 1), ("unaccounted", 0, 0)]
+    assert bag(sales.account_for_orders(warehouse)) == bag(accounted)
+
+
 @pytest.fixture
 def shop_with_left_out_orders(shop):
     shop.change((0, INSERT, 1, None), (500, UPDATE_AFTER, 1, "DE"), (500, INSERT, 2, "DE"))
