@@ -15,6 +15,7 @@ from tarnview.lake import AsRecorded, ByArrival, Snapshot, TableSpec, Warehouse
 from tarnview.operators.folding import POINT
 from tarnview.operators.lookup import ONCE
 from tarnview.operators.restating import restated_increments
+from tarnview.operators.skew import narrow_to_keys
 from tarnview.sources.feeds import ARRIVED_AT
 from tarnview.streaming.job import Source, StreamJob
 from tarnview.streaming.sinks import into
@@ -115,8 +116,14 @@ def restate_sales(warehouse: Warehouse) -> None:
     if through <= done:
         return
 
+    recent = [table.stored(done, through).where(F.col(VERSION) > done).select("id") for table in inputs]
+    recent_count = sum(commit.row_count for table in inputs for commit in table.commits_after(done, through))
+
     def since_done(table: Snapshot) -> DataFrame:
-        return table.stored(done, through).withColumn(POINT, F.greatest(VERSION, F.lit(done)))
+        """The history of the customers to whom something happened, with all that is done as one point."""
+        rows, count = table.stored(done, through), table.stored_count(done)
+        touched = narrow_to_keys(rows, ["id"], DataFrame.union(*recent), row_count=count, wanted_count=recent_count)
+        return touched.withColumn(POINT, F.greatest(VERSION, F.lit(done)))
 
     rule = customers.rule()
     countries = rule.states(since_done(customers)).withColumn("country", F.when(rule.is_live(), F.col("country")))
