@@ -9,6 +9,7 @@ from itertools import takewhile
 from math import ceil
 from typing import TYPE_CHECKING
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.folders import Folder
@@ -20,7 +21,8 @@ from tarnview.lake.spec import Changelog, Retention
 if TYPE_CHECKING:
     from tarnview.lake.table import Table
 
-TARGET_FILE_BYTES = 32 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
+_SMALLEST_FILE_BYTES = 4 * 2**20
 
 log = logging.getLogger(__name__)
 
@@ -76,8 +78,8 @@ def compact(table: Table, version: int | None = None, *, file_bytes: int = TARGE
     rewritten = list(takewhile(lambda base: key or snapshot.base_folder(base).size() < file_bytes, bases))
     extends = bases[len(rewritten)].version if len(rewritten) < len(bases) else None
     inputs = [*map(snapshot.base_folder, rewritten), *(snapshot.commit_folder(commit) / ROWS for commit in commits)]
-    files = ceil(sum(folder.size() for folder in inputs) / file_bytes)
     rows = snapshot.stored_from(rewritten, version, after=compacted)
+    files = _file_count(rows, sum(folder.size() for folder in inputs), file_bytes)
     if key:
         rows = snapshot.rule(version).fold(rows).coalesce(files).sortWithinPartitions(*key)
     else:
@@ -128,6 +130,12 @@ def after_commit(table: Table) -> None:
     expire(table, spec.retention, reclaim=False)
 
 
+def _file_count(rows: DataFrame, size: int, file_bytes: int) -> int:
+    """Enough files for the target size. Idle cores may write more, up to half as many as there were."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(size / file_bytes), min(cores, len(rows.inputFiles()) // 2, size // _SMALLEST_FILE_BYTES))
+
+
 def _judge(versions: dict[int, int], retention: Retention, now: int, needed_from: int) -> dict[int, Verdict]:
     def verdict(rank: int, version: int) -> Verdict:
         if retention.keeps(rank, now - versions[version]):
