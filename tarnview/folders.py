@@ -66,12 +66,21 @@ class Folder:
 
     def write_json(self, name: str, content: dict[str, Any]) -> None:
         """Create a small JSON file in the folder. An existing file is an error."""
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder. An existing file is an error."""
         stream = self._fs.create((self / name)._location, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def rename_file(self, name: str, new_name: str) -> None:
+        """Give a file in the folder another name."""
+        if not self._fs.rename((self / name)._location, (self / new_name)._location):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def write_rows(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Create the folder as Parquet files, taking aggregate ``measures`` in the same pass."""
         observation = Observation()

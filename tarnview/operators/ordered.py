@@ -138,12 +138,17 @@ class Slices:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        min_share: int | None = None,
     ) -> Slices:
         """Cut each hot key of ``rows`` at quantiles of its own order. The key may be empty."""
         key, order = tuple(key), tuple(order)
         position = F.struct(key_hash(key).alias("_hash"), *order)
-        sample = Sample.of(rows.select(position.alias("position")), row_count)
+        sample = Sample.of(rows.select(position.alias("position")), row_count, min_share)
         if sample is None:
             return cls(key, order)
 

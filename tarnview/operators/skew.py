@@ -38,16 +38,17 @@ class Sample:
     per_share: int
 
     @classmethod
-    def of(cls, rows: DataFrame, row_count: int | None = None) -> Sample | None:
+    def of(cls, rows: DataFrame, row_count: int | None = None, min_share: int | None = None) -> Sample | None:
         """Sample ``rows``, or return ``None`` if they are too few to be worth dividing.
 
         The sample's size follows the number of shuffle partitions, not the number of rows.
-        ``row_count`` may be an upper bound; without it the rows are counted.
+        ``row_count`` may be an upper bound; without it the rows are counted. ``min_share``
+        overrides `MIN_SHARE_SETTING`.
         """
         spark = rows.sparkSession
         total = rows.count() if row_count is None else row_count
         shares = _SHARES_PER_PARTITION * shuffle_partitions(spark)
-        share = max(int(spark.conf.get(MIN_SHARE_SETTING, str(_DEFAULT_MIN_SHARE))), total // shares)
+        share = max(min_share or int(spark.conf.get(MIN_SHARE_SETTING, str(_DEFAULT_MIN_SHARE))), total // shares)
         if total <= share:
             return None
         per_share = min(_SAMPLES_PER_SHARE, share)

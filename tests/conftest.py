@@ -5,8 +5,8 @@ import pytest
 
 from tarnview.folders import Folder
 from tarnview.lake import Warehouse
-from tarnview.session import build_session
-from tests.support import AS_IF_LARGE, settings
+from tarnview.session import build_session, settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """Helpers for building small inputs and reading results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -49,22 +48,6 @@ def physical_plan(rows):
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Inbox:
     """A folder into which a test drops one file of rows after another."""
 

@@ -17,8 +17,9 @@ import pytest
 from tarnview import plans
 from tarnview.plans.catalog import all_plans
 from tarnview.plans.shared_sql import CUSTOMERS, LOOKUPS
+from tarnview.session import settings
 from tests.odd_feeds import write_empty_feeds, write_odd_feeds
-from tests.support import AS_IF_LARGE, physical_plan, settings
+from tests.support import AS_IF_LARGE, physical_plan
 
 PLANS = all_plans()
 STATEMENTS = {

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tarnview.operators.ordered import SLICE, Greatest, Least, Nearest, Slices, Total, following, previous
 from tarnview.operators.skew import MIN_SHARE_SETTING, narrow_to_keys, spread_join
-from tests.support import bag, frame, physical_plan, settings
+from tarnview.session import settings
+from tests.support import bag, frame, physical_plan
 
 ROW_COUNT = 60_000
 
