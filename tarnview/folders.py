@@ -44,6 +44,10 @@ class Folder:
         """Bytes held by all files below the folder."""
         return self._fs.getContentSummary(self._location).getLength()
 
+    def uri(self) -> str:
+        """The path with its file system's scheme and authority."""
+        return self._fs.makeQualified(self._location).toString()
+
     def local_path(self) -> str | None:
         """The operating system's path of the folder, if it has one."""
         if self._fs.getUri().getScheme() != "file":
