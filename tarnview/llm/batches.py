@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -23,20 +24,25 @@ CHUNK_BYTES = 2 << 20
 
 _PACKAGE = __name__.partition(".")[0]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def supply_workers(spark: SparkSession) -> None:
     """Make this library importable in the session's Python workers, wherever they run."""
-    if spark.sparkContext in _supplied:
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            spark.sparkContext.addPyFile(_write_package(spark))
+            _supplied.add(spark.sparkContext)
+
+
+def _write_package(spark: SparkSession) -> str:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for name, source in _sources(files(_PACKAGE), _PACKAGE):
             archive.writestr(name, source)
     folder, name = scratch_space(spark).fresh(), f"{_PACKAGE}-workers.zip"
     folder.write_bytes(name, packed.getvalue())
-    spark.sparkContext.addPyFile((folder / name).uri())
-    _supplied.add(spark.sparkContext)
+    return (folder / name).uri()
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

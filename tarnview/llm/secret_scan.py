@@ -63,7 +63,7 @@ class SecretScanner:
         texts = [text_of(name).alias(name) for name in ("path", "before", "value", "after")]
         labelled = findings.select(*texts, F.col("is_secret").cast("boolean")).dropna().where(F.col("value") != "")
         drawn = labelled.withColumn("drawn", F.xxhash64(F.lit(seed), *labelled.columns))
-        features = _features(dictionary)
+        features = finding_features(dictionary)
         examples = stage(drawn.orderBy("drawn").limit(max_examples).withColumns(features).select("is_secret", *features))
         forest = Forest(("1D",))
         if examples.count:
@@ -73,7 +73,7 @@ class SecretScanner:
 
     def classify(self, findings: DataFrame, min_probability: float = 0.5) -> DataFrame:
         """Add the forest's ``probability`` and ``is_secret`` to findings without nulls."""
-        features = _features(self.dictionary)
+        features = finding_features(self.dictionary)
         measured = with_fields(findings, F.struct(*(value.alias(name) for name, value in features.items())))
         judged = with_fields(measured, F.struct(self.forest.probability().alias("probability"))).drop(*features)
         return judged.withColumn("is_secret", F.col("probability") >= min_probability)
@@ -99,7 +99,8 @@ def common_words(docs: DataFrame, size: int = 5_000) -> list[str]:
     return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
 
 
-def _features(dictionary: Sequence[str]) -> dict[str, Column]:
+def finding_features(dictionary: Sequence[str]) -> dict[str, Column]:
+    """What the forest sees of a finding, by name."""
     value, length = F.col("value"), F.greatest(F.length("value"), F.lit(1))
 
     def share(pattern: str) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnview.folders import Folder, scratch_space
@@ -17,14 +19,17 @@ from tarnview.session import settings
 #: The column that `numbered` adds. No input can have its name.
 ROW = f"_row_{uuid.uuid4().hex}"
 
-#: Frees a job's shuffle files as soon as its output is written.
-EAGER_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 #: The most 64-bit keys that `having_key` broadcasts: a hash table of about 128 MB.
 MOST_BROADCAST_KEYS = 2_000_000
 
 _MIN_SLICE_ROWS = 100
 
+_SPACE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+_changing_settings = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -36,6 +41,17 @@ class Staged:
     folder: Folder
 
 
+@contextmanager
+def saving_space(spark: SparkSession) -> Iterator[None]:
+    """Within the block, writes compress well and free their shuffle files as soon as they are done."""
+    with ExitStack() as restore:
+        # A setting that is in force already is left to whoever made it, perhaps another thread.
+        with _changing_settings:
+            missing = {name: value for name, value in _SPACE_SAVING.items() if spark.conf.get(name) != value}
+            restore.enter_context(settings(spark, missing))
+        yield
+
+
 def stage(rows: DataFrame, **measures: Column) -> Staged:
     """Compute ``rows`` once and cut their lineage."""
     spark = rows.sparkSession
@@ -43,7 +59,7 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     names = rows.columns
     if len({name.lower() for name in names}) < len(names):
         rows = rows.toDF(*(f"c{position}" for position in range(len(names))))
-    with settings(spark, {**EAGER_SHUFFLE_CLEANUP, "spark.sql.parquet.compression.codec": "zstd"}):
+    with saving_space(spark):
         stored, measured = folder.keep(rows, row_count=F.count("*"), **measures)
     return Staged(stored.toDF(*names), measured["row_count"], measured, folder)
 

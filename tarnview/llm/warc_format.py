@@ -22,8 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarnview.folders import Folder
 from tarnview.llm.batches import CHUNK_BYTES, supply_workers
-from tarnview.llm.staging import EAGER_SHUFFLE_CLEANUP
-from tarnview.session import settings
+from tarnview.llm.staging import saving_space
 
 RESPONSE, REVISIT = "response", "revisit"
 HTTP_RESPONSE = "application/http; msgtype=response"
@@ -69,7 +68,7 @@ def write_archives(records: DataFrame, path: str, *, records_per_file: int = 50_
     spark = records.sparkSession
     supply_workers(spark)
     members = records.select(*RECORD.names).mapInArrow(compress, "member binary")
-    with settings(spark, EAGER_SHUFFLE_CLEANUP):
+    with saving_space(spark):
         writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
         writer.text(path, compression="none", lineSep="\0")
     folder = Folder(spark, path)
