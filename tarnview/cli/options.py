@@ -6,13 +6,14 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarnview.functions.times import instant
 from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS
 from tarnview.lake import Changelog, Warehouse
 from tarnview.lake.versioning import COMMIT_INTERVAL
@@ -62,6 +63,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def moment(text: str) -> int:
+    """The instant of an ISO 8601 time with its offset."""
+    return instant(datetime.fromisoformat(text))
+
+
 def assignment(text: str) -> tuple[str, str]:
     """A ``column=SQL`` pair."""
     column, sql = text.split("=", 1)

@@ -42,7 +42,8 @@ def upsert_customers(spark: SparkSession, args: Namespace) -> None:
     option("--events", "Parquet file or folder of decoded log events", required=True),
     option("--writers", "parallel writers per commit", type=int),
     _RECORDED_TIME,
-    option("--lateness", "seconds by which recorded times may be unordered", type=seconds, default=ByArrival.lateness),
+    option("--lateness", "promise that recorded times are unordered by at most so many seconds", type=seconds),
+    option("--complete-until", "declare afterwards that all events before this ISO time are in", type=options.moment),
     option("--seal", "declare afterwards that the feed has ended", action="store_true"),
     BATCH_SIZE,
     *pace(),
@@ -64,6 +65,8 @@ def sync_table(spark: SparkSession, args: Namespace) -> None:
         retention=None if args.recorded_time else LAST_HOUR,
     )
     options.execute(job, args)
+    if args.complete_until is not None:
+        warehouse.table(args.table).complete(args.complete_until)
     if args.seal:
         warehouse.table(args.table).seal()
 

@@ -5,7 +5,7 @@ from tarnview.lake.consumer import Consumer
 from tarnview.lake.snapshot import Snapshot, VersionExpiredError
 from tarnview.lake.spec import NO_HISTORY, Changelog, Retention, TableSpec
 from tarnview.lake.table import Table
-from tarnview.lake.versioning import AsRecorded, ByArrival, NextVersion, Versioning, WholeVersions
+from tarnview.lake.versioning import AsRecorded, ByArrival, NextVersion, VersionClosedError, Versioning, WholeVersions
 from tarnview.lake.warehouse import Warehouse
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "Snapshot",
     "Table",
     "TableSpec",
+    "VersionClosedError",
     "VersionExpiredError",
     "Versioning",
     "Warehouse",

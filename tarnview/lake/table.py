@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tarnview.changes import AT, INSERT, KIND, SEQ, VERSION
 from tarnview.folders import Folder
-from tarnview.functions.times import wall_clock
+from tarnview.functions.times import END, wall_clock
 from tarnview.lake import upkeep
 from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Base, Batch, Commit
 from tarnview.lake.journal import Journal
 from tarnview.lake.publishing import due_changes
 from tarnview.lake.snapshot import BASES, COMMITS, Snapshot
 from tarnview.lake.spec import Changelog, TableSpec
-from tarnview.lake.versioning import NEXT_VERSION, EndOfFeed, NextVersion, Versioning
+from tarnview.lake.versioning import NEXT_VERSION, ByArrival, EndOfFeed, NextVersion, Versioning
 from tarnview.operators.folding import Aggregate
 from tarnview.operators.validation import lacks_key
 
@@ -98,6 +98,12 @@ class Table:
         """
         return self.transact(lambda _: rows, batch, versioning)
 
+    def complete(self, until: int, versioning: ByArrival = ByArrival()) -> Commit | None:
+        """Declare that all rows which arrived before the instant ``until`` are stored, closing their versions."""
+        if until == END:
+            return self.seal()
+        return self.transact(lambda _: None, versioning=replace(versioning, complete_until=until))
+
     def seal(self) -> Commit | None:
         """Declare that the feed has delivered everything: closes and publishes the open versions."""
         return self.transact(lambda _: None, versioning=EndOfFeed())

@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from tarnview.changes import AT, VERSION
 from tarnview.functions.numbers import floor_div
-from tarnview.functions.times import END, micros
+from tarnview.functions.times import BEGINNING, END, micros
 from tarnview.lake.commits import Commit
 
 COMMIT_INTERVAL = timedelta(seconds=10)
 
 
+class VersionClosedError(ValueError):
+    """A write has rows for a version that was declared complete. Nothing of it is stored."""
+
+
 class Versioning(ABC):
     """Chosen by the writer, for each write."""
 
     #: Whether the write gets a changelog publication of its own instead of awaiting the next one.
     publish_now: bool = False
+    #: Whether `version` depends on the commit before it.
+    follows_head: bool = False
 
     @abstractmethod
     def version(self, head: Commit) -> Column:
@@ -38,6 +44,7 @@ class NextVersion(Versioning):
     """Each write is one new version, timed by the wall clock."""
 
     publish_now: bool = False
+    follows_head = True
 
     def version(self, head: Commit) -> Column:
         return F.lit(max(head.version, 0) + 1)
@@ -57,28 +64,40 @@ class NextVersion(Versioning):
 class ByArrival(Versioning):
     """A row's version is the ``interval``, counted from the epoch, in which it arrived.
 
-    The versions are then the same however the feed is cut into batches. One stays open until rows
-    more than ``lateness`` past its end have been written, or until the table is sealed. A row that
-    comes later still is not lost: it joins the first open version.
+    The versions are then the same however the feed is cut into batches, and in whatever order
+    those come. Rows that have held from the beginning form version 0. A version stays open until
+    the caller says that the feed is complete up to its end, by `Table.complete` or `Table.seal`.
+    After that, a row for it raises `VersionClosedError`.
+
+    Attributes:
+        lateness: A promise that no row is further behind the newest one written, so that versions
+            can close by themselves.
+        complete_until: A promise that, with this write, all rows that arrived before this instant are stored.
     """
 
     interval: timedelta = COMMIT_INTERVAL
-    lateness: timedelta = timedelta(minutes=15)
+    lateness: timedelta | None = None
+    complete_until: int = BEGINNING
 
     def version(self, head: Commit) -> Column:
-        return F.greatest(floor_div(F.col(AT), micros(self.interval)), F.lit(max(head.closed + 1, 0)))
+        return F.when(F.col(AT) == BEGINNING, 0).otherwise(floor_div(F.col(AT), micros(self.interval)))
 
     def settle(self, commit: Commit, written: Sequence[int]) -> Commit:
-        if not written:
-            return replace(commit, complete_until=commit.complete_until or 0)
         width = micros(self.interval)
-        closed = max(commit.closed, (commit.version * width - micros(self.lateness)) // width - 1)
-        return replace(
-            commit,
-            new_versions=[(version, (version + 1) * width) for version in written],
-            closed=closed if closed >= 0 else commit.closed,
-            complete_until=max(closed + 1, 0) * width,
-        )
+        known = BEGINNING if commit.complete_until is None else commit.complete_until
+        if commit.is_sealed and written:
+            # The feed goes on after all, in later versions.
+            known = max((commit.closed + 1) * width, BEGINNING)
+        _refuse_closed(written, max(commit.closed, known // width - 1))
+
+        promised = self.complete_until
+        if written and self.lateness is not None:
+            promised = max(promised, commit.version * width - micros(self.lateness))
+        if promised > known:
+            known = max(known, promised - promised % width)
+            commit = replace(commit, closed=max(commit.closed, min(commit.version, promised // width - 1)))
+        times = [(version, (version + 1) * width) for version in written]
+        return replace(commit, new_versions=times, complete_until=known)
 
 
 @dataclass(frozen=True)
@@ -97,8 +116,7 @@ class AsRecorded(Versioning):
         return F.col(VERSION)
 
     def settle(self, commit: Commit, written: Sequence[int]) -> Commit:
-        if written and min(written) <= commit.closed:
-            raise ValueError(f"version {min(written)} is closed and takes no more rows")
+        _refuse_closed(written, commit.closed)
         times = dict.fromkeys(written, commit.committed_at) if self.times is None else self.times
         closed = commit.closed if self.through is None else max(commit.closed, self.through)
         return replace(
@@ -122,4 +140,9 @@ class EndOfFeed(AsRecorded):
         return replace(commit, closed=commit.version, complete_until=END)
 
 
+def _refuse_closed(written: Sequence[int], closed: int) -> None:
+    if written and min(written) <= closed:
+        raise VersionClosedError(f"version {min(written)} is closed and takes no more rows")
+
+
 NEXT_VERSION = NextVersion()

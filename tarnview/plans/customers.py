@@ -10,7 +10,7 @@ from tarnview.functions.times import slot_start
 from tarnview.jobs.customers import COUNTRIES, count_countries, source_table
 from tarnview.jobs.imputation import impute_countries
 from tarnview.jobs.tables import CUSTOMER_FIELDS, CUSTOMER_KEY, CUSTOMERS, CUSTOMERS_SPEC
-from tarnview.lake import ByArrival, Changelog, Consumer, Table, TableSpec
+from tarnview.lake import Changelog, Consumer, Table, TableSpec
 from tarnview.lake.versioning import COMMIT_INTERVAL
 from tarnview.operators.history import validity_periods
 from tarnview.plans import inputs
@@ -40,13 +40,13 @@ def cdc_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cdc_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's customers after syncing the snapshot and the whole change feed."""
-    *_, table = inputs.sync_customers(*inputs.open_lake(spark, data_dir), Changelog.INPUT, ByArrival())
+    *_, table = inputs.sync_customers(*inputs.open_lake(spark, data_dir), Changelog.INPUT)
     return table.read()
 
 
 def customer_cdc_sync_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sync's well-formed changelog: each customer's true before and after image at each commit."""
-    *_, table = inputs.sync_customers(*inputs.open_lake(spark, data_dir), Changelog.LOOKUP, ByArrival())
+    *_, table = inputs.sync_customers(*inputs.open_lake(spark, data_dir), Changelog.LOOKUP)
     changelog = table.snapshot().changelog()
     return changelog.select(F.col(VERSION).alias("commit_no"), "id", F.col(KIND).alias("row_kind"), *CUSTOMER_FIELDS)
 
@@ -134,6 +134,6 @@ def country_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _countries_view(spark: SparkSession, data_dir: str) -> Table:
     feeds, warehouse = inputs.open_lake(spark, data_dir)
-    for _ in inputs.sync_customers(feeds, warehouse, Changelog.LOOKUP, ByArrival()):
+    for _ in inputs.sync_customers(feeds, warehouse, Changelog.LOOKUP):
         count_countries(warehouse, Consumer.FROM_THE_START).run()
     return warehouse.table(COUNTRIES)

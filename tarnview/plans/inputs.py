@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnview.changes import DELETE, INSERT, KIND, SEQ, VERSION
@@ -20,16 +20,13 @@ from tarnview.lake.versioning import COMMIT_INTERVAL
 from tarnview.operators.folding import LastWrite
 from tarnview.sources.binlog import all_changes
 from tarnview.sources.database import Database
-from tarnview.sources.feeds import Feeds
+from tarnview.sources.feeds import Delivery, Feeds
 from tarnview.streaming.job import StreamJob
 from tarnview.streaming.sync import sync_table
 
 #: When the recorded feeds begin. Plans name their fixed instants in minutes from here.
 FEEDS_BEGIN = datetime(2025, 3, 3, 9, tzinfo=timezone.utc)
 
-#: Stretches of a feed come in arrival order, so no version needs to wait for stragglers.
-IN_ORDER = ByArrival(lateness=timedelta(0))
-
 #: Session setting: the JDBC URL of a database in which plans may create tables.
 DATABASE_SETTING = "spark.tarnview.jdbcUrl"
 
@@ -84,36 +81,44 @@ def load_snapshot(feeds: Feeds, warehouse: Warehouse) -> Table:
 def load_customers(feeds: Feeds, warehouse: Warehouse) -> Table:
     """The customer table with its whole history, loaded in one batch."""
     table = warehouse.create(CUSTOMERS, CUSTOMERS_SPEC)
-    table.write(customer_changes(feeds), versioning=IN_ORDER)
+    table.write(customer_changes(feeds), versioning=ByArrival())
     table.seal()
     return table
 
 
 def fill_table(
-    warehouse: Warehouse, name: str, job_for: Callable[[DataFrame], StreamJob], replay: Iterable[DataFrame]
+    warehouse: Warehouse,
+    name: str,
+    job_for: Callable[[DataFrame], StreamJob],
+    deliveries: Iterable[Delivery],
+    versioning: ByArrival = ByArrival(),
 ) -> Iterator[Table]:
-    """Run a job on each stretch of a replay and yield the table that it fills, sealed after the last."""
-    streams = list(replay)
-    for stream in streams:
-        job_for(stream).run()
+    """Run a job on each delivery, tell the table that it fills how far it is complete, and yield that table."""
+    for delivery in deliveries:
+        job_for(delivery.stream).run()
         table = warehouse.table(name)
-        if stream is streams[-1]:
-            table.seal()
+        table.complete(delivery.complete_until(), versioning)
         yield table
 
 
 def sync_customers(
-    feeds: Feeds, warehouse: Warehouse, changelog: Changelog = Changelog.NONE, versioning: ByArrival = IN_ORDER
+    feeds: Feeds,
+    warehouse: Warehouse,
+    changelog: Changelog = Changelog.NONE,
+    versioning: ByArrival = ByArrival(),
+    cuts: Sequence[Column] | None = None,
 ) -> Iterator[Table]:
-    """Run the customer sync over two stretches of the log, yielding the table after each."""
+    """Run the customer sync over stretches of the log, yielding the table after each."""
     snapshot = feeds.table("customer_snapshot")
     sync = partial(sync_table, warehouse, CUSTOMERS, CUSTOMER_KEY, snapshot, changelog=changelog, versioning=versioning)
-    return fill_table(warehouse, CUSTOMERS, sync, feeds.replay("customer_binlog"))
+    return fill_table(warehouse, CUSTOMERS, sync, feeds.deliveries("customer_binlog", cuts), versioning)
 
 
 def replay_with_customers(feeds: Feeds, warehouse: Warehouse, name: str = "order_feed") -> Iterator[DataFrame]:
     """Replay a feed while the customer sync advances with it."""
-    return (stream for _, stream in zip(sync_customers(feeds, warehouse), feeds.replay(name), strict=True))
+    cuts = feeds.even_cuts("customer_binlog", 2)
+    synced = sync_customers(feeds, warehouse, cuts=cuts)
+    return (stream for _, stream in zip(synced, feeds.replay_at(name, cuts), strict=True))
 
 
 def view_changes(writes: DataFrame) -> DataFrame:

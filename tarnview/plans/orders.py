@@ -11,7 +11,7 @@ from tarnview.changes import AT, VERSION
 from tarnview.functions.numbers import round_down
 from tarnview.jobs import orders
 from tarnview.jobs.tables import ORDERS, ORDERS_SPEC, PROC_TIME
-from tarnview.lake import AsRecorded, Consumer, TableSpec
+from tarnview.lake import AsRecorded, ByArrival, Consumer, TableSpec
 from tarnview.operators.validation import REASON, fit_by_position
 from tarnview.plans import inputs
 from tarnview.sources.feeds import ARRIVED_AT
@@ -54,7 +54,7 @@ def append_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     table.write(feed.where(is_earlier).withColumn(VERSION, F.lit(0)), versioning=AsRecorded(through=0))
     reader = follow(Consumer(table, "scan"), into(received, per_buyer))
     reader.run()
-    table.write(feed.where(~is_earlier).withColumn(AT, F.unix_micros(ARRIVED_AT)), versioning=inputs.IN_ORDER)
+    table.write(feed.where(~is_earlier).withColumn(AT, F.unix_micros(ARRIVED_AT)), versioning=ByArrival())
     reader.run()
     return received.read().groupBy("commit_no").agg(*orders.totals_of_buyers())
 

@@ -153,8 +153,8 @@ def country_sales_retracting(spark: SparkSession, data_dir: str) -> DataFrame:
     """At the end of each minute, all orders so far under their customer's country at that moment."""
     feeds, warehouse = inputs.open_lake(spark, data_dir)
     synced = inputs.sync_customers(feeds, warehouse, versioning=sales_variants.BY_MINUTE)
-    track = partial(sales_variants.track_purchases, warehouse)
-    tracked = inputs.fill_table(warehouse, sales_variants.PURCHASES, track, feeds.replay("order_feed"))
+    track, orders = partial(sales_variants.track_purchases, warehouse), feeds.deliveries("order_feed")
+    tracked = inputs.fill_table(warehouse, sales_variants.PURCHASES, track, orders, sales_variants.BY_MINUTE)
     for _ in zip(synced, tracked, strict=True):
         sales_variants.restate_sales(warehouse)
     return sales_variants.restated_history(warehouse)

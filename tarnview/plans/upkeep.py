@@ -14,7 +14,7 @@ from tarnview.functions.arrays import long_array
 from tarnview.jobs.orders import version_totals
 from tarnview.jobs.sales import COMPACTION_RETENTION, compact_and_expire
 from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, ORDERS, ORDERS_SPEC, RECENT_VERSIONS
-from tarnview.lake import Consumer, Retention, Table, TableSpec, Warehouse
+from tarnview.lake import ByArrival, Consumer, Retention, Table, TableSpec, Warehouse
 from tarnview.lake.upkeep import Verdict, compact, expire
 from tarnview.plans import inputs
 from tarnview.sources.binlog import event_changes
@@ -88,7 +88,7 @@ def compact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = inputs.open_lake(spark, data_dir)
     table = warehouse.create(ORDERS, replace(ORDERS_SPEC, write_only=True))
     for orders in feeds.stretches("order_feed", _ORDER_COMMITS):
-        table.write(orders.withColumn(AT, F.unix_micros(ARRIVED_AT)), versioning=inputs.IN_ORDER)
+        table.write(orders.withColumn(AT, F.unix_micros(ARRIVED_AT)), versioning=ByArrival())
     table.seal()
     expire(table, _without_grace(RECENT_VERSIONS), _latest_time(table))
     return version_totals(table.snapshot()).withColumnRenamed(VERSION, "commit_no")

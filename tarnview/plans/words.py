@@ -39,6 +39,6 @@ def compact_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _counted_by_commit(spark: SparkSession, data_dir: str) -> Table:
     feeds, warehouse = inputs.open_lake(spark, data_dir)
-    for _ in inputs.fill_table(warehouse, WORD_TALLY, partial(tally_words, warehouse), feeds.replay("word_feed")):
+    for _ in inputs.fill_table(warehouse, WORD_TALLY, partial(tally_words, warehouse), feeds.deliveries("word_feed")):
         upsert_tallied_counts(warehouse).run()
     return warehouse.table(WORD_COUNT)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnview.functions.times import END
+
 ARRIVED_AT = "arrived_at"
 
 _CUSTOMER = "name string, country string, postal_code string"
@@ -39,6 +43,19 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, **opti
     return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """A feed's stream at one point of a replay, and the rows that are still ``to_come``, if any."""
+
+    stream: DataFrame
+    to_come: DataFrame | None
+
+    def complete_until(self) -> int:
+        """The instant before which every arrival has been delivered, however the feed was cut."""
+        earliest = None if self.to_come is None else self.to_come.select(F.min(F.unix_micros(ARRIVED_AT))).first()[0]
+        return END if earliest is None else earliest
+
+
 class Feeds:
     """A folder of recorded feeds, each a Parquet file or folder called ``<name>.parquet``."""
 
@@ -58,20 +75,27 @@ class Feeds:
         return [self.table(name).where(within) for within in _between_cuts(by, self.even_cuts(name, count, by))]
 
     def replay(self, name: str, stretches: int = 2, by: str = ARRIVED_AT) -> Iterator[DataFrame]:
-        """Play a feed back in equally long stretches of the column ``by``; see `replay_at`."""
+        """Play a feed back in equally long stretches of the column ``by``."""
         return self.replay_at(name, self.even_cuts(name, stretches, by), by)
 
     def replay_at(self, name: str, cuts: Sequence[Column], by: str = ARRIVED_AT) -> Iterator[DataFrame]:
-        """The feed's stream as it looks before each cut and, last, when everything has arrived.
+        """The streams of the feed's `deliveries`."""
+        return (delivery.stream for delivery in self.deliveries(name, cuts, by))
+
+    def deliveries(self, name: str, cuts: Sequence[Column] | None = None, by: str = ARRIVED_AT) -> Iterator[Delivery]:
+        """The feed as it looks before each cut, by default one halfway, and when everything has come.
 
-        A job that is run on each of them in turn, with one checkpoint, stops and resumes at every
-        cut and reads each row once. Nothing is copied: each stretch is a filtered source of its
+        A job that is run on each stream in turn, with one checkpoint, stops and resumes at every
+        cut and gets each row once. Nothing is copied: each stretch is a filtered source of its
         own, which sees no files until its turn comes.
         """
-        arrived = [self.stream(name).where(within) for within in _between_cuts(by, cuts)]
-        withheld = [self.stream(name, pathGlobFilter=_MATCHES_NO_FILE) for _ in cuts]
+        stretches = _between_cuts(by, self.even_cuts(name, 2, by) if cuts is None else cuts)
+        arrived = [self.stream(name).where(within) for within in stretches]
+        withheld = [self.stream(name, pathGlobFilter=_MATCHES_NO_FILE) for _ in stretches[1:]]
         for turn in range(len(arrived)):
-            yield reduce(DataFrame.union, arrived[: turn + 1] + withheld[turn:])
+            later = stretches[turn + 1 :]
+            to_come = self.table(name).where(reduce(operator.or_, later)) if later else None
+            yield Delivery(reduce(DataFrame.union, arrived[: turn + 1] + withheld[turn:]), to_come)
 
     def even_cuts(self, name: str, stretches: int, by: str = ARRIVED_AT) -> list[Column]:
         """The values that divide the range of a timestamp or integer column into equal stretches."""

@@ -58,10 +58,7 @@ class Run:
         return self.sql(f"SELECT count(*) FROM {table}")[0][0]
 
 
-@pytest.fixture(scope="module", params=["recorded", "odd", "empty"])
-def run(request, spark, recorded_feeds, tmp_path_factory):
-    writers = {"odd": write_odd_feeds, "empty": write_empty_feeds}
-    folder = writers[request.param](tmp_path_factory.mktemp("feeds")) if request.param in writers else recorded_feeds
+def run_plans(spark, folder, names, functions=PLANS):
     database = duckdb.connect()
     database.sql("SET TimeZone = 'UTC'")
     for path in Path(folder).glob("*.parquet"):
@@ -71,13 +68,32 @@ def run(request, spark, recorded_feeds, tmp_path_factory):
         result = plan(spark, folder)
         return result.toArrow(), physical_plan(result)
 
-    selected = [name for name in PLANS if any(name in item.name for item in request.session.items)]
     started = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    with settings(spark, AS_IF_LARGE if request.param == "odd" else {}), ThreadPoolExecutor(6) as pool:
-        results = {name: pool.submit(execute, PLANS[name]) for name in selected}
+    with ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(execute, functions[name]) for name in names}
     return Run(results, database, started)
 
 
+@pytest.fixture(scope="module", params=["recorded", "odd", "empty"])
+def run(request, spark, recorded_feeds, tmp_path_factory):
+    writers = {"odd": write_odd_feeds, "empty": write_empty_feeds}
+    folder = writers[request.param](tmp_path_factory.mktemp("feeds")) if request.param in writers else recorded_feeds
+    own_tests = [item.name for item in request.session.items if item.module is request.module]
+    selected = [name for name in PLANS if any(name in test for test in own_tests)]
+    with settings(spark, AS_IF_LARGE if request.param == "odd" else {}):
+        return run_plans(spark, folder, selected)
+
+
+def assert_equals_its_sql(run, name, statements=STATEMENTS):
+    expected, actual = run.database.sql(statements[name]), run.database.from_arrow(run.table(name))
+    assert (actual.columns, actual.types) == (expected.columns, expected.types)
+    tolerant = [
+        tuple(pytest.approx(cell, abs=1e-9) if isinstance(cell, float) else cell for cell in row)
+        for row in sorted(expected.fetchall(), key=repr)
+    ]
+    assert sorted(run.rows(name), key=repr) == tolerant
+
+
 def is_quantile(value, values, rank, tolerance):
     smaller, up_to = sum(other < value for other in values), sum(other <= value for other in values)
     return smaller < up_to and smaller / len(values) <= rank + tolerance and up_to / len(values) >= rank - tolerance
@@ -94,13 +110,7 @@ def test_every_plan_has_a_test():
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_equals_its_sql(run, name):
-    expected, actual = run.database.sql(STATEMENTS[name]), run.database.from_arrow(run.table(name))
-    assert (actual.columns, actual.types) == (expected.columns, expected.types)
-    tolerant = [
-        tuple(pytest.approx(cell, abs=1e-9) if isinstance(cell, float) else cell for cell in row)
-        for row in sorted(expected.fetchall(), key=repr)
-    ]
-    assert sorted(run.rows(name), key=repr) == tolerant
+    assert_equals_its_sql(run, name)
 
 
 @pytest.mark.parametrize("name", sorted(PLANS))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnview.functions.times import instant
-from tarnview.lake import AsRecorded, Batch, ByArrival, Changelog, Retention, TableSpec
+from tarnview.lake import AsRecorded, Batch, ByArrival, Changelog, Retention, TableSpec, VersionClosedError
 from tests.support import at, bag, frame, parquet_files, physical_plan
 
 APPENDING = TableSpec("k string, v int")
@@ -115,15 +115,36 @@ def test_a_periodic_changelog_nets_out_the_commits_between_publications(warehous
     assert bag(table.snapshot().changelog(after=4)) == bag([("pending", 7, "+I", 5)])
 
 
-def test_a_row_counts_in_its_own_version_within_the_lateness_and_is_kept_beyond_it(warehouse):
+def arrive(table, key, seconds, versioning=ByArrival()):
+    return write(table, (key, 1, instant(at(seconds))), schema="k string, v int, _at bigint", versioning=versioning)
+
+
+def published_slots(table):
+    return bag(table.snapshot().changelog().select("k", F.col("_version") - instant(at(0)) // 10**7))
+
+
+def test_a_row_counts_in_its_own_version_however_late_it_comes(warehouse):
     table = warehouse.create("t", replace(SUMMING, changelog=Changelog.LOOKUP))
-    for key, seconds in (("on time", 105), ("late", 75), ("too late", 5)):
-        row = key, 1, instant(at(seconds))
-        write(table, row, schema="k string, v int, _at bigint", versioning=ByArrival(lateness=timedelta(seconds=30)))
-    assert bag(table.snapshot().changelog()) == bag([])
+    for key, seconds in (("next day", 86_405), ("late", 75), ("later still", 5)):
+        arrive(table, key, seconds)
+    assert published_slots(table) == bag([])
+    table.complete(instant(at(79)))
+    assert published_slots(table) == bag([("later still", 0)])
+    arrive(table, "just in time", 79)
     assert table.seal() and not table.seal()
-    slots = table.snapshot().changelog().select("k", F.col("_version") - instant(at(0)) // 10**7)
-    assert bag(slots) == bag([("on time", 10), ("late", 7), ("too late", 7)])
+    assert published_slots(table) == bag([("later still", 0), ("late", 7), ("just in time", 7), ("next day", 8640)])
+
+
+def test_a_row_that_breaks_a_promise_of_completeness_is_refused_not_moved(warehouse):
+    table = warehouse.create("t", SUMMING)
+    arrive(table, "first", 105, ByArrival(lateness=timedelta(seconds=30)))
+    arrive(table, "within the lateness", 75)
+    with pytest.raises(VersionClosedError):
+        arrive(table, "beyond it", 65)
+    table.complete(instant(at(500)))
+    with pytest.raises(VersionClosedError):
+        arrive(table, "in a version that was declared empty", 400)
+    assert bag(table.read()) == bag([("first", 1), ("within the lateness", 1)])
 
 
 def test_a_closed_recorded_version_takes_no_more_rows(warehouse):
