@@ -84,7 +84,8 @@ class KneserNey:
         spark, texts = trusted.sparkSession, trusted.select("text")
         supply_workers(spark)
         known, unknown_words, tokens = _vocabulary(texts, most_words)
-        vocabulary, shards = spark.sparkContext.broadcast(known), tokens // words_per_shard + 1
+        vocabulary = spark.sparkContext.broadcast(known)
+        shards = max(tokens // words_per_shard + 1, shuffle_partitions(spark))
 
         packets = sharded.deliver(texts.mapInArrow(partial(_count_trigrams, vocabulary, shards), PACKET), shards)
         counts = stage(
@@ -113,12 +114,12 @@ class KneserNey:
         return texts.mapInArrow(partial(_request_scores, self.vocabulary, self.shards), PACKET)
 
     def _tasks_per_shard(self, texts: DataFrame) -> list[int]:
-        """Share out the tasks by how much a sample asks of each shard, so that a hot pair gets many."""
+        """One task for a shard, or more, each with a copy of it, if a sample shows that it holds a hot pair."""
         sample = texts.sample(min(1.0, _SAMPLED_DOCUMENTS / max(texts.count(), 1)), seed=0)
         asked = self._requests(sample).mapInArrow(_request_sizes, "shard bigint, size bigint")
         sizes = dict(asked.groupBy("shard").sum("size").collect())
-        per_task = max(sum(sizes.values()), 1) / shuffle_partitions(texts.sparkSession)
-        return [max(math.floor(sizes.get(shard, 0) / per_task), 1) for shard in range(self.shards)]
+        usual = sum(sizes.values()) // self.shards + 1
+        return [max(sizes.get(shard, 0) // usual, 1) for shard in range(self.shards)]
 
     def _score(self, texts: DataFrame, ways: list[int]) -> DataFrame:
         """Repeated rows share a key. That multiplies both of its sums alike, and leaves their ratio."""
@@ -158,7 +159,9 @@ def _vocabulary(texts: DataFrame, most_words: int) -> tuple[pd.Index, int, int]:
 
 def _lower_orders(weights: DataFrame, size: int, unknown_words: int) -> LowerOrders:
     columns = ", ".join(f"{name} bigint" for name in ("word", *_PAIR_STATISTICS))
-    found = weights.mapInArrow(_pair_statistics, columns).groupBy("word").sum(*_PAIR_STATISTICS).toArrow()
+    by_word = stage(weights.mapInArrow(_pair_statistics, columns).groupBy("word").sum(*_PAIR_STATISTICS))
+    found = by_word.rows.toArrow()
+    discard(by_word)
     statistics = np.zeros((len(_PAIR_STATISTICS), size), np.int64)
     statistics[:, found["word"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
     total, once, twice, thrice, four_times, followers, predecessors = statistics
