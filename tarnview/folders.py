@@ -9,12 +9,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+#: File systems that rename a folder by copying its files one by one.
+OBJECT_STORES = frozenset({"cos", "cosn", "gs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs"})
+
+#: Options of a file stream. By default Spark ignores files that are a week older than the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 _made_in_this_run: set[str] = set()
 
 
@@ -37,6 +44,10 @@ class Folder:
             return []
         return [child.getPath().getName() for child in self._fs.listStatus(self._location)]
 
+    def file_count(self) -> int:
+        """How many children the folder has, without fetching them one by one."""
+        return len(self._fs.listStatus(self._location)) if self.exists() else 0
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
@@ -44,6 +55,12 @@ class Folder:
         """Bytes held by all files below the folder."""
         return self._fs.getContentSummary(self._location).getLength()
 
+    def require_atomic_rename(self) -> None:
+        """Raise ``ValueError`` if a rename of the folder could show half of it."""
+        scheme = urlsplit(self.path).scheme or self._fs.getUri().getScheme()
+        if scheme in OBJECT_STORES:
+            raise ValueError(f"{self.path} is on a file system without an atomic folder rename")
+
     def uri(self) -> str:
         """The path with its file system's scheme and authority."""
         return self._fs.makeQualified(self._location).toString()
@@ -116,10 +133,33 @@ class Folder:
         finally:
             child.discard()
 
+    def is_own(self) -> bool:
+        """Whether this process made the folder with `fresh`."""
+        return self.path in _made_in_this_run
+
+    def take_from(self, other: Folder, name: str) -> None:
+        """Move the child ``name`` here from a folder that this run made."""
+        other._require_own()
+        if not (other / name)._rename(self / name):
+            raise OSError(f"could not move {name} from {other.path} to {self.path}")
+
+    def rewrite_file(self, name: str, rows: DataFrame) -> None:
+        """Replace a Parquet file below a folder that this run made, keeping its ``name``."""
+        self._require_own()
+        with self.temporary() as scratch:
+            (scratch / "new").write_rows(rows.coalesce(1))
+            (written,) = (scratch / "new").names()
+            source, target = scratch / "new" / written, self / name
+            if target.local_path():
+                # The local file system keeps a checksum beside each file, which a rename would leave stale.
+                parent, _, file = target.path.rpartition("/")
+                self._fs.delete(Folder(self.spark, f"{parent}/.{file}.crc")._location, False)
+            if not source._rename(target, "OVERWRITE"):
+                raise OSError(f"could not replace {target.path}")
+
     def publish_as(self, target: Folder) -> bool:
         """Give a fresh folder its final name in one step. False if the name is taken."""
-        if self.path not in _made_in_this_run:
-            raise ValueError(f"{self.path} was not made by this run")
+        self._require_own()
         if not self._rename(target):
             if target.exists():
                 return False
@@ -130,28 +170,37 @@ class Folder:
 
     def discard(self) -> bool:
         """Remove the folder if this process made it with `fresh`; any other is left alone."""
-        if self.path not in _made_in_this_run:
+        if not self.is_own():
             return False
         self._fs.delete(self._location, True)
         _made_in_this_run.discard(self.path)
         return True
 
-    def _rename(self, target: Folder) -> bool:
+    def _rename(self, target: Folder, *options: str) -> bool:
         # FileSystem.rename would move the folder *into* an existing target. Both calls below refuse.
         if local := self.local_path():
             file = self._java("java.io.File")
             return file(local).renameTo(file(target.local_path()))
-        no_options = self.spark.sparkContext._gateway.new_array(
-            self._java("org.apache.hadoop.fs.Options$Rename"), 0
-        )
         try:
-            self._java("org.apache.hadoop.fs.FileUtil").rename(self._fs, self._location, target._location, no_options)
+            util = self._java("org.apache.hadoop.fs.FileUtil")
+            util.rename(self._fs, self._location, target._location, self._options(*options))
         except Py4JJavaError:
             if target.exists():
                 return False
             raise
         return True
 
+    def _options(self, *names: str) -> Any:
+        kind = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(kind, len(names))
+        for place, name in enumerate(names):
+            options[place] = getattr(kind, name)
+        return options
+
+    def _require_own(self) -> None:
+        if not self.is_own():
+            raise ValueError(f"{self.path} was not made by this run")
+
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)
 

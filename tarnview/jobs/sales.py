@@ -11,7 +11,7 @@ from tarnview.changes import DELETE, KIND, SEQ
 from tarnview.jobs.tables import CUSTOMERS, ORDERS, SALES_VIEW, SALES_VIEW_SPEC
 from tarnview.lake import NO_HISTORY, Batch, Consumer, Retention, Table, TableSpec, Warehouse, upkeep
 from tarnview.lake.merging import MergeResult, make_equal, merge_into
-from tarnview.operators.lookup import EXHAUSTED, STATUS, Lookup, Retry
+from tarnview.operators.lookup import EXHAUSTED, STATUS, Lookup, Retry, Summing
 from tarnview.operators.merge import Delete, Insert, Merge
 from tarnview.operators.skew import spread_join
 from tarnview.operators.validation import REASON
@@ -68,16 +68,8 @@ def look_up_and_sum(
     ``sum_by`` replacements of their columns; their other columns become null. All other orders keep
     their columns. So the job stores little more than the orders that it could not count yet.
     """
-
-    def condense(outcome: DataFrame) -> DataFrame:
-        has_country = F.col("country").isNotNull()
-        details = [name for name in outcome.columns if name not in (STATUS, "country", *SALES_VIEW_SPEC.aggregates)]
-        group = [F.when(has_country, sum_by.get(name)).otherwise(F.col(name)).alias(name) for name in details]
-        own_total = F.when(~has_country, F.col("total")).alias("own_total")
-        return outcome.groupBy(STATUS, "country", *group, own_total).agg(*summed_measures()).select(*outcome.columns)
-
-    folder = warehouse.job_folder(job)
-    look_up = LookupSink(lookup, warehouse.table(CUSTOMERS), folder, accept, condense)
+    folder, summing = warehouse.job_folder(job), Summing(list(SALES_VIEW_SPEC.aggregates), sum_by)
+    look_up = LookupSink(lookup, warehouse.table(CUSTOMERS), folder, accept, summing)
     as_sales = {"total": F.col("total").cast("bigint"), "orders_count": F.lit(1).cast("bigint")}
     return StreamJob(orders, lambda rows, batch: look_up(rows.withColumns(as_sales), batch), folder, ticking=True)
 

@@ -14,8 +14,8 @@ from tarnview.jobs.tables import CUSTOMERS, RECENT_VERSIONS
 from tarnview.lake import AsRecorded, ByArrival, Snapshot, TableSpec, Warehouse
 from tarnview.operators.folding import POINT
 from tarnview.operators.lookup import ONCE
+from tarnview.operators.narrowing import narrow_to_keys
 from tarnview.operators.restating import restated_increments
-from tarnview.operators.skew import narrow_to_keys
 from tarnview.sources.feeds import ARRIVED_AT
 from tarnview.streaming.job import Source, StreamJob
 from tarnview.streaming.sinks import into

@@ -39,6 +39,7 @@ class Commit:
         published: The lookup changelog is complete up to this version.
         complete_until: For a table that follows a feed's clock: every row that arrived before
             this instant is stored. ``None`` for a table on the wall clock.
+        followed_files: How many files this commit holds for the table's followers.
         batches: The last batch number of every writer so far.
     """
 
@@ -52,6 +53,7 @@ class Commit:
     closed: int = NO_VERSION
     published: int = NO_VERSION
     complete_until: int | None = None
+    followed_files: int = 0
     batches: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -76,6 +78,7 @@ class Commit:
             row_count=0,
             delete_bytes=0,
             has_changelog=False,
+            followed_files=0,
         )
 
     def includes(self, batch: Batch) -> bool:
@@ -100,3 +103,25 @@ class Base:
     @classmethod
     def of(cls, entry: Entry) -> Base:
         return cls(**entry.record)
+
+
+@dataclass(frozen=True)
+class Expired:
+    """How far expiry has come.
+
+    Attributes:
+        oldest: The lowest version that can still be read.
+        gaps: Later versions that cannot, because they expired before an earlier one did.
+        first_commit: No reader needs a commit before this one.
+    """
+
+    oldest: int = NO_VERSION
+    gaps: Sequence[int] = ()
+    first_commit: int = 1
+
+    @classmethod
+    def of(cls, entry: Entry | None) -> Expired:
+        return cls() if entry is None else cls(**{"oldest": entry.number, **entry.record})
+
+    def covers(self, version: int) -> bool:
+        return version < self.oldest or version in self.gaps

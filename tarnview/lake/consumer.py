@@ -10,15 +10,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.changes import INSERT, KIND, VERSION
+from tarnview.folders import FILES_OF_ANY_AGE
 from tarnview.functions.times import wall_clock
-from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Batch
+from tarnview.lake.commits import NO_VERSION, Batch, Commit
 from tarnview.lake.journal import Entry, Journal
-from tarnview.lake.snapshot import VersionExpiredError, with_read_time
+from tarnview.lake.snapshot import Snapshot, VersionExpiredError, with_read_time
 from tarnview.lake.spec import Changelog
 from tarnview.lake.table import Table
 
 
-class Consumer:
+class Hold:
+    """A named claim on a table's versions from some position on, which expiry respects."""
+
+    def __init__(self, table: Table, name: str) -> None:
+        self.table = table
+        self.name = name
+        self.folder = table.consumers / _folder_name(name)
+        self._positions = Journal(self.folder)
+
+    @property
+    def position(self) -> int | None:
+        """The first version that is still needed, or ``None`` before any was named."""
+        saved = self._positions.latest()
+        return saved and saved.number
+
+    def advance(self, position: int, awaits_state: bool = False) -> None:
+        """Release the versions before ``position``. A position never moves back."""
+        self._positions.move_to(position, {"name": self.name, "awaits_state": awaits_state})
+
+
+class Consumer(Hold):
     """A named reader of a table's changelog. Expiry spares every version that it has not read.
 
     Args:
@@ -34,67 +55,75 @@ class Consumer:
     def __init__(
         self, table: Table, name: str, start: int | None = None, positions: Sequence[int] | None = None
     ) -> None:
-        self.table = table
-        self.name = name
+        super().__init__(table, name)
         names = table.spec.columns.names
         self.columns = names if positions is None else [names[position] for position in positions]
         self._bookkeeping = table.spec.changelog_columns.names[len(names) :]
-        self.folder = table.consumers / _folder_name(name)
-        self._positions = Journal(self.folder)
-        if self._positions.latest() is None:
+        if self.position is None:
             self._register(start)
 
-    @property
-    def position(self) -> int:
-        """The first version that has not been delivered in full."""
-        return self._positions.latest().number
-
     def stream(self) -> DataFrame:
         """The changes from the saved position on. Its micro-batches belong in `deliver`."""
-        saved, spec = self._positions.latest(), self.table.spec
-        self._check_retained(saved.number)
-        part = CHANGELOG if spec.changelog == Changelog.LOOKUP else ROWS
-        # Files can vanish between listing and reading, but only those before the saved position.
-        reader = self.table.folder.spark.readStream.schema(spec.changelog_columns).option("ignoreMissingFiles", True)
-        changes = reader.parquet((self.table.commits.folder / "*" / part).path)
+        saved, table, snapshot = self._positions.latest(), self.table, self.table.snapshot()
+        self._check_retained(snapshot, saved.number)
+        unread = self._unread(snapshot, _first_change(saved))
+        reader = table.folder.spark.readStream.schema(table.spec.changelog_columns).options(**FILES_OF_ANY_AGE)
+        changes = reader.parquet((table.commits.folder / "*" / table.followed_part).path)
+        # Earlier commits may be removed at any moment, so their files are not even opened.
+        number = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]+/[^/]+$", 1).cast("bigint")
+        changes = changes.where(number >= (unread[0].number if unread else snapshot.head.number + 1))
         return self._project(changes.where(F.col(VERSION) >= _first_change(saved)), F.current_timestamp())
 
     def deliver(self, changes: DataFrame, batch: Batch, sink: Callable[[DataFrame, Batch], object]) -> None:
-        """Hand a micro-batch of `stream` to ``sink``, and only then advance the position."""
-        saved = self._positions.latest()
-        sink(self._state(saved.number).unionByName(changes) if saved.record["awaits_state"] else changes, batch)
-        position, newest = _first_change(saved), changes.agg(F.max(VERSION)).first()[0]
+        """Hand a micro-batch of `stream` to ``sink``, and only then advance the position.
+
+        If an unread file is lost, this raises ``FileNotFoundError`` and delivers nothing.
+        """
+        saved, snapshot = self._positions.latest(), self.table.snapshot()
+        position = _first_change(saved)
+        unread = self._unread(snapshot, position)
+        state = self._state(snapshot, saved.number) if saved.record["awaits_state"] else None
+        sink(changes if state is None else state.unionByName(changes), batch)
+        newest = changes.agg(F.max(VERSION)).first()[0] if unread else None
         if newest is not None:
-            position = max(position, self._delivered_through(newest) + 1)
+            position = max(position, self._delivered_through(unread, newest) + 1)
         if position > saved.number:
-            self._save(position)
+            self.advance(position)
 
     def _register(self, start: int | None) -> None:
+        snapshot = self.table.snapshot()
         if start is not None:
-            self._check_retained(start)
-            self._save(start)
+            self._check_retained(snapshot, start)
+            self.advance(start)
             return
-        head = self.table.snapshot().head
-        version = head.published if self.table.spec.changelog == Changelog.LOOKUP else head.closed
-        self._save(version, awaits_state=version != NO_VERSION)
-
-    def _save(self, position: int, awaits_state: bool = False) -> None:
-        self._positions.move_to(position, {"name": self.name, "awaits_state": awaits_state})
-
-    def _check_retained(self, version: int) -> None:
-        oldest = self.table.oldest.latest()
-        if oldest is not None and version < oldest.number:
-            raise VersionExpiredError(f"consumer {self.name!r} needs changes from before version {oldest.number}")
-
-    def _delivered_through(self, newest: int) -> int:
+        version = snapshot.head.published if self.table.spec.changelog == Changelog.LOOKUP else snapshot.head.closed
+        self.advance(version, awaits_state=version != NO_VERSION)
+
+    def _check_retained(self, snapshot: Snapshot, version: int) -> None:
+        if version < snapshot.oldest:
+            raise VersionExpiredError(f"consumer {self.name!r} needs changes from before version {snapshot.oldest}")
+
+    def _unread(self, snapshot: Snapshot, position: int) -> list[Commit]:
+        """The commits that may hold changes from ``position`` on. Spark would not notice a lost one."""
+        unread, expected = [], snapshot.expired.first_commit
+        for commit in snapshot.commits:
+            if commit.version >= position:
+                files = (snapshot.commit_folder(commit) / self.table.followed_part).file_count()
+                if commit.number != expected or files < commit.followed_files:
+                    lost = self.table.commits.folder / expected
+                    raise FileNotFoundError(f"{lost.path} has lost files that consumer {self.name!r} has not read")
+                unread.append(commit)
+            expected = commit.number + 1
+        return unread
+
+    def _delivered_through(self, unread: Sequence[Commit], newest: int) -> int:
         """The version up to which nothing more can come, once a row of version ``newest`` has."""
         if self.table.spec.changelog == Changelog.LOOKUP:
             return newest
-        introduced_by = next(commit for commit in self.table.snapshot().commits if commit.version >= newest)
+        introduced_by = next(commit for commit in unread if commit.version >= newest)
         return min(newest, introduced_by.closed)
 
-    def _state(self, version: int) -> DataFrame:
-        snapshot = self.table.snapshot()
+    def _state(self, snapshot: Snapshot, version: int) -> DataFrame:
         rows = snapshot.stored(version, version)
         if self.table.spec.key:
             rows = snapshot.rule(version).current(rows).withColumn(KIND, F.lit(INSERT))

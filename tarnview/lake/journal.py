@@ -28,9 +28,10 @@ class Journal:
         self.folder = folder
         self._known: dict[int, Entry] = {}
 
-    def entries(self) -> list[Entry]:
-        """All entries, lowest number first."""
-        found = (self._known.get(number) or self.get(number) for number in self._numbers())
+    def entries(self, first: int | None = None) -> list[Entry]:
+        """The entries, lowest number first. Those below ``first`` are not read."""
+        wanted = (number for number in self._numbers() if first is None or number >= first)
+        found = (self._known.get(number) or self.get(number) for number in wanted)
         entries = [entry for entry in found if entry is not None]
         self._known = {entry.number: entry for entry in entries}
         return entries
@@ -74,11 +75,14 @@ class Journal:
             self.append(draft, number, record)
         self.discard_before(number)
 
+    def folders_before(self, number: int) -> list[Folder]:
+        """The folders of the earlier entries."""
+        return [self.folder / earlier for earlier in self._numbers() if earlier < number]
+
     def discard_before(self, number: int) -> None:
         """Remove the earlier entries that this run made."""
-        for earlier in self._numbers():
-            if earlier < number:
-                (self.folder / earlier).discard()
+        for folder in self.folders_before(number):
+            folder.discard()
 
     def _numbers(self) -> list[int]:
         return sorted(int(name) for name in self.folder.names() if name.removeprefix("-").isdecimal())

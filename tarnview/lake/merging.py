@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.changes import AT, DELETE, INSERT, KIND, SEQ, UPDATE_AFTER
+from tarnview.folders import scratch_space
 from tarnview.functions.times import wall_clock
 from tarnview.lake.commits import Commit
 from tarnview.lake.snapshot import Snapshot
@@ -54,8 +55,8 @@ class MergeResult:
 def merge_into(table: Table, source: DataFrame, merge: Merge) -> MergeResult:
     """Apply all of a merge's changes as one commit, which the changelog publishes at once.
 
-    Only changed rows are written, and nothing at all if there are none. If another writer commits
-    meanwhile, the merge runs again on the newer table.
+    Only changed rows are written, and nothing at all if there are none. The source is computed
+    once. If another writer commits meanwhile, only the join runs again, on the newer table.
     """
     if not table.spec.key or set(merge.on) != set(table.spec.key):
         raise ValueError(f"a merge must match on the table's key {list(table.spec.key)}, not on {list(merge.on)}")
@@ -63,11 +64,13 @@ def merge_into(table: Table, source: DataFrame, merge: Merge) -> MergeResult:
 
     def change_rows(before: Snapshot) -> DataFrame:
         seen.append(before)
-        changes = merge.changes(before.read().select(*table.spec.columns.names), source)
+        changes = merge.changes_by(before.read().select(*table.spec.columns.names), reduced)
         changes = changes.replace(_KINDS, subset=ACTION).withColumnRenamed(ACTION, KIND)
         return _replacing(changes) if table.spec.aggregates else _outranking(changes, before)
 
-    commit = table.transact(change_rows, versioning=NextVersion(publish_now=True))
+    with scratch_space(table.folder.spark).temporary() as scratch:
+        reduced, _ = scratch.keep(merge.reduced(source, table.spec.columns))
+        commit = table.transact(change_rows, versioning=NextVersion(publish_now=True))
     return MergeResult(seen[-1], commit)
 
 

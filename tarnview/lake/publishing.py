@@ -10,7 +10,7 @@ from tarnview.functions.numbers import ceil_div
 from tarnview.lake.commits import Commit
 from tarnview.lake.snapshot import Snapshot
 from tarnview.operators.changelog import net_changes
-from tarnview.operators.skew import narrow_to_keys
+from tarnview.operators.narrowing import narrow_to_keys
 
 
 def due_changes(before: Snapshot, commit: Commit, written: DataFrame | None, own_publication: bool) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tarnview.changes import AT, VERSION
 from tarnview.folders import Folder
 from tarnview.functions.arrays import count_below, long_array
-from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Base, Commit
+from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Base, Commit, Expired
 from tarnview.lake.spec import Changelog, TableSpec
 from tarnview.operators.changelog import net_changes
 from tarnview.operators.folding import POINT, Rule
@@ -23,22 +23,23 @@ BASES = "bases"
 
 
 class VersionExpiredError(LookupError):
-    """The version is older than the oldest that the table keeps."""
+    """The table no longer keeps the version."""
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The folders that made up a table at one moment. Later commits do not affect it.
-
-    Attributes:
-        oldest: The lowest version that can still be read.
-    """
+    """The folders that made up a table at one moment. Later commits do not affect it."""
 
     folder: Folder
     spec: TableSpec
     commits: Sequence[Commit]
     bases: Sequence[Base]
-    oldest: int = NO_VERSION
+    expired: Expired = Expired()
+
+    @property
+    def oldest(self) -> int:
+        """The lowest version that can still be read."""
+        return self.expired.oldest
 
     @property
     def head(self) -> Commit:
@@ -49,11 +50,14 @@ class Snapshot:
     def versions(self) -> dict[int, int]:
         """The readable versions, lowest first, each with its time in epoch microseconds."""
         listed = (pair for commit in self.commits for pair in commit.new_versions)
-        return dict(sorted((version, time) for version, time in listed if version >= self.oldest))
+        return dict(sorted((version, time) for version, time in listed if not self.expired.covers(version)))
 
     def version_at(self, instant: int) -> int:
-        """The newest version whose time is not after ``instant``, else the oldest that can be read."""
-        return max((version for version, time in self.versions.items() if time <= instant), default=self.oldest)
+        """The version that held at ``instant``. If that one has expired, the question has no answer."""
+        found = max((version for version, time in self.versions.items() if time <= instant), default=NO_VERSION)
+        if found < self.oldest:
+            raise VersionExpiredError(f"{self.folder.path} no longer keeps the version that held at {instant}")
+        return found
 
     def read(
         self,
@@ -67,6 +71,7 @@ class Snapshot:
         ``positions`` picks columns. ``where`` sees only each key's current row; Spark still pushes
         conditions on the key down to the files.
         """
+        self._check_readable(version)
         rows = self.stored(version, version)
         if self.spec.key:
             rows = self.rule(version).current(rows)
@@ -83,11 +88,13 @@ class Snapshot:
 
     def last_changes(self, version: int | None = None) -> DataFrame:
         """One folded change row per key. Where the last write wins, deleted keys are included."""
+        self._check_readable(version)
         return self.rule(version).fold(self.stored(version, version))
 
     def read_versions(self, versions: Iterable[int]) -> DataFrame:
         """The rows of each of ``versions``, told apart by `VERSION`, in one pass over the table."""
         wanted = sorted(set(versions))
+        self._check_readable(*wanted)
         listed = long_array(wanted)
         rows = self.stored(wanted[0], wanted[-1]) if wanted else self.stored().limit(0)
         rows = rows.withColumn(POINT, count_below(listed, len(wanted), F.col(VERSION)))
@@ -104,6 +111,7 @@ class Snapshot:
         """The net changes that turn version ``old`` of a keyed table into version ``new``."""
         if new < old:
             raise ValueError(f"version {new} comes before version {old}")
+        self._check_readable(old, new)
         is_new = (F.col(VERSION) > old).cast("int")
         changes = net_changes(self.stored(old, new), self.rule(old), self.spec.values, is_new)
         return changes.where(F.col(VERSION) == 1).drop(VERSION)
@@ -183,6 +191,11 @@ class Snapshot:
     def base_folder(self, base: Base) -> Folder:
         return self.folder / BASES / base.version
 
+    def _check_readable(self, *versions: int | None) -> None:
+        for version in versions:
+            if version is not None and self.expired.covers(version):
+                raise VersionExpiredError(f"version {version} of {self.folder.path} has expired")
+
     def _scan(self, folders: Sequence[Folder], columns: StructType) -> DataFrame:
         return self.folder.spark.read.schema(columns).parquet(*(folder.path for folder in folders))
 

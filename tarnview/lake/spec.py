@@ -9,7 +9,8 @@ from enum import StrEnum
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql import Column
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 from tarnview.changes import AT, KIND, SEQ, VERSION
 from tarnview.functions.times import micros
@@ -34,8 +35,9 @@ class Retention:
     Attributes:
         time: Versions up to this age stay, as far as ``at_most`` allows.
         at_least: This many of the newest versions stay at any age.
-        limit: One run expires no more versions than this.
-        grace: Replaced files are spared this long, for readers that are still using them.
+        limit: One run expires no more versions than this: the oldest, up to the first that stays.
+        grace: Replaced files are spared this long, for readers that are still using them. Zero says
+            that there are no such readers, and lets expiry rewrite files that are partly expired.
     """
 
     time: timedelta
@@ -48,10 +50,10 @@ class Retention:
         if self.at_least < 1 or (self.at_most is not None and self.at_most < self.at_least):
             raise ValueError("retention needs 1 <= at_least <= at_most")
 
-    def keeps(self, rank: int, age: int) -> bool:
+    def keeps[Number: (int, Column)](self, rank: Number, age: Number) -> bool | Column:
         """Whether the ``rank``-th newest version stays when it is ``age`` microseconds old."""
-        has_room = self.at_most is None or rank <= self.at_most
-        return rank <= self.at_least or (has_room and age <= micros(self.time))
+        has_room = True if self.at_most is None else rank <= self.at_most
+        return (rank <= self.at_least) | (age <= micros(self.time)) & has_room
 
     def to_json(self) -> dict[str, Any]:
         return asdict(self) | {"time": self.time.total_seconds(), "grace": self.grace.total_seconds()}
@@ -64,6 +66,12 @@ class Retention:
 #: For tables whose history nobody reads, apart from named consumers.
 NO_HISTORY = Retention(timedelta(0))
 
+#: For tables that their writers compact, but whose versions all stay.
+ALL_HISTORY = Retention(timedelta(days=365_000))
+
+# Parquet files of each type can be read as any later one of its list.
+_WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -76,7 +84,8 @@ class TableSpec:
         publish_every: A lookup changelog gives the net changes at every multiple of this version.
         read_time: Names a further column that tells readers when they got a row. It is never stored.
         retention: Applied by the writer after each commit. Without it, all versions stay.
-        compact_every: With a retention, the writer also compacts after this many commits.
+        compact_every: With a retention, the writer also compacts after this many commits. A keyed
+            table waits longer while those hold few rows compared with its base.
         write_only: Leaves expiry and compaction to a separate job, whatever the retention.
         writers: Parallel writers per commit. By default each input partition writes its own file.
     """
@@ -99,6 +108,11 @@ class TableSpec:
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         return StructType([StructField(column.name, column.dataType) for column in declared]).toNullable()
 
+    @property
+    def key_columns(self) -> StructType:
+        """The columns of the key."""
+        return StructType([self.columns[name] for name in self.key])
+
     @property
     def values(self) -> list[str]:
         """The names of the columns outside the key."""
@@ -142,7 +156,7 @@ class TableSpec:
             raise ValueError("publish_every must be at least 1")
 
     def shape(self) -> dict[str, Any]:
-        """The settings that give stored files their meaning, and so can never change."""
+        """The settings that give stored files their meaning, and so change only by `extended_by`."""
         return {
             "schema": self.columns.simpleString(),
             "key": list(self.key),
@@ -151,6 +165,14 @@ class TableSpec:
             "changelog": str(self.changelog),
         }
 
+    def extended_by(self, columns: StructType) -> TableSpec:
+        """With those of ``columns`` that are new or wider, under which the stored files stay readable."""
+        types = {column.name: column.dataType for column in self.columns}
+        for column in columns:
+            if column.name not in types or _widens(types[column.name], column.dataType):
+                types[column.name] = column.dataType
+        return replace(self, schema=StructType([StructField(*column) for column in types.items()]))
+
     def to_json(self) -> dict[str, Any]:
         retention = self.retention and self.retention.to_json()
         return asdict(replace(self, schema="")) | {"schema": self.columns.jsonValue(), "retention": retention}
@@ -167,3 +189,8 @@ class TableSpec:
     def _with(self, *names: str) -> StructType:
         extra = [StructField(name, StringType() if name == KIND else LongType()) for name in names]
         return StructType([*self.columns, *extra])
+
+
+def _widens(old: DataType, new: DataType) -> bool:
+    narrow, wide = old.simpleString(), new.simpleString()
+    return any(narrow in types and wide in types[types.index(narrow) :] for types in _WIDENINGS)

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import logging
-import random
-import time
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnview.changes import AT, INSERT, KIND, SEQ, VERSION
 from tarnview.folders import Folder
 from tarnview.functions.times import END, wall_clock
 from tarnview.lake import upkeep
-from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Base, Batch, Commit
+from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Base, Batch, Commit, Expired
 from tarnview.lake.journal import Journal
 from tarnview.lake.publishing import due_changes
 from tarnview.lake.snapshot import BASES, COMMITS, Snapshot
@@ -24,13 +24,17 @@ from tarnview.lake.versioning import NEXT_VERSION, ByArrival, EndOfFeed, NextVer
 from tarnview.operators.folding import Aggregate
 from tarnview.operators.validation import lacks_key
 
-_MOST_ATTEMPTS = 50
-
 log = logging.getLogger(__name__)
 
 
-class CommitConflictError(RuntimeError):
-    """Other writers kept committing first."""
+@dataclass(frozen=True)
+class _Written:
+    """What a draft holds in its `ROWS`."""
+
+    draft: Folder
+    row_count: int = 0
+    versions: Sequence[int] = ()
+    delete_bytes: int = 0
 
 
 class Table:
@@ -41,13 +45,18 @@ class Table:
         self.spec = spec
         self.commits = Journal(folder / COMMITS)
         self.bases = Journal(folder / BASES)
-        self.oldest = Journal(folder / "oldest")
+        self.expiries = Journal(folder / "oldest")
         self.consumers = folder / "consumers"
 
+    @staticmethod
+    def exists(folder: Folder) -> bool:
+        """Whether a table has been created in ``folder``."""
+        return (folder / "definition" / 0).exists()
+
     @classmethod
     def open(cls, folder: Folder) -> Table:
         """The existing table in ``folder``, with the settings it was created with."""
-        definition = Journal(folder / "definition").get(0)
+        definition = Journal(folder / "definition").latest()
         if definition is None:
             raise FileNotFoundError(f"there is no table at {folder.path}")
         return cls(folder, TableSpec.from_json(definition.record))
@@ -56,8 +65,9 @@ class Table:
     def create(cls, folder: Folder, spec: TableSpec) -> Table:
         """Create the table. An existing one must have the shape of ``spec``, and keeps its settings."""
         spec.validate()
+        folder.require_atomic_rename()
         definition = Journal(folder / "definition")
-        if not (definition.folder / 0).exists():
+        if not cls.exists(folder):
             with definition.draft() as draft:
                 if definition.publish(draft, 0, spec.to_json()):
                     return cls(folder, spec)
@@ -66,16 +76,38 @@ class Table:
             raise ValueError(f"{folder.path} is defined as {existing.spec.shape()}, not as {spec.shape()}")
         return existing
 
+    @property
+    def followed_part(self) -> str:
+        """The folder within each commit that consumers read."""
+        return CHANGELOG if self.spec.changelog == Changelog.LOOKUP else ROWS
+
+    def extend(self, columns: StructType) -> Table:
+        """A handle on the table after adding and widening ``columns``. No file is rewritten.
+
+        Earlier rows are null in an added column. Running readers see the change when they restart.
+        """
+        definition = Journal(self.folder / "definition")
+        while True:
+            latest = definition.latest()
+            current = TableSpec.from_json(latest.record)
+            extended = current.extended_by(columns)
+            if extended.columns == current.columns:
+                return Table(self.folder, replace(self.spec, schema=current.columns))
+            extended.validate()
+            with definition.draft() as draft:
+                definition.publish(draft, latest.number + 1, extended.to_json())
+
     def snapshot(self) -> Snapshot:
-        """Pin the table as it is now."""
+        """Pin the table as it is now. The records of commits that nobody needs are not read."""
+        expired = Expired.of(self.expiries.latest())
         while True:
-            commits = [Commit.of(entry) for entry in self.commits.entries()]
+            commits = [Commit.of(entry) for entry in self.commits.entries(expired.first_commit)]
             closed = commits[-1].closed if commits else NO_VERSION
             bases = [Base.of(entry) for entry in self.bases.entries() if entry.number <= closed]
-            oldest = self.oldest.latest()
-            # Expiry can pass the listed commits only if the table moved on meanwhile.
-            if oldest is None or oldest.number <= closed:
-                return Snapshot(self.folder, self.spec, commits, bases, oldest.number if oldest else NO_VERSION)
+            # An expiry that ran meanwhile may have removed some of what was listed.
+            listed_under, expired = expired, Expired.of(self.expiries.latest())
+            if expired == listed_under:
+                return Snapshot(self.folder, self.spec, commits, bases, expired)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows; `snapshot` offers more ways to read them."""
@@ -91,12 +123,13 @@ class Table:
     ) -> Commit | None:
         """Commit ``rows``, matched to the table's columns by name.
 
-        Rows may bring a `KIND`, `SEQ` and `AT`; by default they are inserts that arrive now.
+        Rows may bring a `KIND`, `SEQ` and `AT`; by default they are inserts that arrive now. They are
+        computed once, also if other writers commit first.
 
         Returns:
             The commit, or ``None`` if ``batch`` was written before or there was nothing to write.
         """
-        return self.transact(lambda _: rows, batch, versioning)
+        return self._commit(lambda _: rows, batch, versioning, derived=False)
 
     def complete(self, until: int, versioning: ByArrival = ByArrival()) -> Commit | None:
         """Declare that all rows which arrived before the instant ``until`` are stored, closing their versions."""
@@ -119,37 +152,52 @@ class Table:
         versioning: Versioning = NEXT_VERSION,
     ) -> Commit | None:
         """`write` rows that depend on the table, deriving them again if another writer commits first."""
-        for _ in range(_MOST_ATTEMPTS):
-            before = self.snapshot()
-            if batch is not None and before.head.includes(batch):
-                return None
-            with self.commits.draft() as draft:
-                commit = self._prepare(draft, before, rows_for(before), versioning)
-                if commit is None:
+        return self._commit(rows_for, batch, versioning, derived=True)
+
+    def _commit(
+        self,
+        rows_for: Callable[[Snapshot], DataFrame | None],
+        batch: Batch | None,
+        versioning: Versioning,
+        derived: bool,
+    ) -> Commit | None:
+        """Try for the next commit number until it is won. Every race has a winner, so the table always advances."""
+        written = None
+        with ExitStack() as drafts:
+            while True:
+                before = self.snapshot()
+                if batch is not None and before.head.includes(batch):
+                    return None
+                blank, lost = before.head.successor(wall_clock()), written
+                draft = drafts.enter_context(self.commits.draft())
+                if lost is None or derived:
+                    written = self._store(draft, rows_for(before), blank, versioning)
+                else:
+                    written = self._store_again(draft, lost, rows_for(before).columns, blank, versioning)
+                if lost is not None:
+                    lost.draft.discard()
+                commit = self._describe(written, before, blank, versioning)
+                if commit == blank:
                     return None
                 if batch is not None:
                     commit = replace(commit, batches={**commit.batches, batch.writer: batch.number})
-                won = self.commits.append(draft, commit.number, commit.record())
-            if won:
-                log.info("%s: commit %d stored %d rows", self.folder.path, commit.number, commit.row_count)
-                upkeep.after_commit(self)
-                return commit
-            log.info("%s: another writer took commit %d; trying again", self.folder.path, commit.number)
-            time.sleep(random.uniform(0, 0.1))
-        raise CommitConflictError(f"gave up on {self.folder.path} after {_MOST_ATTEMPTS} attempts")
-
-    def _prepare(
-        self, draft: Folder, before: Snapshot, rows: DataFrame | None, versioning: Versioning
-    ) -> Commit | None:
-        """Fill ``draft`` and describe it, or return ``None`` if committing it would change nothing."""
-        blank = before.head.successor(wall_clock())
-        commit, versions = blank, []
-        if rows is not None:
-            commit, versions = self._store(draft, self._as_stored(rows, blank, versioning), blank)
-        commit = versioning.settle(commit, versions)
+                if self.commits.append(draft, commit.number, commit.record()):
+                    break
+                log.info("%s: another writer took commit %d; trying again", self.folder.path, commit.number)
+        log.info("%s: commit %d stored %d rows", self.folder.path, commit.number, commit.row_count)
+        upkeep.after_commit(self, replace(before, commits=[*before.commits, commit]))
+        return commit
+
+    def _describe(self, written: _Written, before: Snapshot, blank: Commit, versioning: Versioning) -> Commit:
+        """The commit of a draft, to which this adds the changelog that is due."""
+        version = max([blank.version, *written.versions])
+        commit = replace(blank, row_count=written.row_count, delete_bytes=written.delete_bytes, version=version)
+        commit = versioning.settle(commit, written.versions)
         if self.spec.changelog == Changelog.LOOKUP:
-            commit = self._with_changelog(draft, before, commit, versioning.publish_now)
-        return None if commit == blank else commit
+            commit = self._with_changelog(written.draft, before, commit, versioning.publish_now)
+        if commit == blank:
+            return blank
+        return replace(commit, followed_files=(written.draft / self.followed_part).file_count())
 
     def _with_changelog(self, draft: Folder, before: Snapshot, commit: Commit, publish_now: bool) -> Commit:
         due = commit.closed if publish_now else commit.closed - commit.closed % self.spec.publish_every
@@ -171,21 +219,26 @@ class Table:
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in spec.stored_columns))
         return rows.repartition(spec.writers) if spec.writers else rows
 
-    def _store(self, draft: Folder, rows: DataFrame, commit: Commit) -> tuple[Commit, list[int]]:
-        key = self.spec.key
-        measures = {"row_count": F.count("*"), "versions": F.collect_set(VERSION)}
+    def _store(self, draft: Folder, rows: DataFrame | None, blank: Commit, versioning: Versioning) -> _Written:
+        if rows is None:
+            return _Written(draft)
+        key, rows = self.spec.key, self._as_stored(rows, blank, versioning)
+        measures = {"row_count": F.count("*"), "versions": F.sort_array(F.collect_set(VERSION))}
         if key:
             measures["null_keys"] = F.count_if(lacks_key(key))
         if self.spec.aggregates:
             measures["delete_bytes"] = Aggregate(key, self.spec.aggregates).size_of_deletes(rows)
         measured = (draft / ROWS).write_rows(rows, **measures)
-        if measured.get("null_keys"):
-            raise ValueError(f"{measured['null_keys']} rows for {self.folder.path} have a null in the key {list(key)}")
-        versions = sorted(measured["versions"])
-        stored = replace(
-            commit,
-            row_count=measured["row_count"],
-            delete_bytes=measured.get("delete_bytes", 0),
-            version=max([commit.version, *versions]),
-        )
-        return stored, versions
+        if null_keys := measured.pop("null_keys", 0):
+            raise ValueError(f"{null_keys} rows for {self.folder.path} have a null in the key {list(key)}")
+        return _Written(draft, **{**measured, "versions": list(measured["versions"])})
+
+    def _store_again(
+        self, draft: Folder, lost: _Written, given: Sequence[str], blank: Commit, versioning: Versioning
+    ) -> _Written:
+        """Take over the files of a draft that lost its race, stamping them anew only if their version changes."""
+        if not versioning.follows_head:
+            draft.take_from(lost.draft, ROWS)
+            return replace(lost, draft=draft)
+        rows = self.folder.spark.read.schema(self.spec.stored_columns).parquet((lost.draft / ROWS).path)
+        return self._store(draft, rows if AT in given else rows.drop(AT), blank, versioning)

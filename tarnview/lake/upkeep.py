@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
 from itertools import takewhile
 from math import ceil
@@ -12,11 +12,13 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnview.changes import VERSION
 from tarnview.folders import Folder
 from tarnview.functions.times import micros, wall_clock
-from tarnview.lake.commits import NO_VERSION, ROWS, Base
+from tarnview.lake.commits import CHANGELOG, NO_VERSION, ROWS, Base, Expired
 from tarnview.lake.snapshot import Snapshot
 from tarnview.lake.spec import Changelog, Retention
+from tarnview.operators.ordered import Slices, Total
 
 if TYPE_CHECKING:
     from tarnview.lake.table import Table
@@ -24,6 +26,11 @@ if TYPE_CHECKING:
 TARGET_FILE_BYTES = 128 * 2**20
 _SMALLEST_FILE_BYTES = 4 * 2**20
 
+# A writer folds a keyed table once the new rows reach this share of its base, so that each row is
+# rewritten a bounded number of times. Only a great many small commits make it do so sooner.
+_DELTA_SHARE = 0.2
+_MOST_POSTPONEMENTS = 20
+
 log = logging.getLogger(__name__)
 
 
@@ -41,14 +48,12 @@ class Expiry:
     """The outcome of one expiry run.
 
     Attributes:
-        verdicts: For each version that was readable before the run.
         expired: The versions that the run made unreadable.
         removed: Folders that only expired versions needed, and that are gone.
         unneeded: Such folders from earlier runs. Nothing reads them again, but only their owner
             may delete them: the library removes nothing that the running process did not write.
     """
 
-    verdicts: dict[int, Verdict]
     expired: list[int]
     removed: list[str]
     unneeded: list[str]
@@ -57,13 +62,17 @@ class Expiry:
 def compact(table: Table, version: int | None = None, *, file_bytes: int = TARGET_FILE_BYTES) -> Base | None:
     """Rewrite the rows up to ``version``, by default the newest closed one, into few large files.
 
-    A keyed table is folded to at most one row per key. Readers switch to the result in one step,
-    and streams never see it, because they watch only the commits.
+    A keyed table is folded to at most one row per key, and each file gets its own range of keys.
+    Readers switch to the result in one step, and streams never see it, because they watch only
+    the commits.
 
     Returns:
         The new base, or ``None`` if there was nothing left to compact.
     """
-    snapshot = table.snapshot()
+    return _compact(table, table.snapshot(), version, file_bytes)
+
+
+def _compact(table: Table, snapshot: Snapshot, version: int | None, file_bytes: int = TARGET_FILE_BYTES) -> Base | None:
     version = snapshot.head.closed if version is None else version
     if version > snapshot.head.closed:
         raise ValueError(f"version {version} is still open")
@@ -81,7 +90,7 @@ def compact(table: Table, version: int | None = None, *, file_bytes: int = TARGE
     rows = snapshot.stored_from(rewritten, version, after=compacted)
     files = _file_count(rows, sum(folder.size() for folder in inputs), file_bytes)
     if key:
-        rows = snapshot.rule(version).fold(rows).coalesce(files).sortWithinPartitions(*key)
+        rows = snapshot.rule(version).fold(rows).repartitionByRange(files, *key).sortWithinPartitions(*key)
     else:
         rows = rows.coalesce(files)
 
@@ -92,42 +101,62 @@ def compact(table: Table, version: int | None = None, *, file_bytes: int = TARGE
         return base if table.bases.publish(draft, version, asdict(base)) else None
 
 
-def expire(table: Table, retention: Retention, now: int | None = None, *, reclaim: bool = True) -> Expiry:
-    """Expire the oldest versions, stopping at the first one that stays. Current rows never change.
+def expire(table: Table, retention: Retention, now: int | None = None) -> Expiry:
+    """Expire the versions that neither ``retention`` nor a reader holds, and free their files.
+
+    Current rows never change.
 
     Args:
         now: The instant, in epoch microseconds, from which ages count; by default the wall clock.
-        reclaim: Whether to fold the expired versions now, so that their files become unneeded.
-            Without it no Spark job runs, and files are freed as expiry passes a compaction.
     """
     snapshot = table.snapshot()
-    needed_from = min([snapshot.head.closed, *table.consumer_positions().values()])
-    if table.spec.changelog == Changelog.LOOKUP:
-        needed_from = min(needed_from, snapshot.head.published)
-    verdicts = _judge(snapshot.versions, retention, wall_clock() if now is None else now, needed_from)
-    expired = list(takewhile(lambda version: verdicts[version] == Verdict.EXPIRED, verdicts))[: retention.limit]
-
-    oldest = min(list(verdicts)[len(expired)], needed_from) if expired else snapshot.oldest
-    if reclaim:
-        compact(table, oldest)
-    if expired:
-        table.oldest.move_to(oldest, {})
-
+    expired, mark = _due(table, snapshot, retention, wall_clock() if now is None else now)
+    mark = _move_mark(table, _compacted(table, snapshot, mark.oldest), mark, retention)
+    if not retention.grace:
+        _trim(table.snapshot())
     removed, unneeded = [], []
-    for folder in _unneeded(table.snapshot(), wall_clock() - micros(retention.grace)):
+    for folder in [*table.commits.folders_before(mark.first_commit), *_replaced_bases(table.snapshot(), retention)]:
         (removed if folder.discard() else unneeded).append(folder.path)
-    return Expiry(verdicts, expired, removed, unneeded)
+    return Expiry(expired, removed, unneeded)
 
 
-def after_commit(table: Table) -> None:
-    """The upkeep that a table's settings ask of its writers."""
-    spec = table.spec
-    if spec.write_only or spec.retention is None:
+def judge_versions(table: Table, versions: DataFrame, retention: Retention, now: int) -> DataFrame:
+    """The `VERSION` and ``verdict`` of each row of ``versions``: a version's number and its timestamp."""
+    listed = versions.toDF(VERSION, "time")
+    ranked = Slices.of(listed, [], [VERSION]).scan(listed, rank=Total(F.lit(1), backwards=True))
+    verdict = (
+        F.when(retention.keeps(F.col("rank"), now - F.unix_micros("time")), Verdict.KEPT.value)
+        .when(F.col(VERSION) >= _needed_from(table, table.snapshot()), Verdict.HELD.value)
+        .otherwise(Verdict.EXPIRED.value)
+    )
+    return ranked.select(VERSION, verdict.alias("verdict"))
+
+
+def after_commit(table: Table, snapshot: Snapshot) -> None:
+    """The upkeep that a table's settings ask of its writers. Files are freed as expiry passes a compaction."""
+    retention = table.spec.retention
+    if table.spec.write_only or retention is None:
         return
-    snapshot = table.snapshot()
-    if sum(commit.version <= snapshot.head.closed for commit in snapshot.uncompacted()) >= spec.compact_every:
-        compact(table)
-    expire(table, spec.retention, reclaim=False)
+    if _is_worth_compacting(snapshot):
+        snapshot = _compacted(table, snapshot, None)
+    mark = _move_mark(table, snapshot, _due(table, snapshot, retention, wall_clock())[1], retention)
+    dead = (snapshot.commit_folder(commit) for commit in snapshot.commits if commit.number < mark.first_commit)
+    for folder in [*dead, *_replaced_bases(replace(snapshot, expired=mark), retention)]:
+        folder.discard()
+
+
+def _is_worth_compacting(snapshot: Snapshot) -> bool:
+    spec = snapshot.spec
+    closed = [commit for commit in snapshot.uncompacted() if commit.version <= snapshot.head.closed]
+    rewritten = sum(base.row_count for base in snapshot.bases_for(None)) if spec.key else 0
+    is_minor = sum(commit.row_count for commit in closed) < _DELTA_SHARE * rewritten
+    return len(closed) >= spec.compact_every * (_MOST_POSTPONEMENTS if is_minor else 1)
+
+
+def _compacted(table: Table, snapshot: Snapshot, version: int | None) -> Snapshot:
+    base = _compact(table, snapshot, version)
+    bases = [*snapshot.bases, base] if base else snapshot.bases
+    return replace(snapshot, bases=sorted(bases, key=lambda known: known.version))
 
 
 def _file_count(rows: DataFrame, size: int, file_bytes: int) -> int:
@@ -136,24 +165,73 @@ def _file_count(rows: DataFrame, size: int, file_bytes: int) -> int:
     return max(ceil(size / file_bytes), min(cores, len(rows.inputFiles()) // 2, size // _SMALLEST_FILE_BYTES))
 
 
-def _judge(versions: dict[int, int], retention: Retention, now: int, needed_from: int) -> dict[int, Verdict]:
-    def verdict(rank: int, version: int) -> Verdict:
-        if retention.keeps(rank, now - versions[version]):
-            return Verdict.KEPT
-        return Verdict.HELD if version >= needed_from else Verdict.EXPIRED
+def _needed_from(table: Table, snapshot: Snapshot) -> int:
+    """The first version that a writer, a consumer or the next publication still needs."""
+    head = snapshot.head
+    own = head.published if table.spec.changelog == Changelog.LOOKUP else head.closed
+    return min(own, head.closed, *table.consumer_positions().values())
+
 
-    return {version: verdict(len(versions) - index, version) for index, version in enumerate(versions)}
+def _due(table: Table, snapshot: Snapshot, retention: Retention, now: int) -> tuple[list[int], Expired]:
+    """The versions to expire, and the table's mark after that."""
+    versions, needed_from = snapshot.versions, _needed_from(table, snapshot)
+    goes = {
+        version: version < needed_from and not retention.keeps(len(versions) - index, now - time)
+        for index, (version, time) in enumerate(versions.items())
+    }
+    if retention.limit is None:
+        expired = list(filter(goes.get, versions))
+    else:
+        expired = list(takewhile(goes.get, versions))[: retention.limit]
+    gone = {*expired, *snapshot.expired.gaps}
+    first_left = min(versions.keys() - gone, default=NO_VERSION)
+    oldest = min(first_left, needed_from) if expired and expired[0] < first_left else snapshot.oldest
+    return expired, replace(snapshot.expired, oldest=oldest, gaps=sorted(gap for gap in gone if gap > oldest))
 
 
-def _unneeded(snapshot: Snapshot, replaced_before: int) -> list[Folder]:
-    """The folders covered by a base that every readable version builds on, and that is old enough."""
+def _move_mark(table: Table, snapshot: Snapshot, mark: Expired, retention: Retention) -> Expired:
+    """Record ``mark`` and the commits that it frees, on top of whatever other runs have recorded."""
+    # The commit of the oldest version stays, because a consumer may still need its changes.
+    covered = min(_settled_through(replace(snapshot, expired=mark), retention), mark.oldest - 1)
+    dead = list(takewhile(lambda commit: commit.version <= covered, snapshot.commits))
+    first_commit = dead[-1].number + 1 if dead else mark.first_commit
+    while True:
+        entry = table.expiries.latest()
+        known = Expired.of(entry)
+        oldest = max(known.oldest, mark.oldest)
+        gaps = sorted(gap for gap in {*known.gaps, *mark.gaps} if gap >= oldest)
+        merged = Expired(oldest, gaps, max(known.first_commit, first_commit))
+        if merged == replace(known, gaps=list(known.gaps)):
+            return merged
+        table.expiries.move_to(entry.number + 1 if entry else 0, asdict(merged))
+
+
+def _settled_through(snapshot: Snapshot, retention: Retention) -> int:
+    """The version of the newest base that every readable version builds on, and that is old enough."""
+    replaced_before = wall_clock() - micros(retention.grace)
     below_all_versions = (base for base in snapshot.bases if base.version <= snapshot.oldest)
-    settled = [base for base in below_all_versions if base.written_at <= replaced_before]
-    if not settled:
-        return []
-    covered = settled[-1].version
+    return max((base.version for base in below_all_versions if base.written_at <= replaced_before), default=NO_VERSION)
+
+
+def _replaced_bases(snapshot: Snapshot, retention: Retention) -> list[Folder]:
+    covered = _settled_through(snapshot, retention)
     needed = {part for base in snapshot.bases if base.version >= covered for part in snapshot.foundation(base)}
-    # The commit of the oldest version stays, because a consumer may still need its changes.
-    commits = (commit for commit in snapshot.commits if commit.version <= min(covered, snapshot.oldest - 1))
-    bases = (base for base in snapshot.bases if base not in needed)
-    return [*map(snapshot.commit_folder, commits), *map(snapshot.base_folder, bases)]
+    return [snapshot.base_folder(base) for base in snapshot.bases if base not in needed]
+
+
+def _trim(snapshot: Snapshot) -> None:
+    """Take the expired versions' rows out of this run's commits that also hold later ones.
+
+    Files keep their names, so streams do not take them for new.
+    """
+    spec, is_expired = snapshot.spec, F.col(VERSION) < snapshot.oldest
+    for commit in snapshot.commits_after(snapshot.oldest - 1, snapshot.oldest - 1):
+        folder = snapshot.commit_folder(commit)
+        if snapshot.oldest == NO_VERSION or not folder.is_own():
+            continue
+        parts = {ROWS: spec.stored_columns} | ({CHANGELOG: spec.changelog_columns} if commit.has_changelog else {})
+        for part, columns in parts.items():
+            reader = folder.spark.read.schema(columns)
+            affected = reader.parquet((folder / part).path).where(is_expired).select("_metadata.file_name").distinct()
+            for (name,) in affected.collect():
+                folder.rewrite_file(f"{part}/{name}", reader.parquet((folder / part / name).path).where(~is_expired))

@@ -34,7 +34,7 @@ class Warehouse:
         return table if writers is None else Table(table.folder, replace(table.spec, writers=writers))
 
     def has_table(self, name: str) -> bool:
-        return self._table_folder(name).exists()
+        return Table.exists(self._table_folder(name))
 
     def register_views(self) -> None:
         """Make every table, as it is now, a temporary view of the same name for ``spark.sql``."""

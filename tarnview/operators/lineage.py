@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.folders import Folder
+from tarnview.operators.narrowing import narrow_to_keys
 from tarnview.operators.ordered import Least, Slices
-from tarnview.operators.skew import narrow_to_keys, spread_join
+from tarnview.operators.skew import spread_join
 
 
 def follow_key_changes(changes: DataFrame, scratch: Folder) -> DataFrame:

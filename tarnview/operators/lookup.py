@@ -7,8 +7,8 @@ try that falls into a period of presence follows from the period's start by arit
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import reduce
 
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tarnview.folders import Folder
 from tarnview.functions.times import END, micros
+from tarnview.operators.narrowing import can_broadcast_keys, split_by_keys
 from tarnview.operators.skew import shuffle_partitions, spread_join
 from tarnview.operators.timeline import AHEAD, PERIOD, SIGHT, Timeline, value_at
 from tarnview.operators.validation import lacks_key
@@ -64,14 +65,36 @@ class Retry:
 ONCE = Retry(attempts=1)
 
 
+@dataclass(frozen=True)
+class Summing:
+    """Says that facts which find a value without nulls are only needed as sums.
+
+    Attributes:
+        measures: The facts' ``bigint`` columns to sum.
+        by: Columns to group by besides the value, each as its coarser form. Applying that twice
+            must change nothing. All other columns of a sum are null.
+    """
+
+    measures: Sequence[str]
+    by: Mapping[str, Column] = field(default_factory=dict)
+
+    def sums(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in self.measures]
+
+
 @dataclass(frozen=True)
 class Outcome:
-    """The stored result of a lookup, with its numbers of ``decided`` and of ``waiting`` rows."""
+    """The stored result of a lookup, with its numbers of ``decided`` and of ``waiting`` rows.
+
+    Attributes:
+        due: Unless the dimension changes, no waiting fact is decided before it is known beyond this instant.
+    """
 
     folder: Folder
     schema: StructType
     decided: int
     waiting: int
+    due: int = END
 
     def rows(self) -> DataFrame:
         # A fact that the first pass was unsure of is stored again, decided, in a second part.
@@ -132,29 +155,73 @@ class Lookup:
         *,
         known_until: int = END,
         fact_count: int | None = None,
-        condense: Callable[[DataFrame], DataFrame] | None = None,
+        summing: Summing | None = None,
     ) -> Outcome:
         """`join`, storing the result in ``folder``.
 
         The timeline is taken as complete before ``known_until``. A fact whose outcome depends on a
         later try is `WAITING`, and can be joined again once more is known.
-
-        Args:
-            condense: Merges rows of the result before they are stored, keeping its columns.
         """
-        status, counts = F.col(STATUS), Counter()
+        status, first_try = F.col(STATUS), F.unix_micros(self.at)
+        next_step = F.when(first_try >= known_until, first_try).otherwise(first_try + self.retry.patience)
+        counts, due = Counter(), [END]
 
         def store(rows: DataFrame) -> DataFrame:
             by_status = {name: F.count_if(status == name) for name in (MATCHED, EXHAUSTED, WAITING, _UNSURE)}
-            stored, measured = folder.keep(rows if condense is None else condense(rows), **by_status)
+            soonest = F.coalesce(F.min(F.when(status == WAITING, next_step)), F.lit(END))
+            stored, measured = folder.keep(self._condensed(rows, summing) if summing else rows, due=soonest, **by_status)
+            due.append(measured.pop("due"))
             counts.update(measured)
             return stored
 
-        joined = store(self._by_arithmetic(facts, timeline, known_until, fact_count))
+        if summing is not None and not timeline.is_small:
+            joined = store(self._summing_first(facts, timeline, scratch, known_until, fact_count, summing))
+        else:
+            joined = store(self._by_arithmetic(facts, timeline, known_until, fact_count))
         if counts[_UNSURE]:
             unsure = joined.where(status == _UNSURE).select(*facts.columns)
             store(self._by_probing(unsure, counts[_UNSURE], timeline, scratch, known_until))
-        return Outcome(folder, joined.schema, counts[MATCHED] + counts[EXHAUSTED], counts[WAITING])
+        return Outcome(folder, joined.schema, counts[MATCHED] + counts[EXHAUSTED], counts[WAITING], min(due))
+
+    def _condensed(self, outcome: DataFrame, summing: Summing) -> DataFrame:
+        """Sum the facts that found a value. The others merge only with facts that equal them in full."""
+        lacks_value = lacks_key(self.columns)
+        details = [name for name in outcome.columns if name not in (STATUS, *self.columns, *summing.measures)]
+        group = [F.when(lacks_value, F.col(name)).otherwise(summing.by.get(name)).alias(name) for name in details]
+        own = [F.when(lacks_value, F.col(name)).alias(f"_own_{name}") for name in summing.measures]
+        return outcome.groupBy(STATUS, *self.columns, *group, *own).agg(*summing.sums()).select(*outcome.columns)
+
+    def _summing_first(
+        self,
+        facts: DataFrame,
+        timeline: Timeline,
+        scratch: Folder,
+        known_until: int,
+        fact_count: int | None,
+        summing: Summing,
+    ) -> DataFrame:
+        """Sum each key's facts before any shuffle, and equi-join the sums that lie within one period.
+
+        Only the facts of keys that changed or were absent meanwhile are sorted among the periods.
+        """
+        first_try, period = F.coalesce(F.unix_micros(self.at), F.lit(END)), F.col(PERIOD)
+        group = [*self.on, *(coarser.alias(name) for name, coarser in summing.by.items() if name not in self.on)]
+        span = F.min(first_try).alias("_earliest"), F.max(first_try).alias("_latest"), F.count("*").alias("_facts")
+        located = timeline.locate_uncrowded(facts.groupBy(*group).agg(*summing.sums(), *span), self.on, F.col("_earliest"))
+        located = located.withColumns({name: period["value"][name] for name in self.columns})
+        within = (period["start"] <= F.col("_earliest")) & (F.col("_latest") < F.least(period["end"], F.lit(known_until)))
+        judged = located.withColumn("_open", lacks_key(self.columns) | ~within).drop(PERIOD, AHEAD, SIGHT)
+        sums, measured = scratch.keep(
+            judged, groups=F.count_if("_open"), facts=F.coalesce(F.sum(F.when(F.col("_open"), F.col("_facts"))), F.lit(0))
+        )
+        if not can_broadcast_keys(facts.sparkSession, measured["groups"]):
+            return self._by_arithmetic(facts, timeline, known_until, fact_count)
+
+        open_keys = sums.where("_open").select(*self.on)
+        timeline = replace(timeline, periods=split_by_keys(timeline.periods, timeline.key, open_keys)[0])
+        singly = self._by_arithmetic(split_by_keys(facts, self.on, open_keys)[0], timeline, known_until, measured["facts"])
+        settled = split_by_keys(sums, self.on, open_keys)[1].withColumn(STATUS, F.lit(MATCHED))
+        return singly.unionByName(settled, allowMissingColumns=True).select(*singly.columns)
 
     def _first_try(self) -> Column:
         return F.unix_micros(self.at).alias(_FIRST_TRY)

@@ -71,8 +71,12 @@ class Merge:
 
         Evaluating the result fails if several source rows would insert or update the same key.
         """
+        return self.changes_by(target, self.reduced(source, target.schema))
+
+    def changes_by(self, target: DataFrame, reduced: DataFrame) -> DataFrame:
+        """`changes`, for a source that is `reduced` already."""
         columns = target.schema
-        incoming = self._one_row_per_key(source, columns).alias(self.source_alias)
+        incoming = reduced.select("*", "_source.*").alias(self.source_alias)
         stored = target.withColumn("_old", F.struct(*columns.names)).alias(self.target_alias)
         matches = [F.col(f"{self.target_alias}.{name}") == F.col(f"_on_{name}") for name in self.on]
         old, arrives = F.col("_old"), F.col("_rows").isNotNull()
@@ -92,8 +96,8 @@ class Merge:
         decided = stored.join(incoming, matches, "full_outer").select(F.coalesce(*outcomes).alias("outcome"))
         return decided.where(F.col("outcome").isNotNull()).select("outcome.row.*", f"outcome.{ACTION}")
 
-    def _one_row_per_key(self, source: DataFrame, columns: StructType) -> DataFrame:
-        """Reduce the source before the join, so that a repeated key neither skews nor multiplies it."""
+    def reduced(self, source: DataFrame, columns: StructType) -> DataFrame:
+        """One source row per key, so that a repeated key neither skews nor multiplies the join."""
         key = [F.expr(sql).alias(f"_on_{name}") for name, sql in self.on.items()]
         aggregates = [F.count("*").alias("_rows"), F.first(F.struct(*source.columns)).alias("_source")]
         if self.insert is not None:
@@ -101,7 +105,7 @@ class Merge:
             row = _typed_row([F.expr(sql) for sql in self.insert.values or columns.names], columns)
             aggregates.append(F.count_if(wanted).alias("_insertable"))
             aggregates.append(F.first(F.when(wanted, row), ignorenulls=True).alias("_inserted"))
-        return source.alias(self.source_alias).groupBy(*key).agg(*aggregates).select("*", "_source.*")
+        return source.alias(self.source_alias).groupBy(*key).agg(*aggregates)
 
     def _updated_row(self, columns: StructType) -> Column:
         assigned = self.update.values

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +22,6 @@ _SAMPLES_PER_SHARE = 40
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
-_NARROWING_RATIO = 5
-_WORD_ROW_BYTES = 16
-# At this load, about one in six unwanted keys passes the Bloom filter.
-_BITS_PER_KEY = 3
-_MOST_KEYS_PER_WORD = 16
-
 
 @dataclass(frozen=True)
 class Sample:
@@ -112,33 +105,3 @@ def spread_join(
     salted = many.withColumn("_salt", F.spark_partition_id() % ways)
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
-
-
-def narrow_to_keys(
-    rows: DataFrame, key: Sequence[str], wanted: DataFrame, *, row_count: int, wanted_count: int
-) -> DataFrame:
-    """Shed, without a shuffle, rows whose key is not among the ``wanted`` keys.
-
-    This saves work and is no exact filter: some other rows remain, and all do if the wanted rows
-    are too many for much to be shed. ``wanted`` has the key's columns, by position.
-
-    The wanted keys travel as a blocked Bloom filter: a table of 64-bit words, in one of which each
-    key sets a few bits. It is never given more words than a broadcast may hold.
-    """
-    words = min(max(wanted_count, 1), _broadcast_limit(rows.sparkSession) // _WORD_ROW_BYTES)
-    if words < 1 or wanted_count > _MOST_KEYS_PER_WORD * words or row_count <= _NARROWING_RATIO * wanted_count:
-        return rows
-
-    def word(hashed: Column) -> Column:
-        return F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
-
-    def bits(hashed: Column) -> Column:
-        places = (F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_KEY))
-        one = F.lit(1).cast("bigint")
-        return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
-
-    typed = [wanted[position].try_cast(rows.schema[name].dataType) for position, name in enumerate(key)]
-    sought, own = F.xxhash64(*typed), key_hash(key)
-    bloom = wanted.groupBy(word(sought).alias("_word")).agg(F.bit_or(bits(sought)).alias("_bits"))
-    may_be_wanted = (word(own) == F.col("_word")) & (bits(own).bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")

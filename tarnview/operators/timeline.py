@@ -12,8 +12,9 @@ from tarnview.changes import AT, DELETE, KIND, UPDATE_BEFORE
 from tarnview.folders import Folder
 from tarnview.functions.times import BEGINNING, END
 from tarnview.operators.folding import LastWrite
+from tarnview.operators.narrowing import can_broadcast_keys, narrow_to_keys, split_by_keys
 from tarnview.operators.ordered import SLICE, Greatest, Nearest, Slices, following
-from tarnview.operators.skew import fits_broadcast, narrow_to_keys, row_bytes
+from tarnview.operators.skew import fits_broadcast, row_bytes
 
 #: ``struct<start, end, value>``: the key was present with ``value`` from ``start`` until before ``end``.
 PERIOD = "_period"
@@ -38,7 +39,7 @@ class Timeline:
 
     Attributes:
         brief: Periods shorter than this many microseconds have `AHEAD` and `SIGHT`.
-        is_crowded: Whether some key has too many periods to compare a fact with each.
+        crowds: How many periods mark their key as having too many to compare a fact with each.
         blind_spots: How many periods have a `SIGHT`.
     """
 
@@ -47,7 +48,7 @@ class Timeline:
     brief: int
     period_count: int
     size: int
-    is_crowded: bool
+    crowds: int
     blind_spots: int
 
     @classmethod
@@ -90,7 +91,8 @@ class Timeline:
         )
         present = slices.scan(turns, _end=following(F.col(START))).where(value.isNotNull())
         key = tuple(f"_key{position}" for position in range(len(slices.key)))
-        crowds = F.col(SLICE).isNotNull() | (F.row_number().over(slices.window) > _MOST_PERIODS_TO_COMPARE)
+        one_too_many = F.when(F.col(SLICE).isNull(), _MOST_PERIODS_TO_COMPARE + 1).otherwise(1)
+        crowds = F.row_number().over(slices.window) == one_too_many
         periods = _with_lookahead(present.withColumn(PERIOD, period), slices, brief).select(
             *(F.col(name).alias(alias) for name, alias in zip(slices.key, key)),
             PERIOD,
@@ -103,10 +105,15 @@ class Timeline:
             periods,
             period_count=F.count("*"),
             size=F.coalesce(F.sum(row_bytes(periods.schema)), F.lit(0)),
-            is_crowded=F.count_if("_crowds") > 0,
+            crowds=F.count_if("_crowds"),
             blind_spots=F.count(SIGHT),
         )
-        return cls(stored.drop("_crowds"), key, brief, **measured)
+        return cls(stored, key, brief, **measured)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the periods may be broadcast."""
+        return fits_broadcast(self.periods.sparkSession, self.size)
 
     def around_blind_spots(self) -> Timeline:
         """The timeline of at least those keys that have a blind spot."""
@@ -121,15 +128,26 @@ class Timeline:
         """Add to each fact the first `PERIOD` of its key that ends after ``at``, or null.
 
         The key is present at ``at`` if that period has started. `AHEAD` and `SIGHT` come with it.
+        A small timeline is broadcast, and then only the facts of crowded keys are sorted.
         """
-        if not self.is_crowded and fits_broadcast(facts.sparkSession, self.size):
-            return self._locate_by_broadcast(facts, on, at)
-        return self._locate_by_sorting(facts, on, at, fact_count)
-
-    def _locate_by_broadcast(self, facts: DataFrame, on: Sequence[str], at: Column) -> DataFrame:
+        if not self.is_small or not can_broadcast_keys(facts.sparkSession, self.crowds):
+            return self._locate_by_sorting(facts, on, at, fact_count)
+        if not self.crowds:
+            return self.locate_uncrowded(facts, on, at)
+        crowded, others = split_by_keys(facts, on, self._crowded_keys())
+        of_crowds = replace(self, periods=split_by_keys(self.periods, self.key, self._crowded_keys())[0])
+        return self.locate_uncrowded(others, on, at).union(of_crowds._locate_by_sorting(crowded, on, at, fact_count))
+
+    def locate_uncrowded(self, facts: DataFrame, on: Sequence[str], at: Column) -> DataFrame:
+        """`locate` by an equi-join, in which a crowded key has no periods."""
+        periods = self.periods.join(self._crowded_keys(), list(self.key), "left_anti") if self.crowds else self.periods
         same_key = [F.col(fact) == F.col(own) for fact, own in zip(on, self.key, strict=True)]
         covers = [*same_key, F.col("_previous_end") <= at, at < F.col(PERIOD)["end"]]
-        return facts.join(F.broadcast(self.periods), covers, "left").drop(*self.key, "_previous_end")
+        joined = facts.join(F.broadcast(periods) if self.is_small else periods, covers, "left")
+        return joined.select(*facts.columns, PERIOD, AHEAD, SIGHT)
+
+    def _crowded_keys(self) -> DataFrame:
+        return self.periods.where("_crowds").select(*self.key)
 
     def _locate_by_sorting(self, facts: DataFrame, on: Sequence[str], at: Column, fact_count: int | None) -> DataFrame:
         """Sort facts among the ends of their key's periods, which forms no pairs at all."""

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnview.changes import AT, VERSION
-from tarnview.functions.arrays import long_array
 from tarnview.jobs.orders import version_totals
 from tarnview.jobs.sales import COMPACTION_RETENTION, compact_and_expire
 from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, ORDERS, ORDERS_SPEC, RECENT_VERSIONS
 from tarnview.lake import ByArrival, Consumer, Retention, Table, TableSpec, Warehouse
-from tarnview.lake.upkeep import Verdict, compact, expire
+from tarnview.lake.upkeep import Verdict, compact, expire, judge_versions
 from tarnview.plans import inputs
 from tarnview.sources.binlog import event_changes
 from tarnview.sources.feeds import ARRIVED_AT, Feeds
@@ -42,12 +41,14 @@ def compact_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's verdict under the view's retention, and what the remaining ones hold."""
-    view = _view_with_consumers(*inputs.open_lake(spark, data_dir))
-    verdicts = expire(view, _without_grace(RECENT_VERSIONS), _latest_time(view)).verdicts
+    feeds, warehouse = inputs.open_lake(spark, data_dir)
+    view = _view_with_consumers(feeds, warehouse)
+    retention, now = _without_grace(RECENT_VERSIONS), _latest_time(view)
+    versions = feeds.table("view_commits").select("commit_id", "committed_at")
+    judged = judge_versions(view, versions, retention, now).withColumnRenamed(VERSION, "commit_id")
+    expire(view, retention, now)
     left = view.snapshot()
     sizes = left.read_versions(left.versions).groupBy(F.col(VERSION).alias("commit_id")).agg(*_view_size())
-    listed = F.map_from_arrays(long_array(verdicts), F.lit(list(map(str, verdicts.values()))).cast("array<string>"))
-    judged = spark.range(1).select(F.explode(listed).alias("commit_id", "verdict"))
     remains = F.col("verdict") != str(Verdict.EXPIRED)
     return judged.join(sizes, "commit_id", "left").withColumns(
         {name: F.when(remains, F.coalesce(name, F.lit(0))) for name in ("countries", "total")}

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnview.folders import FILES_OF_ANY_AGE
 from tarnview.functions.times import END
 
 ARRIVED_AT = "arrived_at"
@@ -40,7 +41,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, **opti
     """Stream a Parquet file, or the files that are and will be in a folder."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # The file source takes a single file only when it is spelled as a pattern.
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+    return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE | options).parquet(f"{parent}{slash}{{{name}}}")
 
 
 @dataclass(frozen=True)

@@ -11,14 +11,12 @@ from pyspark.sql.types import StructType
 from tarnview.changes import AT, VERSION
 from tarnview.folders import Folder, scratch_space
 from tarnview.functions.times import BEGINNING, wall_clock
-from tarnview.lake import Batch, Snapshot, Table
-from tarnview.lake.commits import ROWS
+from tarnview.lake import Batch, Hold, Snapshot, Table
+from tarnview.lake.commits import NO_VERSION, ROWS
 from tarnview.lake.journal import Entry, Journal
-from tarnview.operators.lookup import STATUS, WAITING, Lookup, Outcome
-from tarnview.operators.skew import narrow_to_keys
-from tarnview.operators.timeline import Timeline
+from tarnview.operators.lookup import STATUS, WAITING, Lookup, Outcome, Summing
+from tarnview.operators.narrowing import narrow_to_keys
 from tarnview.streaming.job import Sink, Source, StreamJob
-from tarnview.streaming.sinks import Transform
 
 _OUTCOMES = "outcomes"
 
@@ -31,29 +29,39 @@ class LookupSink:
     A try is made only once the dimension is complete up to its instant. Until then the fact waits,
     without holding back any other. Each batch's outcome is stored before anything acts on it: it
     carries the waiting facts to the next batch, and it gives a replay the very same results even
-    if the dimension has changed since. A fact from before the dimension's oldest version sees that one.
+    if the dimension has changed since.
+
+    A batch costs its own size. Waiting facts are looked up again only if their key has changed,
+    and a tick on which nothing is new or due reads neither them nor the dimension.
+
+    The job holds the dimension's versions from its earliest recent fact on against expiry. A fact
+    whose version has expired all the same raises `VersionExpiredError`.
 
     Args:
-        condense: For an ``accept`` that only aggregates: merges rows before the outcome is stored.
+        summing: For an ``accept`` that only aggregates.
     """
 
     def __init__(
-        self, lookup: Lookup, dimension: Table, folder: Folder, accept: Sink, condense: Transform | None = None
+        self, lookup: Lookup, dimension: Table, folder: Folder, accept: Sink, summing: Summing | None = None
     ) -> None:
         self.lookup = lookup
         self.dimension = dimension
         self.accept = accept
-        self.condense = condense
+        self.summing = summing
         self._outcomes = Journal(folder / _OUTCOMES)
+        self._hold = Hold(dimension, f"lookup {folder.path.rpartition('/')[2]}")
+        if self._hold.position is None:
+            self._hold.advance(NO_VERSION)
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
         entry = self._outcomes.latest()
         if entry is not None and entry.record["writer"] != batch.writer:
             raise ValueError(f"{self._outcomes.folder.path} belongs to another checkpoint")
         if entry is None or entry.number < batch.number:
-            if entry is not None and _outcome(entry).waiting:
-                rows = rows.union(_outcome(entry).waiting_rows().select(*rows.columns))
-            entry = self._decide(rows, batch)
+            try:
+                entry = self._decide(rows.persist(), entry, batch)
+            finally:
+                rows.unpersist()
         if entry is None:
             return
         outcome = _outcome(entry)
@@ -62,34 +70,67 @@ class LookupSink:
             self.accept(outcome.rows().where(F.col(STATUS) != WAITING), batch)
         self._outcomes.discard_before(entry.number)
 
-    def _decide(self, facts: DataFrame, batch: Batch) -> Entry | None:
-        first_try = F.unix_micros(self.lookup.at)
-        count, earliest, latest = facts.select(F.count("*"), F.min(first_try), F.max(first_try)).first()
-        if not count:
-            return None
+    def _decide(self, new: DataFrame, last: Entry | None, batch: Batch) -> Entry | None:
+        lookup, first_try = self.lookup, F.unix_micros(self.lookup.at)
         now, dimension = wall_clock(), self.dimension.snapshot()
         horizon = now if dimension.head.complete_until is None else dimension.head.complete_until
+        facts, wanted = new, new.select(*lookup.on)
+        if last is not None and _outcome(last).waiting:
+            if self._is_quiet(last, dimension, horizon) and new.isEmpty():
+                return None
+            waiting = _outcome(last).waiting_rows().select(*new.columns)
+            facts, wanted = new.union(waiting), wanted.union(self._worth_retrying(waiting, last, dimension))
+
+        per_key = facts.groupBy(*lookup.on).agg(F.count("*"), F.min(first_try), F.max(first_try))
+        *_, counts, firsts, lasts = (per_key[position] for position in range(len(per_key.columns)))
+        keys, count, earliest, latest = per_key.select(F.count("*"), F.sum(counts), F.min(firsts), F.max(lasts)).first()
+        if not count:
+            return None
+        if earliest is None:
+            earliest = latest = horizon
 
+        # A version that is still open may get more rows, so only closed ones count as one state.
+        since = min(dimension.version_at(earliest), dimension.head.closed)
+        visible_at = F.when(F.col(VERSION) <= since, BEGINNING).otherwise(F.col(AT))
+        changes = dimension.stored(since).where(visible_at <= latest + lookup.retry.patience)
+        key, change_count = dimension.spec.key, dimension.stored_count(since)
+        changes = narrow_to_keys(changes, key, wanted, row_count=change_count, wanted_count=keys)
         with scratch_space(self.dimension.folder.spark).temporary() as scratch, self._outcomes.draft() as draft:
-            timeline = self._timeline(dimension, facts, count, earliest or 0, latest or 0, scratch)
-            outcome = self.lookup.join_into(
-                draft / ROWS, facts, timeline, scratch, known_until=horizon, fact_count=count, condense=self.condense
+            timeline = lookup.timeline(changes, key, scratch, visible_at=visible_at, row_count=change_count)
+            outcome = lookup.join_into(
+                draft / ROWS, facts, timeline, scratch, known_until=horizon, fact_count=count, summing=self.summing
             )
-            record = {"schema": outcome.schema.jsonValue(), "decided": outcome.decided, "waiting": outcome.waiting}
-            self._outcomes.publish(draft, batch.number, {"writer": batch.writer, **record})
+            found = {"decided": outcome.decided, "waiting": outcome.waiting, "due": outcome.due}
+            context = {"writer": batch.writer, "horizon": horizon, "commit": dimension.head.number}
+            self._outcomes.publish(draft, batch.number, {"schema": outcome.schema.jsonValue(), **found, **context})
+        if since > self._hold.position:
+            self._hold.advance(since)
         return self._outcomes.get(batch.number)
 
-    def _timeline(
-        self, dimension: Snapshot, facts: DataFrame, count: int, earliest: int, latest: int, scratch: Folder
-    ) -> Timeline:
-        """The dimension's history for just the time span, and if possible the keys, of these facts."""
-        key, since = dimension.spec.key, dimension.version_at(earliest)
-        visible_at = F.when(F.col(VERSION) <= since, BEGINNING).otherwise(F.col(AT))
-        changes = dimension.stored(since).where(visible_at <= latest + self.lookup.retry.patience)
-        change_count = dimension.stored_count(since)
-        wanted = facts.select(*self.lookup.on)
-        changes = narrow_to_keys(changes, key, wanted, row_count=change_count, wanted_count=count)
-        return self.lookup.timeline(changes, key, scratch, visible_at=visible_at, row_count=change_count)
+    def _is_quiet(self, last: Entry, dimension: Snapshot, horizon: int) -> bool:
+        """Whether all facts that were waiting would only go on waiting."""
+        if (horizon, dimension.head.number) == (last.record["horizon"], last.record["commit"]):
+            return True
+        return horizon <= last.record["due"] and not self._untried_versions(last, dimension)
+
+    def _untried_versions(self, last: Entry, dimension: Snapshot) -> list[int]:
+        """The versions with changes that the last try of some waiting fact may not have seen."""
+        tried_until = last.record["horizon"] - self.lookup.retry.step
+        return [
+            version
+            for commit in dimension.commits
+            for version, time in commit.new_versions
+            if time > tried_until or commit.number > last.record["commit"]
+        ]
+
+    def _worth_retrying(self, waiting: DataFrame, last: Entry, dimension: Snapshot) -> DataFrame:
+        """The keys of the facts that have had no try yet, or whose key has changed. All others are still absent."""
+        on = list(self.lookup.on)
+        keys = waiting.where(F.unix_micros(self.lookup.at) >= last.record["horizon"]).select(*on)
+        if untried := self._untried_versions(last, dimension):
+            changed = dimension.stored_from([], after=min(untried) - 1).select(*dimension.spec.key).toDF(*on)
+            keys = keys.union(waiting.select(*on).distinct().join(changed.distinct(), on, "left_semi"))
+        return keys
 
 
 def lookup_job(facts: Source, lookup: Lookup, dimension: Table, folder: Folder, accept: Sink) -> StreamJob:
@@ -104,5 +145,5 @@ def last_outcome(folder: Folder) -> Outcome | None:
 
 
 def _outcome(entry: Entry) -> Outcome:
-    record = entry.record
-    return Outcome(entry.folder / ROWS, StructType.fromJson(record["schema"]), record["decided"], record["waiting"])
+    counts = (entry.record[name] for name in ("decided", "waiting", "due"))
+    return Outcome(entry.folder / ROWS, StructType.fromJson(entry.record["schema"]), *counts)

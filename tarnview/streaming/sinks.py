@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,17 @@ from pyspark.sql.types import StringType, StructType
 
 from tarnview.changes import AT
 from tarnview.folders import Folder, scratch_space
-from tarnview.lake import NO_HISTORY, Batch, ByArrival, Table, TableSpec, Versioning, Warehouse
+from tarnview.lake import NO_HISTORY, Batch, ByArrival, Changelog, Table, TableSpec, Versioning, Warehouse
 from tarnview.lake.versioning import NEXT_VERSION
-from tarnview.operators.skew import narrow_to_keys
+from tarnview.operators.narrowing import in_ranges_of
 from tarnview.operators.validation import REASON
 from tarnview.sources.feeds import ARRIVED_AT
 from tarnview.streaming.job import Sink
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_SEEN = "seen"
+
 
 def into(table: Table, transform: Transform | None = None, versioning: Versioning = NEXT_VERSION) -> Sink:
     """Commit each batch to ``table`` exactly once, after an optional ``transform``."""
@@ -55,33 +57,41 @@ def quarantining(quarantine: Table, accept: Sink) -> Sink:
     return sink
 
 
-def once_per(position: str, folder: Folder, accept: Sink, decode: Transform | None = None) -> Sink:
-    """Pass on one row per value of the integer column ``position``, however late a copy comes.
+def once_per(position: str | Sequence[str], folder: Folder, accept: Sink, decode: Transform | None = None) -> Sink:
+    """Pass on one row per ``position``, however late a copy comes.
 
     The positions seen are a table in ``folder`` and not streaming state, which would either grow
-    without end or forget. Each batch reads only the part of it within its own range of positions.
+    without end or forget. Each batch reads only the parts of it around its own positions.
 
     Args:
+        position: Integer columns without nulls, of which the last one rises: a log position, say,
+            or a topic's partition and offset.
         decode: Applied once to the new rows, however often ``accept`` reads them.
     """
-    seen = Table.create(folder / "seen", TableSpec(f"{position} bigint", retention=NO_HISTORY))
+    # With the rising column first, compaction keeps neighbouring positions in one file.
+    key = [position] if isinstance(position, str) else list(reversed(position))
+    columns = ", ".join(f"`{name}` bigint" for name in key)
+    seen = Table.create(folder / _SEEN, TableSpec(columns, key, changelog=Changelog.NONE, retention=NO_HISTORY))
 
     def sink(rows: DataFrame, batch: Batch) -> None:
         so_far = seen.snapshot()
         if so_far.head.includes(batch):
             return
-        new = rows.dropDuplicates([position])
+        new = rows.dropDuplicates(key)
         if so_far.commits:
-            count, low, high = rows.select(F.count("*"), F.min(position), F.max(position)).first()
-            in_range = so_far.read(where=F.col(position).between(low, high))
-            earlier = narrow_to_keys(
-                in_range, [position], rows.select(position), row_count=so_far.stored_count(), wanted_count=count
-            )
-            new = new.join(earlier, position, "left_anti")
+            nearby = so_far.stored().where(in_ranges_of(F.col(key[0]), rows.select(key[0])))
+            new = new.join(nearby, key, "left_anti")
         with scratch_space(folder.spark).temporary() as scratch:
             new, _ = scratch.keep(new if decode is None else decode(new))
             accept(new, batch)
             # Last, so that a replay after any earlier failure finds the same rows to be new.
-            seen.write(new, batch)
+            seen.write(new.select(*key), batch)
 
     return sink
+
+
+def read_positions(folder: Folder) -> DataFrame:
+    """For each partition that `once_per` has seen in ``folder``, its ``next_offset``: the highest plus one."""
+    seen = Table.open(folder / _SEEN)
+    offset, *partition = seen.spec.key
+    return seen.snapshot().stored().groupBy(*partition).agg((F.max(offset) + 1).alias("next_offset"))

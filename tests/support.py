@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarnview.operators.skew import MIN_SHARE_SETTING
+from tarnview.session import settings
 from tarnview.sources.feeds import file_stream
 
 ORIGIN = datetime(2025, 3, 3, 9, tzinfo=timezone.utc)
@@ -48,6 +49,16 @@ def physical_plan(rows):
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(rows):
+    """How many rows the files give when ``rows`` are computed."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 class Inbox:
     """A folder into which a test drops one file of rows after another."""
 

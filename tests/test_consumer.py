@@ -8,7 +8,7 @@ from tarnview.lake.upkeep import compact, expire
 from tarnview.plans.drills import crash_once
 from tarnview.streaming.job import follow
 from tarnview.streaming.report import Report
-from tests.support import bag, frame
+from tests.support import bag, frame, parquet_files
 
 VIEW = TableSpec("k string, v bigint", ["k"], {"v": "sum"}, changelog=Changelog.LOOKUP)
 ONLY_THE_NEWEST = Retention(timedelta(0), grace=timedelta(0))
@@ -46,6 +46,31 @@ def test_a_failed_read_is_replayed_and_moves_no_position(warehouse):
     assert expire(view, ONLY_THE_NEWEST).expired == [1]
 
 
+@pytest.mark.parametrize("loss", ["file", "folder"])
+def test_a_lost_unread_commit_fails_the_consumer_and_leaves_its_position(warehouse, tmp_path, loss):
+    view = warehouse.create("t", VIEW)
+    reader = Consumer(view, "reader", start=2)
+    for key in "abc":
+        write(view, (key, 1))
+    lost = parquet_files(view.commits.folder / 2 / "changelog")[-1]
+    lost = lost if loss == "file" else lost.parents[1]
+    lost.rename(tmp_path / "aside")
+    with pytest.raises(FileNotFoundError, match="has not read"):
+        receive(reader)
+    assert reader.position == 2
+    (tmp_path / "aside").rename(lost)
+    assert receive(reader) == bag([("b", 1, "+I", 2), ("c", 1, "+I", 3)])
+
+
+def test_files_before_a_consumers_position_are_not_opened(warehouse):
+    view = warehouse.create("t", VIEW)
+    for key in "ab":
+        write(view, (key, 1))
+    for file in parquet_files(view.commits.folder / 1 / "changelog"):
+        file.write_text("deliberately corrupted")
+    assert receive(Consumer(view, "reader", start=2)) == bag([("b", 1, "+I", 2)])
+
+
 def test_names_compare_exactly_and_stay_inside_the_table(warehouse):
     view = warehouse.create("t", VIEW)
     positions = {name: start for start, name in enumerate(["mirror", "Mirror", "a b/c", "a-b-c", "../..", "*", ""])}

@@ -7,7 +7,10 @@ import pytest
 
 from tarnview.changes import DELETE, INSERT, UPDATE_AFTER, UPDATE_BEFORE
 from tarnview.functions.times import BEGINNING, END, instant
-from tarnview.operators.lookup import EXHAUSTED, MATCHED, ONCE, WAITING, Lookup, Retry
+from tarnview.operators.lookup import EXHAUSTED, MATCHED, ONCE, WAITING, Lookup, Retry, Summing
+from tarnview.operators.narrowing import MOST_KEYS_SETTING
+from tarnview.operators.timeline import Timeline
+from tarnview.session import settings
 from tests.support import at, bag, frame, physical_plan
 
 CHANGES = "id int, country string, _kind string, _seq bigint, _at bigint"
@@ -88,12 +91,40 @@ def test_a_key_that_keeps_slipping_between_tries_is_followed_to_the_end(spark, s
     assert bag(joined) == bag(try_every_attempt(order, changes, lookup.retry) for order in orders)
 
 
-@pytest.mark.parametrize(("moves", "is_broadcast"), [(10, True), (200, False)])
-def test_a_key_with_many_periods_is_never_paired_with_its_facts(spark, scratch, moves, is_broadcast):
-    changes = [change(1, f"country {seq}", UPDATE_AFTER, seq, seq) for seq in range(moves)]
+@pytest.fixture
+def sorted_keys(monkeypatch):
+    """Collects the keys of the facts that are sorted among the periods."""
+    keys, sort = set(), Timeline._locate_by_sorting
+
+    def watched(timeline, facts, on, *rest):
+        keys.update(key for (key,) in bag(facts.select(*on)))
+        return sort(timeline, facts, on, *rest)
+
+    monkeypatch.setattr(Timeline, "_locate_by_sorting", watched)
+    return keys
+
+
+@pytest.mark.parametrize(("moves", "crowded"), [(10, set()), (200, {1})])
+def test_only_a_key_with_many_periods_is_sorted_instead_of_paired(spark, scratch, sorted_keys, moves, crowded):
+    changes = [change(2, "calm", INSERT, 0, 0), *(change(1, f"at {seq}", UPDATE_AFTER, seq, seq) for seq in range(moves))]
+    orders = [(1, at(5)), (2, at(5)), (None, at(5))]
     lookup, timeline = prepare(spark, scratch, changes, ONCE)
-    plan = physical_plan(lookup.join(frame(spark, [(1, at(5))], ORDERS), timeline, scratch))
-    assert ("Join" in plan) == ("BroadcastHashJoin" in plan) == is_broadcast
+    joined = lookup.join(frame(spark, orders, ORDERS), timeline, scratch)
+    assert bag(joined) == bag(try_every_attempt(order, changes, ONCE) for order in orders) and sorted_keys == crowded
+
+
+@pytest.mark.parametrize(("most_keys", "sorts_calm_keys"), [("100", False), ("1", True)])
+def test_facts_of_unchanged_keys_are_summed_and_not_sorted(spark, scratch, as_if_large, sorted_keys, most_keys, sorts_calm_keys):
+    changes, orders = random_case(1)
+    changes += [change(calm, "C", INSERT, calm, -100) for calm in range(10, 20)]
+    orders += [(calm, at(second)) for calm in range(10, 20) for second in range(5)]
+    lookup, timeline = prepare(spark, scratch, changes, Retry(3))
+    facts = frame(spark, [(*order, 1) for order in orders], f"{ORDERS}, n bigint")
+    with settings(spark, {MOST_KEYS_SETTING: most_keys}):
+        outcome = lookup.join_into(scratch / "out", facts, timeline, scratch, summing=Summing(["n"]))
+    expected = bag(try_every_attempt(order, changes, lookup.retry)[2::2] for order in orders)
+    assert {(status, country): n for status, country, n in bag(outcome.rows().groupBy("status", "country").sum("n"))} == expected
+    assert (15 in sorted_keys) == sorts_calm_keys
 
 
 def test_a_large_dimension_is_not_broadcast(spark, scratch, as_if_large):

@@ -14,7 +14,7 @@ from tarnview.jobs.orders import ingest_orders
 from tarnview.jobs.tables import CUSTOMERS, PROC_TIME, SALES_VIEW
 from tarnview.jobs.together import run_live
 from tarnview.lake import ByArrival, TableSpec
-from tarnview.operators.lookup import Retry
+from tarnview.operators.lookup import Lookup, Retry
 from tarnview.plans.drills import crash_once
 from tarnview.sources.binlog import event_schema
 from tarnview.sources.feeds import SCHEMAS
@@ -95,6 +95,60 @@ def test_retries_finish_when_no_new_orders_come(shop):
     assert (shop.view(), shop.left_out(), shop.waiting()) == (bag([("FR", 10, 1)]), bag([(20, "exhausted")]), 0)
 
 
+def test_waiting_orders_are_looked_up_again_only_when_their_customer_changes(shop, monkeypatch):
+    shop.change(*((0, INSERT, key, "DE") for key in range(100, 200)), (1, DELETE, 2, None), (30, INSERT, 9, "JP"))
+    shop.order((25, 2, 10), (25, 3, 20))
+    shop.aggregation().run()
+
+    looked_up, prepare = [], Lookup.timeline
+
+    def watched(lookup, changes, *rest, **options):
+        looked_up.append(set(bag(changes.select("id"))))
+        return prepare(lookup, changes, *rest, **options)
+
+    monkeypatch.setattr(Lookup, "timeline", watched)
+    shop.aggregation().run()
+    assert (looked_up, shop.waiting()) == ([], 2)
+    shop.change((35, INSERT, 3, "FR"), (40, INSERT, 8, "JP"))
+    shop.aggregation().run()
+    assert (looked_up, shop.view(), shop.waiting()) == ([{(3,)}], bag([("FR", 20, 1)]), 1)
+
+
+def test_expiry_spares_the_customer_versions_that_the_aggregation_needs(shop):
+    shop.change((0, INSERT, 1, "DE"), (100, UPDATE_AFTER, 1, "US"))
+    shop.customers.seal()
+    shop.order((50, 1, 10))
+    job = shop.aggregation()
+    assert sales.compact_and_expire(shop.customers).expired == []
+    job.run()
+    assert shop.view() == bag([("DE", 10, 1)])
+
+
+def test_an_order_whose_customer_version_has_expired_is_an_error_not_a_guess(shop):
+    shop.change((0, INSERT, 1, "DE"), (100, UPDATE_AFTER, 1, "US"))
+    shop.customers.seal()
+    shop.order((50, 1, 10))
+    assert sales.compact_and_expire(shop.customers).expired
+    with pytest.raises(Exception, match="VersionExpiredError"):
+        shop.aggregation().run()
+
+
+def test_a_merge_lands_between_two_commits_of_a_running_aggregation(shop):
+    shop.change((0, INSERT, 1, "DE"), (0, INSERT, 2, "JP"))
+    shop.customers.seal()
+    shop.order((20, 1, 10))
+    query = shop.aggregation().start(timedelta(milliseconds=100))
+    try:
+        eventually(lambda: shop.view())
+        shop.order((21, 1, 10))
+        merged = sales.reconcile(shop.warehouse).version
+        shop.order((22, 1, 10))
+        eventually(lambda: shop.view() == bag([("DE", 30, 3), ("JP", 0, 0)]))
+    finally:
+        query.stop()
+    assert 1 < merged < shop.warehouse.table(SALES_VIEW).snapshot().head.version
+
+
 def test_a_replayed_batch_keeps_its_lookup_results_although_the_customers_moved_on(shop):
     shop.change((0, INSERT, 1, "DE"), (10, INSERT, 9, "JP"))
     shop.order((1, 1, 100), (2, 2, 30))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnview.operators.ordered import SLICE, Greatest, Least, Nearest, Slices, Total, following, previous
-from tarnview.operators.skew import MIN_SHARE_SETTING, narrow_to_keys, spread_join
+from tarnview.operators.skew import MIN_SHARE_SETTING, spread_join
 from tarnview.session import settings
 from tests.support import bag, frame, physical_plan
 
@@ -75,17 +75,3 @@ def test_a_spread_join_divides_the_hot_key_among_tasks(spark, skewed):
         joined = spread_join(skewed, spark.range(-1, ROW_COUNT).toDF("key"), ["key"])
         task_sizes = bag(joined.select(F.spark_partition_id())).values()
     assert sum(task_sizes) == ROW_COUNT and max(task_sizes) < ROW_COUNT / 4
-
-
-def test_narrowing_broadcasts_only_a_checked_number_of_keys(spark):
-    rows, wanted = spark.range(100), frame(spark, [(3,), (3,), (None,)], "other int")
-    assert bag(narrow_to_keys(rows, ["id"], wanted, row_count=100, wanted_count=3)) == bag([(3,)])
-    assert "Broadcast" not in physical_plan(narrow_to_keys(rows, ["id"], wanted, row_count=10**12, wanted_count=10**9))
-
-
-def test_a_full_bloom_filter_keeps_every_wanted_key_and_sheds_most_others(spark):
-    rows, wanted = spark.range(160_000), spark.range(16_000)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16000"}):
-        narrowed = narrow_to_keys(rows, ["id"], wanted, row_count=160_000, wanted_count=16_000)
-    is_wanted = bag(narrowed.select(F.col("id") < 16_000))
-    assert is_wanted[True,] == 16_000 and is_wanted[False,] < 144_000 / 5

@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnview.functions.times import instant
-from tarnview.lake import AsRecorded, Batch, ByArrival, Changelog, Retention, TableSpec, VersionClosedError
+from tarnview.lake import AsRecorded, Batch, ByArrival, Changelog, NextVersion, Retention, TableSpec, Warehouse
+from tarnview.lake.journal import Journal
+from tarnview.lake.merging import merge_into
+from tarnview.lake.versioning import VersionClosedError
+from tarnview.operators.merge import Delete, Insert, Merge
 from tests.support import at, bag, frame, parquet_files, physical_plan
 
 APPENDING = TableSpec("k string, v int")
@@ -102,6 +106,55 @@ def test_a_transaction_is_derived_again_after_losing_a_race(warehouse):
     assert bag(table.read()) == bag([("a", 20)])
 
 
+def race_with(monkeypatch, rival, times):
+    """Let ``rival`` commit just before each of the next attempts of any other writer."""
+    append, rivals = Journal.append, [rival] * times
+
+    def overtaken(*arguments):
+        if rivals:
+            monkeypatch.setattr(Journal, "append", append)
+            rivals.pop()()
+            monkeypatch.setattr(Journal, "append", overtaken)
+        return append(*arguments)
+
+    monkeypatch.setattr(Journal, "append", overtaken)
+
+
+def counting_reads(rows):
+    """``rows``, and a counter of how often they are computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        reads.add(1)
+        yield from batches
+
+    return rows.coalesce(1).mapInArrow(count, rows.schema), reads
+
+
+@pytest.mark.parametrize("versioning", [NextVersion(), ByArrival()], ids=["wall clock", "recorded time"])
+def test_a_write_that_loses_races_computes_its_rows_once(spark, warehouse, monkeypatch, versioning):
+    table = warehouse.create("t", replace(SUMMING, changelog=Changelog.LOOKUP))
+    rows, reads = counting_reads(frame(spark, [("a", 10, instant(at(50)))], "k string, v int, _at bigint"))
+    race_with(monkeypatch, lambda: arrive(warehouse.table("t"), "a", 0, versioning), 2)
+    assert table.write(rows, versioning=versioning).number == 3 and reads.value == 1
+    table.seal()
+    assert table.snapshot().changelog().orderBy("_version", "v").collect()[-1]["v"] == 12
+
+
+def test_a_merge_beside_a_busy_writer_reads_its_source_once_and_lands_between_commits(spark, warehouse, monkeypatch):
+    table = warehouse.create("t", SUMMING)
+    source, reads = counting_reads(frame(spark, [("a",), ("new",)], "k string"))
+    race_with(monkeypatch, lambda: write(warehouse.table("t"), ("a", 1), ("orphan", 1)), 3)
+    merged = merge_into(table, source, Merge({"k": "k"}, insert=Insert(["k", "0"]), delete=Delete()))
+    write(table, ("orphan", 1))
+    assert (merged.version, reads.value) == (4, 1) and bag(table.read()) == bag([("a", 3), ("new", 0), ("orphan", 1)])
+
+
+def test_a_store_without_an_atomic_rename_is_refused(spark):
+    with pytest.raises(ValueError, match="atomic folder rename"):
+        Warehouse(spark, "s3a://made-up/lake").create("t", APPENDING)
+
+
 def test_a_periodic_changelog_nets_out_the_commits_between_publications(warehouse):
     table = warehouse.create("t", replace(SUMMING, changelog=Changelog.LOOKUP, publish_every=2))
     write(table, ("a", 1), ("brief", 1))

@@ -7,22 +7,25 @@ import pytest
 
 from tarnview.folders import Folder
 from tarnview.functions.times import instant
-from tarnview.lake import AsRecorded, Batch, Consumer, Retention, TableSpec, VersionExpiredError
+from tarnview.lake import AsRecorded, Batch, Consumer, Retention, Table, TableSpec, VersionExpiredError
 from tarnview.lake.importing import import_history
-from tarnview.lake.upkeep import Verdict, compact, expire
-from tests.support import at, bag, frame
+from tarnview.lake.upkeep import Verdict, compact, expire, judge_versions
+from tests.support import at, bag, frame, parquet_files
+from tests.test_consumer import receive
 
 RETENTION = Retention(timedelta(seconds=60), at_least=1, at_most=5, grace=timedelta(0))
 SUMMING = TableSpec("k string, v bigint", ["k"], {"v": "sum"})
 MUCH_LATER = instant(at(1000))
 
 
-def import_eight_versions(table):
-    spark = table.folder.spark
+def versions_at(table, seconds):
+    return frame(table.folder.spark, list(enumerate(map(at, seconds), 1)), "version bigint, time timestamp")
+
+
+def import_eight_versions(table, seconds=range(10, 90, 10)):
     writes = [("a", 1, "+I", version, 0) for version in range(1, 9)]
-    rows = frame(spark, writes, "k string, v int, _kind string, _version bigint, _seq bigint")
-    versions = frame(spark, [(version, at(10 * version)) for version in range(1, 9)], "version bigint, time timestamp")
-    import_history(table, rows, versions, versions_per_commit=3)
+    rows = frame(table.folder.spark, writes, "k string, v int, _kind string, _version bigint, _seq bigint")
+    import_history(table, rows, versions_at(table, seconds), versions_per_commit=3)
 
 
 @pytest.fixture
@@ -49,13 +52,35 @@ def test_retention(table, seconds, limit, last_expired):
 
 def test_expiry_holds_what_a_consumer_has_not_read(table):
     Consumer(table, "slow", start=4)
-    expiry = expire(table, RETENTION, MUCH_LATER)
-    assert list(expiry.verdicts.values()) == [Verdict.EXPIRED] * 3 + [Verdict.HELD] * 4 + [Verdict.KEPT]
+    verdicts = [Verdict.EXPIRED] * 3 + [Verdict.HELD] * 4 + [Verdict.KEPT]
+    assert bag(judge_versions(table, versions_at(table, range(10, 90, 10)), RETENTION, MUCH_LATER)) == bag(enumerate(verdicts, 1))
+    assert expire(table, RETENTION, MUCH_LATER).expired == [1, 2, 3]
     assert bag(table.snapshot().changelog().select("_version")) == bag(zip(range(4, 9)))
     with pytest.raises(VersionExpiredError):
         Consumer(table, "too late", start=3)
 
 
+def test_a_version_that_expires_before_an_earlier_one_refuses_reads(warehouse):
+    table = warehouse.create("t", SUMMING)
+    import_eight_versions(table, [10, 20, 30, 40, 990, 100, 995, 1000])
+    assert expire(table, RETENTION, MUCH_LATER).expired == [1, 2, 3, 4, 6]
+    assert expire(table, RETENTION, MUCH_LATER).expired == []
+    left = table.snapshot()
+    assert bag(left.read_versions(left.versions)) == bag(("a", n, n) for n in (5, 7, 8))
+    for read in (lambda: left.read(6), lambda: left.read_versions([5, 6]), lambda: left.diff(6, 7)):
+        with pytest.raises(VersionExpiredError):
+            read()
+
+
+def test_expired_rows_leave_a_commit_that_also_holds_later_versions(spark, table):
+    reader = Consumer(table, "slow", start=5)
+    expire(table, RETENTION, MUCH_LATER)
+    on_disk = spark.read.parquet(*map(str, parquet_files(table.commits.folder)))
+    assert bag(on_disk.select("_version")) == bag(zip(range(5, 9)))
+    assert sorted(row[3] for row in receive(reader).elements()) == [5, 6, 7, 8]
+    assert bag(table.read(5)) == bag([("a", 5)])
+
+
 def test_expiry_frees_files_and_a_second_run_does_nothing(table):
     removed = expire(table, RETENTION, MUCH_LATER).removed
     assert len(removed) == 2 and not any(Path(path).exists() for path in removed)
@@ -74,6 +99,7 @@ def test_files_of_an_earlier_run_are_listed_but_not_removed(table, monkeypatch):
     expiry = expire(table, RETENTION, MUCH_LATER)
     assert expiry.removed == [] and len(expiry.unneeded) == 2 and all(Path(path).exists() for path in expiry.unneeded)
     assert not any(folder in file for folder in expiry.unneeded for file in table.read().inputFiles())
+    assert len(table.snapshot().commits) == 1 and expire(table, RETENTION, MUCH_LATER).unneeded == expiry.unneeded
 
 
 def test_upkeep_that_is_stopped_midway_can_be_repeated(table, monkeypatch):
@@ -155,3 +181,13 @@ def test_writers_do_the_upkeep_unless_the_table_is_write_only(spark, warehouse,
     assert table.write(one, Batch("writer 0", 0)) is None
     assert (len(table.snapshot().versions), len(table.snapshot().commits)) == (versions, commits)
     assert bag(table.read()) == bag([("a", 7)])
+
+
+def test_a_writer_takes_one_snapshot_and_folds_a_large_base_only_for_enough_new_rows(spark, warehouse, monkeypatch):
+    table = warehouse.create("t", TableSpec("id bigint", ["id"], retention=RETENTION, compact_every=1))
+    taken, take, compacted = [], Table.snapshot, []
+    monkeypatch.setattr(Table, "snapshot", lambda own: taken.append(own) or take(own))
+    for size in (100, 5, 5, 15):
+        table.write(spark.range(size))
+        compacted.append(take(table).bases[-1].version)
+    assert compacted == [1, 1, 1, 4] and len(taken) == 4
