@@ -114,7 +114,7 @@ def database_of(spark: SparkSession, args: Namespace) -> Database:
 def source_table_of(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.snapshot:
         return spark.read.parquet(args.snapshot)
-    return database_of(spark, args).read(args.source_table or args.table, args.key[0])
+    return database_of(spark, args).read(args.source_table or args.table, *args.key)
 
 
 def stream_of(spark: SparkSession, args: Namespace, path: str, schema: StructType | str) -> DataFrame:

@@ -8,18 +8,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnview.cli import options
 from tarnview.cli.options import BATCH_SIZE, JDBC_SETTINGS, JDBC_URL, WAREHOUSE, command, one_of, option, pace, seconds
-from tarnview.jobs import customers, load, orders, sales, words
+from tarnview.jobs import customers, leaderboard, load, orders, sales, words
 from tarnview.jobs.tables import CUSTOMER_KEY, CUSTOMERS, CUSTOMERS_SPEC, LAST_HOUR, PROC_TIME, SALES_VIEW
-from tarnview.lake import Batch, ByArrival, Consumer, NextVersion, TableSpec
+from tarnview.lake import ALL_HISTORY, Batch, ByArrival, Consumer, NextVersion, TableSpec
 from tarnview.operators.lookup import Retry
 from tarnview.sources.binlog import event_schema
 from tarnview.sources.database import DatabaseTable
 from tarnview.sources.feeds import ARRIVED_AT, SCHEMAS
 from tarnview.sources.generators import Field, generate_stream
-from tarnview.streaming import database, sync
+from tarnview.streaming import database, evolving_sync, sync
 
 _GENERATE = option("--generate", "generate this many random rows per second", type=float, metavar="RATE")
 _SEED = option("--seed", "seed of the generated rows", type=int, default=0)
@@ -62,7 +63,7 @@ def sync_table(spark: SparkSession, args: Namespace) -> None:
         writers=args.writers,
         changelog=args.changelog,
         # Lookups at recorded times may need any of the history.
-        retention=None if args.recorded_time else LAST_HOUR,
+        retention=ALL_HISTORY if args.recorded_time else LAST_HOUR,
     )
     options.execute(job, args)
     if args.complete_until is not None:
@@ -75,7 +76,7 @@ def sync_table(spark: SparkSession, args: Namespace) -> None:
     *WAREHOUSE,
     option("--table", "lake table to fill", default=CUSTOMERS),
     option("--schema", "its columns", default=CUSTOMERS_SPEC.schema),
-    option("--key", "its key column", default=CUSTOMER_KEY[0]),
+    option("--key", "its key columns", nargs="+", default=CUSTOMER_KEY),
     option("--input", "Parquet file or folder of messages", required=True),
     BATCH_SIZE,
     *pace(),
@@ -83,10 +84,32 @@ def sync_table(spark: SparkSession, args: Namespace) -> None:
 def sync_messages(spark: SparkSession, args: Namespace) -> None:
     """Fill a keyed table from a topic of JSON change messages."""
     messages = options.stream_of(spark, args, args.input, SCHEMAS["customer_messages"])
-    spec = TableSpec(args.schema, [args.key], retention=LAST_HOUR)
+    spec = TableSpec(args.schema, args.key, retention=LAST_HOUR)
     options.execute(sync.sync_messages(options.warehouse_of(spark, args), args.table, spec, messages), args)
 
 
+@command(
+    *WAREHOUSE,
+    option("--table", "lake table to fill", default=CUSTOMERS),
+    option("--key", "its key columns with their types", default="id bigint"),
+    option("--input", "Parquet file or folder of messages", required=True),
+    BATCH_SIZE,
+    *pace(),
+)
+def sync_evolving(spark: SparkSession, args: Namespace) -> None:
+    """Fill a keyed table from JSON change messages, with whatever columns they have."""
+    messages = options.stream_of(spark, args, args.input, SCHEMAS["customer_messages"])
+    warehouse, key = options.warehouse_of(spark, args), StructType.fromDDL(args.key)
+    options.execute(evolving_sync.sync_evolving(warehouse, args.table, key, messages), args)
+
+
+@command(*WAREHOUSE, option("--input", "Parquet messages with partition and offset", required=True), BATCH_SIZE, *pace())
+def ingest_topic(spark: SparkSession, args: Namespace) -> None:
+    """Append the orders of a topic with several partitions to the order table."""
+    messages = options.stream_of(spark, args, args.input, orders.TOPIC_SCHEMA)
+    options.execute(orders.ingest_order_messages(options.warehouse_of(spark, args), messages, orders.TOPIC_POSITION), args)
+
+
 @command(
     *WAREHOUSE,
     one_of(option("--input", "Parquet orders"), option("--messages", "Parquet JSON messages"), _GENERATE),
@@ -140,6 +163,12 @@ def report(spark: SparkSession, args: Namespace) -> None:
     show()
 
 
+@command(*WAREHOUSE, option("--places", "countries on the board", type=int, default=10), *pace())
+def rank_countries(spark: SparkSession, args: Namespace) -> None:
+    """Follow the sales view and store the leading countries at each of its publications."""
+    options.execute(leaderboard.rank_countries(options.warehouse_of(spark, args), args.places), args)
+
+
 @command(*WAREHOUSE, _FOLLOWED_TABLE, _CONSUMER, JDBC_URL, *JDBC_SETTINGS, *pace())
 def mirror(spark: SparkSession, args: Namespace) -> None:
     """Serve a view from a database table of the same name."""

@@ -77,8 +77,8 @@ def audit_chain(snapshot: DataFrame, events: DataFrame) -> DataFrame:
 
 def key_lineage(messages: DataFrame, scratch: Folder) -> DataFrame:
     """Each message that renumbers a customer, with the id that the customer ends with."""
-    decoded = decode_envelopes(messages, CUSTOMERS_SPEC.columns, "id")
-    renumbered = decoded.where(F.col(REASON).isNull() & changes_key("id"))
+    decoded = decode_envelopes(messages, CUSTOMERS_SPEC.columns, CUSTOMER_KEY)
+    renumbered = decoded.where(F.col(REASON).isNull() & changes_key(CUSTOMER_KEY))
     changes = renumbered.select(MESSAGE_ID, "before.id", "after.id").toDF("position", "old_key", "new_key").distinct()
     return follow_key_changes(changes, scratch).toDF(MESSAGE_ID, "old_id", "new_id", "final_id", "hops")
 
@@ -87,7 +87,7 @@ def follow_source_schema(warehouse: Warehouse, name: str, messages: DataFrame) -
     """Append every row image of a change topic to an `EvolvingTable`, with all the fields it has."""
 
     def row_images(rows: DataFrame) -> DataFrame:
-        valid = open_envelopes(rows, CUSTOMERS_SPEC.columns["id"]).where(F.col(REASON).isNull() & (F.col("op") != "d"))
+        valid = open_envelopes(rows, CUSTOMERS_SPEC.key_columns).where(F.col(REASON).isNull() & (F.col("op") != "d"))
         return describe(valid.select(MESSAGE_ID, F.col(MESSAGE_ID).alias(POSITION), "after"), "after")
 
     folder = warehouse.job_folder(f"evolve-{name}")

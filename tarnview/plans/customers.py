@@ -12,11 +12,22 @@ from tarnview.jobs.imputation import impute_countries
 from tarnview.jobs.tables import CUSTOMER_FIELDS, CUSTOMER_KEY, CUSTOMERS, CUSTOMERS_SPEC
 from tarnview.lake import Changelog, Consumer, Table, TableSpec
 from tarnview.lake.versioning import COMMIT_INTERVAL
+from tarnview.operators.folding import latest_per_key
 from tarnview.operators.history import validity_periods
+from tarnview.operators.validation import REASON
 from tarnview.plans import inputs
 from tarnview.sources.database import DatabaseTable
+from tarnview.sources.messages import MESSAGE_ID, decode_envelopes, envelope_changes
 from tarnview.streaming.database import upsert_into_database
-from tarnview.streaming.sync import apply_events, load_source, sync_messages, upsert_rows
+from tarnview.streaming.evolving_sync import sync_evolving, with_current_schema
+from tarnview.streaming.sync import apply_events, copy_and_sync_messages, load_source, sync_messages, upsert_rows
+
+_EVOLVED_COLUMNS = {
+    **dict.fromkeys(["id", SEQ], "bigint"),
+    **dict.fromkeys([*CUSTOMER_FIELDS, "segment"], "string"),
+    "credit_limit": "bigint",
+    "verified": "boolean",
+}
 
 
 def customer_db_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +87,33 @@ def cdc_message_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.with_sequence(warehouse.table(CUSTOMERS), "message_id")
 
 
+def cdc_evolving_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers of a change topic whose columns nobody declared. A field of an unexpected type shows as null."""
+    feeds, warehouse = inputs.open_lake(spark, data_dir)
+    for messages in feeds.replay("customer_messages"):
+        sync_evolving(warehouse, CUSTOMERS, CUSTOMERS_SPEC.key_columns, messages).run()
+    table = warehouse.table(CUSTOMERS)
+    rows = with_current_schema(table, table.snapshot().last_changes().where(F.col(KIND) != DELETE))
+    # By position, because fields may differ only in case.
+    places = {(name, "bigint" if kind == "int" else kind): str(place) for place, (name, kind) in enumerate(rows.dtypes)}
+    shown = (F.col(places[field]) if field in places else F.lit(None) for field in _EVOLVED_COLUMNS.items())
+    typed = (value.cast(kind).alias(name) for value, (name, kind) in zip(shown, _EVOLVED_COLUMNS.items()))
+    return rows.toDF(*map(str, range(len(rows.columns)))).select(*typed).withColumnRenamed(SEQ, MESSAGE_ID)
+
+
+def composite_key_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers keyed by country and id: a database table of the topic's initial reads, then its changes."""
+    feeds, warehouse = inputs.open_lake(spark, data_dir)
+    spec = TableSpec("country string, id bigint, name string, postal_code string", ["country", "id"])
+    source = DatabaseTable(inputs.open_database(warehouse), inputs.unique_name(CUSTOMERS), spec.columns, spec.key)
+    reads = decode_envelopes(feeds.table("customer_messages"), spec.columns, spec.key)
+    initial = envelope_changes(reads.where(F.col(REASON).isNull() & (F.col("op") == "r")), spec.key)
+    source.create().upsert(latest_per_key(initial, spec.key, SEQ))
+    for messages in feeds.replay("customer_messages"):
+        copy_and_sync_messages(warehouse, CUSTOMERS, spec.key, source.read(), messages).run()
+    return inputs.with_sequence(warehouse.table(CUSTOMERS), MESSAGE_ID)
+
+
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after upserting a stream of whole rows, each with its winning write."""
     feeds, warehouse = inputs.open_lake(spark, data_dir)

@@ -1,5 +1,6 @@
 """The results of the customer plans, in DuckDB SQL."""
 
+from tarnview.plans.feed_health_sql import CDC_SCHEMA_EVOLUTION
 from tarnview.plans.shared_sql import CUSTOMER_CHANGES, CUSTOMER_MESSAGES, CUSTOMERS
 
 CUSTOMER_DB_UPSERT = """
@@ -81,6 +82,45 @@ WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY message_id DESC) = 1 AND doc IS NOT NULL
 """
 
+CDC_EVOLVING_SYNC = f"""
+WITH {CUSTOMER_MESSAGES},
+live AS (SELECT id, message_id FROM ({CDC_MESSAGE_SYNC})),
+types AS (SELECT column_name, arg_max(new_type, message_id) AS type FROM ({CDC_SCHEMA_EVOLUTION}) GROUP BY ALL),
+fields AS (SELECT id, message_id, column_name, type, doc -> 'after' ->> column_name AS text
+           FROM live JOIN envelopes USING (message_id), types)
+SELECT id, message_id,
+       max(text) FILTER (column_name = 'name' AND type = 'string') AS name,
+       max(text) FILTER (column_name = 'country' AND type = 'string') AS country,
+       max(text) FILTER (column_name = 'postal_code' AND type = 'string') AS postal_code,
+       max(text) FILTER (column_name = 'segment' AND type = 'string') AS segment,
+       (max(text) FILTER (column_name = 'credit_limit' AND type LIKE '%int'))::BIGINT AS credit_limit,
+       (max(text) FILTER (column_name = 'verified' AND type = 'boolean'))::BOOLEAN AS verified
+FROM fields
+GROUP BY id, message_id
+"""
+
+COMPOSITE_KEY_SYNC = f"""
+WITH {CUSTOMER_MESSAGES},
+keyed AS (
+    SELECT *, if(json_type(doc, '$.before.country') = 'VARCHAR', doc ->> '$.before.country', NULL) AS old_country,
+           if(json_type(doc, '$.after.country') = 'VARCHAR', doc ->> '$.after.country', NULL) AS new_country
+    FROM envelopes
+),
+effects AS (
+    SELECT new_country AS country, new_id AS id, op, message_id, doc FROM keyed WHERE op IN ('r', 'c', 'u')
+    UNION ALL
+    SELECT old_country, old_id, op, message_id, NULL FROM keyed
+    WHERE op = 'd' OR (op = 'u' AND new_id IS NOT NULL AND new_country IS NOT NULL
+                       AND (old_id <> new_id OR old_country <> new_country))
+)
+SELECT country, id, if(json_type(doc, '$.after.name') = 'VARCHAR', doc ->> '$.after.name', NULL) AS name,
+       if(json_type(doc, '$.after.postal_code') = 'VARCHAR', doc ->> '$.after.postal_code', NULL) AS postal_code,
+       if(op = 'r', NULL, effects.message_id) AS message_id
+FROM effects
+WHERE id IS NOT NULL AND country IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY country, id ORDER BY op = 'r', effects.message_id DESC) = 1 AND doc IS NOT NULL
+"""
+
 KEYED_UPSERT = """
 SELECT id, name, country, postal_code, write_seq
 FROM (FROM customer_snapshot UNION ALL BY NAME FROM customer_writes)

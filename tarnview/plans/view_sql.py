@@ -29,6 +29,20 @@ WITH {_LAST_CHANGES}
 SELECT country, row_kind, total, orders_count, {REPORT_COLUMNS} FROM last_changes
 """
 
+COUNTRY_LEADERBOARD = f"""
+WITH {VIEW_CHANGELOG},
+boards AS (
+    SELECT n, (row_number() OVER (PARTITION BY n ORDER BY total DESC, country))::INTEGER AS place,
+           country, total, orders_count
+    FROM (SELECT n FROM publications UNION SELECT n - 2 FROM publications)
+    JOIN view_steps ON commit_id <= n AND n < replaced_in AND total IS NOT NULL
+    QUALIFY place <= 10
+)
+SELECT own.n AS commit_id, own.* EXCLUDE (n), earlier.place AS previous_place
+FROM boards own LEFT JOIN boards earlier ON earlier.n = own.n - 2 AND earlier.country = own.country
+WHERE own.n IN (SELECT commit_id FROM view_changelog)
+"""
+
 VIEW_DB_MIRROR = f"WITH {_LAST_CHANGES} SELECT country, total, orders_count FROM last_changes WHERE row_kind <> '-D'"
 
 VIEW_TIME_TRAVEL = f"""

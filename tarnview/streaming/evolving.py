@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tarnview.functions import json_values
@@ -11,6 +11,9 @@ from tarnview.lake import NO_HISTORY, Batch, TableSpec, Warehouse
 POSITION = "position"
 FIELDS = "fields"
 
+#: Field names come from the data, and each becomes a column. More than this many are an error.
+MOST_COLUMNS = 2_000
+
 # Numbers widen along this list. A column that has held both ends of it, or a boolean and
 # anything else, is text.
 _TYPES = ["boolean", "int", "bigint", "double", "string"]
@@ -64,7 +67,7 @@ class EvolvingTable:
         """The current type of each column, in the order in which the columns were added."""
         columns = self.schema_changes().groupBy("column_name")
         current = columns.agg(F.max_by("new_type", POSITION), F.min(POSITION).alias("added"))
-        return {name: sql_type for name, sql_type, _ in current.orderBy("added", "column_name").collect()}
+        return {name: sql_type for name, sql_type, _ in listed_columns(current.orderBy("added", "column_name"))}
 
     def read(self) -> DataFrame:
         """All rows under the current schema, with null in the columns that they lack."""
@@ -76,6 +79,14 @@ class EvolvingTable:
         )
 
 
+def listed_columns(columns: DataFrame) -> list[Row]:
+    """Fetch rows that each describe a column, refusing more than `MOST_COLUMNS`."""
+    listed = columns.take(MOST_COLUMNS + 1)
+    if len(listed) > MOST_COLUMNS:
+        raise ValueError(f"the source has more than {MOST_COLUMNS} fields; store it as a map instead")
+    return listed
+
+
 def describe(rows: DataFrame, fields: str) -> DataFrame:
     """Replace the map of JSON values ``fields`` by the text and the type of those that are not null."""
     given = rows.withColumn(fields, F.map_filter(fields, lambda _, value: json_values.is_given(value)))

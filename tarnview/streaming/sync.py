@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.changes import AT, SEQ
-from tarnview.lake import Batch, ByArrival, Changelog, Table, TableSpec, Versioning, Warehouse
+from tarnview.lake import Batch, ByArrival, Changelog, NextVersion, Table, TableSpec, Versioning, Warehouse
 from tarnview.operators.folding import latest_per_key
 from tarnview.operators.validation import REASON, violation
 from tarnview.sources.binlog import LOG_POS, event_changes, snapshot_changes
-from tarnview.sources.messages import MESSAGE_ID, decode_envelopes, envelope_changes
+from tarnview.sources.messages import MESSAGE_ID, OPS, decode_envelopes, envelope_changes
 from tarnview.streaming.job import Source, StreamJob
 from tarnview.streaming.sinks import create_quarantine, into, once_per, quarantining
 
@@ -51,11 +52,17 @@ def load_source(
     versioning: Versioning = ByArrival(),
     **settings: Any,
 ) -> Table:
-    """Create a keyed table with the schema of ``snapshot``, or check the existing one against it.
+    """Create a keyed table with the schema of ``snapshot``, or bring the existing one up to it.
 
-    The snapshot becomes the table's first commit, and is not read again by later calls.
+    The snapshot becomes the table's first commit, and is not read again by later calls. Those add
+    and widen the columns that the source has added and widened; any other change is an error.
     """
-    table = warehouse.create(name, TableSpec(snapshot.schema, key, **settings))
+    spec = TableSpec(snapshot.schema, key, **settings)
+    if warehouse.has_table(name):
+        existing = warehouse.table(name)
+        if set(existing.spec.extended_by(spec.columns).columns) == set(spec.columns):
+            spec = replace(spec, schema=existing.extend(spec.columns).spec.columns)
+    table = warehouse.create(name, spec)
     table.write(snapshot_changes(snapshot), SNAPSHOT_LOAD, versioning)
     return table
 
@@ -84,16 +91,28 @@ def apply_events(
     return StreamJob(events, once_per(LOG_POS, folder, store) if passes_input_on else store, folder)
 
 
-def sync_messages(warehouse: Warehouse, name: str, spec: TableSpec, messages: DataFrame) -> StreamJob:
-    """The job that fills a table from raw JSON change messages and quarantines the invalid ones."""
-    (key,) = spec.key
+def sync_messages(
+    warehouse: Warehouse, name: str, spec: TableSpec, messages: DataFrame, ops: Sequence[str] = OPS
+) -> StreamJob:
+    """The job that applies raw JSON change messages of the given ``ops``, and quarantines the invalid ones."""
+
+    def changes(decoded: DataFrame) -> DataFrame:
+        return envelope_changes(decoded.where(F.col("op").isin(*ops)), spec.key)
+
     table, folder = warehouse.create(name, spec), warehouse.job_folder(f"sync-{name}")
-    quarantine = create_quarantine(warehouse, name, messages.schema)
-    store = quarantining(quarantine, into(table, partial(envelope_changes, key=key)))
-    decode = partial(decode_envelopes, schema=spec.columns, key=key)
+    store = quarantining(create_quarantine(warehouse, name, messages.schema), into(table, changes))
+    decode = partial(decode_envelopes, schema=spec.columns, key=spec.key)
     return StreamJob(messages, once_per(MESSAGE_ID, folder, store, decode), folder)
 
 
+def copy_and_sync_messages(
+    warehouse: Warehouse, name: str, key: Sequence[str], snapshot: DataFrame, messages: DataFrame
+) -> StreamJob:
+    """Copy a source table once, and return the job that applies its topic, whose initial reads the copy replaces."""
+    table = load_source(warehouse, name, key, snapshot, NextVersion())
+    return sync_messages(warehouse, name, table.spec, messages, [op for op in OPS if op != "r"])
+
+
 def upsert_rows(
     warehouse: Warehouse, name: str, rows: DataFrame, sequence: str, *, writers: int | None = None
 ) -> StreamJob:

@@ -135,7 +135,9 @@ class _OddFeeds:
         return self.pick(ODD_NUMBERS) if self.rng.random() < 0.1 else value
 
     def messages(self, content):
-        payloads = [json.dumps(content(), ensure_ascii=self.pick([True, False])) for _ in range(150)] + BROKEN_PAYLOADS
+        payloads = [json.dumps(content(), ensure_ascii=self.pick([True, False])) for _ in range(150)]
+        payloads[::5] = ['{"meta":{"twice":1,"twice":2},' + payload[1:] for payload in payloads[::5]]
+        payloads += BROKEN_PAYLOADS
         self.rng.shuffle(payloads)
         return self.redelivered([(2 * number, payload, self.moment()) for number, payload in enumerate(payloads)])
 

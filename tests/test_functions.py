@@ -42,11 +42,22 @@ def test_cells_are_padded_or_cut_by_code_points(spark):
 
 def test_only_exactly_one_json_object_parses(spark):
     # The corrupted texts are made up for the test.
-    valid = ["{}", ' {"a": [1, {"b": null}]}\n']
+    valid = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a":1,"a":2}']
     invalid = [None, "", "null", "5", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]", "{},1]"]
-    invalid += ["{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":1,"a":2}']
+    invalid += ["{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}']
     texts = frame(spark, zip(valid + invalid), "text string")
-    assert bag(texts.where(json_values.parse_object(F.col("text")).isNotNull())) == bag(zip(valid))
+    assert bag(texts.where(json_values.parse_object(spark, F.col("text")).isNotNull())) == bag(zip(valid))
+
+
+def test_unusual_but_valid_fields_do_not_spoil_an_object(spark):
+    def nested(depth):
+        return '"deep":' + "[" * depth + "]" * depth
+
+    extras = ['"m":{"b":1,"b":2}', '"a":0', f'"n":-{"9" * 1200}.{"9" * 1200}', f'"{r"\u00e9k" * 60_000}":1', nested(998)]
+    texts = [f'{{{extra},"a":5,"s":"{"1" * 400}"}}' for extra in [*extras, nested(999)]]
+    fields = json_values.parse_object(spark, F.col("text"))
+    found = frame(spark, zip(texts), "text string").select(json_values.integer(fields["a"]), json_values.string(fields["s"]))
+    assert list(map(tuple, found.collect())) == [(5, "1" * 400)] * len(extras) + [(None, None)]
 
 
 def test_json_values_are_typed_without_coercion(spark):

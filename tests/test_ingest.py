@@ -1,7 +1,9 @@
 """Jobs that take feeds in, across batches and crashes. All messages are made up for the tests."""
 
 import json
+import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -9,16 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnview.jobs.feed_health import follow_source_schema
-from tarnview.jobs.orders import ingest_order_messages
+from tarnview.jobs.orders import MESSAGE_INGEST, TOPIC_POSITION, TOPIC_SCHEMA, ingest_order_messages
 from tarnview.jobs.words import WORD_COUNT, WORD_TALLY, count_words, tally_words, upsert_tallied_counts
 from tarnview.lake import Batch, Changelog, NextVersion, TableSpec
 from tarnview.operators.validation import fit_by_position
 from tarnview.plans.drills import crash_once
 from tarnview.sources.binlog import event_schema
-from tarnview.sources.feeds import SCHEMAS
+from tarnview.sources.feeds import SCHEMAS, file_stream
 from tarnview.streaming.evolving import EvolvingTable
+from tarnview.streaming.evolving_sync import sync_evolving, with_current_schema
 from tarnview.streaming.frequent import FrequentKeys
-from tarnview.streaming.sinks import into, once_per
+from tarnview.streaming.sinks import into, once_per, read_positions
 from tarnview.streaming.sync import sync_messages, sync_table
 from tests.support import Inbox, at, bag, frame
 
@@ -75,6 +78,50 @@ def test_a_sync_refuses_a_target_with_another_schema(spark, warehouse, log):
         sync_table(warehouse, "t", ["id"], frame(spark, [], SOURCE_TABLE), log.stream)
 
 
+def test_a_restarted_sync_adds_and_widens_the_columns_of_its_source(spark, warehouse, log):
+    log.drop(event(1, "u", "a", "b"))
+    sync_table(warehouse, "t", ["id"], frame(spark, [(1, "a")], SOURCE_TABLE), log.stream, NextVersion()).run()
+    altered = frame(spark, [], "id bigint, vip boolean, city string")
+    log.schema = event_schema(altered.schema, ["id"]).toDDL()
+    log.drop((2**40, 2, "c", None, {"vip": True, "city": "c"}, at(2)))
+    sync_table(warehouse, "t", ["id"], altered, file_stream(spark, str(log.folder), log.schema), NextVersion()).run()
+    assert bag(warehouse.table("t").read()) == bag([(1, "b", None), (2**40, "c", True)])
+
+
+def test_an_input_file_is_read_however_old_it_is(warehouse, words):
+    count_words(warehouse, words.drop(("a", at(0)))).run()
+    words.drop(("b", at(0)))
+    os.utime(words.folder / "1.parquet", (0, time.time() - 8 * 86_400))
+    count_words(warehouse, words.stream).run()
+    assert bag(warehouse.table(WORD_COUNT).read()) == bag([("a", 1), ("b", 1)])
+
+
+def test_offsets_count_within_their_partition(spark, warehouse, tmp_path):
+    topic = Inbox(spark, tmp_path / "topic", TOPIC_SCHEMA)
+    for positions in ([(0, 0), (0, 1), (1, 0)], [(0, 1), (1, 1), (2, 0), (2, 0)]):
+        topic.drop(*((*position, '{"total":5}', at(0)) for position in positions))
+        ingest_order_messages(warehouse, topic.stream, TOPIC_POSITION).run()
+    assert bag(warehouse.table("orders").read().select(*TOPIC_POSITION)) == bag([(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)])
+    assert bag(read_positions(warehouse.job_folder(MESSAGE_INGEST))) == bag([(0, 2), (1, 2), (2, 1)])
+
+
+def test_a_keyed_table_follows_added_and_widened_fields_across_a_crash(warehouse, topic):
+    def job(*messages):
+        return sync_evolving(warehouse, "t", StructType.fromDDL("id bigint"), topic.drop(*messages))
+
+    first = '{"op":"c","after":{"id":1,"limit":5,"rate":1,"code":1.50,"Code":true}}'
+    crash_once(job(message(1, first), message(2, {"op": "c", "after": {"id": 2}})))
+    moved = {"op": "u", "before": {"id": 2}, "after": {"id": 3, "limit": 2**40, "rate": 0.5, "code": "x", "new": [1]}}
+    later = [message(3, moved), message(5, {"op": "d", "before": {"id": 4}}), message(4, {"op": "c", "after": {"id": 4}})]
+    job(*later, message(6, {"op": "c", "after": {"unseen": 1}})).run()
+
+    table = warehouse.table("t")
+    rows = with_current_schema(table, table.read())
+    assert rows.schema.simpleString() == "struct<id:bigint,Code:boolean,code:string,limit:bigint,rate:double,new:string>"
+    assert sorted(map(tuple, rows.collect())) == [(1, True, "1.50", 5, 1.0, None), (3, None, "x", 2**40, 0.5, "[1]")]
+    assert bag(warehouse.table("t_quarantine").read().select("message_id")) == bag([(6,)])
+
+
 def test_a_batch_that_failed_after_its_write_is_neither_lost_nor_doubled(spark, warehouse, scratch):
     table, rows = warehouse.create("t", TableSpec("n bigint")), frame(spark, [(1,), (1,), (2,)], "n bigint")
 
@@ -136,13 +183,13 @@ def test_running_counts_replace_each_other_across_a_crash(warehouse, words):
 
 
 def test_a_word_read_out_of_order_counts_in_its_own_commit(warehouse, words):
-    for second in (300, 0):
+    for second in (3000, 0):
         tally_words(warehouse, words.drop(("a", at(second)))).run()
     warehouse.table(WORD_TALLY).seal()
     upsert_tallied_counts(warehouse).run()
     upserts = warehouse.table(WORD_COUNT).snapshot().changelog()
     arrival = F.timestamp_seconds(F.col("_version") * 10)
-    assert bag(upserts.select(arrival, "_kind", "cnt")) == bag([(at(0), "+I", 1), (at(300), "+U", 2)])
+    assert bag(upserts.select(arrival, "_kind", "cnt")) == bag([(at(0), "+I", 1), (at(3000), "+U", 2)])
 
 
 def test_frequent_keys_stay_within_their_bound_with_few_counters(spark, scratch):

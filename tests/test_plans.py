@@ -228,3 +228,13 @@ def test_generate_words(run):
     seen = Counter(columns["word"])
     assert set(seen) <= set("0123456789abcdef")
     assert all(abs(seen[digit] - count / 16) <= 5 * sqrt(count * 15 / 256) for digit in "0123456789abcdef")
+
+
+def test_generated_load(run):
+    count, rows = run.count("order_feed"), run.table("generated_load").to_pylist()
+    assert sum(row["orders_count"] for row in rows) == count
+    for row in rows:
+        compatriots = [other for other in rows if other["country"] == row["country"]]
+        assert row["view_orders"] == sum(other["orders_count"] for other in compatriots)
+        assert row["view_total"] == sum(other["total"] for other in compatriots)
+        assert row["words_counted"] == count and abs(row["orders_count"] - count / 10) <= 5 * sqrt(count * 0.09)
