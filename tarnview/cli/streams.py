@@ -103,11 +103,12 @@ def sync_evolving(spark: SparkSession, args: Namespace) -> None:
     options.execute(evolving_sync.sync_evolving(warehouse, args.table, key, messages), args)
 
 
-@command(*WAREHOUSE, option("--input", "Parquet messages with partition and offset", required=True), BATCH_SIZE, *pace())
+@command(*WAREHOUSE, option("--input", "Parquet messages of all partitions", required=True), BATCH_SIZE, *pace())
 def ingest_topic(spark: SparkSession, args: Namespace) -> None:
     """Append the orders of a topic with several partitions to the order table."""
     messages = options.stream_of(spark, args, args.input, orders.TOPIC_SCHEMA)
-    options.execute(orders.ingest_order_messages(options.warehouse_of(spark, args), messages, orders.TOPIC_POSITION), args)
+    warehouse = options.warehouse_of(spark, args)
+    options.execute(orders.ingest_order_messages(warehouse, messages, orders.TOPIC_POSITION), args)
 
 
 @command(

@@ -12,7 +12,9 @@ from tarnview.lake import NO_HISTORY, AsRecorded, Batch, Consumer, Hold, Snapsho
 from tarnview.streaming.job import StreamJob, follow
 
 BOARDS = "country_leaderboard"
-BOARDS_SPEC = TableSpec(f"commit_id bigint, place int, {SALES_VIEW_SPEC.schema}, previous_place int", retention=NO_HISTORY)
+BOARDS_SPEC = TableSpec(
+    f"commit_id bigint, place int, {SALES_VIEW_SPEC.schema}, previous_place int", retention=NO_HISTORY
+)
 
 # All countries are kept, since any of them moves up when a leader falls or is removed.
 _STANDINGS = "country_standings"

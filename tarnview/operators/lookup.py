@@ -169,7 +169,8 @@ class Lookup:
         def store(rows: DataFrame) -> DataFrame:
             by_status = {name: F.count_if(status == name) for name in (MATCHED, EXHAUSTED, WAITING, _UNSURE)}
             soonest = F.coalesce(F.min(F.when(status == WAITING, next_step)), F.lit(END))
-            stored, measured = folder.keep(self._condensed(rows, summing) if summing else rows, due=soonest, **by_status)
+            rows = self._condensed(rows, summing) if summing else rows
+            stored, measured = folder.keep(rows, due=soonest, **by_status)
             due.append(measured.pop("due"))
             counts.update(measured)
             return stored
@@ -207,19 +208,20 @@ class Lookup:
         first_try, period = F.coalesce(F.unix_micros(self.at), F.lit(END)), F.col(PERIOD)
         group = [*self.on, *(coarser.alias(name) for name, coarser in summing.by.items() if name not in self.on)]
         span = F.min(first_try).alias("_earliest"), F.max(first_try).alias("_latest"), F.count("*").alias("_facts")
-        located = timeline.locate_uncrowded(facts.groupBy(*group).agg(*summing.sums(), *span), self.on, F.col("_earliest"))
+        earliest, latest, is_open = map(F.col, ("_earliest", "_latest", "_open"))
+        located = timeline.locate_uncrowded(facts.groupBy(*group).agg(*summing.sums(), *span), self.on, earliest)
         located = located.withColumns({name: period["value"][name] for name in self.columns})
-        within = (period["start"] <= F.col("_earliest")) & (F.col("_latest") < F.least(period["end"], F.lit(known_until)))
+        within = (period["start"] <= earliest) & (latest < F.least(period["end"], F.lit(known_until)))
         judged = located.withColumn("_open", lacks_key(self.columns) | ~within).drop(PERIOD, AHEAD, SIGHT)
-        sums, measured = scratch.keep(
-            judged, groups=F.count_if("_open"), facts=F.coalesce(F.sum(F.when(F.col("_open"), F.col("_facts"))), F.lit(0))
-        )
+        open_facts = F.coalesce(F.sum(F.when(is_open, F.col("_facts"))), F.lit(0))
+        sums, measured = scratch.keep(judged, groups=F.count_if(is_open), facts=open_facts)
         if not can_broadcast_keys(facts.sparkSession, measured["groups"]):
             return self._by_arithmetic(facts, timeline, known_until, fact_count)
 
         open_keys = sums.where("_open").select(*self.on)
         timeline = replace(timeline, periods=split_by_keys(timeline.periods, timeline.key, open_keys)[0])
-        singly = self._by_arithmetic(split_by_keys(facts, self.on, open_keys)[0], timeline, known_until, measured["facts"])
+        unsettled = split_by_keys(facts, self.on, open_keys)[0]
+        singly = self._by_arithmetic(unsettled, timeline, known_until, measured["facts"])
         settled = split_by_keys(sums, self.on, open_keys)[1].withColumn(STATUS, F.lit(MATCHED))
         return singly.unionByName(settled, allowMissingColumns=True).select(*singly.columns)
 

@@ -60,7 +60,8 @@ def with_current_schema(table: Table, rows: DataFrame) -> DataFrame:
     for name in table.spec.values:
         by_field[_field_of(name)].append(table.spec.columns[name])
     others = (name for name in rows.columns if name not in table.spec.columns.names)
-    return rows.select(*table.spec.key, *(_merged(columns).alias(field) for field, columns in by_field.items()), *others)
+    fields = (_merged(columns).alias(field) for field, columns in by_field.items())
+    return rows.select(*table.spec.key, *fields, *others)
 
 
 def _decode(messages: DataFrame, key: StructType) -> DataFrame:

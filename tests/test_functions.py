@@ -53,10 +53,12 @@ def test_unusual_but_valid_fields_do_not_spoil_an_object(spark):
     def nested(depth):
         return '"deep":' + "[" * depth + "]" * depth
 
-    extras = ['"m":{"b":1,"b":2}', '"a":0', f'"n":-{"9" * 1200}.{"9" * 1200}', f'"{r"\u00e9k" * 60_000}":1', nested(998)]
+    digits, long_name = "9" * 1200, r"\u00e9k" * 60_000
+    extras = ['"m":{"b":1,"b":2}', '"a":0', f'"n":-{digits}.{digits}', f'"{long_name}":1', nested(998)]
     texts = [f'{{{extra},"a":5,"s":"{"1" * 400}"}}' for extra in [*extras, nested(999)]]
     fields = json_values.parse_object(spark, F.col("text"))
-    found = frame(spark, zip(texts), "text string").select(json_values.integer(fields["a"]), json_values.string(fields["s"]))
+    values = json_values.integer(fields["a"]), json_values.string(fields["s"])
+    found = frame(spark, zip(texts), "text string").select(*values)
     assert list(map(tuple, found.collect())) == [(5, "1" * 400)] * len(extras) + [(None, None)]
 
 

@@ -101,7 +101,8 @@ def test_offsets_count_within_their_partition(spark, warehouse, tmp_path):
     for positions in ([(0, 0), (0, 1), (1, 0)], [(0, 1), (1, 1), (2, 0), (2, 0)]):
         topic.drop(*((*position, '{"total":5}', at(0)) for position in positions))
         ingest_order_messages(warehouse, topic.stream, TOPIC_POSITION).run()
-    assert bag(warehouse.table("orders").read().select(*TOPIC_POSITION)) == bag([(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)])
+    stored = warehouse.table("orders").read().select(*TOPIC_POSITION)
+    assert bag(stored) == bag([(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)])
     assert bag(read_positions(warehouse.job_folder(MESSAGE_INGEST))) == bag([(0, 2), (1, 2), (2, 1)])
 
 
@@ -112,12 +113,14 @@ def test_a_keyed_table_follows_added_and_widened_fields_across_a_crash(warehouse
     first = '{"op":"c","after":{"id":1,"limit":5,"rate":1,"code":1.50,"Code":true}}'
     crash_once(job(message(1, first), message(2, {"op": "c", "after": {"id": 2}})))
     moved = {"op": "u", "before": {"id": 2}, "after": {"id": 3, "limit": 2**40, "rate": 0.5, "code": "x", "new": [1]}}
-    later = [message(3, moved), message(5, {"op": "d", "before": {"id": 4}}), message(4, {"op": "c", "after": {"id": 4}})]
-    job(*later, message(6, {"op": "c", "after": {"unseen": 1}})).run()
+    overtaken = [message(5, {"op": "d", "before": {"id": 4}}), message(4, {"op": "c", "after": {"id": 4}})]
+    job(message(3, moved), *overtaken, message(6, {"op": "c", "after": {"unseen": 1}})).run()
 
     table = warehouse.table("t")
     rows = with_current_schema(table, table.read())
-    assert rows.schema.simpleString() == "struct<id:bigint,Code:boolean,code:string,limit:bigint,rate:double,new:string>"
+    assert rows.schema == StructType.fromDDL(
+        "id bigint, Code boolean, code string, limit bigint, rate double, new string"
+    )
     assert sorted(map(tuple, rows.collect())) == [(1, True, "1.50", 5, 1.0, None), (3, None, "x", 2**40, 0.5, "[1]")]
     assert bag(warehouse.table("t_quarantine").read().select("message_id")) == bag([(6,)])
 

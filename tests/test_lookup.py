@@ -106,7 +106,8 @@ def sorted_keys(monkeypatch):
 
 @pytest.mark.parametrize(("moves", "crowded"), [(10, set()), (200, {1})])
 def test_only_a_key_with_many_periods_is_sorted_instead_of_paired(spark, scratch, sorted_keys, moves, crowded):
-    changes = [change(2, "calm", INSERT, 0, 0), *(change(1, f"at {seq}", UPDATE_AFTER, seq, seq) for seq in range(moves))]
+    changes = [change(1, f"at {seq}", UPDATE_AFTER, seq, seq) for seq in range(moves)]
+    changes.append(change(2, "calm", INSERT, 0, 0))
     orders = [(1, at(5)), (2, at(5)), (None, at(5))]
     lookup, timeline = prepare(spark, scratch, changes, ONCE)
     joined = lookup.join(frame(spark, orders, ORDERS), timeline, scratch)
@@ -114,7 +115,9 @@ def test_only_a_key_with_many_periods_is_sorted_instead_of_paired(spark, scratch
 
 
 @pytest.mark.parametrize(("most_keys", "sorts_calm_keys"), [("100", False), ("1", True)])
-def test_facts_of_unchanged_keys_are_summed_and_not_sorted(spark, scratch, as_if_large, sorted_keys, most_keys, sorts_calm_keys):
+def test_facts_of_unchanged_keys_are_summed_and_not_sorted(
+    spark, scratch, as_if_large, sorted_keys, most_keys, sorts_calm_keys
+):
     changes, orders = random_case(1)
     changes += [change(calm, "C", INSERT, calm, -100) for calm in range(10, 20)]
     orders += [(calm, at(second)) for calm in range(10, 20) for second in range(5)]
@@ -123,7 +126,8 @@ def test_facts_of_unchanged_keys_are_summed_and_not_sorted(spark, scratch, as_if
     with settings(spark, {MOST_KEYS_SETTING: most_keys}):
         outcome = lookup.join_into(scratch / "out", facts, timeline, scratch, summing=Summing(["n"]))
     expected = bag(try_every_attempt(order, changes, lookup.retry)[2::2] for order in orders)
-    assert {(status, country): n for status, country, n in bag(outcome.rows().groupBy("status", "country").sum("n"))} == expected
+    sums = outcome.rows().groupBy("status", "country").sum("n")
+    assert {(status, country): n for status, country, n in bag(sums)} == expected
     assert (15 in sorted_keys) == sorts_calm_keys
 
 

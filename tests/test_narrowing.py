@@ -18,7 +18,8 @@ def test_narrowing_broadcasts_only_a_checked_number_of_keys(spark):
 
 def test_a_split_puts_every_row_on_one_side(spark):
     rows = frame(spark, [("a", 1), ("a", None), (None, None), ("b", 1)], "k string, n bigint")
-    wanted, others = split_by_keys(rows, ["k", "n"], frame(spark, [("a", 1), ("a", 1), (None, None)], "x string, y int"))
+    keys = frame(spark, [("a", 1), ("a", 1), (None, None)], "x string, y int")
+    wanted, others = split_by_keys(rows, ["k", "n"], keys)
     assert (bag(wanted), bag(others)) == (bag([("a", 1), (None, None)]), bag([("a", None), ("b", 1)]))
 
 
@@ -31,7 +32,8 @@ def test_a_small_batch_skips_most_files_of_a_base(spark, warehouse):
     table = warehouse.create("t", TableSpec("id bigint", ["id"]))
     table.write(spark.range(20_000))
     compact(table, file_bytes=10_000)
-    spans = sorted((ids[0], ids[-1]) for file in parquet_files(table.bases.folder) for ids in [pq.read_table(file)["id"].to_pylist()])
+    files = [pq.read_table(file)["id"].to_pylist() for file in parquet_files(table.bases.folder)]
+    spans = sorted((ids[0], ids[-1]) for ids in files)
     assert len(spans) > 5 and all(high < low for (_, high), (low, _) in zip(spans, spans[1:]))
     wanted = frame(spark, [(5,), (19_000,)], "id bigint")
     narrowed = narrow_to_keys(table.snapshot().stored(), ["id"], wanted, row_count=20_000, wanted_count=2)

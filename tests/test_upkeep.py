@@ -53,7 +53,8 @@ def test_retention(table, seconds, limit, last_expired):
 def test_expiry_holds_what_a_consumer_has_not_read(table):
     Consumer(table, "slow", start=4)
     verdicts = [Verdict.EXPIRED] * 3 + [Verdict.HELD] * 4 + [Verdict.KEPT]
-    assert bag(judge_versions(table, versions_at(table, range(10, 90, 10)), RETENTION, MUCH_LATER)) == bag(enumerate(verdicts, 1))
+    judged = judge_versions(table, versions_at(table, range(10, 90, 10)), RETENTION, MUCH_LATER)
+    assert bag(judged) == bag(enumerate(verdicts, 1))
     assert expire(table, RETENTION, MUCH_LATER).expired == [1, 2, 3]
     assert bag(table.snapshot().changelog().select("_version")) == bag(zip(range(4, 9)))
     with pytest.raises(VersionExpiredError):
