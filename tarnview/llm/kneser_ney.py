@@ -22,6 +22,7 @@ from itertools import accumulate, batched, chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ MOST_WORDS = (1 << WORD_BITS) - FIRST_WORD
 #: For counts of 1, 2, and 3 or more, where the data is too thin to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_COUNTS, _BACKOFFS, _SURPLUSES, _REQUESTS = range(4)
+_COUNTS, _BACKOFFS, _SURPLUSES, _REQUESTS, _TEXT_KEYS, _ANSWERS = range(6)
 _TEXT_BITS = 64 - 3 * WORD_BITS
 _MICRO = 1_000_000
 _SAMPLED_DOCUMENTS = 2_000
@@ -122,16 +123,17 @@ class KneserNey:
         return [max(sizes.get(shard, 0) // usual, 1) for shard in range(self.shards)]
 
     def _score(self, texts: DataFrame, ways: list[int]) -> DataFrame:
-        """Repeated rows share a key. That multiplies both of its sums alike, and leaves their ratio."""
+        """Blocks of texts ask the shards, and each shard answers a block with one packet of partial sums."""
         shard, firsts = F.col("shard"), constant_longs(accumulate(ways, initial=0)).cast("array<int>")
         first, count = firsts[shard], firsts[shard + 1] - firsts[shard]
         weights = _weights(self.counts, self.discounts, self.shards)
         weights = weights.withColumn("task", F.explode(F.sequence(first, first + count - 1)))
-        requests = self._requests(texts).withColumn("task", first + F.spark_partition_id() % count)
-        answers = sharded.deliver(weights.union(requests), sum(ways), "task").mapInArrow(
-            partial(_answer, self.lower_orders), "key bigint, log_probability bigint, words bigint"
-        )
-        return answers.groupBy("key").agg(F.exp(-F.sum("log_probability") / F.sum("words") / _MICRO).alias("perplexity"))
+        # Sorted, so that a retried task cuts its texts into the same blocks.
+        requests = self._requests(texts.sortWithinPartitions("key"))
+        requests = requests.withColumn("task", first + F.spark_partition_id() % count)
+        asked = sharded.deliver(weights.union(requests), sum(ways), "task")
+        answers = sharded.deliver(asked.mapInArrow(partial(_answer, self.lower_orders), PACKET), self.shards)
+        return answers.mapInArrow(_add_up, "key bigint, perplexity double").dropDuplicates(["key"])
 
 
 def estimate_discounts(*seen: int | None) -> np.ndarray:
@@ -232,16 +234,16 @@ def _pair_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _request_scores(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigrams as ``v w u``, each followed by the number of its text. The values are those texts' keys."""
+    """Per block of texts, their keys, and their trigrams as ``v w u`` followed by the text's number."""
     for batch in batches:
         for first, texts in text_chunks(batch["text"], 1 << _TEXT_BITS):
+            keys = batch["key"].to_numpy()[first : first + len(texts)]
+            block = np.array([xxhash.xxh3_64_intdigest(keys) >> 1], np.uint64)
+            yield sharded.as_batch([Packet.of(int(block[0]) % shards, _TEXT_KEYS, block, keys)])
             (u, v, w), owners = sharded.trigrams(texts, vocabulary.value)
             asked = np.sort(join_words(v, w, u) << _TEXT_BITS | owners.view(np.uint64))
-            keys = batch["key"].to_numpy()[first:]
-            yield sharded.as_batch(
-                Packet.of(shard, _REQUESTS, asked[at], keys[np.flatnonzero(np.bincount(_text_numbers(asked[at])))])
-                for shard, at in sharded.by_shard(asked >> WORD_BITS + _TEXT_BITS, shards)
-            )
+            by_pair = sharded.by_shard(asked >> WORD_BITS + _TEXT_BITS, shards)
+            yield sharded.as_batch(Packet.of(shard, _REQUESTS, asked[at], block) for shard, at in by_pair)
 
 
 def _text_numbers(asked: np.ndarray) -> np.ndarray:
@@ -257,15 +259,32 @@ def _answer(lower_orders: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
     for _, packets in sharded.received(batches):
         parts, shard = {_BACKOFFS: [], _SURPLUSES: []}, None
         for packet in packets:
-            if packet.kind != _REQUESTS:
+            if packet.kind == _TEXT_KEYS:
+                yield sharded.as_batch([packet._replace(shard=int(packet.open(np.int64)[0][0]))])
+            elif packet.kind == _REQUESTS:
+                shard = shard or _Shard(lower_orders.value, parts.pop(_BACKOFFS), parts.pop(_SURPLUSES))
+                asked, (block,) = packet.open(np.int64)
+                texts = _text_numbers(asked)
+                present = np.flatnonzero(np.bincount(texts))
+                sums = np.concatenate([np.bincount(texts, term)[present] for term in shard.score(asked >> _TEXT_BITS)])
+                answer = Packet.of(int(block), _ANSWERS, present.view(np.uint64), sums.astype(np.int64))
+                yield sharded.as_batch([answer])
+            else:
                 parts[packet.kind].append(packet.open(np.float32))
-                continue
-            shard = shard or _Shard(lower_orders.value, parts.pop(_BACKOFFS), parts.pop(_SURPLUSES))
-            asked, keys = packet.open(np.int64)
-            texts = _text_numbers(asked)
-            present = np.flatnonzero(np.bincount(texts))
-            sums = (np.bincount(texts, term)[present].astype(np.int64) for term in shard.score(asked >> _TEXT_BITS))
-            yield pa.record_batch([keys, *sums], ["key", "log_probability", "words"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal blocks are added together. That multiplies both sums of a text alike, and leaves their ratio."""
+    for _, packets in sharded.received(batches):
+        totals = np.zeros((2, 1 << _TEXT_BITS), np.int64)
+        for packet in packets:
+            present, values = packet.open(np.int64)
+            if packet.kind == _TEXT_KEYS:
+                keys = values
+            else:
+                totals[:, present] += values.reshape(2, -1)
+        log_probability, words = totals[:, : len(keys)]
+        yield pa.record_batch({"key": keys, "perplexity": np.exp(-log_probability / words / _MICRO)})
 
 
 class _Shard:

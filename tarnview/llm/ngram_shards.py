@@ -1,7 +1,7 @@
 """Trigrams as integers, and the compressed packets in which they travel to their shards.
 
 A row per n-gram would shuffle many times the size of the text. A packet holds all that one task
-has for one shard, sorted and delta-coded, at three to four bytes per trigram.
+has for one shard, sorted and delta-coded, at about four bytes per trigram.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarnview.llm.batches import bounds_of, ranges, run_bounds
 from tarnview.llm.words import SIGNS_APART, Words, mix
@@ -25,9 +26,9 @@ BEGIN, END, UNKNOWN, FIRST_WORD = range(4)
 WORD_BITS = 18
 WORD_MASK = (1 << WORD_BITS) - 1
 
-PACKET = "shard int, kind int, keys binary, values binary"
+PACKET = "shard bigint, kind int, keys binary, values binary"
 
-_PACKET_COLUMNS = pa.schema({"shard": pa.int32(), "kind": pa.int32(), "keys": pa.binary(), "values": pa.binary()})
+_PACKET_COLUMNS = pa.schema({"shard": pa.int64(), "kind": pa.int32(), "keys": pa.binary(), "values": pa.binary()})
 
 
 class Packet(NamedTuple):
@@ -87,7 +88,8 @@ def as_batch(packets: Iterable[Packet]) -> pa.RecordBatch:
 
 def deliver(packets: DataFrame, tasks: int, task: str = "shard") -> DataFrame:
     """Shuffle packets to the task that a column names, in the order that `received` needs."""
-    return packets.repartitionById(tasks, task).sortWithinPartitions("shard", "kind").select(*Packet._fields)
+    dealt = packets.repartitionById(tasks, (F.col(task) % tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard", "kind").select(*Packet._fields)
 
 
 def received(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Packet]]]:
@@ -114,14 +116,18 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys[order[starts]], np.add.reduceat(values[order], starts)
 
 
+def _planes(value_type: type | np.dtype) -> int:
+    """Integers are small, and compress best byte by byte. Weights repeat, and compress best whole."""
+    return 1 if np.issubdtype(value_type, np.floating) else np.dtype(value_type).itemsize
+
+
 def _compress(values: np.ndarray) -> bytes:
-    byte_planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    stream = zstandard.ZstdCompressor(1).compressobj(values.nbytes)
-    # A block per plane gives each its own entropy code.
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in byte_planes]
+    stream, blocks = zstandard.ZstdCompressor(1).compressobj(values.nbytes), []
+    for plane in values.view(np.uint8).reshape(-1, _planes(values.dtype)).T:
+        blocks += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join(blocks) + stream.flush()
 
 
 def _expand(compressed: bytes, value_type: type) -> np.ndarray:
-    byte_planes = np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(np.dtype(value_type).itemsize, -1)
-    return np.ascontiguousarray(byte_planes.T).view(value_type).ravel()
+    planes = np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(_planes(value_type), -1)
+    return planes.T.ravel().view(value_type)
