@@ -28,7 +28,10 @@ def rough_token_count(text: Column) -> Column:
 
 
 def format_windows(
-    turns: DataFrame, budget: int = 2048, history: int = 512, count_tokens: Callable[[Column], Column] = rough_token_count
+    turns: DataFrame,
+    budget: int = 2048,
+    history: int = 512,
+    count_tokens: Callable[[Column], Column] = rough_token_count,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as windows of whole turns.
 

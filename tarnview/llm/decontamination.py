@@ -30,7 +30,11 @@ _ITEMS_PER_STEP = 1_000_000
 
 
 def mark_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, containment: float = 1.0, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    containment: float = 1.0,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, ``hit_words`` (places, from 0) and ``item_ids``, both ascending.
 
@@ -49,14 +53,20 @@ def mark_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, containment: float = 1.0, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    containment: float = 1.0,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The documents in which `mark_contamination` finds no hit, with their own columns."""
     marked = _with_hits(docs, benchmark, window_words, containment, block_bytes)
     return marked.where(F.size(F.col(ROW).hit_words) == 0).drop(ROW)
 
 
-def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int, containment: float, block_bytes: int) -> DataFrame:
+def _with_hits(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, containment: float, block_bytes: int
+) -> DataFrame:
     """``docs`` with the results of all blocks in the struct `ROW`."""
     if window_words < 1 or not 0 < containment <= 1:
         raise ValueError("a window needs a word, and the containment must lie in (0, 1]")

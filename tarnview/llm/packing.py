@@ -109,5 +109,8 @@ def assemble(packed: DataFrame) -> DataFrame:
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(in_order)
     pieces = F.col("pieces")
     return sequences.select(
-        "sequence_id", F.flatten(pieces.ids).alias("ids"), pieces.doc_id.alias("doc_ids"), pieces.offset.alias("offsets")
+        "sequence_id",
+        F.flatten(pieces.ids).alias("ids"),
+        pieces.doc_id.alias("doc_ids"),
+        pieces.offset.alias("offsets"),
     )

@@ -64,7 +64,8 @@ class SecretScanner:
         labelled = findings.select(*texts, F.col("is_secret").cast("boolean")).dropna().where(F.col("value") != "")
         drawn = labelled.withColumn("drawn", F.xxhash64(F.lit(seed), *labelled.columns))
         features = finding_features(dictionary)
-        examples = stage(drawn.orderBy("drawn").limit(max_examples).withColumns(features).select("is_secret", *features))
+        sample = drawn.orderBy("drawn").limit(max_examples)
+        examples = stage(sample.withColumns(features).select("is_secret", *features))
         forest = Forest(("1D",))
         if examples.count:
             forest = Forest.fit(examples.rows.coalesce(1), list(features), "is_secret", trees, depth, seed)

@@ -12,7 +12,8 @@ VOCABULARY = ["".join(parts) for size in (1, 2, 3) for parts in product(_SYLLABL
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 
 #: Texts at the edges of what counts as a word, a letter or a code point.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "One  TWO", "É é \U0001f30d x y \x00 z\x1f", "﻿a, b; c!"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "One  TWO"]
+ODD_TEXTS += ["É é \U0001f30d\u00a0x\u2003y \x00 z\x1f", "\ufeffa, b; c!"]
 
 
 def words(seed, count):

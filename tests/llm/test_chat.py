@@ -19,7 +19,8 @@ def read_back(windows):
     text, by_conversation = F.col("text"), defaultdict(list)
     parsed = windows.withColumns({"turns": parse_turns(text), "masked": masked_texts(text, F.col("loss_spans"))})
     for window in sorted(records(parsed), key=lambda window: window["first_turn"]):
-        by_conversation[window["conv_id"]].append(window | {"turns": [tuple(turn.values()) for turn in window["turns"]]})
+        turns = [tuple(turn.values()) for turn in window["turns"]]
+        by_conversation[window["conv_id"]].append(window | {"turns": turns})
     return by_conversation
 
 
@@ -31,7 +32,8 @@ def test_escaping_hides_every_control_string_and_is_reversible(spark):
     rng = random.Random(0)
     parts = ["<", "\\", "/", "turn>", "text>", "<turn>", "</turn>", "<text>", "<\\turn>", "$1", "\n", "a"]
     texts = frame(spark, zip("".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(3000)), "text string")
-    for text, escaped, restored in texts.select("text", escape(F.col("text")), unescape(escape(F.col("text")))).collect():
+    hidden = escape(F.col("text"))
+    for text, escaped, restored in texts.select("text", hidden, unescape(hidden)).collect():
         assert restored == text and not any(control in escaped for control in ("<turn>", "</turn>", "<text>"))
 
 
@@ -65,7 +67,9 @@ def test_odd_rows_have_defined_places(spark):
     rows = [(1, None, "assistant", hostile), (1, 0, None, None), (1, 5, "<text>", "x" * 10**6)]
     rows += [(None, 0, "assistant", "twice")] * 2 + [(2, 0, "system", "s" * 10**5)]
     found = read_back(format_windows(frame(spark, rows, TURNS).withColumn("tokens", F.lit("clash"))))
-    new = {key: [turn for window in own for turn in window["turns"][window["n_repeated"] :]] for key, own in found.items()}
+    new = {
+        key: [turn for window in own for turn in window["turns"][window["n_repeated"] :]] for key, own in found.items()
+    }
     assert new == {
         1: [("", ""), ("<text>", "x" * 10**6), ("assistant", hostile)],
         None: [("assistant", "twice")] * 2,

@@ -58,6 +58,7 @@ def test_hits_equal_sliding_every_window_over_every_text(spark, window_words, co
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_caught_without_a_shuffle(spark):
     item, long = " ".join(f"q{n}" for n in range(30)), prose(0, 500_000)
-    docs = frame(spark, [(1, f"{long} {item[-45:]}"), (2, long), (3, None)], DOCUMENTS).withColumn("hit_words", F.lit(0))
+    rows = [(1, f"{long} {item[-45:]}"), (2, long), (3, None)]
+    docs = frame(spark, rows, DOCUMENTS).withColumn("hit_words", F.lit(0))
     clean = drop_contaminated(docs, frame(spark, [("q-1", item)], "item_id string, text string"))
     assert bag(clean.drop("text")) == bag([(2, 0), (3, 0)]) and "Exchange" not in physical_plan(clean)

@@ -16,15 +16,17 @@ def test_running_sums_of_any_length(spark):
 
 def test_matches_are_located_in_code_points(spark):
     texts = ["", "none", "1", "\U0001f30d12 é3\n456", "7 " * 5000]
-    for text, found in frame(spark, zip(texts), "text string").select("text", matches(F.col("text"), "[0-9]+")).collect():
+    located = frame(spark, zip(texts), "text string").select("text", matches(F.col("text"), "[0-9]+"))
+    for text, found in located.collect():
         assert list(map(tuple, found)) == [(*match.span(), match[0]) for match in re.finditer("[0-9]+", text)]
 
 
 def test_overlapping_spans_are_replaced_as_one(spark):
     spans = [{"start": start, "end": end} for start, end in [(8, 9), (1, 5), (2, 3), (4, 6), (9, 10)]]
-    rows = frame(spark, [("﻿12345\U0001f30d789.", spans), (None, [])], "text string, s array<struct<start int, end int>>")
+    schema = "text string, s array<struct<start int, end int>>"
+    rows = frame(spark, [("\ufeff12345\U0001f30d789.", spans), (None, [])], schema)
     replaced = rows.select(replace_spans(F.col("text"), F.col("s"), lambda _: F.lit("_")))
-    assert bag(replaced) == bag([("﻿_\U0001f30d7__.",), (None,)])
+    assert bag(replaced) == bag([("\ufeff_\U0001f30d7__.",), (None,)])
 
 
 def test_added_fields_replace_their_namesakes_and_are_computed_once(spark):

@@ -45,10 +45,13 @@ def families():
             changed[rng.randrange(len(changed))] = f"edit{rng.randrange(40)}"
         return " ".join(changed)
 
-    groups = [edited(words(group, 100), rng.randrange(5)) for group, size in enumerate([2, 3, 5, 90]) for _ in range(size)]
+    groups = [
+        edited(words(group, 100), rng.randrange(5)) for group, size in enumerate([2, 3, 5, 90]) for _ in range(size)
+    ]
     chain = [" ".join(f"w{at}" for at in range(start, start + 100)) for start in range(0, 200, 7)]
     strangers = [f"{prose('passage', 120)} {prose(seed, rng.randrange(5, 40))}" for seed in range(100, 140)]
-    at_the_threshold = [" ".join(f"{name}{at}" for at in range(size)) for name in "ab" for size in (22, 19 - (name == "b"))]
+    sizes = [("a", 22), ("a", 19), ("b", 22), ("b", 18)]
+    at_the_threshold = [" ".join(f"{name}{at}" for at in range(size)) for name, size in sizes]
     long = prose("long", 30_000)
     texts = groups + chain + strangers + at_the_threshold + [long, long.upper() + " more"] + 2 * ODD_TEXTS
     rng.shuffle(texts)

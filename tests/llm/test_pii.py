@@ -31,8 +31,8 @@ PLAIN_RULES = [
 
 def test_the_rules_find_what_their_plain_patterns_find(spark):
     rng = random.Random(0)
-    parts = ["a", "b.c", "@", "x@y.z", ".", "-", "_", "+", " ", "(", "1", "255", "256", "007", "1.2.3", "\U0001f30d", "٣"]
-    parts += ["4111 1111-1111 1111", "+1 555 0100", "\n"]
+    parts = ["a", "b.c", "@", "x@y.z", ".", "-", "_", "+", " ", "(", "1", "255", "256", "007", "1.2.3"]
+    parts += ["4111 1111-1111 1111", "+1 555 0100", "\n", "\U0001f30d", "\u0663"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)]
     kinds = set()
     for row in records(documents(spark, texts).withColumn("spans", rule_spans(F.col("text")))):
@@ -59,14 +59,16 @@ def texts():
     phrases = [f"ping user{n}@mail.example" for n in range(30)]
     phrases += [f"{lead} handle_{n}" for lead in ("ping", "alias") for n in range(8)] + ["alias unseen_99"]
     # A word that precedes addresses, but mostly other things, teaches nothing. Nor do copies of one text.
-    phrases += [f"see user{n}@mail.example" for n in range(5)] + [f"see {word}" for word in words(0, 60)] + ["see fig_12"]
+    phrases += [f"see user{n}@mail.example" for n in range(5)] + [f"see {word}" for word in [*words(0, 60), "fig_12"]]
     phrases += ["sent by@mail.example"] * 40 + ["sent batch_7", "sent batch_8"]
     return [f"{prose(n, 3)}{n}x. {phrase} {n}y {prose(-n, 3)}" for n, phrase in enumerate(phrases)]
 
 
 def test_patterns_spread_from_seeds_to_unseen_identifiers(spark, texts, any_size):
     found = records(find_personal_data(documents(spark, texts).withColumn("spans", F.lit("clash"))))
-    discovered = {row["text"][s["start"] : s["end"]] for row in found for s in row["spans"] if s["kind"] == "identifier"}
+    discovered = {
+        row["text"][s["start"] : s["end"]] for row in found for s in row["spans"] if s["kind"] == "identifier"
+    }
     assert discovered == {*(f"handle_{n}" for n in range(8)), "unseen_99"}
 
 
@@ -79,5 +81,6 @@ def test_redaction_replaces_all_spans_and_nothing_else(spark, texts):
     secret = "\U0001f30d Ping handle_77, a@b.example or +1 555 010 0199; 10.0.0.1@c.example"
     rows = [*enumerate(texts), (None, secret), (None, secret), *((-1, text) for text in ODD_TEXTS)]
     redacted = redact_personal_data(frame(spark, rows, DOCUMENTS).withColumn("spans", F.lit("mine")))
-    expected = [(None, "\U0001f30d Ping [IDENTIFIER], [EMAIL] or [PHONE]; [IP]")] * 2 + [(-1, text) for text in ODD_TEXTS]
+    expected = [(None, "\U0001f30d Ping [IDENTIFIER], [EMAIL] or [PHONE]; [IP]")] * 2
+    expected += [(-1, text) for text in ODD_TEXTS]
     assert bag(redacted.where("doc_id IS NULL OR doc_id < 0")) == bag((*row, "mine") for row in expected)

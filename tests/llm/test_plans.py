@@ -41,7 +41,9 @@ IDS = {name: 100 + number for number, name in enumerate(PLANTED)}
 def write_corpus(folder, is_empty=False):
     texts = CLEAN | {IDS[name]: text for name, text in PLANTED.items()} | dict(enumerate(ODD_TEXTS, 200))
     tables = {
-        "documents": [(n, text, [None, "xx"][n % 2], [None, "web"][n % 3 > 0], len(text or "")) for n, text in texts.items()],
+        "documents": [
+            (n, text, [None, "xx"][n % 2], [None, "web"][n % 3 > 0], len(text or "")) for n, text in texts.items()
+        ],
         "labels": [*((n, 1, [0, None][n % 2]) for n in range(20)), (0, 1, 0), (None, 1, 0), (100, 0, 0), (30, None, 1)],
         "benchmark": [(10, prose("item", 12)), (9, prose("item", 11)), (1, None)],
         "pages": [(n, None, html) for n, html in enumerate([None, "", "p" * 999, "é" * 500] * 3)],

@@ -35,7 +35,8 @@ def test_statistics_equal_a_direct_count(spark):
     distinct = [f"w{n}" for n in range(75)]
     texts += [" ".join(distinct[:size]) for size in (49, 50)] + [" ".join(distinct + distinct[:n]) for n in (25, 26)]
     judged = judge(documents(spark, texts), LikelihoodRatio((0,)))
-    assert bag(judged.select("doc_id", *STATISTICS)) == bag((n, *statistics(text or "")) for n, text in enumerate(texts))
+    expected = [(doc_id, *statistics(text or "")) for doc_id, text in enumerate(texts)]
+    assert bag(judged.select("doc_id", *STATISTICS)) == bag(expected)
     assert "Exchange" not in physical_plan(judged)
 
 

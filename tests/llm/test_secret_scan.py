@@ -36,7 +36,8 @@ def finding(seed):
 @pytest.fixture(scope="module")
 def scanner(spark):
     unusable = [(None, None, None, None, True), ("a", "b", "c", "d", None)]
-    return SecretScanner.fit(frame(spark, [*map(finding, range(600)), *unusable], FINDINGS), DICTIONARY, max_examples=500)
+    labelled = frame(spark, [*map(finding, range(600)), *unusable], FINDINGS)
+    return SecretScanner.fit(labelled, DICTIONARY, max_examples=500)
 
 
 def test_held_out_secrets_are_found_and_look_alikes_are_not(spark, scanner):
@@ -51,7 +52,8 @@ def test_held_out_secrets_are_found_and_look_alikes_are_not(spark, scanner):
 
 def test_candidates_are_runs_assigned_values_and_key_blocks(spark):
     block = "-----BEGIN RSA PRIVATE KEY-----\nAAAA\nBB==\n-----END RSA PRIVATE KEY-----"
-    text = f"\U0001f30d pwd: 'p@ss!w0rd', short=abc https://a.example {block} {'QUJD' * 5}== or {'x' * 15} {'y' * 10**5}"
+    text = f"\U0001f30d pwd: 'p@ss!w0rd', short=abc https://a.example {block} "
+    text += f"{'QUJD' * 5}== or {'x' * 15} {'y' * 10**5}"
     rows = [(None, text, None), (None, text, None), *((1, odd, "a") for odd in ODD_TEXTS)]
     found = records(candidates(frame(spark, rows, FILES)))
     assert [row["value"] for row in found] == ["p@ss!w0rd", block, "QUJD" * 5 + "==", "y" * 10**5] * 2
