@@ -13,17 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.llm.expressions import constant_longs, let, text_of, total, with_fields
+from tarnview.llm.staging import ROW
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
 # The model's tokens: runs of ASCII signs stand apart from the words that they cling to.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _WINDOW = 3
 _MICRO = 1_000_000
 
+_WORDS, _WINDOWS = f"{ROW}_words", f"{ROW}_windows"
+
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
@@ -46,10 +49,16 @@ class LikelihoodRatio:
     def score(self, text: Column) -> Column:
         """The mean log ratio of the text's n-grams, or 0 without any. Sums are exact, in any order."""
         weights = constant_longs(self.weights)
-        return let(
-            _buckets(text, len(self.weights)),
-            lambda found: total(found, lambda bucket: weights[bucket]) / F.greatest(F.size(found), F.lit(1)) / _MICRO,
-        )
+
+        def mean(tokens: Column) -> Column:
+            def weight_at(at: Column) -> Column:
+                unigram, bigram = _buckets(F.get(tokens, at), F.get(tokens, at + 1), len(self.weights))
+                return F.get(weights, unigram) + F.get(weights, bigram)
+
+            count = F.size(tokens)
+            return F.when(count > 0, total(F.sequence(F.lit(0), count - 1), weight_at) / count / (2 * _MICRO))
+
+        return F.coalesce(let(_tokens(text), mean), F.lit(0.0))
 
 
 def judge(docs: DataFrame, model: LikelihoodRatio, min_score: float = -0.2) -> DataFrame:
@@ -65,84 +74,89 @@ def judge(docs: DataFrame, model: LikelihoodRatio, min_score: float = -0.2) -> D
     as in the raw corpus. At zero, a corpus without junk would lose half its documents to noise.
     Each row is judged by its text alone, so repeated rows and equal texts fare alike.
     """
-    return with_fields(docs, _verdict(model, min_score))
+    return _with_verdict(docs, _verdict(model, min_score))
 
 
 def drop_rejected(docs: DataFrame, model: LikelihoodRatio, min_score: float = -0.2) -> DataFrame:
     """The documents that `judge` keeps, with their own columns."""
-    return docs.where(_verdict(model, min_score).kept)
+    return _with_verdict(docs, F.struct(_verdict(model, min_score).kept.alias(ROW))).where(F.col(ROW)).drop(ROW)
+
+
+def _with_verdict(docs: DataFrame, fields: Column) -> DataFrame:
+    """Add ``fields`` of `_verdict`. Its sort gets a step of its own, where Spark compiles it to a primitive one."""
+    words = F.col(_WORDS)
+
+    def hashed(first: Column, at: Column) -> Column:
+        others = (F.get(words, at + shift) for shift in range(1, _WINDOW))
+        return F.xxhash64(first, *others).bitwiseAND(-1 << 32).bitwiseOR(at)
+
+    windows = F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0))), hashed))
+    prepared = docs.withColumn(_WORDS, F.regexp_extract_all(text_of(), F.lit(_WORD), 0)).withColumn(_WINDOWS, windows)
+    return with_fields(prepared, fields).drop(_WORDS, _WINDOWS)
 
 
 def _verdict(model: LikelihoodRatio, min_score: float) -> Column:
-    text = text_of()
-
-    def measure(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-        statistics = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": _repeated_words(words),
-        }
-        counts = (value.cast("bigint").alias(name) for name, value in statistics.items())
-        return F.struct(*counts, model.score(text).alias("score"))
+    text, words = text_of(), F.col(_WORDS)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    statistics = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": _repeated_words(words, F.col(_WINDOWS)),
+    }
+    counts = (value.cast("bigint").alias(name) for name, value in statistics.items())
 
     def decide(found: Column) -> Column:
         failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEATED_PERCENT * found.n_words)
         return found.withField("base_failed", failed).withField("kept", ~failed & (found.score >= min_score))
 
-    return let(let(F.regexp_extract_all(text, F.lit(_WORD), 0), measure), decide)
+    return let(F.struct(*counts, model.score(text).alias("score")), decide)
 
 
-def _buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every token, and of every token with the next one or the end of the text."""
+def _rest(values: Column) -> Column:
+    return F.slice(values, 2, F.size(values))
 
-    def of(hashes: Column) -> Column:
-        unigrams = F.transform(hashes, lambda token: F.pmod(token, F.lit(buckets)))
-        bigrams = F.transform(hashes, lambda token, at: F.pmod(F.hash(token, F.get(hashes, at + 1)), F.lit(buckets)))
-        return F.concat(unigrams, bigrams)
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token)), of)
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of a token alone, and together with the next one or, if that is null, the end of the text."""
+    return [F.pmod(hashed, F.lit(buckets)) for hashed in (F.hash(token), F.hash(token, F.lit(" "), following))]
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    counts = dict(docs.select(F.explode(_buckets(text_of(), buckets))).groupBy("col").count().collect())
+    tokens = F.col("tokens")
+    pairs = docs.select(_tokens(text_of()).alias("tokens")).select(F.inline(F.arrays_zip(tokens, _rest(tokens))))
+    ngrams = pairs.select(F.explode(F.array(_buckets(pairs[0], pairs[1], buckets))))
+    counts = dict(ngrams.groupBy("col").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(words: Column, windows: Column) -> Column:
     """How many words lie in a window that occurs twice.
 
-    Sorting integers that hold a window's hash above its place finds the few suspects. Only those
-    are sorted again by their words, which makes the count exact.
+    The sorted ``windows``, each a hash above a place, show the few suspects. Only those are sorted
+    again by their words, which makes the count exact.
     """
 
-    def window(at: Column) -> list[Column]:
-        return [words[at + shift] for shift in range(_WINDOW)]
-
-    def place(packed: Column) -> Column:
-        return packed.bitwiseAND(0x7FFFFFFF).cast("int")
+    def spelled(window: Column) -> Column:
+        at = window.bitwiseAND(0x7FFFFFFF).cast("int")
+        own = (words[at + shift] for shift in range(_WINDOW))
+        return F.struct(F.concat_ws(" ", *own).alias("words"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW))))
+        return total(F.zip_with(starts, _rest(starts), lambda own, following: F.least(following - own, F.lit(_WINDOW))))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0)))
-    hashed = F.transform(firsts, lambda _, at: F.shiftleft(F.hash(*window(at)).cast("bigint"), 32) + at)
-    suspects = F.transform(
-        _not_alone(hashed, lambda packed: F.shiftright(packed, 32)),
-        lambda packed: F.struct(F.concat_ws(" ", *window(place(packed))).alias("words"), place(packed).alias("at")),
-    )
-    return let(F.sort_array(_not_alone(suspects, lambda suspect: suspect.words)["at"]), covered)
+    suspects = F.sort_array(F.transform(_not_alone(windows, lambda window: F.shiftright(window, 32)), spelled))
+    repeated = let(suspects, lambda ordered: _not_alone(ordered, lambda suspect: suspect.words))
+    return let(F.sort_array(repeated["at"]), covered)
 
 
-def _not_alone(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values whose ``key``, by which they sort first, occurs more than once."""
-
-    def keep(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda own, at: (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1))),
-        )
-
-    return let(F.sort_array(values), keep)
+def _not_alone(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The values of a sorted array that have a neighbour with the same ``key``."""
+    return F.filter(
+        ordered, lambda own, at: (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1)))
+    )
