@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnview.changes import AT, VERSION
+from tarnview.changes import AT, KIND, SEQ, VERSION
 from tarnview.folders import Folder, scratch_space
 from tarnview.functions.times import BEGINNING, wall_clock
 from tarnview.lake import Batch, Hold, Snapshot, Table
@@ -58,10 +60,8 @@ class LookupSink:
         if entry is not None and entry.record["writer"] != batch.writer:
             raise ValueError(f"{self._outcomes.folder.path} belongs to another checkpoint")
         if entry is None or entry.number < batch.number:
-            try:
-                entry = self._decide(rows.persist(), entry, batch)
-            finally:
-                rows.unpersist()
+            with _read_once(rows):
+                entry = self._decide(rows, entry, batch)
         if entry is None:
             return
         outcome = _outcome(entry)
@@ -95,8 +95,10 @@ class LookupSink:
         changes = dimension.stored(since).where(visible_at <= latest + lookup.retry.patience)
         key, change_count = dimension.spec.key, dimension.stored_count(since)
         changes = narrow_to_keys(changes, key, wanted, row_count=change_count, wanted_count=keys)
+        fetched = (name for name in lookup.columns if name not in key)
         with scratch_space(self.dimension.folder.spark).temporary() as scratch, self._outcomes.draft() as draft:
-            timeline = lookup.timeline(changes, key, scratch, visible_at=visible_at, row_count=change_count)
+            with _read_once(changes.select(*key, *fetched, KIND, VERSION, SEQ, AT)) as changes:
+                timeline = lookup.timeline(changes, key, scratch, visible_at=visible_at, row_count=change_count)
             outcome = lookup.join_into(
                 draft / ROWS, facts, timeline, scratch, known_until=horizon, fact_count=count, summing=self.summing
             )
@@ -147,3 +149,12 @@ def last_outcome(folder: Folder) -> Outcome | None:
 def _outcome(entry: Entry) -> Outcome:
     counts = (entry.record[name] for name in ("decided", "waiting", "due"))
     return Outcome(entry.folder / ROWS, StructType.fromJson(entry.record["schema"]), *counts)
+
+
+@contextmanager
+def _read_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for several passes. Their lineage stays, so a lost executor's part is read again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
