@@ -27,6 +27,8 @@ _MIN_SLICE_ROWS = 100
 _SPACE_SAVING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "parquet.block.size": str(16 << 20),
 }
 _changing_settings = threading.Lock()
 
@@ -43,11 +45,11 @@ class Staged:
 
 @contextmanager
 def saving_space(spark: SparkSession) -> Iterator[None]:
-    """Within the block, writes compress well and free their shuffle files as soon as they are done."""
+    """Within the block, writes compress well, buffer little, and free their shuffle files when done."""
     with ExitStack() as restore:
         # A setting that is in force already is left to whoever made it, perhaps another thread.
         with _changing_settings:
-            missing = {name: value for name, value in _SPACE_SAVING.items() if spark.conf.get(name) != value}
+            missing = {name: value for name, value in _SPACE_SAVING.items() if spark.conf.get(name, None) != value}
             restore.enter_context(settings(spark, missing))
         yield
 

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, chain, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tarnview.llm.batches import bounds_of, from_lists, ranges, supply_workers, text_chunks, to_lists
+from tarnview.llm.words import hash_slices
 
 _PIECE = "piece int, start bigint, length bigint, ids array<int>"
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_IDS = 6_000_000
 _WORDS_PER_CALL = 256
 
+_SPACE, _LETTER, _STOP, _OTHER = range(4)
+_MEMBERS = {_SPACE: string.whitespace, _LETTER: string.ascii_letters, _STOP: ".,!?;:#$%&*"}
+_CLASSES = bytes(next((kind for kind in _MEMBERS if chr(byte) in _MEMBERS[kind]), _OTHER) for byte in range(256))
+
 
 def tokenize_into_pieces(
     docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens: int, by_word: bool = False
@@ -31,8 +37,9 @@ def tokenize_into_pieces(
     more than ``max_tokens`` is cut, and all its pieces but the last are full. Every row is
     tokenized, whatever its id; other columns are ignored.
 
-    ``by_word`` is for tokenizers that split at white space and drop it. It gives them the same ids
-    several times faster, because a worker remembers the ids of the words that it has seen.
+    ``by_word`` is for tokenizers that drop white space, and split there and between a letter and
+    punctuation. It gives them the same ids many times faster, because a worker remembers, by 64-bit
+    hashes, the ids of the words that it has seen.
     """
     spark = docs.sparkSession
     supply_workers(spark)
@@ -83,34 +90,54 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
 
     def whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self._tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts]
         return np.fromiter(chain.from_iterable(encoded), np.int32), bounds_of([len(ids) for ids in encoded])
 
     def by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-        words = split.flatten().dictionary_encode()
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        bounds = bounds_of(list(map(len, packed))) // 4
-        places = words.indices.to_numpy()
-        counts = np.diff(bounds)[places]
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(bounds[places], counts)]
-        return ids, bounds_of(counts)[split.offsets.to_numpy()]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        for places in batched([place for place, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
-            new = [words[place] for place in places]
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, np.int32).tobytes()
-            bounds = 4 * np.searchsorted(encoded.word_ids, np.arange(len(new) + 1))
-            for place, (low, high) in zip(places, pairwise(bounds.tolist())):
-                packed[place] = ids[low:high]
-                if len(self._remembered) < _REMEMBERED_WORDS and high - low <= 64:
-                    self._remembered[words[place]] = packed[place]
-        return packed
+        data = b" ".join([b"", *texts, b" " * 7])
+        starts, lengths = _find_words(data)
+        occurrences, hashes = pd.factorize(hash_slices(data, starts, lengths), sort=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[occurrences] = np.arange(len(occurrences))
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        is_new = self._hashes.take(np.searchsorted(self._hashes, hashes), mode="clip") != hashes
+        spans = zip(starts[examples[is_new]].tolist(), lengths[examples[is_new]].tolist())
+        self._remember(hashes[is_new], [data[start : start + length].decode() for start, length in spans])
+
+        known = np.searchsorted(self._hashes, hashes)
+        firsts, counts = self._firsts[known][occurrences], self._counts[known][occurrences]
+        first_words = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
+        return self._ids[ranges(firsts, counts)], bounds_of(counts)[first_words]
+
+    def _forget(self) -> None:
+        """Begin the ascending hashes with a placeholder, so that there is always one to compare with."""
+        self._hashes = np.zeros(1, np.uint64)
+        self._firsts = self._counts = self._ids = np.zeros(1, np.int32)
+
+    def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, counts = [self._ids], [np.empty(0, np.int64)]
+        for some in batched(words, _WORDS_PER_CALL):
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.int32))
+            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        counts, places = np.concatenate(counts), np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._firsts = np.insert(self._firsts, places, len(self._ids) + bounds_of(counts)[:-1])
+        self._counts = np.insert(self._counts, places, counts)
+        self._ids = np.concatenate(ids)
+
+
+def _find_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the words of ``data``, which begins and ends with white space."""
+    classes = np.frombuffer(data.translate(_CLASSES), np.uint8)
+    before, after = classes[:-1], classes[1:]
+    edges = np.flatnonzero(((before == _SPACE) != (after == _SPACE)) | (before == _LETTER) & (after == _STOP)) + 1
+    is_word = classes[edges[:-1]] != _SPACE
+    return edges[:-1][is_word], np.diff(edges)[is_word]
 
 
 @lru_cache(maxsize=1)

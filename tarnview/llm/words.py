@@ -43,7 +43,7 @@ class Words:
         is_word = classes[edges[:-1]] != 0
         starts, lengths = edges[:-1][is_word], np.diff(edges)[is_word]
         bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
-        return cls(_hash_slices(data, starts, lengths), bounds)
+        return cls(hash_slices(data, starts, lengths), bounds)
 
     @property
     def counts(self) -> np.ndarray:
@@ -78,7 +78,7 @@ class Words:
         return ranges(self.bounds[:-1], counts), np.repeat(np.minimum(self.counts, size), counts), bounds_of(counts)
 
 
-def _hash_slices(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_slices(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash slices eight bytes at a time. ``data`` must go on for seven bytes after the last."""
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     steps = (lengths + 7) // 8

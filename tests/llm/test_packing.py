@@ -1,4 +1,5 @@
 import os
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -44,7 +45,10 @@ def test_the_plan_does_not_grow_with_the_corpus():
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_that_the_tokenizer_gives_whole_texts(spark, name, by_word):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = [*ODD_TEXTS, "It's 42,  é ́ ΟΔΟΣ İ <|endoftext|>", "a " * 15, "a " * 16, "z" * 3000, prose(0, 9000)]
+    texts = [*ODD_TEXTS, "It's 42,  e\u0301 \u0301 ΟΔΟΣ İ <|endoftext|>"]
+    texts += ["a " * 15, "a " * 16, "z" * 3000, prose(0, 9000)]
+    rng, parts = random.Random(0), [*"aZé1 \n.,!'*»=\u0301\u0338\u00a0", "'s", "<|endoftext|>"]
+    texts += ["".join(rng.choices(parts, k=12)) for _ in range(500)]
     rows = [*enumerate(texts), (None, "again"), (None, "again")]
     tokenizer, expected = Tokenizer.from_file(file), []
     for doc_id, text in rows:
