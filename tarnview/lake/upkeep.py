@@ -112,10 +112,11 @@ def expire(table: Table, retention: Retention, now: int | None = None) -> Expiry
     snapshot = table.snapshot()
     expired, mark = _due(table, snapshot, retention, wall_clock() if now is None else now)
     mark = _move_mark(table, _compacted(table, snapshot, mark.oldest), mark, retention)
+    left = table.snapshot()
     if not retention.grace:
-        _trim(table.snapshot())
+        _trim(left, _covered_through(left, retention))
     removed, unneeded = [], []
-    for folder in [*table.commits.folders_before(mark.first_commit), *_replaced_bases(table.snapshot(), retention)]:
+    for folder in [*table.commits.folders_before(mark.first_commit), *_replaced_bases(left, retention)]:
         (removed if folder.discard() else unneeded).append(folder.path)
     return Expiry(expired, removed, unneeded)
 
@@ -191,8 +192,7 @@ def _due(table: Table, snapshot: Snapshot, retention: Retention, now: int) -> tu
 
 def _move_mark(table: Table, snapshot: Snapshot, mark: Expired, retention: Retention) -> Expired:
     """Record ``mark`` and the commits that it frees, on top of whatever other runs have recorded."""
-    # The commit of the oldest version stays, because a consumer may still need its changes.
-    covered = min(_settled_through(replace(snapshot, expired=mark), retention), mark.oldest - 1)
+    covered = _covered_through(replace(snapshot, expired=mark), retention)
     dead = list(takewhile(lambda commit: commit.version <= covered, snapshot.commits))
     first_commit = dead[-1].number + 1 if dead else mark.first_commit
     while True:
@@ -213,21 +213,26 @@ def _settled_through(snapshot: Snapshot, retention: Retention) -> int:
     return max((base.version for base in below_all_versions if base.written_at <= replaced_before), default=NO_VERSION)
 
 
+def _covered_through(snapshot: Snapshot, retention: Retention) -> int:
+    """The last version whose committed rows nobody needs. A consumer may still need those of the oldest."""
+    return min(_settled_through(snapshot, retention), snapshot.oldest - 1)
+
+
 def _replaced_bases(snapshot: Snapshot, retention: Retention) -> list[Folder]:
     covered = _settled_through(snapshot, retention)
     needed = {part for base in snapshot.bases if base.version >= covered for part in snapshot.foundation(base)}
     return [snapshot.base_folder(base) for base in snapshot.bases if base not in needed]
 
 
-def _trim(snapshot: Snapshot) -> None:
-    """Take the expired versions' rows out of this run's commits that also hold later ones.
+def _trim(snapshot: Snapshot, through: int) -> None:
+    """Take the rows of the versions up to ``through`` out of this run's commits that also hold later ones.
 
     Files keep their names, so streams do not take them for new.
     """
-    spec, is_expired = snapshot.spec, F.col(VERSION) < snapshot.oldest
-    for commit in snapshot.commits_after(snapshot.oldest - 1, snapshot.oldest - 1):
+    spec, is_expired = snapshot.spec, F.col(VERSION) <= through
+    for commit in snapshot.commits_after(through, through):
         folder = snapshot.commit_folder(commit)
-        if snapshot.oldest == NO_VERSION or not folder.is_own():
+        if through <= NO_VERSION or not folder.is_own():
             continue
         parts = {ROWS: spec.stored_columns} | ({CHANGELOG: spec.changelog_columns} if commit.has_changelog else {})
         for part, columns in parts.items():

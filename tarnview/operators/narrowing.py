@@ -18,6 +18,8 @@ MOST_KEYS_SETTING = "spark.tarnview.maxBroadcastKeys"
 _DEFAULT_MOST_KEYS = 1_000_000
 _NARROWING_RATIO = 5
 _MOST_RANGES = 32
+# In a smaller table there are no pages to skip that would pay for finding the ranges.
+_FEWEST_ROWS_FOR_RANGES = 20_000
 
 
 def can_broadcast_keys(spark: SparkSession, count: int) -> bool:
@@ -47,7 +49,8 @@ def narrow_to_keys(
     """
     if row_count <= _NARROWING_RATIO * wanted_count:
         return rows
-    rows = rows.where(in_ranges_of(F.col(key[0]), wanted.select(wanted[0])))
+    if row_count >= _FEWEST_ROWS_FOR_RANGES:
+        rows = rows.where(in_ranges_of(F.col(key[0]), wanted.select(wanted[0].try_cast(rows.schema[key[0]].dataType))))
     return split_by_keys(rows, key, wanted)[0] if can_broadcast_keys(rows.sparkSession, wanted_count) else rows
 
 

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,8 +71,7 @@ class LookupSink:
         self._outcomes.discard_before(entry.number)
 
     def _decide(self, new: DataFrame, last: Entry | None, batch: Batch) -> Entry | None:
-        lookup, first_try = self.lookup, F.unix_micros(self.lookup.at)
-        now, dimension = wall_clock(), self.dimension.snapshot()
+        lookup, now, dimension = self.lookup, wall_clock(), self.dimension.snapshot()
         horizon = now if dimension.head.complete_until is None else dimension.head.complete_until
         facts, wanted = new, new.select(*lookup.on)
         if last is not None and _outcome(last).waiting:
@@ -81,9 +80,7 @@ class LookupSink:
             waiting = _outcome(last).waiting_rows().select(*new.columns)
             facts, wanted = new.union(waiting), wanted.union(self._worth_retrying(waiting, last, dimension))
 
-        per_key = facts.groupBy(*lookup.on).agg(F.count("*"), F.min(first_try), F.max(first_try))
-        *_, counts, firsts, lasts = (per_key[position] for position in range(len(per_key.columns)))
-        keys, count, earliest, latest = per_key.select(F.count("*"), F.sum(counts), F.min(firsts), F.max(lasts)).first()
+        keys, count, earliest, latest = self._extent(facts)
         if not count:
             return None
         if earliest is None:
@@ -109,6 +106,14 @@ class LookupSink:
             self._hold.advance(since)
         return self._outcomes.get(batch.number)
 
+    def _extent(self, facts: DataFrame) -> Row:
+        """The numbers of distinct keys and of facts, and the earliest and latest first try."""
+        first_try = F.unix_micros(self.lookup.at)
+        per_key = facts.groupBy(*self.lookup.on).agg(
+            F.count("*").alias("_facts"), F.min(first_try).alias("_earliest"), F.max(first_try).alias("_latest")
+        )
+        return per_key.select(F.count("*"), F.sum("_facts"), F.min("_earliest"), F.max("_latest")).first()
+
     def _is_quiet(self, last: Entry, dimension: Snapshot, horizon: int) -> bool:
         """Whether all facts that were waiting would only go on waiting."""
         if (horizon, dimension.head.number) == (last.record["horizon"], last.record["commit"]):
