@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept, and all but the last return documents. ``sf_dir``
 is the folder of ``documents``, ``labels`` and ``benchmark``.
+
+Every stage reads whole texts, accepts nulls in any column, and turns an empty table into an empty
+one. All but the last pass further columns on unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,27 +22,39 @@ from tarnview.llm.staging import discard, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are short, repetitive, or unlike the documents labelled good."""
+    """Drop texts that are short, repetitive, or unlike the documents labelled good.
+
+    Null and empty texts are short. Repeated rows fare alike.
+    """
     return drop_rejected(docs, LikelihoodRatio.fit(trusted_documents(spark, docs, sf_dir), docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies.
+
+    The smallest id stays, null ranking last, and of repeated rows one. Texts without words all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item."""
+    """Drop documents that share ten consecutive words with a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders."""
+    """Replace personal data by placeholders, and recount ``n_chars``. All rows stay, and null stays null."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence."""
+    """Tokenize the documents and give each piece its place in a sequence.
+
+    A null or empty text is its end mark alone, a long one is cut, and a repeated row is packed again.
+    """
     return packed_pieces(docs)
 
 
