@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from importlib.util import find_spec
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,16 @@ _supplying = threading.Lock()
 
 
 def supply_workers(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, wherever they run."""
+    """Send this library to the session's Python workers, unless they can import it already."""
     with _supplying:
-        if spark.sparkContext not in _supplied:
+        if spark.sparkContext not in _supplied and not _workers_have_package(spark):
             spark.sparkContext.addPyFile(_write_package(spark))
-            _supplied.add(spark.sparkContext)
+        _supplied.add(spark.sparkContext)
+
+
+def _workers_have_package(spark: SparkSession) -> bool:
+    probe = spark.range(1, numPartitions=1)
+    return bool(probe.mapInArrow(lambda batches: (b for b in batches if find_spec(_PACKAGE)), probe.schema).collect())
 
 
 def _write_package(spark: SparkSession) -> str:

@@ -42,7 +42,7 @@ def format_windows(
 
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by a hash of role
     and text, and repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation.
-    Other columns are ignored.
+    Other columns are ignored, and no turns give no windows.
 
     Returns:
         ``conv_id``; ``first_turn``, the place in the conversation of the first new turn; ``text``;

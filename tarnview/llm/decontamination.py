@@ -44,8 +44,10 @@ def mark_contamination(
     its shingles in place: at 1, all its words. The words of that stretch are hit. Words are
     compared by 64-bit hashes.
 
-    Null texts have no words. Each row is judged by its text alone. A repeated ``item_id`` is listed
-    once; an item without one hits words but is not listed.
+    Null texts have no words. Each row is judged by its whole text alone, so repeated rows fare
+    alike. A repeated ``item_id`` is listed once; an item without one hits words but is not listed.
+    An empty benchmark hits nothing, an empty table stays empty, and columns with the added names
+    are replaced.
     """
     found = F.col(ROW)
     results = {"n_words": found.n_words, **{name: F.sort_array(found[name]) for name in ("hit_words", "item_ids")}}

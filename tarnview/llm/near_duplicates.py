@@ -30,7 +30,8 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and that document is ``kept``.
     Exactly one row of a group is kept, also if it is repeated; null ids rank last. A document
-    without words is linked with nothing.
+    without words, null included, is linked with nothing, and a long one is compared in full.
+    Columns with these names are replaced, and an empty table stays empty.
     """
     table = numbered(docs)
     return attach(table, _verdicts(table, similarity))

@@ -83,6 +83,7 @@ def pack(pieces: DataFrame, capacity: int, identity: Sequence[str] = ("doc_id",
     Both run from 0 without gaps. Pieces of equal length are ordered by a seeded hash of their
     ``identity``, which may be null or repeated; every row gets a place of its own. A piece with a
     null or zero length takes no room, and its place is null. Any other length is an error.
+    Columns with the added names are replaced, and an empty table stays empty.
     """
     table = numbered(pieces)
     length = F.col("length")

@@ -55,7 +55,9 @@ class Bootstrap:
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Add ``spans`` of ``kind``, ``start`` and ``end``: those of the rules, then the discovered ones.
 
-    A null or empty text has none. Repeated rows get equal spans, and rows that share an id their own.
+    A null or empty text has none, and a long one is searched in full. Repeated rows get equal spans,
+    and rows that share an id, null included, their own. A column ``spans`` is replaced, and an
+    empty table stays empty.
     """
     rows, spans = _with_discoveries(docs, bootstrap)
     return with_fields(rows, F.struct(spans.alias("spans"))).drop(ROW)

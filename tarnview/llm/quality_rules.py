@@ -72,7 +72,9 @@ def judge(docs: DataFrame, model: LikelihoodRatio, min_score: float = -0.2) -> D
 
     The default asks that a text's n-grams be, on average, at least 82% as likely in trusted text
     as in the raw corpus. At zero, a corpus without junk would lose half its documents to noise.
-    Each row is judged by its text alone, so repeated rows and equal texts fare alike.
+
+    Each row is judged by its whole text alone, so repeated rows and equal texts fare alike. Columns
+    with the added names are replaced, and an empty table stays empty.
     """
     return _with_verdict(docs, _verdict(model, min_score))
 

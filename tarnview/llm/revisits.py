@@ -51,7 +51,8 @@ def write_deduplicated(records: DataFrame, path: str, *, min_bytes: int = 1000)
     The response with the largest ``page_id`` keeps it. Null ids rank last, and of tied responses,
     repeated rows included, exactly one stays. The others become revisit records with new ids,
     which keep their own URL, date and HTTP head. Revisits of the input are pointed at the response
-    that stays, and all other records pass unchanged.
+    that stays, and all other records pass unchanged. Payloads are written whole, other columns
+    are ignored, and no records give archives without any.
 
     Only headers are shuffled by digest, after a reduction in each task.
     """

@@ -80,7 +80,11 @@ class SecretScanner:
         return judged.withColumn("is_secret", F.col("probability") >= min_probability)
 
     def scan(self, docs: DataFrame, path: str = "source") -> DataFrame:
-        """The `candidates` that the forest takes for secrets, with their ``probability``."""
+        """The `candidates` that the forest takes for secrets, with their ``probability``.
+
+        Every row's whole text is searched, so a repeated row repeats its findings. Null and empty
+        texts and empty tables have none. A tied vote counts as a secret.
+        """
         return self.classify(candidates(docs, path)).where("is_secret").drop("is_secret")
 
 

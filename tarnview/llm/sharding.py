@@ -17,8 +17,11 @@ def interleave(docs: DataFrame, shards: int, *, stratum: str = "source", seed: i
     apart. So every shard, and every stretch of one, holds each stratum in proportion.
 
     Null is a stratum like any other. Tied ranks are ordered by the hash, and repeated rows get
-    slots of their own. The result does not depend on how the input is partitioned. Texts are
-    shuffled once, and neither a large stratum nor the overall order is sorted in one task.
+    slots of their own. A row counts as one whether its text is null, empty or long. Columns with
+    the added names are replaced, and an empty table stays empty.
+
+    The result does not depend on how the input is partitioned. Texts are shuffled once, and
+    neither a large stratum nor the overall order is sorted in one task.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -76,3 +76,7 @@ def test_odd_rows_have_defined_places(spark):
         2: [("system", "s" * 10**5)],
     }
     assert found[1][-1]["masked"] == [hostile]
+
+
+def test_no_turns_give_no_windows(spark):
+    assert format_windows(frame(spark, [], TURNS)).isEmpty()

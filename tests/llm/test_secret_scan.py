@@ -70,6 +70,7 @@ def test_transitions_and_dictionary_coverage(spark):
 def test_without_examples_every_candidate_is_a_secret(spark):
     scanner = SecretScanner.fit(frame(spark, [], FINDINGS), [])
     assert bag(scanner.scan(frame(spark, [(1, "x" * 16, "a")], FILES)).select("doc_id", "probability")) == bag([(1, 1)])
+    assert scanner.scan(frame(spark, [], FILES)).isEmpty() and common_words(frame(spark, [], FILES)) == []
 
 
 def test_the_dictionary_holds_the_most_frequent_words(spark):
