@@ -98,7 +98,7 @@ class KneserNey:
         lower_orders = _lower_orders(weights, len(known) + FIRST_WORD, unknown_words)
         return cls(vocabulary, counts, shards, discounts, spark.sparkContext.broadcast(lower_orders))
 
-    def with_perplexity(self, docs: DataFrame, passes: int = 3) -> DataFrame:
+    def with_perplexity(self, docs: DataFrame, passes: int = 1) -> DataFrame:
         """Add each text's ``perplexity`` per word, its end counting as one.
 
         A null or empty text is scored by its end alone. The corpus is joined in ``passes`` parts,

@@ -1,4 +1,4 @@
-"""Keeping the most fluent share of each language's documents."""
+"""Keeping the documents of each language that read like trusted text."""
 
 from __future__ import annotations
 
@@ -6,23 +6,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnview.llm.kneser_ney import KneserNey
-from tarnview.llm.staging import ROW, stage
+from tarnview.llm.staging import ROW, discard, stage
 from tarnview.operators.skew import spread_join
 
 #: Perplexities within about a tenth of a percent are one step, and fare alike.
 STEPS_PER_NAT = 1000
 
 
-def filter_by_perplexity(docs: DataFrame, model: KneserNey, keep_share: float) -> DataFrame:
-    """Add the model's ``perplexity`` and the columns of `threshold_by_language`."""
-    return threshold_by_language(model.with_perplexity(docs), keep_share)
+def held_out_perplexity(docs: DataFrame, trusted: DataFrame, passes: int = 1) -> DataFrame:
+    """Add each text's ``perplexity`` under a `KneserNey` model that has seen neither it nor a copy of it.
 
+    A model finds its own training texts far too fluent. So texts fall into two halves by their
+    hash, and each half is scored by the model of the other half's ``trusted`` texts, in ``passes``.
 
-def threshold_by_language(scored: DataFrame, keep_share: float) -> DataFrame:
+    Whole texts are scored, a null or empty one by its end alone, and repeated rows alike. Without
+    trusted texts, all score the same. A column ``perplexity`` is replaced, and an empty table stays empty.
+    """
+    in_first_half, halves = F.hash("text") < 0, []
+    for is_scored in (in_first_half, ~in_first_half):
+        model = KneserNey.fit(trusted.where(~is_scored))
+        halves.append(model.with_perplexity(docs.where(is_scored), passes))
+        discard(model.counts)
+    return DataFrame.union(*halves)
+
+
+def threshold_by_language(
+    scored: DataFrame, keep_share: float, trusted: DataFrame | None = None, trusted_share: float = 0.99
+) -> DataFrame:
     """Add ``band`` and ``kept`` by where each ``perplexity`` lies among those of its ``lang``.
 
     The bands ``head``, ``middle`` and ``tail`` are a language's thirds, lowest perplexity first.
-    Documents up to the ``keep_share`` quantile are kept. Ties go to the better side, so equal texts
+    Documents up to the ``keep_share`` quantile are kept, or further if it takes that to keep
+    ``trusted_share`` of the language's ``trusted`` rows. Ties go to the better side, so equal texts
     and repeated rows fare alike. Null is a language like any other.
 
     The quantiles are exact to one step. They come from a histogram of all documents, so no
@@ -33,15 +48,23 @@ def threshold_by_language(scored: DataFrame, keep_share: float) -> DataFrame:
     # In a struct, the null language equals itself.
     language, step = F.struct(F.col("lang").alias("name")), F.ceil(F.log("perplexity") * STEPS_PER_NAT)
     key, limits = f"{ROW}_language", f"{ROW}_limits"
-    histogram = scored.groupBy(language.alias(key), step.alias("step")).count()
-    of_language = Window.partitionBy(key)
-    reached = F.sum("count").over(of_language.orderBy("step")) / F.sum("count").over(of_language)
+    weighted = scored.select("lang", "perplexity", F.lit(1).alias("rows"), F.lit(0).alias("trusted"))
+    if trusted is not None:
+        weighted = weighted.union(trusted.select("lang", "perplexity", F.lit(0), F.lit(1)))
+    counts = (F.sum(name).alias(name) for name in ("rows", "trusted"))
+    histogram = weighted.groupBy(language.alias(key), step.alias("step")).agg(*counts)
+
+    def reached(count: str) -> Column:
+        of_language = Window.partitionBy(key)
+        return F.try_divide(F.sum(count).over(of_language.orderBy("step")), F.sum(count).over(of_language))
 
-    def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("reached") >= share, F.col("step")))
+    def quantile(among: str, share: float) -> Column:
+        return F.min(F.when(F.col(among) >= share, F.col("step")))
 
-    quantiles = F.array(quantile(1 / 3), quantile(2 / 3), quantile(keep_share)).alias(limits)
-    by_language = histogram.withColumn("reached", reached).groupBy(key).agg(quantiles, F.sum("count").alias("rows"))
+    last_kept = F.greatest(quantile("of_all", keep_share), quantile("of_trusted", trusted_share))
+    quantiles = F.array(quantile("of_all", 1 / 3), quantile("of_all", 2 / 3), last_kept).alias(limits)
+    shares = histogram.withColumns({"of_all": reached("rows"), "of_trusted": reached("trusted")})
+    by_language = shares.groupBy(key).agg(quantiles, F.sum("rows").alias("rows"))
     found = stage(by_language, documents=F.coalesce(F.sum("rows"), F.lit(0)))
     joined = spread_join(
         scored.withColumn(key, language), found.rows.drop("rows"), [key], row_count=found.measured["documents"]

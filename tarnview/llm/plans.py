@@ -15,17 +15,16 @@ from tarnview.folders import Folder, scratch_space
 from tarnview.llm.batches import supply_workers
 from tarnview.llm.decontamination import mark_contamination
 from tarnview.llm.expressions import text_of
-from tarnview.llm.kneser_ney import KneserNey
 from tarnview.llm.minhash import Similarity
 from tarnview.llm.near_duplicates import mark_near_duplicates
 from tarnview.llm.packing import pack
-from tarnview.llm.perplexity_filter import filter_by_perplexity
+from tarnview.llm.perplexity_filter import held_out_perplexity, threshold_by_language
 from tarnview.llm.pii import IDENTIFIER, find_personal_data
 from tarnview.llm.pii_rules import RULES
 from tarnview.llm.quality_rules import LikelihoodRatio, judge
 from tarnview.llm.revisits import resolve_revisits, responses, write_deduplicated
 from tarnview.llm.sharding import interleave
-from tarnview.llm.staging import having_key
+from tarnview.llm.staging import having_key, stage
 from tarnview.llm.tokenizing import ids_crc32, tokenize_into_pieces
 from tarnview.llm.warc_format import read_archives
 
@@ -102,12 +101,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity and band. Each language keeps as large a share as the labels call good."""
+    """Each document's perplexity and band. A language keeps at least as large a share as the labels call good."""
     docs = read_table(spark, data_dir, "documents")
-    good_share = read_table(spark, data_dir, "labels").agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
-    model = KneserNey.fit(trusted_documents(spark, docs, data_dir))
-    judged = filter_by_perplexity(docs, model, 1.0 if good_share is None else good_share)
-    return judged.select("doc_id", "lang", "perplexity", "band", "kept")
+    scored = held_out_perplexity(docs, trusted_documents(spark, docs, data_dir))
+    scored = stage(scored.select("doc_id", "lang", "perplexity")).rows
+    good_share = F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))
+    (keep_share,) = read_table(spark, data_dir, "labels").select(good_share).first()
+    return threshold_by_language(scored, keep_share, trusted_documents(spark, scored, data_dir))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 import math
 import re
 from collections import Counter, defaultdict
+from operator import itemgetter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarnview.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey
-from tarnview.llm.perplexity_filter import filter_by_perplexity, threshold_by_language
+from tarnview.llm.perplexity_filter import held_out_perplexity, threshold_by_language
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, records, words
 from tests.support import bag, frame
 
+ID = itemgetter("doc_id")
 TRUSTED = [prose(seed) for seed in range(60)] + ["ka lo, ka lo, mi!", None]
 
 
@@ -63,7 +66,8 @@ def model(spark):
 def test_the_textbook_model_is_a_distribution():
     textbook = TextbookModel(TRUSTED)
     for context in [("<s>", "<s>"), (b"ka", b"lo"), ("<unk>", b"mi")]:
-        assert sum(textbook.probability(context, word) for word in [*textbook.known, "<unk>", "</s>"]) == pytest.approx(1)
+        chances = [textbook.probability(context, word) for word in [*textbook.known, "<unk>", "</s>"]]
+        assert sum(chances) == pytest.approx(1)
 
 
 def test_sharded_joins_give_the_textbook_perplexities(spark, model):
@@ -76,11 +80,14 @@ def test_sharded_joins_give_the_textbook_perplexities(spark, model):
         assert row["perplexity"] == pytest.approx(textbook.perplexity(row["text"]), rel=1e-5)
 
 
-def test_unseen_clean_text_is_kept_and_junk_is_not(spark, model):
+def test_clean_text_is_kept_junk_is_not_and_trusted_text_has_no_advantage(spark):
     # Deliberately corrupted prose.
     junk = [" ".join(word[::-1] + "#" for word in words(seed, 80)) for seed in range(10)]
-    docs = documents(spark, [*map(prose, range(100, 130)), *junk]).withColumn("lang", F.lit("xx"))
-    assert bag(filter_by_perplexity(docs, model, 0.75).where("kept").select("doc_id")) == bag(zip(range(30)))
+    docs = documents(spark, [*map(prose, range(90)), *junk]).withColumn("lang", F.lit("xx"))
+    judged = sorted(records(threshold_by_language(held_out_perplexity(docs, docs.where("doc_id < 60")), 0.9)), key=ID)
+    assert [row["kept"] for row in judged] == [True] * 90 + [False] * 10
+    trusted, others = (median(row["perplexity"] for row in rows) for rows in (judged[:60], judged[60:90]))
+    assert trusted == pytest.approx(others, rel=0.25)
 
 
 def test_each_language_has_its_own_quantiles_and_ties_fare_alike(spark, any_size):
@@ -91,3 +98,5 @@ def test_each_language_has_its_own_quantiles_and_ties_fare_alike(spark, any_size
     ]
     scored = frame(spark, [(*row[:2], "old") for row in expected], "lang string, perplexity double, band string")
     assert bag(threshold_by_language(scored, 0.5)) == bag(expected)
+    more = threshold_by_language(scored, 0.5, trusted=scored.where("perplexity = 14"))
+    assert bag(more.where("NOT kept").select("perplexity")) == bag([(15,), (900,)])
