@@ -104,10 +104,12 @@ def perplexity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity and band. A language keeps at least as large a share as the labels call good."""
     docs = read_table(spark, data_dir, "documents")
     scored = held_out_perplexity(docs, trusted_documents(spark, docs, data_dir))
-    scored = stage(scored.select("doc_id", "lang", "perplexity")).rows
+    scored = stage(scored.select("doc_id", "lang", "perplexity", text_of().rlike(r"\S").alias("has_words"))).rows
     good_share = F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))
     (keep_share,) = read_table(spark, data_dir, "labels").select(good_share).first()
-    return threshold_by_language(scored, keep_share, trusted_documents(spark, scored, data_dir))
+    # A blank text that a label calls good would lift the threshold above all junk.
+    exemplary = trusted_documents(spark, scored.where("has_words"), data_dir)
+    return threshold_by_language(scored.drop("has_words"), keep_share, exemplary)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
