@@ -1,6 +1,6 @@
 """Quality rules: base statistics and a hashed n-gram likelihood ratio (after Xie et al., 2023).
 
-Everything is a column expression. Fitting shuffles only bucket counts, and judging shuffles nothing.
+Everything is a column expression. Fitting shuffles only hashes and counts, and judging shuffles nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _WINDOW = 3
 _MICRO = 1_000_000
+_LARGEST_FAMILIES = 1_000
+_SHORTEST_SENTENCE = 30
 
 _WORDS, _WINDOWS = f"{ROW}_words", f"{ROW}_windows"
 
@@ -38,6 +40,9 @@ class LikelihoodRatio:
     def fit(cls, trusted: DataFrame, raw: DataFrame, buckets: int = 16_384, smoothing: float = 2.0) -> LikelihoodRatio:
         """Count every n-gram of both corpora.
 
+        The largest families of copies each weigh as one document. Otherwise a clean text that fills
+        much of the raw corpus would make its own n-grams look untrusted.
+
         The raw counts are scaled to the size of the trusted ones, and ``smoothing`` is added to
         both. So thin evidence gives weights near zero, and no evidence rejects nothing.
         """
@@ -129,12 +134,21 @@ def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
     return [F.pmod(hashed, F.lit(buckets)) for hashed in (F.hash(token), F.hash(token, F.lit(" "), following))]
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    tokens = F.col("tokens")
-    pairs = docs.select(_tokens(text_of()).alias("tokens")).select(F.inline(F.arrays_zip(tokens, _rest(tokens))))
-    ngrams = pairs.select(F.explode(F.array(_buckets(pairs[0], pairs[1], buckets))))
-    counts = dict(ngrams.groupBy("col").count().collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+def _bucket_counts(docs: DataFrame, buckets: int) -> list[float]:
+    texts, tokens = docs.select(text_of().alias("text"), _family(text_of()).alias("family")), F.col("tokens")
+    largest = texts.groupBy("family").count().orderBy(F.desc("count"), "family").limit(_LARGEST_FAMILIES)
+    weight = F.ceil(_MICRO / F.coalesce("count", F.lit(1))).alias("weight")
+    weighted = texts.join(F.broadcast(largest), "family", "left").select(_tokens(F.col("text")).alias("tokens"), weight)
+    pairs = weighted.select(F.inline(F.arrays_zip(tokens, _rest(tokens))), "weight")
+    ngrams = pairs.select(F.explode(F.array(_buckets(pairs[0], pairs[1], buckets))), "weight")
+    counts = dict(ngrams.groupBy("col").sum("weight").collect())
+    return [counts.get(bucket, 0) / _MICRO for bucket in range(buckets)]
+
+
+def _family(text: Column) -> Column:
+    """The least hash of a text's longer sentences, which its copies and most of its near copies share."""
+    sentences = F.filter(F.split(text, r"\."), lambda sentence: F.octet_length(sentence) >= _SHORTEST_SENTENCE)
+    return F.coalesce(F.array_min(F.transform(sentences, lambda sentence: F.xxhash64(sentence))), F.xxhash64(text))
 
 
 def _repeated_words(words: Column, windows: Column) -> Column:

@@ -6,12 +6,13 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarnview.llm import plans, plans_sql
 from tarnview.llm.staging import stage
 from tests.llm.corpus import ODD_TEXTS, prose, records
-from tests.support import arrow_table, bag, physical_plan
+from tests.support import arrow_table, bag, frame, physical_plan
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -108,5 +109,17 @@ def test_each_stage_of_the_pipeline_acts_on_just_what_was_planted_for_it(spark,
     assert bag(pack(spark, docs, folder).select("doc_id")) == bag(zip([*CLEAN, IDS["address"]]))
 
 
+def test_each_stage_takes_nulls_repeated_rows_long_texts_and_clashing_columns(spark, tmp_path):
+    folder, long = write_corpus(tmp_path), prose("long", 20_000)
+    repeated, blank = (None, CLEAN[0], None, None, len(CLEAN[0])), [(None,) * 5, (1, "", "xx", "web", 0)]
+    rows = [repeated, repeated, (1, long, "xx", "web", len(long)), *blank]
+    clashing = ["kept", "score", "component_id", "n_words", "spans", "length", "col", "count"]
+    docs = frame(spark, rows, SCHEMAS["documents"]).withColumns({name: F.lit(name) for name in clashing})
+    *cleaning, (_, pack) = corpus_pipeline.STAGES
+    for (_, function), kept in zip(cleaning, [rows[:3], rows[1:], rows, rows], strict=True):
+        assert bag(function(spark, docs, folder)) == bag((*row, *clashing) for row in kept)
+    assert pack(spark, docs, folder).where("piece = 0").count() == len(rows)
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, is_empty=True)).isEmpty()

@@ -61,6 +61,12 @@ def test_unseen_clean_text_is_kept_and_junk_is_not(spark):
     assert bag(drop_rejected(raw, model).select("doc_id")) == bag(zip(range(300)))
 
 
+def test_a_clean_text_is_kept_although_its_copies_are_a_third_of_the_corpus(spark):
+    clean, copied = [prose(seed) for seed in range(300)], ". ".join(prose(-part, 10) for part in range(1, 21))
+    raw = documents(spark, [*clean, *[copied] * 75, *(f"{copied}. {number}" for number in range(75))])
+    assert drop_rejected(raw, LikelihoodRatio.fit(documents(spark, clean[:100]), raw)).count() == 450
+
+
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     rows = [(None, junk(0)), (None, junk(0)), (1, None)]
     docs = frame(spark, rows, DOCUMENTS).withColumn("kept", F.lit("mine"))
