@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarnview.llm.expressions import matches, text_of, with_fields
 from tarnview.llm.forest import Forest
-from tarnview.llm.staging import discard, stage
+from tarnview.llm.staging import discard, distinct_sample, stage
 
 #: A private key block, an assigned value of eight characters, or any run of sixteen key characters.
 CANDIDATE = (
@@ -56,15 +56,14 @@ class SecretScanner:
     ) -> SecretScanner:
         """Train on findings labelled ``is_secret``: all of them, or a seeded sample of ``max_examples``.
 
-        Findings without a label or value are skipped; other nulls are empty. Without any example
-        nothing can be ruled out, so every candidate counts as a secret.
+        Findings without a label or value are skipped, other nulls are empty, and a repeated finding
+        counts once. Without any example nothing can be ruled out, so every candidate is a secret.
         """
         dictionary = tuple(word.lower() for word in dictionary if word.isascii() and word.isalpha())
         texts = [text_of(name).alias(name) for name in ("path", "before", "value", "after")]
         labelled = findings.select(*texts, F.col("is_secret").cast("boolean")).dropna().where(F.col("value") != "")
-        drawn = labelled.withColumn("drawn", F.xxhash64(F.lit(seed), *labelled.columns))
         features = finding_features(dictionary)
-        sample = drawn.orderBy("drawn").limit(max_examples)
+        sample = distinct_sample(labelled, max_examples, seed)
         examples = stage(sample.withColumns(features).select("is_secret", *features))
         forest = Forest(("1D",))
         if examples.count:

@@ -23,6 +23,7 @@ ROW = f"_row_{uuid.uuid4().hex}"
 MOST_BROADCAST_KEYS = 2_000_000
 
 _MIN_SLICE_ROWS = 100
+_SPARE_DRAWS = 100
 
 _SPACE_SAVING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -93,6 +94,18 @@ def having_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return rows.join(side, key == F.col(f"{ROW}_key"), "left_semi")
 
 
+def distinct_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` distinct rows with the lowest seeded hashes, or all if there are no more.
+
+    A plain top-k sends ``size`` rows of every partition to one task. Here a sketch of the number of
+    distinct rows first sets a ceiling on the hash, which only about twice ``size`` rows pass in all.
+    """
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1)
+    (estimate,) = rows.select(F.approx_count_distinct(drawn)).first()
+    share = (2 * size + _SPARE_DRAWS) / max(estimate, 1)
+    return rows.where(drawn <= share * 2.0**63).distinct().orderBy(drawn).limit(size)
+
+
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int, **columns: Running) -> DataFrame:
     """Add running ``columns`` over each key's ordered rows. Large keys are spread over many tasks."""
     return Slices.of(rows, key, order, row_count, _MIN_SLICE_ROWS).scan(rows, **columns).drop(SLICE)
