@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarnview.folders import Folder, scratch_space
 from tarnview.operators.ordered import SLICE, Running, Slices, Total
+from tarnview.operators.skew import spread_join
 from tarnview.session import settings
 
 #: The column that `numbered` adds. No input can have its name.
@@ -87,11 +88,15 @@ def attach(table: Staged, results: DataFrame) -> DataFrame:
 def having_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose integer ``key`` is in the only column of ``keys``.
 
-    The keys are counted. Up to `MOST_BROADCAST_KEYS` are broadcast, and more are joined by a shuffle.
+    The keys are counted. Up to `MOST_BROADCAST_KEYS` are broadcast. More are joined by a shuffle,
+    which spreads the rows of a hot key over many tasks.
     """
-    wanted = stage(keys.toDF(f"{ROW}_key").distinct())
-    side = F.broadcast(wanted.rows) if wanted.count <= MOST_BROADCAST_KEYS else wanted.rows
-    return rows.join(side, key == F.col(f"{ROW}_key"), "left_semi")
+    name = f"{ROW}_key"
+    wanted = stage(keys.toDF(name).distinct())
+    if wanted.count <= MOST_BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted.rows), key == F.col(name), "left_semi")
+    keyed = rows.select(key.alias(name), F.struct("*").alias("row"))
+    return spread_join(keyed, wanted.rows, [name]).select("row.*")
 
 
 def distinct_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:

@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tarnview.llm.staging import distinct_sample
-from tests.support import bag
+from tarnview.llm import staging
+from tarnview.llm.staging import distinct_sample, having_key
+from tarnview.session import settings
+from tests.support import bag, frame
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +22,19 @@ def test_a_distinct_sample_equals_a_full_sort_by_hash(skewed, size):
 
 def test_an_empty_table_has_an_empty_sample(skewed):
     assert distinct_sample(skewed.limit(0), 10, seed=0).isEmpty()
+
+
+@pytest.mark.parametrize("most_broadcast_keys", [0, 10])
+def test_rows_with_a_listed_key_stay_as_they_are(spark, as_if_large, monkeypatch, most_broadcast_keys):
+    monkeypatch.setattr(staging, "MOST_BROADCAST_KEYS", most_broadcast_keys)
+    wanted = [(1, "copy", None)] * 40 + [(2, None, 5)]
+    rows = frame(spark, [*wanted, (3, "other", 0), *[(None, "no key", 0)] * 20], "id bigint, row string, _salt int")
+    found = having_key(rows, F.col("id"), frame(spark, zip([1, 1, 2, 4, None]), "id int"))
+    assert found.dtypes == rows.dtypes and bag(found) == bag(wanted)
+
+
+def test_a_hot_key_is_divided_when_the_keys_are_too_many_to_broadcast(spark, skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr(staging, "MOST_BROADCAST_KEYS", 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        task_sizes = bag(having_key(skewed, F.col("value"), skewed).select(F.spark_partition_id())).values()
+    assert sum(task_sizes) == skewed.count() and max(task_sizes) < sum(task_sizes) / 4
