@@ -103,8 +103,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity and band. A language keeps at least as large a share as the labels call good."""
     docs = read_table(spark, data_dir, "documents")
-    scored = held_out_perplexity(docs, trusted_documents(spark, docs, data_dir))
-    scored = stage(scored.select("doc_id", "lang", "perplexity", text_of().rlike(r"\S").alias("has_words"))).rows
+    # Marked before scoring, so that the join with the scores need not carry the texts.
+    marked = docs.withColumn("has_words", text_of().rlike(r"\S"))
+    scored = held_out_perplexity(marked, trusted_documents(spark, docs, data_dir))
+    scored = stage(scored.select("doc_id", "lang", "perplexity", "has_words")).rows
     good_share = F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))
     (keep_share,) = read_table(spark, data_dir, "labels").select(good_share).first()
     # A blank text that a label calls good would lift the threshold above all junk.

@@ -1,5 +1,6 @@
 """The reports and the pipeline on the sample corpus, on an odd one that is made up, and on an empty one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -90,6 +91,18 @@ def test_covers_every_document(run, plan):
     assert plan not in WITHOUT_PYTHON or not ("Python" in explained or "Arrow" in explained)
 
 
+def test_texts_are_not_shuffled_to_meet_their_perplexities(spark, tmp_path, as_if_large, monkeypatch):
+    shuffled = []
+
+    def watched_stage(rows):
+        shuffled.extend(re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning", physical_plan(rows)))
+        return stage(rows)
+
+    monkeypatch.setattr(plans, "stage", watched_stage)
+    plans.perplexity_bands(spark, write_corpus(tmp_path))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_each_stage_of_the_pipeline_acts_on_just_what_was_planted_for_it(spark, tmp_path):
     folder = write_corpus(tmp_path)
     docs, gone = plans.read_table(spark, folder, "documents"), {}
