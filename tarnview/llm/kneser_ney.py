@@ -3,10 +3,12 @@
 Counts are sharded by word pair, much as in Brants et al. (2007). For a trigram ``u v w``::
 
     p(w | u v) = backoff(u v) * (surplus(u v w) + p(w | v))
+               = backoff(u v) * gain(u v w) * backoff(v) * p(w)
 
-The second factor needs only the shard of ``v w``, and that shard also charges ``backoff(v w)`` for
-the word that comes next. So each word of the corpus is joined with a single shard. Only arrays as
-long as the vocabulary are broadcast, and no pair has more trigrams than the vocabulary has words.
+The last two factors go by single words, and are charged when a text is joined with the vocabulary.
+The gain is one unless ``v w`` was seen, so the shard of ``v w`` needs only the words of its own pairs.
+That shard also charges ``backoff(v w)`` for the word that comes next. No table of words or n-grams
+is collected, so none has a limit on its size.
 
 Words are runs of letters and digits or runs of ASCII signs, with A to Z lower-cased.
 """
@@ -17,86 +19,79 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate, batched, chain
+from itertools import accumulate, batched, groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.llm import ngram_shards as sharded
-from tarnview.llm.batches import run_bounds, supply_workers, text_chunks
+from tarnview.llm import vocabulary
+from tarnview.llm.batches import run_bounds, supply_workers
 from tarnview.llm.expressions import constant_longs
-from tarnview.llm.ngram_shards import BEGIN, FIRST_WORD, PACKET, UNKNOWN, WORD_BITS, WORD_MASK, Packet, join_words
+from tarnview.llm.ngram_shards import BEGIN, END, FIRST_WORD, PACKET, UNKNOWN, Packet
 from tarnview.llm.staging import ROW, Staged, discard, stage
-from tarnview.llm.words import SIGNS_APART, Words
 from tarnview.operators.skew import shuffle_partitions
 
-MOST_WORDS = (1 << WORD_BITS) - FIRST_WORD
-
 #: For counts of 1, 2, and 3 or more, where the data is too thin to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_COUNTS, _BACKOFFS, _SURPLUSES, _REQUESTS, _TEXT_KEYS, _ANSWERS = range(6)
-_TEXT_BITS = 64 - 3 * WORD_BITS
+_COUNTS, _BACKOFFS, _SURPLUSES, _LOWER_ORDERS, _REQUESTS, _TEXT_KEYS, _ANSWERS = range(7)
 _MICRO = 1_000_000
-_SAMPLED_DOCUMENTS = 2_000
 _PAIR_STATISTICS = ("total", "once", "twice", "thrice", "four_times", "followers", "predecessors")
 
 
-@dataclass(frozen=True)
-class LowerOrders:
-    """What ``p(w | v)`` needs besides the number of words that precede ``v w``. Arrays go by word id."""
-
-    discounts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    unigrams: np.ndarray
-    unknown_cost: float
-
-    def probability(self, pairs: np.ndarray, predecessors: np.ndarray) -> np.ndarray:
-        first, second = (pairs >> WORD_BITS).view(np.int64), (pairs & WORD_MASK).view(np.int64)
-        discounted = predecessors - self.discounts[np.minimum(predecessors, 3)]
-        return discounted / self.totals[first] + self.backoffs[first] * self.unigrams[second]
-
-
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. Its trigram counts lie in the scratch folder."""
-
-    vocabulary: Broadcast
-    counts: Staged
+    """A trained model. Its tables are packets in the scratch folder.
+
+    Attributes:
+        words: By word, its id and its weight: ``log(p(w) * backoff(w))`` in millionths.
+        pairs: By word pair, the backoffs and surpluses.
+        lower_orders: For each shard of pairs, the total, backoff and probability of its words.
+        marks: The weights of `BEGIN`, `END` and `UNKNOWN`.
+    """
+
+    words: Staged
+    pairs: Staged
+    lower_orders: Staged
     shards: int
-    discounts: np.ndarray
-    lower_orders: Broadcast
+    pair_discounts: np.ndarray
+    marks: dict[int, int]
 
     @classmethod
-    def fit(cls, trusted: DataFrame, most_words: int = MOST_WORDS, words_per_shard: int = 1_500_000) -> KneserNey:
+    def fit(cls, trusted: DataFrame, words_per_shard: int = 1_500_000) -> KneserNey:
         """Count every trigram of the trusted texts; none is pruned.
 
-        The vocabulary holds the words that occur twice or more, as far as ``most_words`` go. The
-        others share the probability of one unknown word, so rare junk does not look fluent.
+        The vocabulary holds all words that occur twice or more, however many they are. The others
+        share the probability of one unknown word, so rare junk does not look fluent.
         """
-        if most_words > MOST_WORDS:
-            raise ValueError(f"the vocabulary can hold {MOST_WORDS} words at most")
-        spark, texts = trusted.sparkSession, trusted.select("text")
+        spark, texts = trusted.sparkSession, trusted.select(F.xxhash64("text").alias("key"), "text")
         supply_workers(spark)
-        known, unknown_words, tokens = _vocabulary(texts, most_words)
-        vocabulary = spark.sparkContext.broadcast(known)
-        shards = max(tokens // words_per_shard + 1, shuffle_partitions(spark))
-
-        packets = sharded.deliver(texts.mapInArrow(partial(_count_trigrams, vocabulary, shards), PACKET), shards)
-        counts = stage(
-            packets.mapInArrow(_sum_counts, f"{PACKET}, seen array<bigint>"),
-            **{f"seen_{times}": F.sum(F.col("seen")[times]) for times in range(1, 5)},
-        )
-        discounts = estimate_discounts(*(counts.measured[f"seen_{times}"] for times in range(1, 5)))
-        weights = sharded.deliver(_weights(counts, discounts, shards), shards)
-        lower_orders = _lower_orders(weights, len(known) + FIRST_WORD, unknown_words)
-        return cls(vocabulary, counts, shards, discounts, spark.sparkContext.broadcast(lower_orders))
+        is_known = F.col("times") > 1
+        counts = stage(vocabulary.count_words(texts), tokens=F.sum("times"), known=F.count_if(is_known))
+        known = counts.measured["known"] or 0
+        shards = max((counts.measured["tokens"] or 0) // words_per_shard + 1, shuffle_partitions(spark))
+        ids = stage(vocabulary.number_words(counts.rows.where(is_known), shards))
+        discard(counts)
+
+        unweighted = vocabulary.entries(ids.rows.withColumn("weight", F.lit(0)))
+        pairs = _pair_tables(vocabulary.encode(texts, unweighted, shards), shards)
+        columns = ", ".join(f"{name} bigint" for name in ("shard", "word", *_PAIR_STATISTICS))
+        statistics = stage(pairs.rows.where(F.col("kind") == _SURPLUSES).mapInArrow(_pair_statistics, columns))
+        by_word, discounts = _lower_orders(statistics.rows, known, counts.count - known)
+
+        # A word has at most one row per shard, so none is a hot key.
+        needed = statistics.rows.select("shard", "word").join(by_word.rows, "word")
+        terms = (F.col(name).cast("float") for name in ("total", "backoff", "unigram"))
+        lower_orders = stage(sharded.as_packets(needed.select("shard", "word", *terms), _LOWER_ORDERS))
+        words = stage(vocabulary.entries(ids.rows.join(by_word.rows, "word")))
+        marks = dict(by_word.rows.where(F.col("word") < FIRST_WORD).select("word", "weight").collect())
+        discard(ids, statistics, by_word)
+        return cls(words, pairs, lower_orders, shards, discounts, marks)
 
     def with_perplexity(self, docs: DataFrame, passes: int = 1) -> DataFrame:
         """Add each text's ``perplexity`` per word, its end counting as one.
@@ -106,34 +101,37 @@ class KneserNey:
         """
         keyed = docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
         texts = keyed.select(F.col(ROW).alias("key"), "text")
-        ways = self._tasks_per_shard(texts)
-        parts = [stage(self._score(texts.where(F.pmod("key", F.lit(passes)) == part), ways)) for part in range(passes)]
+        parts = [self._score(texts.where(F.pmod("key", F.lit(passes)) == part)) for part in range(passes)]
         scores = reduce(DataFrame.union, (part.rows for part in parts)).toDF(ROW, "perplexity")
         return keyed.drop("perplexity").join(scores, ROW).drop(ROW)
 
-    def _requests(self, texts: DataFrame) -> DataFrame:
-        return texts.mapInArrow(partial(_request_scores, self.vocabulary, self.shards), PACKET)
+    def discard(self) -> None:
+        """Free the model's tables. Documents that it has scored stay readable."""
+        discard(self.words, self.pairs, self.lower_orders)
 
-    def _tasks_per_shard(self, texts: DataFrame) -> list[int]:
-        """One task for a shard, or more, each with a copy of it, if a sample shows that it holds a hot pair."""
-        sample = texts.sample(min(1.0, _SAMPLED_DOCUMENTS / max(texts.count(), 1)), seed=0)
-        asked = self._requests(sample).mapInArrow(_request_sizes, "shard bigint, size bigint")
+    def _tasks_per_shard(self, blocks: DataFrame) -> list[int]:
+        """One task for a shard, or more, each with a copy of it, if it holds a hot pair."""
+        asked = blocks.mapInArrow(partial(_request_sizes, self.shards), "shard bigint, size bigint")
         sizes = dict(asked.groupBy("shard").sum("size").collect())
         usual = sum(sizes.values()) // self.shards + 1
         return [max(sizes.get(shard, 0) // usual, 1) for shard in range(self.shards)]
 
-    def _score(self, texts: DataFrame, ways: list[int]) -> DataFrame:
+    def _score(self, texts: DataFrame) -> Staged:
         """Blocks of texts ask the shards, and each shard answers a block with one packet of partial sums."""
+        blocks = stage(vocabulary.encode(texts, self.words.rows, self.shards, self.marks[UNKNOWN]))
+        ways = self._tasks_per_shard(blocks.rows)
         shard, firsts = F.col("shard"), constant_longs(accumulate(ways, initial=0)).cast("array<int>")
         first, count = firsts[shard], firsts[shard + 1] - firsts[shard]
-        weights = _weights(self.counts, self.discounts, self.shards)
+        weights = self.pairs.rows.union(self.lower_orders.rows)
         weights = weights.withColumn("task", F.explode(F.sequence(first, first + count - 1)))
-        # Sorted, so that a retried task cuts its texts into the same blocks.
-        requests = self._requests(texts.sortWithinPartitions("key"))
-        requests = requests.withColumn("task", first + F.spark_partition_id() % count)
+        ends = self.marks[BEGIN] + self.marks[END]
+        requests = blocks.rows.mapInArrow(partial(_request_scores, ends, self.shards), PACKET)
+        requests = requests.withColumn("task", first + F.pmod(F.hash("sender"), count))
         asked = sharded.deliver(weights.union(requests), sum(ways), "task")
-        answers = sharded.deliver(asked.mapInArrow(partial(_answer, self.lower_orders), PACKET), self.shards)
-        return answers.mapInArrow(_add_up, "key bigint, perplexity double").dropDuplicates(["key"])
+        answers = sharded.deliver(asked.mapInArrow(partial(_answer, self.pair_discounts), PACKET), self.shards)
+        scores = stage(answers.mapInArrow(_add_up, "key bigint, perplexity double").dropDuplicates(["key"]))
+        discard(blocks)
+        return scores
 
 
 def estimate_discounts(*seen: int | None) -> np.ndarray:
@@ -146,170 +144,169 @@ def estimate_discounts(*seen: int | None) -> np.ndarray:
     return np.array([0.0, *discounts])
 
 
-def _vocabulary(texts: DataFrame, most_words: int) -> tuple[pd.Index, int, int]:
-    """The known words' hashes, the number of distinct other words, and the number of all words."""
-    counted = texts.mapInArrow(_count_words, "word bigint, times bigint")
-    counts = stage(counted.groupBy("word").agg(F.sum("times").alias("times")), tokens=F.sum("times"))
-    # Fewer than sqrt(2 * tokens) different counts can occur.
-    histogram = sorted(counts.rows.groupBy("times").count().collect(), reverse=True)
-    sizes = accumulate(words for _, words in histogram)
-    too_rare = next((times for (times, _), size in zip(histogram, sizes) if size > most_words), 1)
-    known = np.sort(counts.rows.where(F.col("times") > too_rare).select("word").toArrow()["word"].to_numpy())
+def _pair_tables(blocks: DataFrame, shards: int) -> Staged:
+    """For each shard, one packet of backoffs and one of surpluses, if it has any."""
+    packets = sharded.deliver(blocks.mapInArrow(partial(_count_trigrams, shards), PACKET), shards)
+    seen = {f"seen_{times}": F.sum(F.col("seen")[times]) for times in range(1, 5)}
+    counts = stage(packets.mapInArrow(_sum_counts, f"{PACKET}, seen array<bigint>"), **seen)
+    discounts = estimate_discounts(*(counts.measured[name] for name in seen))
+    weights = counts.rows.drop("seen").mapInArrow(partial(_weigh, discounts, shards), PACKET)
+    pairs = stage(sharded.deliver(weights, shards).mapInArrow(_merge_weights, PACKET))
     discard(counts)
-    return pd.Index(known.view(np.uint64)), counts.count - len(known), counts.measured["tokens"] or 0
-
-
-def _lower_orders(weights: DataFrame, size: int, unknown_words: int) -> LowerOrders:
-    columns = ", ".join(f"{name} bigint" for name in ("word", *_PAIR_STATISTICS))
-    by_word = stage(weights.mapInArrow(_pair_statistics, columns).groupBy("word").sum(*_PAIR_STATISTICS))
-    found = by_word.rows.toArrow()
-    discard(by_word)
-    statistics = np.zeros((len(_PAIR_STATISTICS), size), np.int64)
-    statistics[:, found["word"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    total, once, twice, thrice, four_times, followers, predecessors = statistics
+    return pairs
 
-    discounts = estimate_discounts(once.sum(), twice.sum(), thrice.sum(), four_times.sum())
-    freed = discounts[1] * once + discounts[2] * twice + discounts[3] * (followers - once - twice)
-    totals = np.maximum(total, 1)
 
-    taken = estimate_discounts(*np.bincount(predecessors, minlength=5)[1:5])[np.minimum(predecessors, 3)]
-    unigrams = predecessors - taken + (taken.sum() or 1) / (size - 1)
-    unigrams /= max(predecessors.sum(), 1)
-    return LowerOrders(discounts, totals, np.where(total > 0, freed / totals, 1), unigrams, math.log(unknown_words + 1))
+def _lower_orders(statistics: DataFrame, known_words: int, unknown_words: int) -> tuple[Staged, np.ndarray]:
+    """The ``total``, ``backoff``, ``unigram`` and ``weight`` of each word and mark, and the discounts for pairs."""
+    word = F.col("word")
+    total, once, twice, _, _, followers, predecessors = map(F.col, _PAIR_STATISTICS)
+    marks = statistics.sparkSession.range(FIRST_WORD, numPartitions=1).toDF("word")
+    with_marks = statistics.unionByName(marks, allowMissingColumns=True).fillna(0)
+    sums = {name: F.sum(name) for name in _PAIR_STATISTICS}
+    seen = {f"seen_{times}": F.count_if(predecessors == times) for times in range(1, 5)}
+    by_word = with_marks.groupBy("word").agg(*sums.values()).toDF("word", *sums)
+    summed = stage(by_word, often=F.count_if(predecessors >= 3), **sums, **seen)
+    overall = summed.measured
 
+    discounts = estimate_discounts(*(overall[name] for name in _PAIR_STATISTICS[1:5]))
+    freed = sum(count * taken for count, taken in zip((once, twice, followers - once - twice), discounts[1:].tolist()))
+    backoff = F.when(total > 0, freed / total).otherwise(1.0)
 
-def _weights(counts: Staged, discounts: np.ndarray, shards: int) -> DataFrame:
-    return counts.rows.drop("seen").mapInArrow(partial(_weigh, discounts, shards), PACKET)
+    taken = estimate_discounts(*(overall[name] for name in seen)).tolist()
+    all_taken = taken[1] * overall["seen_1"] + taken[2] * overall["seen_2"] + taken[3] * overall["often"]
+    discounted = predecessors - F.lit(taken)[F.least(predecessors, F.lit(3))]
+    unigram = (discounted + (all_taken or 1) / (known_words + FIRST_WORD - 1)) / max(overall["predecessors"], 1)
 
+    shared = F.when(word == UNKNOWN, math.log(unknown_words + 1)).otherwise(0)
+    weight = F.log(backoff) + F.when(word != BEGIN, F.log(unigram) - shared).otherwise(0)
+    terms = summed.rows.select(word, total, backoff, unigram, F.rint(_MICRO * weight).cast("bigint"))
+    found = stage(terms.toDF("word", "total", "backoff", "unigram", "weight"))
+    discard(summed)
+    return found, discounts
 
-def _all_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    return (texts for batch in batches for _, texts in text_chunks(batch["text"]))
 
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunks in batched(_all_chunks(batches), 8):
-        words = np.concatenate([Words.of(texts, SIGNS_APART).hashes for texts in chunks])
-        yield pa.record_batch(list(np.unique(words.view(np.int64), return_counts=True)), ["word", "times"])
-
-
-def _count_trigrams(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunks in batched(_all_chunks(batches), 4):
-        keys = np.concatenate([join_words(*sharded.trigrams(texts, vocabulary.value)[0]) for texts in chunks])
-        yield sharded.send(_COUNTS, *np.unique(keys[keys & WORD_MASK != BEGIN], return_counts=True), shards)
+def _count_trigrams(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in batched(vocabulary.blocks(batches), 2):
+        keys = np.hstack([sharded.trigrams(block.words, block.counts)[0] for block in blocks])
+        keys = keys.compress(keys[2] != BEGIN, 1)
+        yield sharded.send(_COUNTS, *sharded.summed([(keys, np.ones(keys.shape[1], np.int64))]), shards)
 
 
 def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, packets in sharded.received(batches):
-        keys, counts = sharded.summed((packet.open(np.int64) for packet in packets), np.int64)
+        keys, (counts,) = sharded.summed(packet.open() for packet in packets)
         seen = np.bincount(np.minimum(counts, 5), minlength=5)
         yield sharded.as_batch([Packet.of(shard, _COUNTS, keys, counts)]).append_column("seen", pa.array([seen]))
 
 
 def _weigh(discounts: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each context's backoff for its own shard, and each surplus, as ``v w u``, for the shard of ``v w``."""
-    for packet in chain.from_iterable(packets for _, packets in sharded.received(batches)):
-        keys, counts = packet.open(np.int64)
-        bounds = run_bounds(keys >> WORD_BITS)
+    for packet in sharded.each_packet(batches):
+        keys, (counts,) = packet.open()
+        bounds = run_bounds(*keys[:2])
         taken = discounts[np.minimum(counts, 3)]
         freed = np.add.reduceat(taken, bounds[:-1])
         backoffs = np.log(freed / np.add.reduceat(counts, bounds[:-1])).astype(np.float32)
-        yield sharded.as_batch([Packet.of(packet.shard, _BACKOFFS, keys[bounds[:-1]] >> WORD_BITS, backoffs)])
+        yield sharded.as_batch([Packet.of(packet.shard, _BACKOFFS, keys[:2].take(bounds[:-1], 1), backoffs)])
 
         surpluses = ((counts - taken) / np.repeat(freed, np.diff(bounds))).astype(np.float32)
-        turned = join_words(keys & (1 << 2 * WORD_BITS) - 1, keys >> 2 * WORD_BITS)
-        order = np.argsort(turned)
-        yield sharded.send(_SURPLUSES, turned[order], surpluses[order], shards)
+        yield sharded.send(_SURPLUSES, *sharded.ascending(keys[[1, 2, 0]], surpluses), shards)
 
 
-def _pair_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """By word, sums over the pairs that it begins, whose count is how many words precede them."""
-    for _, packets in sharded.received(batches):
-        keys = [packet.open(np.float32)[0] for packet in packets if packet.kind == _SURPLUSES]
-        pairs, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *keys]) >> WORD_BITS, return_counts=True)
-        first, second = (pairs >> WORD_BITS).view(np.int64), (pairs & WORD_MASK).view(np.int64)
-        terms = (counts, *(counts == times for times in range(1, 5)), None)
-        sums = [*(np.bincount(first, term, WORD_MASK + 1) for term in terms), np.bincount(second, None, WORD_MASK + 1)]
-        words = np.flatnonzero(sums[-2] + sums[-1])
-        yield pa.record_batch([words, *(sum_[words].astype(np.int64) for sum_ in sums)], ["word", *_PAIR_STATISTICS])
+def _merge_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (shard, kind), packets in groupby(sharded.each_packet(batches), attrgetter("shard", "kind")):
+        merged = sharded.summed(packet.open(np.float32) for packet in packets)
+        yield sharded.as_batch([Packet.of(shard, kind, *merged)])
 
 
-def _request_scores(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of texts, their keys, and their trigrams as ``v w u`` followed by the text's number."""
-    for batch in batches:
-        for first, texts in text_chunks(batch["text"], 1 << _TEXT_BITS):
-            keys = batch["key"].to_numpy()[first : first + len(texts)]
-            block = np.array([xxhash.xxh3_64_intdigest(keys) >> 1], np.uint64)
-            yield sharded.as_batch([Packet.of(int(block[0]) % shards, _TEXT_KEYS, block, keys)])
-            (u, v, w), owners = sharded.trigrams(texts, vocabulary.value)
-            asked = np.sort(join_words(v, w, u) << _TEXT_BITS | owners.view(np.uint64))
-            by_pair = sharded.by_shard(asked >> WORD_BITS + _TEXT_BITS, shards)
-            yield sharded.as_batch(Packet.of(shard, _REQUESTS, asked[at], block) for shard, at in by_pair)
+def _pair_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By shard and word, sums over the pairs that it begins, whose count is how many words precede them."""
+    for packet in sharded.each_packet(batches):
+        pairs = packet.open(np.float32)[0][:2].view(np.int64)
+        bounds = run_bounds(*pairs)
+        words, places = np.unique(pairs.take(bounds[:-1], 1), return_inverse=True)
+        (first, second), counts = places.reshape(2, -1), np.diff(bounds)
+        terms = (counts, *(counts == times for times in range(1, 5)), None)
+        sums = [*(np.bincount(first, term, len(words)) for term in terms), np.bincount(second, None, len(words))]
+        columns = [np.full(len(words), packet.shard), words, *(sum_.astype(np.int64) for sum_ in sums)]
+        yield pa.record_batch(columns, ["shard", "word", *_PAIR_STATISTICS])
 
 
-def _text_numbers(asked: np.ndarray) -> np.ndarray:
-    return (asked & (1 << _TEXT_BITS) - 1).view(np.int64)
+def _request_scores(ends: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block, its texts' keys, lengths and weights, and their trigrams as ``v w u`` with the text's number."""
+    for block in vocabulary.blocks(batches):
+        address, by_text = block.address, np.stack([block.keys, block.counts + 1, block.weights + ends])
+        yield sharded.as_batch([Packet.of(address % shards, _TEXT_KEYS, np.arange(len(block.keys)), by_text, address)])
+        keys, owners = sharded.trigrams(block.words, block.counts)
+        yield sharded.send(_REQUESTS, *sharded.ascending(keys[[1, 2, 0]], owners), shards, address)
 
 
-def _request_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, packets in sharded.received(batches):
-        yield pa.record_batch({"shard": [shard], "size": [sum(len(packet.open(np.int64)[0]) for packet in packets)]})
+def _request_sizes(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sizes = np.zeros(shards, np.int64)
+    for block in vocabulary.blocks(batches):
+        keys, _ = sharded.trigrams(block.words, block.counts)
+        sizes += np.bincount(sharded.shard_of(keys[1:], shards), minlength=shards)
+    yield pa.record_batch({"shard": np.arange(shards), "size": sizes})
 
 
-def _answer(lower_orders: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(discounts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, packets in sharded.received(batches):
-        parts, shard = {_BACKOFFS: [], _SURPLUSES: []}, None
+        tables, shard = {}, None
         for packet in packets:
             if packet.kind == _TEXT_KEYS:
-                yield sharded.as_batch([packet._replace(shard=int(packet.open(np.int64)[0][0]))])
+                yield sharded.as_batch([packet._replace(shard=packet.sender)])
             elif packet.kind == _REQUESTS:
-                shard = shard or _Shard(lower_orders.value, parts.pop(_BACKOFFS), parts.pop(_SURPLUSES))
-                asked, (block,) = packet.open(np.int64)
-                texts = _text_numbers(asked)
+                shard = shard or _Shard(discounts, tables)
+                asked, (texts,) = packet.open()
                 present = np.flatnonzero(np.bincount(texts))
-                sums = np.concatenate([np.bincount(texts, term)[present] for term in shard.score(asked >> _TEXT_BITS)])
-                answer = Packet.of(int(block), _ANSWERS, present.view(np.uint64), sums.astype(np.int64))
-                yield sharded.as_batch([answer])
+                sums = np.bincount(texts, shard.score(asked))[present].astype(np.int64)
+                yield sharded.as_batch([Packet.of(packet.sender, _ANSWERS, present, sums)])
             else:
-                parts[packet.kind].append(packet.open(np.float32))
+                tables[packet.kind] = packet
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Equal blocks are added together. That multiplies both sums of a text alike, and leaves their ratio."""
     for _, packets in sharded.received(batches):
-        totals = np.zeros((2, 1 << _TEXT_BITS), np.int64)
+        log_probability = words = 0
         for packet in packets:
-            present, values = packet.open(np.int64)
+            (present,), values = packet.open()
             if packet.kind == _TEXT_KEYS:
-                keys = values
+                keys, words, log_probability = values[0], words + values[1], log_probability + values[2]
             else:
-                totals[:, present] += values.reshape(2, -1)
-        log_probability, words = totals[:, : len(keys)]
+                log_probability[present] += values[0]
         yield pa.record_batch({"key": keys, "perplexity": np.exp(-log_probability / words / _MICRO)})
 
 
 class _Shard:
-    """The part of the model that belongs to some word pairs."""
-
-    def __init__(self, lower_orders: LowerOrders, backoffs: list, surpluses: list) -> None:
-        self._lower_orders = lower_orders
-        self._backoffs = sharded.summed(backoffs, np.float32)
-        self._surpluses = sharded.summed(surpluses, np.float32)
-        pairs = self._surpluses[0] >> WORD_BITS
-        bounds = run_bounds(pairs)
-        self._predecessors = pairs[bounds[:-1]], np.diff(bounds)
-
-    def score(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each ``v w u``, its share of the log probability in millionths, and whether it predicts a word."""
-        pairs = keys >> WORD_BITS
-        last = pairs & WORD_MASK
-        lower = self._lower_orders.probability(pairs, _look_up(*self._predecessors, pairs))
-        own = np.log(_look_up(*self._surpluses, keys) + lower) - (last == UNKNOWN) * self._lower_orders.unknown_cost
-        return np.rint(_MICRO * (own * (last != BEGIN) + _look_up(*self._backoffs, pairs))), last != BEGIN
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of the ``wanted`` keys, or zero."""
-    if not len(keys):
-        return np.zeros(len(wanted), values.dtype)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], 0)
+    """The part of the model that belongs to some word pairs, as logarithms to add for its pairs and trigrams."""
+
+    def __init__(self, discounts: np.ndarray, tables: dict[int, Packet]) -> None:
+        self._terms = []
+        if _BACKOFFS in tables:
+            contexts, (backoffs,) = tables[_BACKOFFS].open(np.float32)
+            self._add(contexts, backoffs)
+        if _SURPLUSES in tables:
+            keys, (surpluses,) = tables[_SURPLUSES].open(np.float32)
+            (words,), by_word = tables[_LOWER_ORDERS].open(np.float32)
+            totals, backoffs, unigrams = by_word.astype(np.float64)
+            bounds = run_bounds(*keys[:2])
+            pairs, predecessors = keys[:2].take(bounds[:-1], 1), np.diff(bounds)
+            first, second = np.searchsorted(words, pairs)
+            if_unseen = backoffs[first] * unigrams[second]
+            lower = (predecessors - discounts[np.minimum(predecessors, 3)]) / totals[first] + if_unseen
+            self._add(pairs, np.log(lower / if_unseen))
+            self._add(keys, np.log1p(surpluses / np.repeat(lower, predecessors)))
+
+    def score(self, keys: np.ndarray) -> np.ndarray:
+        """For each ``v w u``, ``log(gain(u v w) * backoff(v w))`` in millionths."""
+        hashes = {size: sharded.hashed(keys[:size]) for size in (2, 3)}
+        terms = (values[known.get_indexer(hashes[size])] for size, known, values in self._terms)
+        return np.rint(_MICRO * sum(terms, np.zeros(keys.shape[1])))
+
+    def _add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        known = pd.Index(sharded.hashed(keys))
+        if not known.is_unique:
+            known, values = known.drop_duplicates(), values[~known.duplicated()]
+        # A key that is not found has the place -1, and so gets the zero.
+        self._terms.append((len(keys), known, np.append(values, 0)))

@@ -1,91 +1,114 @@
-"""Trigrams as integers, and the compressed packets in which they travel to their shards.
+"""N-grams as columns of word ids, and the compressed packets in which they travel to their shards.
 
 A row per n-gram would shuffle many times the size of the text. A packet holds all that one task
-has for one shard, sorted and delta-coded, at about four bytes per trigram.
+has for one shard, sorted and delta-coded. Keys and values are arrays with one row per field and one
+column per entry. Each id has 64 bits to itself, of which only the bytes in use are sent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.llm.batches import bounds_of, ranges, run_bounds
-from tarnview.llm.words import SIGNS_APART, Words, mix
+from tarnview.llm.words import mix
 
 #: Word ids. Those of the vocabulary follow the three marks.
 BEGIN, END, UNKNOWN, FIRST_WORD = range(4)
-WORD_BITS = 18
-WORD_MASK = (1 << WORD_BITS) - 1
 
-PACKET = "shard bigint, kind int, keys binary, values binary"
+PACKET = "shard bigint, kind int, sender bigint, keys binary, values binary"
 
-_PACKET_COLUMNS = pa.schema({"shard": pa.int64(), "kind": pa.int32(), "keys": pa.binary(), "values": pa.binary()})
+_PACKET_COLUMNS = pa.schema(
+    {"shard": pa.int64(), "kind": pa.int32(), "sender": pa.int64(), "keys": pa.binary(), "values": pa.binary()}
+)
 
 
 class Packet(NamedTuple):
-    """Ascending keys for one shard, and numbers that go with them."""
+    """Ascending keys for one shard, numbers that go with them, and where to send an answer."""
 
     shard: int
     kind: int
+    sender: int
     keys: bytes
     values: bytes
 
     @classmethod
-    def of(cls, shard: int, kind: int, keys: np.ndarray, values: np.ndarray) -> Packet:
-        return cls(shard, kind, _compress(np.diff(keys, prepend=np.uint64(0))), _compress(values))
+    def of(cls, shard: int, kind: int, keys: np.ndarray, values: np.ndarray, sender: int = 0) -> Packet:
+        steps = _steps(np.atleast_2d(keys).view(np.uint64))
+        return cls(shard, kind, sender, _compress(steps), _compress(np.atleast_2d(values)))
 
-    def open(self, value_type: type) -> tuple[np.ndarray, np.ndarray]:
-        return np.cumsum(_expand(self.keys, np.uint64)), _expand(self.values, value_type)
+    def open(self, value_type: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+        return _retrace(_expand(self.keys, np.uint64)), _expand(self.values, value_type)
 
 
-def join_words(*ids: np.ndarray) -> np.ndarray:
-    """Keys that sort like the sequences of word ids."""
-    key = ids[0]
-    for following in ids[1:]:
-        key = key << WORD_BITS | following
-    return key
-
-
-def trigrams(texts: list[bytes], vocabulary: pd.Index) -> tuple[list[np.ndarray], np.ndarray]:
-    """The three word ids of every trigram, and the index of its text.
+def trigrams(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The three word ids of every trigram, and the index of its text. The texts have ``counts`` of the ``words``.
 
     Each text begins with three `BEGIN` marks, so its first trigram predicts nothing.
     """
-    words = Words.of(texts, SIGNS_APART)
-    bounds = bounds_of(words.counts + 4)
+    bounds = bounds_of(counts + 4)
     ids = np.full(bounds[-1], BEGIN, np.uint64)
-    ids[ranges(bounds[:-1] + 3, words.counts)] = vocabulary.get_indexer(words.hashes) + FIRST_WORD
+    ids[ranges(bounds[:-1] + 3, counts)] = words
     ids[bounds[1:] - 1] = END
-    starts = ranges(bounds[:-1], words.counts + 2)
-    return [ids[starts + shift] for shift in range(3)], np.repeat(np.arange(len(texts)), words.counts + 2)
+    starts = ranges(bounds[:-1], counts + 2)
+    return np.stack([ids[shift:][starts] for shift in range(3)]), np.repeat(np.arange(len(counts)), counts + 2)
 
 
-def by_shard(pairs: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the ascending places of its word pairs."""
-    owners = (mix(pairs) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    for low, high in pairwise(run_bounds(owners[order])):
-        yield int(owners[order[low]]), order[low:high]
+def hashed(keys: np.ndarray) -> np.ndarray:
+    """64 bits for each key. A key of one field stays as it is."""
+    return reduce(lambda found, field: mix(found) + field, keys)
+
+
+def ascending(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort stably by the keys. Fields that fit into 64 bits together are compared at once."""
+    joined, room = [], 0
+    for field in keys:
+        bits = int(field.max(initial=1)).bit_length()
+        if bits <= room:
+            joined[-1], room = joined[-1] << bits | field, room - bits
+        else:
+            joined, room = [*joined, field], 64 - bits
+    order = np.lexsort(joined[::-1])
+    return keys.take(order, -1), values.take(order, -1)
 
 
-def send(kind: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Packets that take ascending three-word keys to the shards of their first two words."""
-    return as_batch(Packet.of(shard, kind, keys[at], values[at]) for shard, at in by_shard(keys >> WORD_BITS, shards))
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each word, or of each longer key's first two words."""
+    return (hashed(keys[:2]) % shards).astype(np.min_scalar_type(shards))
+
+
+def send(kind: int, keys: np.ndarray, values: np.ndarray, shards: int, sender: int = 0) -> pa.RecordBatch:
+    """Packets that take ascending keys to their shards."""
+    owners = shard_of(keys, shards)
+    order = np.argsort(owners, kind="stable")
+    runs = (order[low:high] for low, high in pairwise(run_bounds(owners[order])))
+    return as_batch(Packet.of(int(owners[at[0]]), kind, keys.take(at, -1), values.take(at, -1), sender) for at in runs)
 
 
 def as_batch(packets: Iterable[Packet]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([packet._asdict() for packet in packets], _PACKET_COLUMNS)
 
 
+def as_packets(rows: DataFrame, kind: int) -> DataFrame:
+    """One packet per shard, from rows of a ``shard``, a 64-bit key and values of one type."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        shard, keys, *values = (column.to_numpy() for column in table.columns)
+        packet = Packet.of(int(shard[0]), kind, *ascending(keys.view(np.uint64)[None], np.stack(values)))
+        return pa.Table.from_batches([as_batch([packet])])
+
+    return rows.groupBy("shard").applyInArrow(pack, PACKET)
+
+
 def deliver(packets: DataFrame, tasks: int, task: str = "shard") -> DataFrame:
     """Shuffle packets to the task that a column names, in the order that `received` needs."""
     dealt = packets.repartitionById(tasks, (F.col(task) % tasks).cast("int"))
@@ -94,40 +117,68 @@ def deliver(packets: DataFrame, tasks: int, task: str = "shard") -> DataFrame:
 
 def received(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Packet]]]:
     """Each shard of a task with a stream of its packets."""
-    packets = (Packet(**row.as_py()) for batch in batches for row in batch.to_struct_array())
-    return groupby(packets, attrgetter("shard"))
+    return groupby(each_packet(batches), attrgetter("shard"))
+
+
+def each_packet(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
+    return (Packet(**row.as_py()) for batch in batches for row in batch.to_struct_array())
 
 
-def summed(parts: Iterable[tuple[np.ndarray, np.ndarray]], value_type: type) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ascending keys with their values' sums, in memory that follows the distinct keys."""
-    held, fresh = [(np.empty(0, np.uint64), np.empty(0, value_type))], 0
+def summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ascending keys of one or more parts with their values' sums, in memory that follows those keys."""
+    held, fresh = [], 0
     for part in parts:
         held.append(part)
-        fresh += len(part[0])
-        if fresh > max(len(held[0][0]), 1 << 21):
+        fresh += part[0].shape[1]
+        if fresh > max(held[0][0].shape[1], 1 << 20):
             held, fresh = [_merge(held)], 0
     return _merge(held)
 
 
 def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    starts = run_bounds(keys[order])[:-1]
-    return keys[order[starts]], np.add.reduceat(values[order], starts)
+    keys, values = ascending(*(np.concatenate(arrays, -1) for arrays in zip(*parts)))
+    starts = run_bounds(*keys)[:-1]
+    return keys.take(starts, -1), np.add.reduceat(values, starts, -1)
 
 
-def _planes(value_type: type | np.dtype) -> int:
-    """Integers are small, and compress best byte by byte. Weights repeat, and compress best whole."""
-    return 1 if np.issubdtype(value_type, np.floating) else np.dtype(value_type).itemsize
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Each field as the step from the key before, or whole where an earlier field has changed."""
+    steps, same = keys.copy(), True
+    for field, step in zip(keys, steps):
+        step[1:] -= field[:-1] * same
+        same = same & (step[1:] == 0)
+    return steps
+
 
+def _retrace(steps: np.ndarray) -> np.ndarray:
+    keys, changed = np.cumsum(steps, 1), steps[0] != 0
+    for field, step in zip(keys[1:], steps[1:]):
+        field -= (field - step)[np.maximum.accumulate(np.arange(len(step)) * changed)]
+        changed |= step != 0
+    return keys
 
-def _compress(values: np.ndarray) -> bytes:
-    stream, blocks = zstandard.ZstdCompressor(1).compressobj(values.nbytes), []
-    for plane in values.view(np.uint8).reshape(-1, _planes(values.dtype)).T:
+
+def _compress(fields: np.ndarray) -> bytes:
+    """Integers are small, and compress best byte by byte. Weights repeat, and compress best whole."""
+    planes = fields = np.ascontiguousarray(fields)
+    widths = [fields.itemsize] * len(fields)
+    if fields.dtype.kind != "f":
+        widths = [(int(most).bit_length() + 7) // 8 for most in fields.view(np.uint64).max(1, initial=1)]
+        planes = [field.view(np.uint8)[at::8] for field, width in zip(fields, widths) for at in range(width)]
+    stream, blocks = zstandard.ZstdCompressor(1).compressobj(sum(widths) * fields.shape[1]), []
+    for plane in planes:
         blocks += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join(blocks) + stream.flush()
+    return b"".join([bytes([len(widths), *widths]), *blocks, stream.flush()])
 
 
 def _expand(compressed: bytes, value_type: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(_planes(value_type), -1)
-    return planes.T.ravel().view(value_type)
+    widths = compressed[1 : 1 + compressed[0]]
+    data = np.frombuffer(zstandard.decompress(compressed[1 + len(widths) :]), np.uint8)
+    if np.dtype(value_type).kind == "f":
+        return data.view(value_type).reshape(len(widths), -1)
+    planes = iter(data.reshape(sum(widths), -1))
+    fields = np.zeros((len(widths), len(data) // sum(widths)), value_type)
+    for field, width in zip(fields, widths):
+        for at in range(width):
+            field.view(np.uint8)[at::8] = next(planes)
+    return fields

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnview.llm.kneser_ney import KneserNey
-from tarnview.llm.staging import ROW, discard, stage
+from tarnview.llm.staging import ROW, stage
 from tarnview.operators.skew import spread_join
 
 #: Perplexities within about a tenth of a percent are one step, and fare alike.
@@ -26,7 +26,7 @@ def held_out_perplexity(docs: DataFrame, trusted: DataFrame, passes: int = 1) ->
     for is_scored in (in_first_half, ~in_first_half):
         model = KneserNey.fit(trusted.where(~is_scored))
         halves.append(model.with_perplexity(docs.where(is_scored), passes))
-        discard(model.counts)
+        model.discard()
     return DataFrame.union(*halves)
 
 

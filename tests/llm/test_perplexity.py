@@ -1,13 +1,16 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
 from operator import itemgetter
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarnview.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey
+from tarnview.llm.ngram_shards import Packet, summed
 from tarnview.llm.perplexity_filter import held_out_perplexity, threshold_by_language
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, records, words
 from tests.support import bag, frame
@@ -80,6 +83,21 @@ def test_sharded_joins_give_the_textbook_perplexities(spark, model):
         assert row["perplexity"] == pytest.approx(textbook.perplexity(row["text"]), rel=1e-5)
 
 
+def test_words_seen_twice_are_known_however_large_the_vocabulary(spark):
+    rare = [" ".join(f"w{n}" for n in range(first, first + 1000)) for first in range(0, 270_000, 1000)]
+    trusted, texts = [*TRUSTED, *rare, *rare], [rare[0], rare[-1], "w7 w5 w269999 ka", "never seen before", prose(100)]
+    scored = KneserNey.fit(documents(spark, trusted)).with_perplexity(documents(spark, texts))
+    found = [row["perplexity"] for row in sorted(records(scored), key=ID)]
+    assert found == pytest.approx(list(map(TextbookModel(trusted).perplexity, texts)), rel=1e-5)
+
+
+def test_packets_carry_word_ids_of_any_width():
+    grams = list(product([2**64 - 1, 5, 2**40, 0, 2**18], repeat=3))
+    keys, counts = summed([(np.array(grams * 2, np.uint64).T, np.ones(2 * len(grams), np.int64))])
+    keys, (counts,) = Packet.of(0, 0, keys, counts).open()
+    assert list(map(tuple, keys.T.tolist())) == sorted(grams) and set(counts) == {2}
+
+
 def test_clean_text_is_kept_junk_is_not_and_trusted_text_has_no_advantage(spark):
     # Deliberately corrupted prose.
     junk = [" ".join(word[::-1] + "#" for word in words(seed, 80)) for seed in range(10)]
