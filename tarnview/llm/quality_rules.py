@@ -1,6 +1,6 @@
 """Quality rules: base statistics and a hashed n-gram likelihood ratio (after Xie et al., 2023).
 
-Everything is a column expression. Fitting shuffles only hashes and counts, and judging shuffles nothing.
+Everything is a column expression. Fitting finds repeated sentences by their hashes, and judging shuffles nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnview.llm.expressions import constant_longs, let, text_of, total, with_fields
-from tarnview.llm.staging import ROW
+from tarnview.llm.staging import ROW, discard, having_key, stage
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -24,8 +24,10 @@ _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _WINDOW = 3
 _MICRO = 1_000_000
-_LARGEST_FAMILIES = 1_000
 _SHORTEST_SENTENCE = 30
+# A sentence ends with a full stop that is a token of its own. A short one, which may recur by chance, runs on.
+_STOP = r"(?<!\p{Punct})\.(?!\p{Punct})"
+_SENTENCE = rf"(?s)\S.{{0,{_SHORTEST_SENTENCE - 1}}}+[^.]*+(?:(?!{_STOP})\.[^.]*+)*+\.?"
 
 _WORDS, _WINDOWS = f"{ROW}_words", f"{ROW}_windows"
 
@@ -40,8 +42,9 @@ class LikelihoodRatio:
     def fit(cls, trusted: DataFrame, raw: DataFrame, buckets: int = 16_384, smoothing: float = 2.0) -> LikelihoodRatio:
         """Count every n-gram of both corpora.
 
-        The largest families of copies each weigh as one document. Otherwise a clean text that fills
-        much of the raw corpus would make its own n-grams look untrusted.
+        A sentence that recurs letter for letter in the same role (first, inner, last or only one of
+        its text) counts once. Otherwise a clean text that fills much of the raw corpus would make its
+        own n-grams look untrusted. The other sentences of texts that share a passage count in full.
 
         The raw counts are scaled to the size of the trusted ones, and ``smoothing`` is added to
         both. So thin evidence gives weights near zero, and no evidence rejects nothing.
@@ -134,21 +137,38 @@ def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
     return [F.pmod(hashed, F.lit(buckets)) for hashed in (F.hash(token), F.hash(token, F.lit(" "), following))]
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> list[float]:
-    texts, tokens = docs.select(text_of().alias("text"), _family(text_of()).alias("family")), F.col("tokens")
-    largest = texts.groupBy("family").count().orderBy(F.desc("count"), "family").limit(_LARGEST_FAMILIES)
-    weight = F.ceil(_MICRO / F.coalesce("count", F.lit(1))).alias("weight")
-    weighted = texts.join(F.broadcast(largest), "family", "left").select(_tokens(F.col("text")).alias("tokens"), weight)
-    pairs = weighted.select(F.inline(F.arrays_zip(tokens, _rest(tokens))), "weight")
-    ngrams = pairs.select(F.explode(F.array(_buckets(pairs[0], pairs[1], buckets))), "weight")
+def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
+    """The n-grams of the whole texts, less those of each sentence's further copies."""
+    sentences = docs.select(F.inline(_sentences(text_of())))
+    key = F.xxhash64(*sentences.columns)
+    recurring = sentences.groupBy(key).count().where(F.col("count") > 1).drop("count")
+    confirmed = having_key(sentences, key, recurring).groupBy(*sentences.columns)
+    copies = stage(confirmed.agg((1 - F.count("*")).alias("weight")))
+
+    whole = docs.select(text_of().alias("text"), F.lit(True).alias("is_last"), F.lit(1).alias("weight"))
+    parts, tokens = whole.union(copies.rows.select(*whole.columns)), F.col("tokens")
+    tokenized = parts.withColumn("tokens", _tokens(F.col("text")))
+    pairs = tokenized.select(F.inline(F.arrays_zip(tokens, _rest(tokens))), "is_last", "weight")
+    unigram, bigram = _buckets(pairs[0], pairs[1], buckets)
+    # The bigram that joins two sentences belongs to the second.
+    own = F.array(unigram, F.when(pairs[1].isNotNull() | F.col("is_last"), bigram))
+    _, joining = _buckets(F.lit("."), F.regexp_extract("text", _TOKEN, 0), buckets)
+    ngrams = pairs.select(F.explode(own), "weight").union(copies.rows.where("NOT is_first").select(joining, "weight"))
     counts = dict(ngrams.groupBy("col").sum("weight").collect())
-    return [counts.get(bucket, 0) / _MICRO for bucket in range(buckets)]
+    discard(copies)
+    return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _family(text: Column) -> Column:
-    """The least hash of a text's longer sentences, which its copies and most of its near copies share."""
-    sentences = F.filter(F.split(text, r"\."), lambda sentence: F.octet_length(sentence) >= _SHORTEST_SENTENCE)
-    return F.coalesce(F.array_min(F.transform(sentences, lambda sentence: F.xxhash64(sentence))), F.xxhash64(text))
+def _sentences(text: Column) -> Column:
+    """Structs of ``text``, ``is_first`` and ``is_last``. Each token of the text lies in exactly one."""
+
+    def with_roles(found: Column) -> Column:
+        def describe(own: Column, at: Column) -> Column:
+            return F.struct(own.alias("text"), (at == 0).alias("is_first"), (at == F.size(found) - 1).alias("is_last"))
+
+        return F.transform(found, describe)
+
+    return let(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), with_roles)
 
 
 def _repeated_words(words: Column, windows: Column) -> Column:

@@ -67,6 +67,20 @@ def test_a_clean_text_is_kept_although_its_copies_are_a_third_of_the_corpus(spar
     assert drop_rejected(raw, LikelihoodRatio.fit(documents(spark, clean[:100]), raw)).count() == 450
 
 
+def test_distinct_junk_is_rejected_although_it_shares_a_footer(spark):
+    clean = [prose(seed) for seed in range(300)]
+    footer = " ".join(f"{prose(-part, 8)}." for part in range(1, 21))
+    # Junk made up for the test: a sign after every word.
+    signed = [f"{' ~ '.join(words(seed, 150))}. {footer}" for seed in range(300, 360)]
+    raw = documents(spark, [*clean, *signed])
+    model = LikelihoodRatio.fit(documents(spark, clean[:100]), raw)
+    assert bag(drop_rejected(raw, model).select("doc_id")) == bag(zip(range(300)))
+
+    closing = f"{prose(-20, 8)}."
+    footer_once = [signed[0], *(text.replace(footer, closing) for text in signed[1:])]
+    assert model == LikelihoodRatio.fit(documents(spark, clean[:100]), documents(spark, [*clean, *footer_once]))
+
+
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     rows = [(None, junk(0)), (None, junk(0)), (1, None)]
     docs = frame(spark, rows, DOCUMENTS).withColumn("kept", F.lit("mine"))
