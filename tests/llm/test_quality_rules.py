@@ -81,6 +81,13 @@ def test_distinct_junk_is_rejected_although_it_shares_a_footer(spark):
     assert model == LikelihoodRatio.fit(documents(spark, clean[:100]), documents(spark, [*clean, *footer_once]))
 
 
+def test_copies_count_once_however_many_texts_have_them(spark, any_size):
+    texts = [f"{prose(n, 12)}.\nOk. {prose(-n, 12)}... (so.) {prose(n + 0.5, 12)}. " for n in range(1, 1201)]
+    texts += [*ODD_TEXTS, "." * 50_000]
+    model = LikelihoodRatio.fit(documents(spark, texts), documents(spark, texts * 3))
+    assert set(model.weights) == {0}
+
+
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     rows = [(None, junk(0)), (None, junk(0)), (1, None)]
     docs = frame(spark, rows, DOCUMENTS).withColumn("kept", F.lit("mine"))
