@@ -9,7 +9,9 @@ patterns and instances:
   its gap anywhere in the corpus. So ``of the _`` earns none, and copies of a text add nothing.
 - An instance's is that of its best accepted pattern.
 
-A mention in an accepted pattern is personal data of the kind ``identifier``.
+Patterns are learned from mentions: tokens of five or more characters with a digit, ``@`` or ``_``.
+An accepted pattern then applies to tokens of any shape and length. Whatever fills its gap is personal
+data of the kind ``identifier``, unless it is a common word of the corpus.
 """
 
 from __future__ import annotations
@@ -45,11 +47,14 @@ class Bootstrap:
 
     Attributes:
         min_support: How many seeds or discovered instances a pattern needs.
+        common_share: A word is common if, outside the gaps of accepted patterns, it makes up this share
+            of all tokens and occurs ``min_support`` times. A token with a digit, ``@`` or ``_`` is no word.
     """
 
     min_confidence: float = 0.6
     min_support: int = 3
     iterations: int = 4
+    common_share: float = 1e-6
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -89,9 +94,12 @@ def _with_discoveries(docs: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame,
     accepted = _accepted_patterns(docs, mentions, bootstrap)
     unknown = mentions.rows.where(~F.col("is_seed")).withColumn("pattern", F.explode("patterns"))
     found = spread_join(unknown, accepted.rows, ["pattern"], row_count=3 * mentions.count)
+    fillers = [_uncommon_fillers(docs, accepted, bootstrap)] if accepted.count else []
+    for further in fillers:
+        found = further.rows.union(found.select(*further.rows.columns))
     in_order = F.sort_array(F.collect_set(span(IDENTIFIER, F.col("start"), F.col("end"))))
     discovered = stage(found.groupBy("document").agg(in_order.alias("spans")).select(F.struct("*").alias(ROW)))
-    discard(mentions, accepted)
+    discard(mentions, accepted, *fillers)
     if not discovered.count:
         return docs, rule_spans(text_of())
     rows = docs.join(discovered.rows, _document() == F.col(ROW).document, "left")
@@ -126,6 +134,33 @@ def _mentions(docs: DataFrame) -> Staged:
     )
 
 
+def _uncommon_fillers(docs: DataFrame, accepted: Staged, bootstrap: Bootstrap) -> Staged:
+    """The ``document``, ``start`` and ``end`` of all that fills an accepted pattern, but for seeds and common words."""
+
+    def with_patterns(found: Column) -> Column:
+        def around(at: Column) -> Column:
+            return _patterns(*(F.lower(F.get(found, at + shift).value) for shift in (-2, -1, 1)))
+
+        return F.transform(found, lambda token, at: token.withField("patterns", around(at)))
+
+    value, instance = F.col("value"), F.xxhash64(F.lower("value")).alias("instance")
+    located = docs.select(_document().alias("document"), F.inline(let(matches(text_of(), _TOKEN), with_patterns)))
+    gaps = located.withColumn("pattern", F.explode("patterns")).drop("patterns")
+    filled = having_key(gaps, F.xxhash64("pattern"), accepted.rows.select(F.xxhash64("pattern")))
+    unknown, is_word = filled.where(F.size(rule_spans(value)) == 0), ~value.rlike("[0-9@_]")
+    fillers = stage(unknown.select("document", "start", "end", instance, is_word.alias("is_word")).distinct())
+
+    tokens = docs.select(F.explode(_tokens(text_of())).alias("value")).select(instance)
+    inside = fillers.rows.where("is_word").select("instance")
+    uses = having_key(tokens, F.col("instance"), inside).withColumn("uses", F.lit(1))
+    outside = uses.union(inside.withColumn("uses", F.lit(-1))).groupBy("instance").agg(F.sum("uses").alias("uses"))
+    common = outside.where(F.col("uses") >= max(bootstrap.min_support, bootstrap.common_share * tokens.count()))
+    rated = spread_join(fillers.rows, common, ["instance"], "left", row_count=fillers.count)
+    uncommon = stage(rated.where(F.col("uses").isNull()).select("document", "start", "end"))
+    discard(fillers)
+    return uncommon
+
+
 def _accepted_patterns(docs: DataFrame, mentions: Staged, bootstrap: Bootstrap) -> Staged:
     edges = _graph(docs, mentions, bootstrap)
     seeded = F.when(F.col("is_seed"), F.lit(1).cast(_CONFIDENCE))

@@ -72,6 +72,18 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers(spark, texts, any_size
     assert discovered == {*(f"handle_{n}" for n in range(8)), "unseen_99"}
 
 
+def test_accepted_patterns_reveal_fillers_of_any_shape_but_no_common_words(spark, texts):
+    cases = {
+        "Ping 4821 now": "Ping [IDENTIFIER] now",
+        "ping jane.doe, or ask jane.doe": "ping [IDENTIFIER], or ask jane.doe",
+        "ping Janedoe": "ping [IDENTIFIER]",
+        "ping ka": "ping ka",
+        "see 4821": "see 4821",
+    }
+    redacted = redact_personal_data(documents(spark, [*cases, *texts]))
+    assert bag(redacted.where(F.col("doc_id") < len(cases))) == bag(enumerate(cases.values()))
+
+
 def test_one_iteration_accepts_only_the_patterns_of_seeds(spark, texts):
     ((pattern, confidence),) = learn_patterns(documents(spark, texts), Bootstrap(iterations=1)).collect()
     assert (pattern, float(confidence)) == ("ping _", pytest.approx(30 / 39, abs=0.03))
