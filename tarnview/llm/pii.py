@@ -92,18 +92,35 @@ def _with_discoveries(docs: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame,
     """``docs``, perhaps with a helper column `ROW`, and the expression for all spans of a row."""
     mentions = _mentions(docs)
     accepted = _accepted_patterns(docs, mentions, bootstrap)
+    if not accepted.count:
+        discard(mentions, accepted)
+        return docs, rule_spans(text_of())
     unknown = mentions.rows.where(~F.col("is_seed")).withColumn("pattern", F.explode("patterns"))
-    found = spread_join(unknown, accepted.rows, ["pattern"], row_count=3 * mentions.count)
-    fillers = [_uncommon_fillers(docs, accepted, bootstrap)] if accepted.count else []
-    for further in fillers:
-        found = further.rows.union(found.select(*further.rows.columns))
-    in_order = F.sort_array(F.collect_set(span(IDENTIFIER, F.col("start"), F.col("end"))))
-    discovered = stage(found.groupBy("document").agg(in_order.alias("spans")).select(F.struct("*").alias(ROW)))
-    discard(mentions, accepted, *fillers)
+    vouched = spread_join(unknown, accepted.rows, ["pattern"], row_count=3 * mentions.count)
+    located = vouched.select("document", span(IDENTIFIER, F.col("start"), F.col("end")).alias("span"))
+    fillers = _uncommon_fillers(docs, accepted, bootstrap)
+    found = located.unionByName(fillers.rows, allowMissingColumns=True)
+    gathered = F.collect_set("span").alias("spans"), F.collect_set("position").alias("positions")
+    discovered = stage(found.groupBy("document").agg(*gathered).select(F.struct("*").alias(ROW)))
+    discard(mentions, accepted, fillers)
     if not discovered.count:
         return docs, rule_spans(text_of())
     rows = docs.join(discovered.rows, _document() == F.col(ROW).document, "left")
-    return rows, F.concat(rule_spans(text_of()), F.coalesce(F.col(ROW).spans, F.array()))
+    return rows, F.concat(rule_spans(text_of()), F.coalesce(_identifiers(F.col(ROW)), F.array()))
+
+
+def _identifiers(discovered: Column) -> Column:
+    """In order and each once, a text's ``spans`` and those of its tokens at ``positions``."""
+
+    def at_positions(tokens: Column) -> Column:
+        return F.transform(discovered.positions, lambda at: span(IDENTIFIER, tokens[at].start, tokens[at].end))
+
+    def once_each(ordered: Column) -> Column:
+        # array_distinct would compare every struct with every other.
+        return F.filter(ordered, lambda own, at: ~own.eqNullSafe(F.get(ordered, at - 1)))
+
+    further = F.when(F.size(discovered.positions) > 0, let(matches(text_of(), _TOKEN), at_positions))
+    return let(F.sort_array(F.concat(discovered.spans, F.coalesce(further, F.array()))), once_each)
 
 
 def _tokens(text: Column) -> Column:
@@ -116,9 +133,22 @@ def _patterns(second_last: Column, last: Column, following: Column) -> Column:
     return F.array(gap, F.concat(second_last, F.lit(" "), gap), F.concat(gap, F.lit(" "), following))
 
 
+def _gaps(tokenized: DataFrame, *kept: str) -> DataFrame:
+    """Each of the ``tokens`` as a ``filler``, with its ``position``, its neighbours and the ``kept`` columns."""
+    tokens = F.col("tokens")
+    shifted = F.arrays_zip(
+        F.concat(F.lit([None, None]), tokens).alias("second_last"),
+        F.concat(F.lit([None]), tokens).alias("last"),
+        tokens.alias("filler"),
+        F.slice(tokens, 2, F.size(tokens)).alias("following"),
+    )
+    return tokenized.select(*kept, F.posexplode(shifted).alias("position", "gap")).select(*kept, "position", "gap.*")
+
+
 def _mentions(docs: DataFrame) -> Staged:
-    with_signs = docs.where(F.col("text").rlike("[0-9@_]"))
-    found = with_signs.select(_document().alias("document"), F.inline(matches(F.col("text"), _MENTION, _CONTEXT)))
+    # Beside the generator, the text would be copied and hashed again for each of its mentions.
+    with_signs = docs.where(F.col("text").rlike("[0-9@_]")).select(_document().alias("document"), "text")
+    found = with_signs.select("document", F.inline(matches(F.col("text"), _MENTION, _CONTEXT)))
     before, after = _tokens(F.lower("before")), _tokens(F.lower("after"))
     patterns = _patterns(F.try_element_at(before, F.lit(-2)), F.try_element_at(before, F.lit(-1)), F.get(after, 0))
     return stage(
@@ -134,30 +164,43 @@ def _mentions(docs: DataFrame) -> Staged:
     )
 
 
+def _fillers(docs: DataFrame, accepted: Staged) -> Staged:
+    """The tokens that fill an accepted pattern, measuring how many of them are ``words``."""
+    gaps = _gaps(docs.select(_document().alias("document"), _tokens(text_of()).alias("tokens")), "document")
+    # Every pattern names the word before its gap, so patterns are spelled out only after such words.
+    leads = accepted.rows.select(F.explode(F.regexp_extract_all("pattern", F.lit("[^ ]++(?= _)"), 0)).alias("lead"))
+    led = having_key(gaps, F.xxhash64(F.substring_index(F.lower("last"), " ", -1)), leads.select(F.xxhash64("lead")))
+    spelled = led.withColumn("pattern", F.explode(_patterns(*map(F.lower, ("second_last", "last", "following")))))
+    filled = having_key(spelled, F.xxhash64("pattern"), accepted.rows.select(F.xxhash64("pattern")))
+
+    value = F.col("filler")
+    is_word = ~value.rlike("[0-9@_]")
+    described = filled.where(value.isNotNull()).select(
+        "document",
+        "position",
+        F.xxhash64(F.lower(value)).alias("instance"),
+        is_word.alias("is_word"),
+        # As a filter this would move below the joins, and run the rules on every token of the corpus.
+        (~is_word & (F.size(rule_spans(value)) > 0)).alias("is_seed"),
+    )
+    return stage(described.distinct(), words=F.count_if("is_word"))
+
+
 def _uncommon_fillers(docs: DataFrame, accepted: Staged, bootstrap: Bootstrap) -> Staged:
-    """The ``document``, ``start`` and ``end`` of all that fills an accepted pattern, but for seeds and common words."""
-
-    def with_patterns(found: Column) -> Column:
-        def around(at: Column) -> Column:
-            return _patterns(*(F.lower(F.get(found, at + shift).value) for shift in (-2, -1, 1)))
-
-        return F.transform(found, lambda token, at: token.withField("patterns", around(at)))
-
-    value, instance = F.col("value"), F.xxhash64(F.lower("value")).alias("instance")
-    located = docs.select(_document().alias("document"), F.inline(let(matches(text_of(), _TOKEN), with_patterns)))
-    gaps = located.withColumn("pattern", F.explode("patterns")).drop("patterns")
-    filled = having_key(gaps, F.xxhash64("pattern"), accepted.rows.select(F.xxhash64("pattern")))
-    unknown, is_word = filled.where(F.size(rule_spans(value)) == 0), ~value.rlike("[0-9@_]")
-    fillers = stage(unknown.select("document", "start", "end", instance, is_word.alias("is_word")).distinct())
-
-    tokens = docs.select(F.explode(_tokens(text_of())).alias("value")).select(instance)
-    inside = fillers.rows.where("is_word").select("instance")
-    uses = having_key(tokens, F.col("instance"), inside).withColumn("uses", F.lit(1))
-    outside = uses.union(inside.withColumn("uses", F.lit(-1))).groupBy("instance").agg(F.sum("uses").alias("uses"))
-    common = outside.where(F.col("uses") >= max(bootstrap.min_support, bootstrap.common_share * tokens.count()))
-    rated = spread_join(fillers.rows, common, ["instance"], "left", row_count=fillers.count)
-    uncommon = stage(rated.where(F.col("uses").isNull()).select("document", "start", "end"))
-    discard(fillers)
+    """The ``document`` and token ``position`` of all that fills an accepted pattern, but for seeds and common words."""
+    fillers = _fillers(docs, accepted)
+    unknown, spent = fillers.rows.where(~F.col("is_seed")), [fillers]
+    if fillers.measured["words"]:
+        tokens = docs.select(F.explode(_tokens(text_of())).alias("value"))
+        uses = tokens.groupBy(F.xxhash64(F.lower("value")).alias("instance")).agg(F.count("*").alias("uses"))
+        vocabulary = stage(uses, tokens=F.sum("uses"))
+        is_common = F.col("uses") >= max(bootstrap.min_support, bootstrap.common_share * vocabulary.measured["tokens"])
+        inside = fillers.rows.where("is_word").select("instance", F.lit(-1).alias("uses"))
+        outside = vocabulary.rows.where(is_common).union(inside).groupBy("instance").agg(F.sum("uses").alias("uses"))
+        rated = spread_join(unknown, outside.where(is_common), ["instance"], "left", row_count=fillers.count)
+        unknown, spent = rated.where(F.col("uses").isNull()), [fillers, vocabulary]
+    uncommon = stage(unknown.select("document", "position"))
+    discard(*spent)
     return uncommon
 
 
@@ -199,15 +242,7 @@ def _graph(docs: DataFrame, mentions: Staged, bootstrap: Bootstrap) -> Staged:
     edges = stage(edges.withColumn("key", F.xxhash64("pattern")))
     supported = edges.rows.groupBy("key").count().where(F.col("count") >= bootstrap.min_support).select("key")
 
-    tokens = F.col("tokens")
-    shifted = {
-        "second_last": F.concat(F.lit([None, None]), tokens),
-        "last": F.concat(F.lit([None]), tokens),
-        "filler": tokens,
-        "following": F.slice(tokens, 2, F.size(tokens)),
-    }
-    tokenized = docs.select(_tokens(F.lower(text_of())).alias("tokens"))
-    gaps = tokenized.select(F.inline(F.arrays_zip(*shifted.values()))).toDF(*shifted)
+    gaps = _gaps(docs.select(_tokens(F.lower(text_of())).alias("tokens")))
     filled = gaps.select(F.explode(_patterns(F.col("second_last"), F.col("last"), F.col("following"))), "filler")
     wanted = having_key(filled.select(F.xxhash64("col").alias("key"), "filler"), F.col("key"), supported)
     fillers = wanted.groupBy("key").agg(F.approx_count_distinct("filler").alias("fillers"))

@@ -6,10 +6,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tarnview.llm import pii
 from tarnview.llm.pii import Bootstrap, find_personal_data, learn_patterns, redact_personal_data
 from tarnview.llm.pii_rules import rule_spans
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, records, words
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 
 def digits(value):
@@ -84,6 +85,27 @@ def test_accepted_patterns_reveal_fillers_of_any_shape_but_no_common_words(spark
     assert bag(redacted.where(F.col("doc_id") < len(cases))) == bag(enumerate(cases.values()))
 
 
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """Collects the plan of each intermediate table."""
+    plans, stage = [], pii.stage
+
+    def watched(rows, **measures):
+        plans.append(physical_plan(rows, "simple"))
+        return stage(rows, **measures)
+
+    monkeypatch.setattr(pii, "stage", watched)
+    return plans
+
+
+def test_a_text_is_not_carried_along_with_each_of_its_tokens(spark, texts, staged_plans):
+    long = "\U0001f30d " + "ka " * 5_000
+    redacted = redact_personal_data(documents(spark, [f"{long}ping janedoe, ping handle_3", *texts]))
+    assert bag(redacted.where("doc_id = 0")) == bag([(0, f"{long}ping [IDENTIFIER], ping [IDENTIFIER]")])
+    generated = re.findall(r"Generate .*, \[(.*)\], false, ", "".join(staged_plans))
+    assert generated and not [carried for carried in generated if "text#" in carried]
+
+
 def test_one_iteration_accepts_only_the_patterns_of_seeds(spark, texts):
     ((pattern, confidence),) = learn_patterns(documents(spark, texts), Bootstrap(iterations=1)).collect()
     assert (pattern, float(confidence)) == ("ping _", pytest.approx(30 / 39, abs=0.03))

@@ -45,8 +45,8 @@ def parquet_files(folder):
     return sorted(Path(folder.path).rglob("*.parquet"))
 
 
-def physical_plan(rows):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+def physical_plan(rows, mode="formatted"):
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def rows_scanned(rows):
