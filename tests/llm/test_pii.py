@@ -106,6 +106,13 @@ def test_a_text_is_not_carried_along_with_each_of_its_tokens(spark, texts, stage
     assert generated and not [carried for carried in generated if "text#" in carried]
 
 
+def test_fillers_come_once_and_in_order_without_running_the_rules_on_every_token(spark, texts, staged_plans):
+    text = "ping janedoe ping handle_3 ping a@b.example ping 4821"
+    (row,) = records(find_personal_data(documents(spark, [text, *texts])).where("doc_id = 0"))
+    assert [text[s["start"] : s["end"]] for s in row["spans"]] == ["a@b.example", "janedoe", "handle_3", "4821"]
+    assert not re.search("Filter .*kind, email", "".join(staged_plans))
+
+
 def test_one_iteration_accepts_only_the_patterns_of_seeds(spark, texts):
     ((pattern, confidence),) = learn_patterns(documents(spark, texts), Bootstrap(iterations=1)).collect()
     assert (pattern, float(confidence)) == ("ping _", pytest.approx(30 / 39, abs=0.03))
