@@ -143,7 +143,8 @@ class Timeline:
         periods = self.periods.join(self._crowded_keys(), list(self.key), "left_anti") if self.crowds else self.periods
         same_key = [F.col(fact) == F.col(own) for fact, own in zip(on, self.key, strict=True)]
         covers = [*same_key, F.col("_previous_end") <= at, at < F.col(PERIOD)["end"]]
-        joined = facts.join(F.broadcast(periods) if self.is_small else periods, covers, "left")
+        # Left to itself Spark goes by the size of the files, in which a period takes only a few bytes.
+        joined = facts.join(periods.hint("broadcast" if self.is_small else "merge"), covers, "left")
         return joined.select(*facts.columns, PERIOD, AHEAD, SIGHT)
 
     def _crowded_keys(self) -> DataFrame:

@@ -136,7 +136,8 @@ class LookupSink:
         keys = waiting.where(F.unix_micros(self.lookup.at) >= last.record["horizon"]).select(*on)
         if untried := self._untried_versions(last, dimension):
             changed = dimension.stored_from([], after=min(untried) - 1).select(*dimension.spec.key).toDF(*on)
-            keys = keys.union(waiting.select(*on).distinct().join(changed.distinct(), on, "left_semi"))
+            # Millions of keys can lie in files that look small enough to broadcast.
+            keys = keys.union(waiting.select(*on).distinct().join(changed.distinct().hint("merge"), on, "left_semi"))
         return keys
 
 

@@ -4,12 +4,13 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarnview.changes import DELETE, INSERT, UPDATE_AFTER, UPDATE_BEFORE
 from tarnview.functions.times import BEGINNING, END, instant
 from tarnview.operators.lookup import EXHAUSTED, MATCHED, ONCE, WAITING, Lookup, Retry, Summing
 from tarnview.operators.narrowing import MOST_KEYS_SETTING
-from tarnview.operators.timeline import Timeline
+from tarnview.operators.timeline import PERIOD, Timeline
 from tarnview.session import settings
 from tests.support import at, bag, frame, physical_plan
 
@@ -136,6 +137,15 @@ def test_a_large_dimension_is_not_broadcast(spark, scratch, as_if_large):
     assert "Broadcast" not in physical_plan(lookup.join(frame(spark, [(1, at(5))], ORDERS), timeline, scratch))
 
 
+def test_a_large_dimension_in_small_files_is_not_broadcast(spark, scratch):
+    lookup, timeline = prepare(spark, scratch, [change(key, "A", INSERT, 1, 0) for key in range(20_000)], ONCE)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert scratch.size() < 2**20 and not timeline.is_small
+        located = timeline.locate_uncrowded(frame(spark, [(1, at(5))], ORDERS), lookup.on, F.unix_micros(lookup.at))
+        assert "Broadcast" not in physical_plan(located)
+        assert bag(located.select(f"{PERIOD}.value.country")) == bag([("A",)])
+
+
 @pytest.mark.parametrize("arguments", [(0,), (3, timedelta(0))])
 def test_a_retry_needs_an_attempt_and_a_delay(arguments):
     with pytest.raises(ValueError):
