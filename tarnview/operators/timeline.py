@@ -115,6 +115,11 @@ class Timeline:
         """Whether the periods may be broadcast."""
         return fits_broadcast(self.periods.sparkSession, self.size)
 
+    def between(self, earliest: int, latest: int) -> Timeline:
+        """The timeline for locating only these instants and those between. Its measurements become upper bounds."""
+        in_reach = (F.col("_previous_end") <= latest) & (earliest < F.col(PERIOD)["end"])
+        return replace(self, periods=self.periods.where(in_reach | F.col("_crowds")))
+
     def around_blind_spots(self) -> Timeline:
         """The timeline of at least those keys that have a blind spot."""
         return replace(self, periods=self.near_blind_spots(self.periods, self.key))

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +17,18 @@ from tarnview.lake import Batch, Hold, Snapshot, Table
 from tarnview.lake.commits import NO_VERSION, ROWS
 from tarnview.lake.journal import Entry, Journal
 from tarnview.operators.lookup import STATUS, WAITING, Lookup, Outcome, Summing
-from tarnview.operators.narrowing import narrow_to_keys
+from tarnview.operators.narrowing import can_broadcast_keys, narrow_to_keys
+from tarnview.operators.timeline import Timeline
+from tarnview.session import settings
 from tarnview.streaming.job import Sink, Source, StreamJob
 
 _OUTCOMES = "outcomes"
+_TIMELINES = "timelines"
+
+# A batch with a key for every so many rows of the dimension pays for a timeline that later batches can use.
+_ROWS_PER_KEY_TO_KEEP = 10
+# Compressing a batch for its few passes would cost more than the passes.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +42,8 @@ class LookupSink:
     if the dimension has changed since.
 
     A batch costs its own size. Waiting facts are looked up again only if their key has changed,
-    and a tick on which nothing is new or due reads neither them nor the dimension.
+    and a tick on which nothing is new or due reads neither them nor the dimension. Batches that need
+    much of a sealed dimension share one timeline of it, which is kept in the job's folder.
 
     The job holds the dimension's versions from its earliest recent fact on against expiry. A fact
     whose version has expired all the same raises `VersionExpiredError`.
@@ -51,6 +60,7 @@ class LookupSink:
         self.accept = accept
         self.summing = summing
         self._outcomes = Journal(folder / _OUTCOMES)
+        self._timelines = Journal(folder / _TIMELINES)
         self._hold = Hold(dimension, f"lookup {folder.path.rpartition('/')[2]}")
         if self._hold.position is None:
             self._hold.advance(NO_VERSION)
@@ -60,7 +70,7 @@ class LookupSink:
         if entry is not None and entry.record["writer"] != batch.writer:
             raise ValueError(f"{self._outcomes.folder.path} belongs to another checkpoint")
         if entry is None or entry.number < batch.number:
-            with _read_once(rows):
+            with settings(rows.sparkSession, _PLAIN_CACHE), _read_once(rows):
                 entry = self._decide(rows, entry, batch)
         if entry is None:
             return
@@ -88,14 +98,15 @@ class LookupSink:
 
         # A version that is still open may get more rows, so only closed ones count as one state.
         since = min(dimension.version_at(earliest), dimension.head.closed)
-        visible_at = F.when(F.col(VERSION) <= since, BEGINNING).otherwise(F.col(AT))
-        changes = dimension.stored(since).where(visible_at <= latest + lookup.retry.patience)
-        key, change_count = dimension.spec.key, dimension.stored_count(since)
-        changes = narrow_to_keys(changes, key, wanted, row_count=change_count, wanted_count=keys)
-        fetched = (name for name in lookup.columns if name not in key)
+        last_try = latest + lookup.retry.patience
         with scratch_space(self.dimension.folder.spark).temporary() as scratch, self._outcomes.draft() as draft:
-            with _read_once(changes.select(*key, *fetched, KIND, VERSION, SEQ, AT)) as changes:
-                timeline = lookup.timeline(changes, key, scratch, visible_at=visible_at, row_count=change_count)
+            if dimension.head.is_sealed and _reads_much(dimension, since, keys):
+                timeline = self._whole_timeline(dimension, since).between(earliest, last_try)
+            else:
+                changes = dimension.stored(since).where(_visible_at(since) <= last_try)
+                key, change_count = dimension.spec.key, dimension.stored_count(since)
+                changes = narrow_to_keys(changes, key, wanted, row_count=change_count, wanted_count=keys)
+                timeline = self._timeline(changes, dimension, since, scratch)
             outcome = lookup.join_into(
                 draft / ROWS, facts, timeline, scratch, known_until=horizon, fact_count=count, summing=self.summing
             )
@@ -106,6 +117,31 @@ class LookupSink:
             self._hold.advance(since)
         return self._outcomes.get(batch.number)
 
+    def _timeline(self, changes: DataFrame, dimension: Snapshot, since: int, folder: Folder) -> Timeline:
+        """The timeline of some of the dimension's ``changes`` from version ``since`` on, stored in ``folder``."""
+        key, row_count = dimension.spec.key, dimension.stored_count(since)
+        fetched = (name for name in self.lookup.columns if name not in key)
+        with _read_once(changes.select(*key, *fetched, KIND, VERSION, SEQ, AT)) as changes:
+            return self.lookup.timeline(changes, key, folder, visible_at=_visible_at(since), row_count=row_count)
+
+    def _whole_timeline(self, dimension: Snapshot, since: int) -> Timeline:
+        """The timeline of all keys from version ``since`` on. It is kept until the dimension gets another commit."""
+        source = {
+            "commit": [dimension.head.number, dimension.head.committed_at],
+            "columns": [dimension.spec.columns[name].json() for name in (*dimension.spec.key, *self.lookup.columns)],
+            "retry": [self.lookup.retry.attempts, self.lookup.retry.step],
+        }
+        kept = self._timelines.latest()
+        if kept is None or kept.record["source"] != source or kept.record["since"] > since:
+            number = 0 if kept is None else kept.number + 1
+            with self._timelines.draft() as draft:
+                fields = dict(vars(self._timeline(dimension.stored(since), dimension, since, draft / ROWS)))
+                described = {"schema": fields.pop("periods").schema.jsonValue(), "fields": fields}
+                self._timelines.publish(draft, number, {"source": source, "since": since, **described})
+            self._timelines.discard_before(number)
+            kept = self._timelines.get(number)
+        return _kept_timeline(kept)
+
     def _extent(self, facts: DataFrame) -> Row:
         """The numbers of distinct keys and of facts, and the earliest and latest first try."""
         first_try = F.unix_micros(self.lookup.at)
@@ -152,6 +188,22 @@ def last_outcome(folder: Folder) -> Outcome | None:
     return entry and _outcome(entry)
 
 
+def _visible_at(since: int) -> Column:
+    return F.when(F.col(VERSION) <= since, BEGINNING).otherwise(F.col(AT))
+
+
+def _reads_much(dimension: Snapshot, since: int, keys: int) -> bool:
+    """Whether a few batches of this many ``keys`` would prepare as many changes as the dimension has."""
+    is_large_share = dimension.stored_count(since) <= _ROWS_PER_KEY_TO_KEEP * keys
+    return is_large_share or not can_broadcast_keys(dimension.folder.spark, keys)
+
+
+def _kept_timeline(entry: Entry) -> Timeline:
+    reader, fields = entry.folder.spark.read.schema(StructType.fromJson(entry.record["schema"])), entry.record["fields"]
+    periods = reader.parquet((entry.folder / ROWS).path, recursiveFileLookup=True)
+    return Timeline(periods, **{**fields, "key": tuple(fields["key"])})
+
+
 def _outcome(entry: Entry) -> Outcome:
     counts = (entry.record[name] for name in ("decided", "waiting", "due"))
     return Outcome(entry.folder / ROWS, StructType.fromJson(entry.record["schema"]), *counts)

@@ -114,6 +114,31 @@ def test_waiting_orders_are_looked_up_again_only_when_their_customer_changes(sho
     assert (looked_up, shop.view(), shop.waiting()) == ([{(3,)}], bag([("FR", 20, 1)]), 1)
 
 
+def test_batches_share_the_timeline_of_sealed_customers_until_those_change(shop, any_size, monkeypatch):
+    shop.change((0, INSERT, 1, "DE"), (0, INSERT, 2, "FR"), (40, UPDATE_AFTER, 1, "US"), (70, INSERT, 3, "JP"))
+    shop.customers.seal()
+    prepared, prepare = [], Lookup.timeline
+
+    def watched(*arguments, **options):
+        prepared.append(prepare(*arguments, **options))
+        return prepared[-1]
+
+    def aggregate(*orders):
+        shop.order(*orders)
+        shop.aggregation().run()
+        return len(prepared)
+
+    monkeypatch.setattr(Lookup, "timeline", watched)
+    assert aggregate((20, 1, 1), (21, 2, 2)) == 1
+    assert aggregate((39, 1, 4), (40, 1, 8), (41, 3, 16)) == 1
+    assert aggregate((-60, 1, 32)) == 2
+    shop.change((100, UPDATE_AFTER, 2, "IT"))
+    shop.customers.seal()
+    assert aggregate((101, 2, 64)) == 3
+    assert shop.view() == bag([("DE", 5, 2), ("FR", 2, 1), ("US", 8, 1), ("JP", 16, 1), ("IT", 64, 1)])
+    assert shop.left_out() == bag([(32, "exhausted")])
+
+
 def test_expiry_spares_the_customer_versions_that_the_aggregation_needs(shop):
     shop.change((0, INSERT, 1, "DE"), (100, UPDATE_AFTER, 1, "US"))
     shop.customers.seal()
