@@ -51,6 +51,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = lambda
     return let(values, scan)
 
 
+def has_any(text: Column, characters: str) -> Column:
+    """Whether a text holds any of a character class, found in one sweep instead of one attempt per character."""
+    return text.rlike(rf"\A(?>[^{characters}]*)[{characters}]")
+
+
 def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """The leftmost non-overlapping matches of a pattern that is never empty.
 
@@ -75,6 +80,23 @@ def matches(text: Column, pattern: str, context: int = 0) -> Column:
     )
 
 
+def match_ends(text: Column, pattern: str, positions: Column) -> Column:
+    """The ``end`` of those `matches` that have these ascending, distinct ``positions``, counted from 0.
+
+    The other matches are only measured, once each, which is far cheaper than locating them all.
+    """
+
+    def locate(pieces: Column, wanted: Column) -> Column:
+        def since_previous(position: Column, at: Column) -> Column:
+            between = F.sequence(F.coalesce(F.get(wanted, at - 1) + 1, F.lit(0)), position)
+            return total(between, lambda piece: F.length(pieces[piece])).cast("int")
+
+        return running(F.transform(wanted, since_previous))
+
+    up_to_each_end = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{pattern})"), 0)
+    return let(up_to_each_end, lambda pieces: let(positions, lambda wanted: locate(pieces, wanted)))
+
+
 def cutting(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
     """``body(cut)``, where ``cut(start, end)`` takes code points of ``text`` without scanning up to them."""
 

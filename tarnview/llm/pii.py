@@ -17,28 +17,36 @@ data of the kind ``identifier``, unless it is a common word of the corpus.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnview.llm.expressions import let, matches, replace_spans, text_of, with_fields
+from tarnview.llm.expressions import has_any, let, match_ends, matches, replace_spans, text_of, with_fields
 from tarnview.llm.pii_rules import rule_spans, span
 from tarnview.llm.staging import ROW, Staged, discard, having_key, stage
-from tarnview.operators.skew import spread_join
+from tarnview.operators.skew import fits_broadcast, row_bytes, spread_join
 
 IDENTIFIER = "identifier"
 
-_LETTERS = r"A-Za-z%+\x{C0}-\x{1FFF}"
-_PART = f"[{_LETTERS}0-9@_]"
-_COMPOUND = f"{_PART}++(?:[./-]{_PART}++)*+"
+# Java looks listed characters up in one table but tries ranges in turn, and repeats a class fastest if greedily.
+_ALPHABET = ascii_letters + r"%\x{C0}-\x{1FFF}"
+_LETTERS = f"{_ALPHABET}+"
+_SIGNS = f"{digits}@_"
+_PART = f"[{_LETTERS}{_SIGNS}]"
+_REST = f"{_PART}*(?:[./-]{_PART}+)*+"
+_COMPOUND = f"{_PART}{_REST}"
 _SPACED_NUMBER = f"[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{5,40}}+(?![./-]?{_PART})"
-_TOKEN = f"{_SPACED_NUMBER}|{_COMPOUND}"
+# Most tokens begin as no number can, so they are tried first.
+_TOKEN = f"[{_ALPHABET}]{_REST}|{_SPACED_NUMBER}|{_COMPOUND}"
 _IS_NO_WORD = f"(?=[{_LETTERS}]*+(?:[./-][{_LETTERS}]++)*+[./-]?[0-9@_])"
 _MENTION = f"(?<!{_PART})(?<!{_PART}[./-])(?:{_SPACED_NUMBER}|{_IS_NO_WORD}{_COMPOUND})"
 
 _SHORTEST_MENTION = 5
 _CONTEXT = 100
 _CONFIDENCE = "decimal(12, 6)"
+_ANY_GAP = "_"
+_LEAD_BUCKETS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -100,26 +108,28 @@ def _with_discoveries(docs: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame,
     located = vouched.select("document", span(IDENTIFIER, F.col("start"), F.col("end")).alias("span"))
     fillers = _uncommon_fillers(docs, accepted, bootstrap)
     found = located.unionByName(fillers.rows, allowMissingColumns=True)
-    gathered = F.collect_set("span").alias("spans"), F.collect_set("position").alias("positions")
-    discovered = stage(found.groupBy("document").agg(*gathered).select(F.struct("*").alias(ROW)))
+    gathered = F.collect_set("span").alias("spans"), F.sort_array(F.collect_set("token")).alias("tokens")
+    by_document = found.groupBy("document").agg(*gathered).select(F.struct("*").alias(ROW))
+    discovered = stage(by_document, size=F.sum(row_bytes(by_document.schema)))
     discard(mentions, accepted, fillers)
     if not discovered.count:
         return docs, rule_spans(text_of())
-    rows = docs.join(discovered.rows, _document() == F.col(ROW).document, "left")
+    # A merge join would sort the texts, and hash two of them again for every comparison.
+    strategy = "broadcast" if fits_broadcast(docs.sparkSession, discovered.measured["size"]) else "shuffle_hash"
+    rows = docs.join(discovered.rows.hint(strategy), _document() == F.col(ROW).document, "left")
     return rows, F.concat(rule_spans(text_of()), F.coalesce(_identifiers(F.col(ROW)), F.array()))
 
 
 def _identifiers(discovered: Column) -> Column:
-    """In order and each once, a text's ``spans`` and those of its tokens at ``positions``."""
-
-    def at_positions(tokens: Column) -> Column:
-        return F.transform(discovered.positions, lambda at: span(IDENTIFIER, tokens[at].start, tokens[at].end))
+    """In order and each once, a text's ``spans`` and those of its sorted ``tokens``."""
 
     def once_each(ordered: Column) -> Column:
         # array_distinct would compare every struct with every other.
         return F.filter(ordered, lambda own, at: ~own.eqNullSafe(F.get(ordered, at - 1)))
 
-    further = F.when(F.size(discovered.positions) > 0, let(matches(text_of(), _TOKEN), at_positions))
+    ends = match_ends(text_of(), _TOKEN, discovered.tokens.position)
+    located = F.zip_with(discovered.tokens, ends, lambda token, end: span(IDENTIFIER, end - token.length, end))
+    further = F.when(F.size(discovered.tokens) > 0, located)
     return let(F.sort_array(F.concat(discovered.spans, F.coalesce(further, F.array()))), once_each)
 
 
@@ -147,7 +157,7 @@ def _gaps(tokenized: DataFrame, *kept: str) -> DataFrame:
 
 def _mentions(docs: DataFrame) -> Staged:
     # Beside the generator, the text would be copied and hashed again for each of its mentions.
-    with_signs = docs.where(F.col("text").rlike("[0-9@_]")).select(_document().alias("document"), "text")
+    with_signs = docs.where(has_any(F.col("text"), _SIGNS)).select(_document().alias("document"), "text")
     found = with_signs.select("document", F.inline(matches(F.col("text"), _MENTION, _CONTEXT)))
     before, after = _tokens(F.lower("before")), _tokens(F.lower("after"))
     patterns = _patterns(F.try_element_at(before, F.lit(-2)), F.try_element_at(before, F.lit(-1)), F.get(after, 0))
@@ -164,43 +174,53 @@ def _mentions(docs: DataFrame) -> Staged:
     )
 
 
-def _fillers(docs: DataFrame, accepted: Staged) -> Staged:
-    """The tokens that fill an accepted pattern, measuring how many of them are ``words``."""
+def _filled_gaps(docs: DataFrame, accepted: Staged) -> DataFrame:
+    """Each token once for every accepted ``pattern`` that it fills, and once for `_ANY_GAP`."""
+
+    def bucket(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), _LEAD_BUCKETS)
+
     gaps = _gaps(docs.select(_document().alias("document"), _tokens(text_of()).alias("tokens")), "document")
     # Every pattern names the word before its gap, so patterns are spelled out only after such words.
-    leads = accepted.rows.select(F.explode(F.regexp_extract_all("pattern", F.lit("[^ ]++(?= _)"), 0)).alias("lead"))
-    led = having_key(gaps, F.xxhash64(F.substring_index(F.lower("last"), " ", -1)), leads.select(F.xxhash64("lead")))
-    spelled = led.withColumn("pattern", F.explode(_patterns(*map(F.lower, ("second_last", "last", "following")))))
-    filled = having_key(spelled, F.xxhash64("pattern"), accepted.rows.select(F.xxhash64("pattern")))
-
-    value = F.col("filler")
+    leads = accepted.rows.select(F.explode(F.regexp_extract_all("pattern", F.lit("[^ ]++(?= _)"), 0)).alias("word"))
+    buckets = F.broadcast(leads.select(bucket(F.col("word")).alias("lead")).distinct())
+    led = gaps.join(buckets, bucket(F.substring_index(F.lower("last"), " ", -1)) == F.col("lead"), "left")
+    spelled = F.array_append(_patterns(*map(F.lower, ("second_last", "last", "following"))), _ANY_GAP)
+    offered = led.withColumn("pattern", F.explode(F.nvl2("lead", spelled, F.lit([_ANY_GAP]))))
+    wanted = accepted.rows.select(F.explode(F.array("pattern", F.lit(_ANY_GAP))).alias("pattern"))
+    filled = having_key(offered, F.xxhash64("pattern"), wanted.select(F.xxhash64("pattern")))
+    return filled.where(F.col("filler").isNotNull())
+
+
+def _uses_and_fillers(docs: DataFrame, accepted: Staged) -> Staged:
+    """From one pass, each ``instance`` with its ``uses``, and without them each filler of an accepted pattern."""
+    gap = F.when(F.col("pattern") != _ANY_GAP, F.struct("document", "position", "filler")).alias("gap")
+    counted = _filled_gaps(docs, accepted).groupBy(F.xxhash64(F.lower("filler")).alias("instance"), gap).count()
+    value = F.col("gap.filler")
     is_word = ~value.rlike("[0-9@_]")
-    described = filled.where(value.isNotNull()).select(
-        "document",
-        "position",
-        F.xxhash64(F.lower(value)).alias("instance"),
+    described = counted.select(
+        "instance",
+        F.when(value.isNull(), F.col("count")).alias("uses"),
+        "gap.document",
+        F.struct("gap.position", F.length(value).alias("length")).alias("token"),
         is_word.alias("is_word"),
-        # As a filter this would move below the joins, and run the rules on every token of the corpus.
-        (~is_word & (F.size(rule_spans(value)) > 0)).alias("is_seed"),
+        F.when(~is_word, F.size(rule_spans(value)) > 0).otherwise(False).alias("is_seed"),
     )
-    return stage(described.distinct(), words=F.count_if("is_word"))
+    return stage(described, tokens=F.coalesce(F.sum("uses"), F.lit(0)), fillers=F.count("document"))
 
 
 def _uncommon_fillers(docs: DataFrame, accepted: Staged, bootstrap: Bootstrap) -> Staged:
-    """The ``document`` and token ``position`` of all that fills an accepted pattern, but for seeds and common words."""
-    fillers = _fillers(docs, accepted)
-    unknown, spent = fillers.rows.where(~F.col("is_seed")), [fillers]
-    if fillers.measured["words"]:
-        tokens = docs.select(F.explode(_tokens(text_of())).alias("value"))
-        uses = tokens.groupBy(F.xxhash64(F.lower("value")).alias("instance")).agg(F.count("*").alias("uses"))
-        vocabulary = stage(uses, tokens=F.sum("uses"))
-        is_common = F.col("uses") >= max(bootstrap.min_support, bootstrap.common_share * vocabulary.measured["tokens"])
-        inside = fillers.rows.where("is_word").select("instance", F.lit(-1).alias("uses"))
-        outside = vocabulary.rows.where(is_common).union(inside).groupBy("instance").agg(F.sum("uses").alias("uses"))
-        rated = spread_join(unknown, outside.where(is_common), ["instance"], "left", row_count=fillers.count)
-        unknown, spent = rated.where(F.col("uses").isNull()), [fillers, vocabulary]
-    uncommon = stage(unknown.select("document", "position"))
-    discard(*spent)
+    """The ``document`` and ``token`` of all that fills an accepted pattern, but for seeds and common words."""
+    counted = _uses_and_fillers(docs, accepted)
+    fillers = counted.rows.where(F.col("uses").isNull()).drop("uses")
+    is_common = F.col("uses") >= max(bootstrap.min_support, bootstrap.common_share * counted.measured["tokens"])
+    anywhere = counted.rows.where(is_common).select("instance", "uses")
+    inside = fillers.where("is_word").select("instance", F.lit(-1).alias("uses"))
+    common = anywhere.union(inside).groupBy("instance").agg(F.sum("uses").alias("uses")).where(is_common)
+    unknown = fillers.where(~F.col("is_seed"))
+    rated = spread_join(unknown, common, ["instance"], "left", row_count=counted.measured["fillers"])
+    uncommon = stage(rated.where(F.col("uses").isNull()).select("document", "token"))
+    discard(counted)
     return uncommon
 
 

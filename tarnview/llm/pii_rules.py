@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarnview.llm.expressions import matches, total
+from tarnview.llm.expressions import has_any, let, matches, total
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,9 @@ def span(kind: str, start: Column, end: Column) -> Column:
 
 def rule_spans(text: Column) -> Column:
     """The spans of all `RULES`, in their order and then by start."""
-    return F.concat(*(rule.spans(text) for rule in RULES))
+    # Every rule needs a digit or an @, so one sweep spares a text without them all four searches.
+    searched = F.when(has_any(text, f"{digits}@"), text).otherwise("")
+    return let(searched, lambda kept: F.concat(*(rule.spans(kept) for rule in RULES)))
 
 
 def _has_digits(value: Column, least: int, most: int) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnview.llm import pii
+from tarnview.llm.expressions import match_ends
 from tarnview.llm.pii import Bootstrap, find_personal_data, learn_patterns, redact_personal_data
 from tarnview.llm.pii_rules import rule_spans
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, records, words
@@ -113,6 +114,29 @@ def test_fillers_come_once_and_in_order_without_running_the_rules_on_every_token
     assert not re.search("Filter .*kind, email", "".join(staged_plans))
 
 
+def test_discoveries_take_one_more_pass_over_the_tokens_and_sort_no_texts(spark, texts, staged_plans, as_if_large):
+    redacted = redact_personal_data(documents(spark, ["ping janedoe, ping ka", *texts]))
+    assert bag(redacted.where("doc_id = 0")) == bag([(0, "ping [IDENTIFIER], ping ka")])
+    assert len([plan for plan in staged_plans if re.search("Generate (pos)?explode.*(tokens|text)#", plan)]) == 2
+    assert "Sort " not in physical_plan(redacted, "simple")
+
+
+def test_tokens_and_their_ends_are_those_of_the_plain_pattern(spark):
+    part = "[A-Za-z%+\u00c0-\u1fff0-9@_]"
+    plain = f"[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{5,40}}+(?![./-]?{part})|{part}++(?:[./-]{part}++)*+"
+    rng, rows = random.Random(0), []
+    for _ in range(2000):
+        text = "".join(rng.choices([*"aZé%+@_./-() \n\U0001f30d\u2003", "12", "555 0100"], k=rng.randrange(40)))
+        if found := list(re.finditer(plain, text)):
+            positions = sorted(rng.sample(range(len(found)), rng.randint(1, len(found))))
+            rows.append((text, positions, [match[0] for match in found], [found[at].end() for at in positions]))
+    rows.append(("!" * 300_000 + "a" + "!" * 300_000, [0], ["a"], [300_001]))
+    rows.append(("a " * 50_000, list(range(50_000)), ["a"] * 50_000, list(range(1, 100_000, 2))))
+    cases = frame(spark, rows, "text string, positions array<int>, tokens array<string>, ends array<int>")
+    found = F.struct(pii._tokens(F.col("text")), match_ends(F.col("text"), pii._TOKEN, F.col("positions")))
+    assert not bag(cases.where(~found.eqNullSafe(F.struct("tokens", "ends"))).select("text"))
+
+
 def test_one_iteration_accepts_only_the_patterns_of_seeds(spark, texts):
     ((pattern, confidence),) = learn_patterns(documents(spark, texts), Bootstrap(iterations=1)).collect()
     assert (pattern, float(confidence)) == ("ping _", pytest.approx(30 / 39, abs=0.03))
