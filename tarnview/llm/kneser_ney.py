@@ -19,7 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, groupby
 from operator import attrgetter
 
 import numpy as np
@@ -186,10 +186,11 @@ def _lower_orders(statistics: DataFrame, known_words: int, unknown_words: int) -
 
 
 def _count_trigrams(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for blocks in batched(vocabulary.blocks(batches), 2):
-        keys = np.hstack([sharded.trigrams(block.words, block.counts)[0] for block in blocks])
+    for block in vocabulary.blocks(batches):
+        keys, _ = sharded.trigrams(block.words, block.counts)
         keys = keys.compress(keys[2] != BEGIN, 1)
-        yield sharded.send(_COUNTS, *sharded.summed([(keys, np.ones(keys.shape[1], np.int64))]), shards)
+        keys, counts = sharded.summed([(keys, np.ones(keys.shape[1], np.int64))])
+        yield sharded.send(_COUNTS, sharded.shard_of(keys, shards), keys, counts, is_sorted=True)
 
 
 def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +211,7 @@ def _weigh(discounts: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]
         yield sharded.as_batch([Packet.of(packet.shard, _BACKOFFS, keys[:2].take(bounds[:-1], 1), backoffs)])
 
         surpluses = ((counts - taken) / np.repeat(freed, np.diff(bounds))).astype(np.float32)
-        yield sharded.send(_SURPLUSES, *sharded.ascending(keys[[1, 2, 0]], surpluses), shards)
+        yield sharded.send(_SURPLUSES, sharded.shard_of(keys[1:], shards), [*keys[1:], keys[0]], surpluses)
 
 
 def _merge_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,32 +238,38 @@ def _request_scores(ends: int, shards: int, batches: Iterator[pa.RecordBatch]) -
     for block in vocabulary.blocks(batches):
         address, by_text = block.address, np.stack([block.keys, block.counts + 1, block.weights + ends])
         yield sharded.as_batch([Packet.of(address % shards, _TEXT_KEYS, np.arange(len(block.keys)), by_text, address)])
-        keys, owners = sharded.trigrams(block.words, block.counts)
-        yield sharded.send(_REQUESTS, *sharded.ascending(keys[[1, 2, 0]], owners), shards, address)
+        keys, texts = sharded.trigrams(block.words, block.counts)
+        yield sharded.send(_REQUESTS, sharded.shard_of(keys[1:], shards), [*keys[1:], keys[0]], texts, address)
 
 
 def _request_sizes(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(shards, np.int64)
     for block in vocabulary.blocks(batches):
-        keys, _ = sharded.trigrams(block.words, block.counts)
-        sizes += np.bincount(sharded.shard_of(keys[1:], shards), minlength=shards)
+        second = sharded.marked(block.words, block.counts)
+        first = np.roll(second, 1)
+        first[second == BEGIN] = BEGIN
+        sizes += np.bincount(sharded.shard_of([first, second], shards), minlength=shards)
     yield pa.record_batch({"shard": np.arange(shards), "size": sizes})
 
 
 def _answer(discounts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, packets in sharded.received(batches):
-        tables, shard = {}, None
-        for packet in packets:
-            if packet.kind == _TEXT_KEYS:
-                yield sharded.as_batch([packet._replace(shard=packet.sender)])
-            elif packet.kind == _REQUESTS:
-                shard = shard or _Shard(discounts, tables)
-                asked, (texts,) = packet.open()
-                present = np.flatnonzero(np.bincount(texts))
-                sums = np.bincount(texts, shard.score(asked))[present].astype(np.int64)
-                yield sharded.as_batch([Packet.of(packet.sender, _ANSWERS, present, sums)])
-            else:
-                tables[packet.kind] = packet
+        yield from sharded.in_batches(_partial_sums(discounts, packets))
+
+
+def _partial_sums(discounts: np.ndarray, packets: Iterator[Packet]) -> Iterator[Packet]:
+    tables, shard = {}, None
+    for packet in packets:
+        if packet.kind == _TEXT_KEYS:
+            yield packet._replace(shard=packet.sender)
+        elif packet.kind == _REQUESTS:
+            shard = shard or _Shard(discounts, tables)
+            asked, (texts,) = packet.open()
+            present = np.flatnonzero(np.bincount(texts))
+            sums = np.bincount(texts, shard.score(asked))[present].astype(np.int64)
+            yield Packet.of(packet.sender, _ANSWERS, present, sums)
+        else:
+            tables[packet.kind] = packet
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,31 +289,51 @@ class _Shard:
     """The part of the model that belongs to some word pairs, as logarithms to add for its pairs and trigrams."""
 
     def __init__(self, discounts: np.ndarray, tables: dict[int, Packet]) -> None:
-        self._terms = []
+        contexts, by_pair = np.empty((2, 0), np.uint64), np.empty(0)
+        trigrams, by_trigram = np.empty((3, 0), np.uint64), np.empty(0)
         if _BACKOFFS in tables:
             contexts, (backoffs,) = tables[_BACKOFFS].open(np.float32)
-            self._add(contexts, backoffs)
+            by_pair = backoffs.astype(np.float64)
         if _SURPLUSES in tables:
-            keys, (surpluses,) = tables[_SURPLUSES].open(np.float32)
+            trigrams, (surpluses,) = tables[_SURPLUSES].open(np.float32)
             (words,), by_word = tables[_LOWER_ORDERS].open(np.float32)
             totals, backoffs, unigrams = by_word.astype(np.float64)
-            bounds = run_bounds(*keys[:2])
-            pairs, predecessors = keys[:2].take(bounds[:-1], 1), np.diff(bounds)
-            first, second = np.searchsorted(words, pairs)
+            bounds = run_bounds(*trigrams[:2])
+            pairs, predecessors = trigrams[:2].take(bounds[:-1], 1), np.diff(bounds)
+            first, second = map(pd.Index(words).get_indexer, pairs)
             if_unseen = backoffs[first] * unigrams[second]
             lower = (predecessors - discounts[np.minimum(predecessors, 3)]) / totals[first] + if_unseen
-            self._add(pairs, np.log(lower / if_unseen))
-            self._add(keys, np.log1p(surpluses / np.repeat(lower, predecessors)))
+            gains, by_trigram = np.log(lower / if_unseen), np.log1p(surpluses / np.repeat(lower, predecessors))
+            # But for the two marks before a text, the contexts are the pairs that end no text, in the same order.
+            ends = pairs[1] == END
+            by_pair[contexts[1] != BEGIN] += gains[~ends]
+            contexts, by_pair = np.hstack([contexts, pairs[:, ends]]), np.append(by_pair, gains[ends])
+        self._pairs, self._trigrams = _Terms(contexts, by_pair), _Terms(trigrams, by_trigram)
 
     def score(self, keys: np.ndarray) -> np.ndarray:
-        """For each ``v w u``, ``log(gain(u v w) * backoff(v w))`` in millionths."""
-        hashes = {size: sharded.hashed(keys[:size]) for size in (2, 3)}
-        terms = (values[known.get_indexer(hashes[size])] for size, known, values in self._terms)
-        return np.rint(_MICRO * sum(terms, np.zeros(keys.shape[1])))
+        """For each ``v w u``, ``log(gain(u v w) * backoff(v w))`` in millionths.
+
+        A run of equal pairs is looked up once, and a trigram only if its pair was seen.
+        """
+        bounds = run_bounds(*keys[:2])
+        by_run = self._pairs.look_up(keys[:2].take(bounds[:-1], 1))
+        terms, is_seen = (np.repeat(found, np.diff(bounds)) for found in by_run)
+        seen = np.flatnonzero(is_seen)
+        terms[seen] += self._trigrams.look_up(keys.take(seen, 1))[0]
+        return np.rint(_MICRO * terms)
 
-    def _add(self, keys: np.ndarray, values: np.ndarray) -> None:
+
+class _Terms:
+    """Logarithms by the hashes of their n-grams."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
         known = pd.Index(sharded.hashed(keys))
         if not known.is_unique:
             known, values = known.drop_duplicates(), values[~known.duplicated()]
         # A key that is not found has the place -1, and so gets the zero.
-        self._terms.append((len(keys), known, np.append(values, 0)))
+        self._known, self._values = known, np.append(values, 0)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's term, and whether the key is known."""
+        places = self._known.get_indexer(sharded.hashed(keys))
+        return self._values[places], places >= 0

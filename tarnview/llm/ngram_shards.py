@@ -7,7 +7,7 @@ column per entry. Each id has 64 bits to itself, of which only the bytes in use
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby, pairwise
 from operator import attrgetter
@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnview.llm.batches import bounds_of, ranges, run_bounds
+from tarnview.llm.batches import bounds_of, run_bounds
 from tarnview.llm.words import mix
 
 #: Word ids. Those of the vocabulary follow the three marks.
@@ -27,6 +27,7 @@ BEGIN, END, UNKNOWN, FIRST_WORD = range(4)
 
 PACKET = "shard bigint, kind int, sender bigint, keys binary, values binary"
 
+_BATCH_BYTES = 1 << 20
 _PACKET_COLUMNS = pa.schema(
     {"shard": pa.int64(), "kind": pa.int32(), "sender": pa.int64(), "keys": pa.binary(), "values": pa.binary()}
 )
@@ -55,12 +56,22 @@ def trigrams(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     Each text begins with three `BEGIN` marks, so its first trigram predicts nothing.
     """
-    bounds = bounds_of(counts + 4)
-    ids = np.full(bounds[-1], BEGIN, np.uint64)
-    ids[ranges(bounds[:-1] + 3, counts)] = words
-    ids[bounds[1:] - 1] = END
-    starts = ranges(bounds[:-1], counts + 2)
-    return np.stack([ids[shift:][starts] for shift in range(3)]), np.repeat(np.arange(len(counts)), counts + 2)
+    bounds = bounds_of(counts + 2)
+    keys = np.empty((3, bounds[-1]), np.uint64)
+    keys[2] = marked(words, counts)
+    for field in (1, 0):
+        keys[field, 1:] = keys[field + 1, :-1]
+        keys[field, bounds[:-1]] = BEGIN
+    return keys, np.repeat(_narrowed(np.arange(len(counts))), counts + 2)
+
+
+def marked(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``words`` with `BEGIN` before and `END` after those of each text."""
+    bounds = bounds_of(counts + 2)
+    ids = np.full(bounds[-1], UNKNOWN, np.uint64)
+    ids[bounds[:-1]], ids[bounds[1:] - 1] = BEGIN, END
+    ids[ids == UNKNOWN] = words
+    return ids
 
 
 def hashed(keys: np.ndarray) -> np.ndarray:
@@ -69,35 +80,61 @@ def hashed(keys: np.ndarray) -> np.ndarray:
 
 
 def ascending(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort stably by the keys. Fields that fit into 64 bits together are compared at once."""
-    joined, room = [], 0
-    for field in keys:
-        bits = int(field.max(initial=1)).bit_length()
-        if bits <= room:
-            joined[-1], room = joined[-1] << bits | field, room - bits
-        else:
-            joined, room = [*joined, field], 64 - bits
-    order = np.lexsort(joined[::-1])
+    """Sort stably by the keys."""
+    order = _order(keys)
     return keys.take(order, -1), values.take(order, -1)
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+def shard_of(keys: Sequence[np.ndarray], shards: int) -> np.ndarray:
     """The shard of each word, or of each longer key's first two words."""
-    return (hashed(keys[:2]) % shards).astype(np.min_scalar_type(shards))
-
-
-def send(kind: int, keys: np.ndarray, values: np.ndarray, shards: int, sender: int = 0) -> pa.RecordBatch:
-    """Packets that take ascending keys to their shards."""
-    owners = shard_of(keys, shards)
-    order = np.argsort(owners, kind="stable")
-    runs = (order[low:high] for low, high in pairwise(run_bounds(owners[order])))
-    return as_batch(Packet.of(int(owners[at[0]]), kind, keys.take(at, -1), values.take(at, -1), sender) for at in runs)
+    if len(keys) == 1:
+        return _narrowed(keys[0] % shards)
+    # Multiplicative hashing, in place and without a division.
+    found = keys[0] * 0xBF58476D1CE4E5B9
+    found += keys[1]
+    found *= 0x9E3779B97F4A7C15
+    found >>= 32
+    found *= shards
+    found >>= 32
+    return _narrowed(found)
+
+
+def send(
+    kind: int,
+    owners: np.ndarray,
+    keys: Sequence[np.ndarray],
+    values: np.ndarray,
+    sender: int = 0,
+    is_sorted: bool = False,
+) -> pa.RecordBatch:
+    """Packets that take keys to the shards that own them. One sort both deals the keys and orders them."""
+    keys = [_narrowed(field) for field in keys]
+    order = _order([owners] if is_sorted else [owners, *keys])
+    keys, values = np.stack([field.take(order) for field in keys], dtype=np.uint64), values.take(order, -1)
+    return as_batch(
+        Packet.of(shard, kind, keys[:, low:high], values[..., low:high], sender)
+        for shard, (low, high) in enumerate(pairwise(bounds_of(np.bincount(owners))))
+        if high > low
+    )
 
 
 def as_batch(packets: Iterable[Packet]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([packet._asdict() for packet in packets], _PACKET_COLUMNS)
 
 
+def in_batches(packets: Iterable[Packet]) -> Iterator[pa.RecordBatch]:
+    """Gather packets into batches of bounded size. A batch of its own costs more than a small packet does."""
+    held, size = [], 0
+    for packet in packets:
+        held.append(packet)
+        size += len(packet.keys) + len(packet.values)
+        if size >= _BATCH_BYTES:
+            yield as_batch(held)
+            held, size = [], 0
+    if held:
+        yield as_batch(held)
+
+
 def as_packets(rows: DataFrame, kind: int) -> DataFrame:
     """One packet per shard, from rows of a ``shard``, a 64-bit key and values of one type."""
 
@@ -121,7 +158,8 @@ def received(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
 
 
 def each_packet(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
-    return (Packet(**row.as_py()) for batch in batches for row in batch.to_struct_array())
+    for batch in batches:
+        yield from map(Packet, *(batch[name].to_pylist() for name in Packet._fields))
 
 
 def summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +179,42 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys.take(starts, -1), np.add.reduceat(values, starts, -1)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers from zero up, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+
+
+def _order(keys: Sequence[np.ndarray]) -> np.ndarray:
+    """The order of a stable sort, by radix passes from the least significant digit.
+
+    numpy sorts plain integers many times faster than indices, so a digit carries its place in its low bits.
+    """
+    places = np.arange(len(keys[0]), dtype=np.uint64)
+    place_bits, order = len(places).bit_length(), None
+    for digit in _digits(keys, 64 - place_bits):
+        digit = digit if order is None else digit.take(order)
+        digit <<= place_bits
+        digit |= places
+        digit.sort()
+        digit &= (1 << place_bits) - 1
+        order = digit.view(np.int64) if order is None else order.take(digit.view(np.int64))
+    return order
+
+
+def _digits(keys: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The bits in use of all fields, ``width`` at a time from the last. Bits above those mean nothing."""
+    digit, used = np.zeros(len(keys[0]), np.uint64), 0
+    for field in keys[::-1]:
+        bits = int(field.max(initial=1)).bit_length()
+        digit |= np.left_shift(field, used, dtype=np.uint64)
+        used += bits
+        while used > width:
+            yield digit
+            used -= width
+            digit = np.right_shift(field, bits - used, dtype=np.uint64)
+    yield digit
+
+
 def _steps(keys: np.ndarray) -> np.ndarray:
     """Each field as the step from the key before, or whole where an earlier field has changed."""
     steps, same = keys.copy(), True
@@ -151,23 +225,31 @@ def _steps(keys: np.ndarray) -> np.ndarray:
 
 
 def _retrace(steps: np.ndarray) -> np.ndarray:
-    keys, changed = np.cumsum(steps, 1), steps[0] != 0
-    for field, step in zip(keys[1:], steps[1:]):
-        field -= (field - step)[np.maximum.accumulate(np.arange(len(step)) * changed)]
-        changed |= step != 0
-    return keys
+    """Undo `_steps` in place."""
+    changed = np.zeros(steps.shape[1], bool)
+    for field in steps:
+        starts = np.flatnonzero(changed[1:]) + 1
+        changed |= field != 0
+        if len(starts):
+            before = field.cumsum().take(starts - 1)
+            before[1:] -= before[:-1]
+            field[starts] -= before
+        field.cumsum(out=field)
+    return steps
 
 
 def _compress(fields: np.ndarray) -> bytes:
     """Integers are small, and compress best byte by byte. Weights repeat, and compress best whole."""
     planes = fields = np.ascontiguousarray(fields)
-    widths = [fields.itemsize] * len(fields)
+    size = fields.itemsize
+    widths = [size] * len(fields)
     if fields.dtype.kind != "f":
-        widths = [(int(most).bit_length() + 7) // 8 for most in fields.view(np.uint64).max(1, initial=1)]
-        planes = [field.view(np.uint8)[at::8] for field, width in zip(fields, widths) for at in range(width)]
+        widths = [(most.bit_length() + 7) // 8 for most in fields.view(f"u{size}").max(1, initial=1).tolist()]
+        planes = [field[at::size] for field, width in zip(fields.view(np.uint8), widths) for at in range(width)]
     stream, blocks = zstandard.ZstdCompressor(1).compressobj(sum(widths) * fields.shape[1]), []
     for plane in planes:
-        blocks += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        # On a strided array, `tobytes` is many times slower than `copy`.
+        blocks += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([bytes([len(widths), *widths]), *blocks, stream.flush()])
 
 
@@ -178,7 +260,7 @@ def _expand(compressed: bytes, value_type: type) -> np.ndarray:
         return data.view(value_type).reshape(len(widths), -1)
     planes = iter(data.reshape(sum(widths), -1))
     fields = np.zeros((len(widths), len(data) // sum(widths)), value_type)
-    for field, width in zip(fields, widths):
+    for field, width in zip(fields.view(np.uint8), widths):
         for at in range(width):
-            field.view(np.uint8)[at::8] = next(planes)
+            field[at::8] = next(planes)
     return fields

@@ -23,7 +23,8 @@ from tarnview.llm.ngram_shards import FIRST_WORD, PACKET, UNKNOWN, Packet
 from tarnview.llm.words import SIGNS_APART, Words
 
 _ENTRIES, _REQUESTS, _ANSWERS, _BLOCK = range(4)
-_BLOCK_TEXTS = 1024
+_CHUNK_TEXTS = 1024
+_BLOCK_CHUNKS = 2
 
 
 class Block(NamedTuple):
@@ -90,29 +91,40 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _request_ids(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block in numbers of its own, and for the shards the hashes that those stand for."""
+    for chunks in batched(_split_texts(batches), _BLOCK_CHUNKS):
+        keys, counts, words = map(np.concatenate, zip(*chunks))
+        numbers, hashes = pd.factorize(words, size_hint=len(words) // 8)
+        block, owners = Block(keys, counts, np.zeros_like(keys), numbers), sharded.shard_of([hashes], shards)
+        yield block.packed(shards)
+        yield sharded.send(_REQUESTS, owners, [np.arange(len(hashes))], hashes, block.address, is_sorted=True)
+
+
+def _split_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each chunk of texts: their keys, their counts of words, and the hashes of those words."""
     for batch in batches:
-        for first, texts in text_chunks(batch["text"], _BLOCK_TEXTS):
-            keys, words = batch["key"].to_numpy()[first : first + len(texts)], Words.of(texts, SIGNS_APART)
-            numbers, hashes = pd.factorize(words.hashes)
-            block, order = Block(keys, words.counts, np.zeros_like(keys), numbers), np.argsort(hashes)
-            yield block.packed(shards)
-            yield sharded.send(_REQUESTS, hashes[order][None], order, shards, block.address)
+        for first, texts in text_chunks(batch["text"], _CHUNK_TEXTS):
+            words = Words.of(texts, SIGNS_APART)
+            yield batch["key"].to_numpy()[first : first + len(texts)], words.counts, words.hashes
 
 
 def _find_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, packets in sharded.received(batches):
-        known = None
-        for packet in packets:
-            if packet.kind == _ENTRIES:
-                (hashes,), values = packet.open()
-                known = pd.Index(hashes)
-            elif packet.kind == _BLOCK:
-                yield sharded.as_batch([packet._replace(shard=packet.sender)])
-            elif known is not None:
-                (hashes,), numbers = packet.open(np.uint64)
-                places = known.get_indexer(hashes)
-                found = sharded.ascending(numbers[:, places >= 0], values[:, places[places >= 0]])
-                yield sharded.as_batch([Packet.of(packet.sender, _ANSWERS, *found)])
+    return sharded.in_batches(answer for _, packets in sharded.received(batches) for answer in _look_up(packets))
+
+
+def _look_up(packets: Iterator[Packet]) -> Iterator[Packet]:
+    """One shard's answers. Requests come in the order of their numbers, so the answers need no sort."""
+    known = None
+    for packet in packets:
+        if packet.kind == _ENTRIES:
+            (hashes,), values = packet.open()
+            known = pd.Index(hashes)
+        elif packet.kind == _BLOCK:
+            yield packet._replace(shard=packet.sender)
+        elif known is not None:
+            numbers, (hashes,) = packet.open(np.uint64)
+            places = known.get_indexer(hashes)
+            found = np.flatnonzero(places >= 0)
+            yield Packet.of(packet.sender, _ANSWERS, numbers.take(found, 1), values.take(places[found], 1))
 
 
 def _spell(unknown_weight: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

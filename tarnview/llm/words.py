@@ -22,9 +22,12 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a permutation of the 64-bit integers that looks random."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 @dataclass(frozen=True)
@@ -81,8 +84,15 @@ class Words:
 def hash_slices(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash slices eight bytes at a time. ``data`` must go on for seven bytes after the last."""
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    steps = (lengths + 7) // 8
-    done = 8 * ranges(0, steps)
-    left = np.repeat(lengths, steps) - done
-    values = eight_bytes[np.repeat(starts, steps) + done] & _LOW_BYTES[np.minimum(left, 8)]
-    return np.add.reduceat(mix(mix(values) + left.view(np.uint64)), bounds_of(steps)[:-1])
+
+    def hash_steps(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        values = eight_bytes[places] & _LOW_BYTES.take(left, mode="clip")
+        return mix(mix(values) + left.view(np.uint64))
+
+    # Most words end within their first step, and need no sum.
+    hashes, longer = hash_steps(starts, lengths), np.flatnonzero(lengths > 8)
+    steps = (lengths[longer] - 1) // 8
+    done = 8 * ranges(1, steps)
+    rest = hash_steps(np.repeat(starts[longer], steps) + done, np.repeat(lengths[longer], steps) - done)
+    hashes[longer] += np.add.reduceat(rest, bounds_of(steps)[:-1])
+    return hashes

@@ -6,11 +6,14 @@ from operator import itemgetter
 from statistics import median
 
 import numpy as np
+import pandas as pd
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarnview.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey
-from tarnview.llm.ngram_shards import Packet, summed
+from tarnview.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, _Shard
+from tarnview.llm.ngram_shards import BEGIN, Packet, each_packet, in_batches, send, summed
 from tarnview.llm.perplexity_filter import held_out_perplexity, threshold_by_language
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, records, words
 from tests.support import bag, frame
@@ -98,6 +101,37 @@ def test_packets_carry_word_ids_of_any_width():
     assert list(map(tuple, keys.T.tolist())) == sorted(grams) and set(counts) == {2}
 
 
+@given(st.lists(st.tuples(st.integers(0, 4), *[st.integers(0, 2) | st.integers(0, 2**64 - 1)] * 3), max_size=40))
+def test_keys_in_any_order_reach_their_shards_stably_sorted(rows):
+    owners, *keys = np.array(rows, np.uint64).reshape(-1, 4).T
+    arrived = []
+    for packet in each_packet([send(0, owners.astype(np.uint8), keys, np.arange(len(rows)))]):
+        grams, (places,) = packet.open()
+        arrived += [(packet.shard, *gram, place) for gram, place in zip(grams.T.tolist(), places.tolist())]
+    assert arrived == sorted((*row, place) for place, row in enumerate(rows))
+
+
+def test_small_packets_share_batches_of_bounded_size():
+    packets = [Packet(shard, 0, 0, bytes(1000), b"") for shard in range(3000)]
+    batches = list(in_batches(packets))
+    assert list(each_packet(batches)) == packets
+    assert len(batches) == 3
+
+
+def test_a_repeated_pair_is_looked_up_once_and_the_trigrams_of_an_unseen_pair_never(model, monkeypatch):
+    tables = defaultdict(dict)
+    for row in model.pairs.rows.union(model.lower_orders.rows).collect():
+        tables[row.shard][row.kind] = Packet(*row)
+    shards = [_Shard(model.pair_discounts, of_shard) for of_shard in tables.values()]
+    looked_up, get_indexer = [], pd.Index.get_indexer
+    monkeypatch.setattr(pd.Index, "get_indexer", lambda known, keys: looked_up.extend(keys) or get_indexer(known, keys))
+
+    asked = np.array([(BEGIN, BEGIN, BEGIN), *((2**40, 2**40, word) for word in range(1000))], np.uint64).T
+    scores = sum(shard.score(asked) for shard in shards)
+    assert scores[0] < 0 and not scores[1:].any()
+    assert len(looked_up) == 2 * len(shards) + 1
+
+
 def test_clean_text_is_kept_junk_is_not_and_trusted_text_has_no_advantage(spark):
     # Deliberately corrupted prose.
     junk = [" ".join(word[::-1] + "#" for word in words(seed, 80)) for seed in range(10)]

@@ -1,10 +1,11 @@
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tarnview.llm.words import AT_SIGNS, AT_WHITE_SPACE, SIGNS_APART, Words
+from tarnview.llm.words import AT_SIGNS, AT_WHITE_SPACE, SIGNS_APART, Words, mix
 
 TEXTS = st.lists(st.text("aAbÉé \n\x0b\x00,.1\U0001f30d", max_size=30), max_size=5)
 
@@ -25,3 +26,16 @@ def test_hashes_are_equal_exactly_for_equal_words(splitting, pattern, texts):
     assert words.counts.tolist() == list(map(len, expected))
     spelled = [word for text in expected for word in text]
     assert len(set(zip(spelled, words.hashes))) == len(set(spelled)) == len(set(words.hashes))
+
+
+def test_mix_is_splitmix64_and_leaves_its_input_alone():
+    values = np.array([0x9E3779B97F4A7C15], np.uint64)
+    assert mix(values).tolist() == [0xE220A8397B1DCDAF]
+    assert values.tolist() == [0x9E3779B97F4A7C15]
+
+
+def test_a_word_of_any_length_hashes_to_the_sum_over_its_eight_byte_steps():
+    spelled = [b"abcdefghijklmnopqrstuvwxyz"[:length] for length in range(1, 27)]
+    for word, found in zip(spelled, Words.of(spelled, AT_WHITE_SPACE).hashes, strict=True):
+        steps = np.frombuffer(word + bytes(-len(word) % 8), "<u8")
+        assert found == mix(mix(steps) + np.arange(len(word), 0, -8).view(np.uint64)).sum()
